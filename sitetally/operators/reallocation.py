@@ -44,7 +44,7 @@ def received_shares(tally: DataFrame, recipients: Recipients = "other") -> DataF
     """The ``sessions`` and ``users`` that groups receive; those that get nothing may be absent.
 
     Pairing each donor with each group of its cell would be quadratic in the tail of typos. But a
-    donor of size n rounds to 0 for any group with under 1/(2n) of the weight. So groups are binned
+    donor of size n gives 0 to any group with under 1/(2n) of the weight. So groups are binned
     by powers of two, and a donor meets only the bins heavy enough to get something: at most 4n
     groups, with the same result.
     """

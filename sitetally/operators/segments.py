@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.text import contains_ignoring_case, matches_any_ignoring_case
 from sitetally.functions.times import moment
+from sitetally.operators.lookups import of_indexed_views
 from sitetally.operators.sessions import (
     SESSION,
     SLOT,
@@ -28,6 +29,7 @@ from sitetally.operators.sessions import (
     slot_of,
 )
 from sitetally.periods import Period
+from sitetally.sources.tables import Tables
 
 # Mediums that mark bought display and video traffic.
 PAID_MEDIA = ("display", "cpm", "video")
@@ -108,10 +110,22 @@ def brand_sessions(
     )
 
 
+def indexed_sessions(
+    tables: Tables, tags: Sequence[str] = (), period: Period | None = None
+) -> DataFrame:
+    """``brand_sessions``, read from the stored sessions if ``tables`` has them."""
+    stored = tables.stored_sessions
+    if stored is None:
+        return brand_sessions(tables.hits, tables.brands, tags, period)
+    if period is not None:
+        stored = stored.where(period.holds(F.col("session_date")))
+    return of_indexed_views(stored, tables.brands).withColumn("is_new", F.col("session_seq") == 1)
+
+
 def counted_sessions(
-    hits: DataFrame, brands: DataFrame, tags: Sequence[str] = (), period: Period | None = None
+    tables: Tables, tags: Sequence[str] = (), period: Period | None = None
 ) -> DataFrame:
-    return brand_sessions(hits, brands, tags, period).where(~F.col("excluded"))
+    return indexed_sessions(tables, tags, period).where(~F.col("excluded"))
 
 
 def spread_exclusion(slots: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def _links(spellings: DataFrame) -> DataFrame:
     """Enough links to connect each group, found without comparing pairs of spellings.
 
     Each spelling is listed once per position with that character left out. What remains either is
-    another spelling (a deletion), or equals what remains of others at that position (substitutions).
-    Those others are all linked to each other, so a link to one of them is enough.
+    another spelling (a deletion), or equals what remains of others at that position
+    (substitutions). Those others are all linked to each other, so a link to one of them is enough.
     """
     spelling, position = F.col("spelling"), F.col("position")
     remainder = F.concat(F.left(spelling, position - 1), F.substr(spelling, position + 1))

@@ -145,7 +145,9 @@ grid AS (
 
 SESSIONS = sessions()
 COUNTED = counted()
-OVERVIEW_MEASURES = measures("sessions uvs bounces new_users pageviews session_duration kpi pv2 pv3")
+OVERVIEW_MEASURES = measures(
+    "sessions uvs bounces new_users pageviews session_duration kpi pv2 pv3"
+)
 IN_DEFAULT_PERIOD = "BETWEEN DATE '2017-10-01' AND DATE '2017-11-30'"
 
 EXTRACT_ROWS = """

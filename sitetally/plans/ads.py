@@ -54,7 +54,7 @@ def placement_performance(spark: SparkSession, source: Source) -> DataFrame:
     delivery, on_site = ("ad_impressions", "ad_clicks"), ("sessions", "bounces", "kpi")
     lines = with_calendar(current_lines(tables.ad_stats, "placement_id"), "stat_date")
     arrivals = (
-        with_calendar(counted_sessions(tables.hits, tables.brands, ["ad_content"]))
+        with_calendar(counted_sessions(tables, ["ad_content"]))
         .where(is_digits("ad_content"))
         .withColumnRenamed("ad_content", "placement_id")
     )
@@ -81,7 +81,7 @@ def indication_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly traffic and KPI rate per product line, matching campaigns in any case."""
     tables = Tables.of(spark, source)
     brands = tables.brands.where("use_indication")
-    sessions = with_calendar(counted_sessions(tables.hits, brands, ["campaign"]))
+    sessions = with_calendar(counted_sessions(tables.replacing(brands=brands), ["campaign"]))
     visitors = measure(
         sessions.withColumn("campaign", F.lower("campaign")),
         ["visitor_id", "view_id", "month_of_year", "campaign"],

@@ -18,11 +18,12 @@ from sitetally.sources.tables import Source, Tables
 
 OTHER = "(other)"
 JOURNEY = (*VISITOR, "journey")
+EFFECTS_SCHEMA = "view_id long, channel string, removal_effect double, credit double"
 
 
 def journey_steps(tables: Tables) -> DataFrame:
-    """Counted sessions with their cleaned ``channel``, ``journey`` and ``previous_channel`` in it."""
-    sessions = counted_sessions(tables.hits, tables.brands, ["medium", "source", "ad_content"])
+    """Counted sessions with their ``channel``, their ``journey`` and its ``previous_channel``."""
+    sessions = counted_sessions(tables, ["medium", "source", "ad_content"])
     in_order = Window.partitionBy(*VISITOR).orderBy("session_seq")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     leads_on = F.when(~F.col("reached_kpi"), F.col("channel"))
@@ -131,6 +132,6 @@ def channel_removal_effect(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("in_view", F.sum("conversions").over(Window.partitionBy("view_id")))
         .where(F.col("in_view") > 0)
         .groupBy("view_id")
-        .applyInPandas(effects, "view_id long, channel string, removal_effect double, credit double")
+        .applyInPandas(effects, EFFECTS_SCHEMA)
     )
     return with_brand(credits, tables.brands)

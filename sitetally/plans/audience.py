@@ -64,7 +64,7 @@ def rolling_active_users(
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly cohorts of new users, and how many are active or reach the KPI in each later week."""
     tables = Tables.of(spark, source)
-    sessions = counted_sessions(tables.hits, tables.brands)
+    sessions = counted_sessions(tables)
     weeks = measure(
         sessions.withColumn("week", F.trunc("session_date", "week")),
         [*VISITOR, "week"],
@@ -120,7 +120,7 @@ def brand_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
 def parent_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Totals of parent groups, their brands and months, counting a visitor once at every level."""
     tables = Tables.of(spark, source)
-    sessions = with_calendar(counted_sessions(tables.hits, tables.brands))
+    sessions = with_calendar(counted_sessions(tables))
     visitors = measure(sessions, [*VISITOR, "month_of_year"], ["sessions", "pageviews", "kpi"])
     parents = parent_links(tables.brand_links).join(tables.brands, "brand_name")
     details = ROLLUP_LEVELS["brand_month"]

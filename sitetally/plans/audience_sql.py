@@ -41,8 +41,8 @@ GROUP BY a.brand, b.brand, a.uvs, b.uvs"""
 
 PARENT_ROLLUP = f"""
 WITH {COUNTED}
-SELECT ['brand_month', 'brand', 'parent_month', 'parent'][1 + grouping(c.brand_name, c.month_of_year)]
-           AS rollup_level,
+SELECT ['brand_month', 'brand', 'parent_month', 'parent']
+           [1 + grouping(c.brand_name, c.month_of_year)] AS rollup_level,
        parent, coalesce(c.brand_name, '(all)') AS brand_name,
        coalesce(c.month_of_year, '(all)') AS month_of_year, {measures("sessions uvs pageviews kpi")}
 FROM counted c JOIN brand_links ON list_contains(brand_names, c.brand_name)

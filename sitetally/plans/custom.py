@@ -15,6 +15,7 @@ from sitetally.operators.lookups import with_brand
 from sitetally.operators.measures import OVERVIEW_MEASURES, measure, with_calendar
 from sitetally.operators.segments import counted_sessions
 from sitetally.operators.sessions import TAGS
+from sitetally.runtime import new_folder
 from sitetally.sources.tables import Source, Tables
 
 # The dimension names that analysts may use, and the session column behind each.
@@ -46,16 +47,21 @@ def checked_definitions(definitions: DataFrame) -> DataFrame:
     return tidy.withColumn("reason", F.nullif(reasons, F.lit("")))
 
 
-def rejected_definitions(spark: SparkSession, source: Source) -> DataFrame:
+def rejected_definitions(definitions: DataFrame) -> DataFrame:
     """The definitions that ``custom_reports`` leaves out, with everything that is wrong in each."""
-    checked = checked_definitions(Tables.of(spark, source).report_definitions)
+    checked = checked_definitions(definitions)
     return checked.where(F.col("reason").isNotNull()).select("report_name", "reason")
 
 
-def custom_reports(spark: SparkSession, source: Source) -> DataFrame:
-    """Every valid definition's figures: a row per report, brand, dimension values and metric."""
+def custom_reports(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+    """Every valid definition's figures: a row per report, brand, dimension values and metric.
+
+    The other definitions are first listed in the new table ``rejected`` in ``folder``.
+    """
     tables = Tables.of(spark, source)
-    sessions = with_calendar(counted_sessions(tables.hits, tables.brands, TAGS))
+    folder = folder or new_folder(spark, "custom-reports")
+    rejected_definitions(tables.report_definitions).write.parquet(f"{folder}/rejected")
+    sessions = with_calendar(counted_sessions(tables, TAGS))
     filters = F.col("filters")
     any_is_enough = F.col("match_any") & (F.size(filters) > 0)
     kept = (

@@ -12,9 +12,9 @@ from sitetally.operators.measures import measure, with_calendar
 from sitetally.operators.segments import (
     Segment,
     brand_hits,
-    brand_sessions,
     counted_hits,
     counted_sessions,
+    indexed_sessions,
 )
 from sitetally.operators.sequences import follow_steps, sequence_hits
 from sitetally.operators.sessions import (
@@ -75,7 +75,7 @@ def segment_comparison(spark: SparkSession, source: Source) -> DataFrame:
     }
     names = F.array(*(F.when(fits, name) for name, fits in segments.items()))
     members = (
-        with_calendar(brand_sessions(tables.hits, tables.brands))
+        with_calendar(indexed_sessions(tables))
         .withColumn("segment", F.explode(names))
         .where(F.col("segment").isNotNull())
     )
@@ -90,7 +90,7 @@ def goal_completions(spark: SparkSession, source: Source) -> DataFrame:
     goals = with_calendar(counted_hits(tables.hits, tables.brands).where(is_goal()), "ts")
     goal_hits = distinct_hits(goals, *by).groupBy(*by).agg(F.count("*").alias("goal_hits"))
     # Every session also counts under a null goal, whose row then holds the month's total.
-    reached = with_calendar(counted_sessions(tables.hits, tables.brands)).withColumn(
+    reached = with_calendar(counted_sessions(tables)).withColumn(
         "goal_no", F.explode(F.concat("goals", F.array(F.lit(None))))
     )
     all_sessions = F.max("sessions").over(Window.partitionBy("view_id", "month_of_year"))

@@ -21,7 +21,7 @@ NO_KEYWORD = (NOT_SET, "(not provided)", "")
 def daily_user_sketches(tables: Tables) -> DataFrame:
     """Per brand and day, the number of sessions and a HyperLogLog sketch of their visitors."""
     daily = (
-        counted_sessions(tables.hits, tables.brands)
+        counted_sessions(tables)
         .groupBy("view_id", "session_date")
         .agg(
             F.count("*").alias("sessions"),
@@ -104,7 +104,7 @@ def approx_engagement_quantiles(
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     figures = (
-        with_calendar(counted_sessions(tables.hits, tables.brands))
+        with_calendar(counted_sessions(tables))
         .unpivot(by, ["duration_s", "page_depth"], "measure", "value")
         .groupBy(*by, "measure")
         .agg(
@@ -118,7 +118,7 @@ def approx_engagement_quantiles(
 def approx_frequent_keywords(
     spark: SparkSession, source: Source, min_share: float = 0.01
 ) -> DataFrame:
-    """Every keyword with at least ``min_share`` of a brand's keyword sessions, and a few just below.
+    """Every keyword with at least ``min_share`` of a brand's keyword sessions, and some close.
 
     A frequent-items sketch per task keeps the long tail out of the shuffle. It is sized so that a
     count is off by less than the quarter of ``min_share`` by which the threshold is lowered.
@@ -127,7 +127,7 @@ def approx_frequent_keywords(
     reported, tracked = int(2 / min_share), int(20 / min_share)
     frequent = F.call_function("approx_top_k", F.col("keyword"), F.lit(reported), F.lit(tracked))
     keywords = (
-        counted_sessions(tables.hits, tables.brands, ["keyword"])
+        counted_sessions(tables, ["keyword"])
         .withColumn("keyword", F.lower("keyword"))
         .where(~F.col("keyword").isin(*NO_KEYWORD))
         .groupBy("view_id")
@@ -143,11 +143,11 @@ def approx_frequent_keywords(
 def sampled_overview(
     spark: SparkSession, source: Source, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
-    """A monthly overview scaled up from a repeatable sample of visitors, taken before any shuffle."""
+    """A monthly overview scaled up from a repeatable sample of visitors, taken at the scan."""
     tables = Tables.of(spark, source)
     by, figures = ["view_id", "month_of_year"], ["sessions", "uvs", "pageviews", "kpi"]
     chosen = F.pmod(F.xxhash64("visitor_id", F.lit(seed)), F.lit(one_in)) == 0
-    sample = with_calendar(counted_sessions(tables.hits.where(chosen), tables.brands))
+    sample = with_calendar(counted_sessions(tables.replacing(hits=tables.hits.where(chosen))))
     estimates = measure(sample, by, figures).select(
         *by, *((F.col(name) * one_in).alias(f"est_{name}") for name in figures)
     )

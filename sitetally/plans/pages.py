@@ -120,7 +120,7 @@ def landing_page_performance(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables.of(spark, source)
     by = ["view_id", "landing_url", "device"]
-    sessions = counted_sessions(tables.hits, tables.brands, ["device"])
+    sessions = counted_sessions(tables, ["device"])
     landings = sessions.withColumn("landing_url", clean_url("landing_page"))
     group = Window.partitionBy(*by)
     histogram = measure(

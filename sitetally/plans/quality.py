@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.functions.figures import totals
 from sitetally.functions.text import NOT_SET, is_digits
 from sitetally.operators.extracts import EXTRACT_TAGS
 from sitetally.operators.graphs import BLOCK_SIZE
@@ -23,7 +22,7 @@ def lookup_gaps(spark: SparkSession, source: Source) -> DataFrame:
     value, is_campaign = F.col("gap_value"), F.col("tag") == "campaign"
     looked_up = F.when(is_campaign, F.col("use_indication") & (value != NOT_SET))
     used = (
-        counted_sessions(tables.hits, tables.brands, ["campaign", "ad_content"])
+        counted_sessions(tables, ["campaign", "ad_content"])
         .unpivot(["view_id", "session_date"], ["campaign", "ad_content"], "tag", "gap_value")
         .join(tables.brands, "view_id")
         .where(looked_up.otherwise(is_digits(value)))
@@ -101,7 +100,7 @@ def late_hit_restatement(spark: SparkSession, source: Source, pull_hour: int = 6
     pulled_at = midnight + F.make_dt_interval(F.lit(1), F.lit(pull_hour))
 
     def daily(hits: DataFrame, version: str) -> DataFrame:
-        rows = measure(counted_sessions(hits, tables.brands), by, figures)
+        rows = measure(counted_sessions(tables.replacing(hits=hits)), by, figures)
         return rows.withColumnsRenamed({name: f"{version}_{name}" for name in figures})
 
     early = daily(tables.hits.where(F.col("received_ts") < pulled_at), "early")
@@ -115,7 +114,7 @@ def channel_user_overcount(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables.of(spark, source)
     channel = ["view_id", "medium", "device"]
     overcount = (
-        with_calendar(counted_sessions(tables.hits, tables.brands, EXTRACT_TAGS))
+        with_calendar(counted_sessions(tables, EXTRACT_TAGS))
         .select(*VISITOR, "month_of_year", *EXTRACT_TAGS)
         .distinct()
         .withColumn("medium", F.lower("medium"))

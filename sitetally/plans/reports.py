@@ -176,12 +176,12 @@ def report_figures(tables: Tables, report: Report, period: Period | None) -> Dat
         filled = {name: or_not_set(F.col(name).cast("string")) for name in report.dimensions}
         return lines.withColumns(filled).groupBy(*by).agg(*totals(*report.measures))
     tags = [tag for tag in TAGS if tag in used]
-    return session_figures(counted_sessions(tables.hits, tables.brands, tags, period), report)
+    return session_figures(counted_sessions(tables, tags, period), report)
 
 
 def shared_sessions(tables: Tables, period: Period) -> DataFrame:
     """A period's counted sessions, stored with just what the overview and medium reports need."""
-    sessions = counted_sessions(tables.hits, tables.brands, EXTRACT_TAGS, period)
+    sessions = counted_sessions(tables, EXTRACT_TAGS, period)
     facts = ("session_date", "hit_count", "page_depth", "duration_s", "is_new", "reached_kpi")
     return materialize(sessions.select(*VISITOR, *EXTRACT_TAGS, *facts))
 

@@ -15,7 +15,7 @@ from sitetally.sources.tables import Source, Tables
 
 def daily_sessions(tables: Tables) -> DataFrame:
     """Counted ``sessions`` per view and ``session_date``, stored for several readers."""
-    sessions = counted_sessions(tables.hits, tables.brands)
+    sessions = counted_sessions(tables)
     return materialize(measure(sessions, ["view_id", "session_date"], ["sessions"]))
 
 
@@ -23,7 +23,7 @@ def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """One series per brand over the archive and the hit log, which wins where both have a month."""
     tables = Tables.of(spark, source)
     by = ["view_id", "month_of_year"]
-    sessions = with_calendar(counted_sessions(tables.hits, tables.brands))
+    sessions = with_calendar(counted_sessions(tables))
     logged = measure(sessions, by, ["sessions", "kpi"]).withColumn("origin", F.lit("hits"))
     archived = combine_pulls(tables.traffic_extracts, tables.brands, tags=()).select(
         *by, "sessions", "kpi", F.lit("extracts").alias("origin")
@@ -56,7 +56,7 @@ def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
 def daily_traffic_anomalies(
     spark: SparkSession, source: Source, factor: float = 2.0, min_difference: int = 5
 ) -> DataFrame:
-    """Judge each day against the median of the same weekday in the four weeks before it."""
+    """Compare each day with the median of the same weekday in the four weeks before it."""
     tables = Tables.of(spark, source)
     daily = daily_sessions(tables)
     by_day = Window.partitionBy("view_id").orderBy("session_date")
@@ -68,7 +68,7 @@ def daily_traffic_anomalies(
         .when(sessions * factor <= baseline, "drop")
         .otherwise("normal")
     )
-    judged = (
+    compared = (
         fill_days(daily, ["view_id"], "session_date", span_of(daily, "session_date"))
         .withColumn("weeks", weeks)
         # Nulls sort first, so this keeps the days that have all four weeks behind them.
@@ -76,4 +76,4 @@ def daily_traffic_anomalies(
         .withColumn("baseline", (F.col("weeks")[1] + F.col("weeks")[2]) / 2)
         .select("view_id", "session_date", sessions, baseline, verdict.alias("verdict"))
     )
-    return with_brand(judged, tables.brands)
+    return with_brand(compared, tables.brands)

@@ -20,7 +20,7 @@ DEFAULT_KPI_GOAL = 16
 
 
 def read_brand_index(spark: SparkSession, path: str) -> DataFrame:
-    """The label, view id and display name in a file's first three columns, whatever they are called."""
+    """The label, view id and display name in the first three columns, whatever their headers."""
     index = _read_columns(spark, path, BRAND_INDEX_COLUMNS)
     return index.withColumn("view_id", F.col("view_id").cast("long"))
 

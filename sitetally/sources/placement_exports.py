@@ -75,11 +75,11 @@ def parse_exports(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> Par
     name = F.nullif(_unquoted(F.get("fields", "name_at")), F.lit(""))
     # Unpacking a struct keeps the optimizer from parsing each line again for the filters below.
     verdict = F.struct("placement_id", name.alias("placement"), line_fault.alias("reason"))
-    judged = lines.select(*about_file, "line_no", "line", F.inline(F.array(verdict)))
+    parsed = lines.select(*about_file, "line_no", "line", F.inline(F.array(verdict)))
     good = F.col("reason").isNull()
     return ParsedExports(
-        placements=judged.where(good).select(*about_file, "line_no", "placement_id", "placement"),
-        quarantine=judged.where(~good).select("file_name", "line_no", "line", "reason"),
+        placements=parsed.where(good).select(*about_file, "line_no", "placement_id", "placement"),
+        quarantine=parsed.where(~good).select("file_name", "line_no", "line", "reason"),
         rejected=files.select("file_name", file_fault.alias("reason")).where(~good),
     )
 
@@ -87,7 +87,7 @@ def parse_exports(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> Par
 def load_export_folder(spark: SparkSession, folder: str, findings: str) -> DataFrame:
     """The placements of a folder of exports.
 
-    What cannot be used is written to the new tables ``rejected`` and ``quarantine`` in ``findings``.
+    What cannot be used goes to the new tables ``rejected`` and ``quarantine`` in ``findings``.
     """
     parsed = parse_exports(read_export_files(spark, folder))
     parsed.rejected.write.parquet(f"{findings}/rejected")

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.sources.schemas import SCHEMAS, check_schema, schema_of
+from sitetally.sources.schemas import SCHEMAS, SchemaError, check_schema, schema_of
 
 
 class Tables:
@@ -22,6 +22,7 @@ class Tables:
         self.spark = spark
         self._folder = folder
         self._given = given
+        self.stored_sessions: DataFrame | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> Self:
@@ -42,7 +43,22 @@ class Tables:
         return found.select(schema_of(name).names)
 
     def replacing(self, **given: DataFrame) -> Self:
-        return type(self)(self.spark, self._folder, **{**self._given, **given})
+        """A copy with other tables. Stored sessions are dropped along with the hits they sum up."""
+        tables = type(self)(self.spark, self._folder, **{**self._given, **given})
+        tables.stored_sessions = None if "hits" in given else self.stored_sessions
+        return tables
+
+    def with_sessions(self, sessions: DataFrame) -> Self:
+        """A copy on which jobs read these sessions instead of building them from the hits again.
+
+        They come from a ``SessionStore`` that was fed ``brand_hits``, and so carry each view's KPI
+        goal and path exclusion as they were at that time.
+        """
+        if missing := {"excluded", "reached_kpi"} - set(sessions.columns):
+            raise SchemaError(f"the stored sessions lack {' and '.join(sorted(missing))}")
+        tables = self.replacing()
+        tables.stored_sessions = sessions
+        return tables
 
     def for_brands(self, labels: Iterable[str] | None) -> Self:
         """Keep only the views with these labels in the brand index; ``None`` keeps all."""

@@ -47,9 +47,9 @@ class HitStore:
         if self.quarantine.batches():
             span = span_of(hits.select(F.to_date("ts").alias("day")), "day")
             hits = unseen(hits, self.everything(span), "hit_id", "received_ts")
-        judged, usable = with_status(hits, brands), F.col("status") == OK
-        self.table.append(judged.where(usable).distinct(), batch)
-        self.quarantine.append(judged.where(~usable).distinct(), batch)
+        checked, usable = with_status(hits, brands), F.col("status") == OK
+        self.table.append(checked.where(usable).distinct(), batch)
+        self.quarantine.append(checked.where(~usable).distinct(), batch)
 
     def read(self, views: Iterable[int] | None = None, period: Period | None = None) -> DataFrame:
         """Usable hits in the layout of the raw log, so that any job can run on them."""

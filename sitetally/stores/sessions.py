@@ -41,8 +41,8 @@ MERGE_STATE = ("end_ts", "first_page_ts", "last_page_ts", "first_hit_id", "first
 class SessionStore:
     """Sessions partitioned by date. After each batch they equal those of all hits so far.
 
-    ``changed_in`` is the number of the last batch that added or altered a row. Use one ``timeout_s``
-    and one set of ``tags`` for the life of a store.
+    ``changed_in`` is the number of the last batch that added or altered a row. Use one
+    ``timeout_s`` and one set of ``tags`` for the life of a store.
     """
 
     def __init__(

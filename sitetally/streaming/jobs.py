@@ -47,7 +47,7 @@ class StreamJob(ABC):
         """What the job has produced so far."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Process new files at an interval such as ``"1 minute"``, or else only those now waiting."""
+        """Process new files at an interval such as ``"1 minute"``, or only those now waiting."""
         stream = self.spark.readStream.schema(SCHEMAS[self.input_table]).parquet(self.inbox)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

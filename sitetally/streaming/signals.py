@@ -56,8 +56,12 @@ class UnknownMediumAlerts(StreamJob):
         return self.alerts.read()
 
     def _first_few(self, hits: DataFrame) -> DataFrame:
-        placed = hits.drop("place").distinct().withColumn("place", F.row_number().over(_by_arrival()))
-        return placed.where(F.col("place") <= self.threshold)
+        return (
+            hits.drop("place")
+            .distinct()
+            .withColumn("place", F.row_number().over(_by_arrival()))
+            .where(F.col("place") <= self.threshold)
+        )
 
 
 def _by_arrival() -> WindowSpec:

@@ -7,7 +7,7 @@ from sitetally.functions.figures import totals
 from sitetally.operators.ad_lines import DELIVERY
 from sitetally.operators.lookups import with_brand
 from sitetally.operators.measures import OVERVIEW_MEASURES, measure
-from sitetally.operators.segments import brand_hits
+from sitetally.operators.segments import brand_hits, counted_sessions
 from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source, Tables
 from sitetally.stores.ad_lines import AdLineStore
@@ -32,7 +32,7 @@ class HitLanding(StreamJob):
 
 
 class DailyOverview(StreamJob):
-    """Merges hits into stored sessions, and recomputes the overview of the days that this touches."""
+    """Merges hits into stored sessions, and recomputes the overview of the days they touch."""
 
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:
         super().__init__(tables, inbox, folder)
@@ -42,11 +42,7 @@ class DailyOverview(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         self.sessions.apply(brand_hits(rows, self.tables.brands), batch)
         days = self.sessions.table.changed_by(batch)
-        counted = (
-            self.sessions.table.read(days)
-            .where(~F.col("excluded"))
-            .withColumn("is_new", F.col("session_seq") == 1)
-        )
+        counted = counted_sessions(self.tables.with_sessions(self.sessions.table.read(days)))
         figures = measure(counted, ["view_id", "session_date"], OVERVIEW_MEASURES)
         self.overview.replace(with_brand(figures, self.tables.brands), batch, days)
 

@@ -82,9 +82,12 @@ def extract(medium: str | None, sessions: int, users: int | None = None, **field
     }
 
 
+def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema_of(table)))
+
+
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
-    schema = schema_of(table)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(table, rows), schema_of(table))
 
 
 def tables_of(spark: SparkSession, **rows: Iterable[dict]) -> Tables:
