@@ -1,7 +1,8 @@
 """Order-dependent facts about single hits.
 
-Hits are only ever sorted within their slot. What lies beyond the slot (the hits before it, the page
-after it) is worked out on the visitor's slot summaries and joined back.
+Hits are only ever sorted within a *piece*: a visitor's slot, or a part of it if a burst has crowded
+it. What lies beyond the piece (the hits before it, the page after it) is worked out on the pieces'
+summaries and joined back.
 """
 
 from collections.abc import Sequence
@@ -16,45 +17,50 @@ from sitetally.operators.joins import join_summary
 from sitetally.operators.sessions import SESSION, SLOT, TIMEOUT_S, VISITOR, is_pageview, slot_of
 from sitetally.runtime import materialize
 
+# A slot with more hits than this is not left to one task.
+CROWDED_SLOT = 500_000
+PIECE = (*SLOT, "piece")
 
-def sequence_hits(hits: DataFrame, slots: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
+
+def sequence_hits(
+    hits: DataFrame, slots: DataFrame, timeout_s: int = TIMEOUT_S, crowded_slot: int = CROWDED_SLOT
+) -> DataFrame:
     """Place distinct ``hits`` in the sessions of ``slots``; hits of other sessions are dropped.
 
     Adds ``session_seq`` and ``hit_seq``, and on pageviews ``page_seq`` and ``page_s``, the seconds
     to the next pageview. If ``hits`` has ``page_path``, pageviews also get ``next_page_path``. Only
     ``hit_seq`` needs the hits that are not pageviews.
     """
-    session = Window.partitionBy(*SESSION)
-    earlier = session.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    later = session.orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
-    context = {
-        "hits_before": or_zero(F.sum("hit_count").over(earlier)),
-        "pages_before": or_zero(F.sum("page_depth").over(earlier)),
-        "later_ts": F.min("first_page_ts").over(later),
-        "later_path": F.min("first_page").over(later)["page_path"],
-    }
-    placed = hits.withColumn("slot", slot_of(timeout_s)).join(
-        slots.withColumns(context).select(*SLOT, "session_seq", *context), list(SLOT)
+    page = [name for name in ("ts", "hit_id", "page_path") if name in hits.columns]
+    hits = hits.withColumn("slot", slot_of(timeout_s))
+    hits, pieces = _cut_into_pieces(hits, slots, page, crowded_slot)
+
+    session, preceding = Window.partitionBy(*SESSION), (Window.unboundedPreceding, -1)
+    earlier = session.orderBy("slot", "piece").rowsBetween(*preceding)
+    later = session.orderBy(F.desc("slot"), F.desc("piece")).rowsBetween(*preceding)
+    context = pieces.select(
+        *PIECE,
+        "session_seq",
+        or_zero(F.sum("hit_count").over(earlier)).alias("hits_before"),
+        or_zero(F.sum("page_depth").over(earlier)).alias("pages_before"),
+        F.min("first_page").over(later).alias("later_page"),
     )
 
-    in_slot = Window.partitionBy(*SLOT).orderBy("ts", "hit_id")
-    pages = Window.partitionBy(*SLOT, "hit_type").orderBy("ts", "hit_id")
-    next_ts = F.coalesce(F.lead("ts").over(pages), "later_ts")
-    on_pages = {
-        "page_seq": F.col("pages_before") + F.row_number().over(pages),
-        "page_s": seconds_between(F.col("ts"), next_ts),
-    }
-    if "page_path" in hits.columns:
-        on_pages["next_page_path"] = F.coalesce(
-            F.lead(or_not_set("page_path")).over(pages),
-            F.when(F.col("later_ts").isNotNull(), or_not_set("later_path")),
-        )
-    return placed.withColumns(
-        {
-            "hit_seq": F.col("hits_before") + F.row_number().over(in_slot),
-            **{name: F.when(is_pageview(), value) for name, value in on_pages.items()},
-        }
-    ).drop("slot", *context)
+    in_piece = Window.partitionBy(*PIECE).orderBy("ts", "hit_id")
+    pages = Window.partitionBy(*PIECE, "hit_type").orderBy("ts", "hit_id")
+    next_page = F.coalesce(F.lead(F.struct(*page)).over(pages), "later_page")
+    placed = hits.join(context, list(PIECE)).select(
+        *hits.columns,
+        "session_seq",
+        (F.col("hits_before") + F.row_number().over(in_piece)).alias("hit_seq"),
+        F.when(is_pageview(), F.col("pages_before") + F.row_number().over(pages)).alias("page_seq"),
+        F.when(is_pageview(), next_page).alias("next_page"),
+    )
+    if "page_path" in page:
+        path = F.when(F.col("next_page").isNotNull(), or_not_set("next_page.page_path"))
+        placed = placed.withColumn("next_page_path", path)
+    time_on_page = seconds_between(F.col("ts"), F.col("next_page.ts"))
+    return placed.withColumn("page_s", time_on_page).drop("slot", "piece", "next_page")
 
 
 def follow_steps(hits: DataFrame, slots: DataFrame, steps: Sequence[Column]) -> DataFrame:
@@ -83,23 +89,49 @@ def follow_steps(hits: DataFrame, slots: DataFrame, steps: Sequence[Column]) ->
 
 
 def with_latest(hits: DataFrame, mark: str, name: str) -> DataFrame:
-    """An as-of join within ``hits``: add the visitor's latest ``mark`` at or before each hit.
+    """An as-of join within distinct ``hits``: add the visitor's latest ``mark`` up to each hit.
 
-    ``mark`` is a struct that starts with the hit's ``ts``, and is null on hits that carry none.
+    ``mark`` is a struct that starts with the hit's ``ts``, and is null on hits that carry none. On
+    equal times, the hits with a mark come first.
     """
-    hits = hits.withColumn("slot", slot_of())
-    earlier = Window.partitionBy(*VISITOR).orderBy("slot")
-    carried = (
-        hits.groupBy(*SLOT)
-        .agg(F.max(mark).alias(mark))
-        .select(
-            *SLOT,
-            F.max(mark).over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
-        )
+    order = ("ts", F.col(mark).isNull(), "hit_id")
+    hits = _in_ranges(hits, *VISITOR, *order)
+    piece = [*VISITOR, "piece"]
+    in_order = Window.partitionBy(*VISITOR).orderBy("piece")
+    carried = F.max(mark).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    context = hits.groupBy(*piece).agg(F.max(mark).alias(mark)).select(*piece, carried.alias(name))
+    in_piece = F.max(mark).over(Window.partitionBy(*piece).orderBy(*order))
+    return hits.join(context, piece).withColumn(name, F.coalesce(in_piece, name)).drop("piece")
+
+
+def _cut_into_pieces(
+    hits: DataFrame, slots: DataFrame, page: Sequence[str], crowded_slot: int
+) -> tuple[DataFrame, DataFrame]:
+    """The hits with their ``piece``, and each piece's counts and first ``page``."""
+    first_page = F.when(F.col("page_depth") > 0, F.struct(*(f"first_page.{name}" for name in page)))
+    counts = ("hit_count", "page_depth")
+    slots = materialize(slots.select(*SESSION, "slot", *counts, first_page.alias("first_page")))
+    hits, slots = (rows.withColumn("piece", F.lit(0)) for rows in (hits, slots))
+    is_crowded = F.col("hit_count") > crowded_slot
+    crowded = slots.where(is_crowded).select(*SLOT, "session_seq")
+    if crowded.isEmpty():
+        return hits, slots
+
+    bursts = _in_ranges(hits.join(crowded, list(SLOT)), *SLOT, "ts", "hit_id")
+    pieces = bursts.groupBy(*PIECE, "session_seq").agg(
+        F.count("*").alias("hit_count"),
+        F.count_if(is_pageview()).alias("page_depth"),
+        F.min(F.when(is_pageview(), F.struct(*page))).alias("first_page"),
     )
-    in_slot = F.max(mark).over(Window.partitionBy(*SLOT).orderBy("ts"))
     return (
-        hits.join(carried, list(SLOT))
-        .withColumn(name, F.coalesce(in_slot, "carried"))
-        .drop("slot", "carried")
+        hits.join(crowded, list(SLOT), "left_anti").unionByName(bursts.drop("session_seq")),
+        slots.where(~is_crowded).unionByName(pieces),
     )
+
+
+def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut rows into evenly filled ranges of ``order``, numbered in ``piece``.
+
+    The boundaries come from a sample, so the result is stored for all its readers to agree on them.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("piece", F.spark_partition_id()))

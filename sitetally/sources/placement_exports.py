@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     texts = spark.read.text(folder, wholetext=True)
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     # A scan passes over empty files, so the names come from its listing.
-    listed = [(unquote(path.rpartition("/")[2]),) for path in texts.inputFiles()]
-    return spark.createDataFrame(listed, "file_name string").join(
+    listed = [unquote(path.rpartition("/")[2]) for path in texts.inputFiles()]
+    return spark.createDataFrame(pa.table({"file_name": pa.array(listed, pa.string())})).join(
         texts.select(name.alias("file_name"), F.col("value").alias("file_text")),
         "file_name",
         "left",

@@ -40,16 +40,25 @@ def hash_bucket(*keys: Column | str) -> Column:
 
 
 class StoredTable:
-    """``partition`` maps each row to a non-null date or bucket; ``sort_by`` orders each file."""
+    """A table at ``path``, whose ``partition`` maps each row to a non-null date or bucket.
+
+    Without a partition, rows are written as they come, unshuffled. ``cluster_by`` sorts each
+    partition across its files, which pays off for tables that are read often; finding the files'
+    boundaries takes one more pass over the rows written.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition: Column, sort_by: Iterable[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        cluster_by: Iterable[str] = (),
     ) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
         self._manifests = self._root.child("_manifests")
         self._partition = partition
-        self._sort_by = list(sort_by)
+        self._cluster_by = list(cluster_by)
 
     def batches(self) -> list[str]:
         """The names of the finished batches, oldest first."""
@@ -82,19 +91,22 @@ class StoredTable:
         before, after = self._around(batch)
         return self._scan(after, after.folders() - before.folders())
 
-    def replaced_by(self, batch: str) -> DataFrame:
-        before, after = self._around(batch)
-        return self._scan(after, before.folders() - after.folders())
+    def unused_folders(self) -> list[str]:
+        """What replaced partitions and failed batches left behind, for a retention job."""
+        data = self._root.child("data")
+        written = {
+            f"data/{write}/{part}" for write in data.names() for part in _parts(data.child(write))
+        }
+        unused = written - self._manifest().folders()
+        return [f"{self._root.path}/{name}" for name in sorted(unused)]
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        if not self.has(batch):
-            self._publish(batch, self._write(rows), dropped=())
+        self.replace(rows, batch, partitions=())
 
     def replace(self, rows: DataFrame, batch: str, partitions: Iterable[str]) -> None:
-        """Put ``rows`` in place of the partitions they fall in, and empty the others named."""
+        """Empty the named partitions and add ``rows``, in one step."""
         if not self.has(batch):
-            written = self._write(rows)
-            self._publish(batch, written, dropped={*partitions, *written.partitions})
+            self._publish(batch, self._write(rows), dropped=partitions)
 
     def merge(
         self, rows: DataFrame, batch: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -118,17 +130,19 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> Manifest:
         name = f"data/{uuid4().hex}"
         target = self._root.child(name)
-        (
-            rows.withColumn(PARTITION_KEY, self._partition)
-            .hint("rebalance", PARTITION_KEY)
-            .sortWithinPartitions(PARTITION_KEY, *self._sort_by)
-            .write.parquet(target.path, partitionBy=PARTITION_KEY)
-        )
-        prefix = f"{PARTITION_KEY}="
-        parts = [part for part in target.names() if part.startswith(prefix)]
-        partitions = {part.removeprefix(prefix): [f"{name}/{part}"] for part in parts}
+        self._arranged(rows).write.parquet(target.path, partitionBy=PARTITION_KEY)
+        partitions = {part.partition("=")[2]: [f"{name}/{part}"] for part in _parts(target)}
         return Manifest(rows.schema.jsonValue(), partitions)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self._partition is None:
+            return rows.withColumn(PARTITION_KEY, F.lit("all"))
+        rows = rows.withColumn(PARTITION_KEY, self._partition)
+        if not self._cluster_by:
+            return rows.hint("rebalance", PARTITION_KEY)
+        order = [PARTITION_KEY, *self._cluster_by]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
     def _publish(self, batch: str, written: Manifest, dropped: Iterable[str]) -> None:
         partitions = dict(self._manifest().partitions)
         for key in dropped:
@@ -160,3 +174,7 @@ class StoredTable:
         schema = StructType.fromJson(manifest.schema)
         paths = [f"{self._root.path}/{folder}" for folder in sorted(folders)]
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _parts(written: Folder) -> list[str]:
+    return [name for name in written.names() if name.startswith(f"{PARTITION_KEY}=")]

@@ -4,20 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally.operators.ad_lines import LINE_COLUMNS, latest_version
-from sitetally.runtime import new_folder
-from sitetally.sources.stored_table import StoredTable, hash_bucket
+from sitetally.runtime import materialize, new_folder
+from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source, Tables
 from sitetally.stores.deliveries import DeliveryLog, monthly_batches
 
 
 class AdLineStore:
-    """One row per line, with the number of its ``versions``. Batches may come in any order.
-
-    Lines are partitioned by id, since a correction may move one to another date or view.
-    """
+    """One row per line, with the number of its ``versions``. Batches may come in any order."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/ad_lines", hash_bucket("stat_id"))
+        self.table = StoredTable(spark, f"{folder}/ad_lines", F.col("stat_date"))
         self._log = DeliveryLog(spark, f"{folder}/ad_line_versions", "stat_id", "loaded_at")
 
     def apply(self, ad_stats: DataFrame, batch: str) -> None:
@@ -27,8 +24,15 @@ class AdLineStore:
         return self.table.read()
 
     def _merge(self, ad_stats: DataFrame, batch: str) -> None:
+        """Rewrite only the days that hold a corrected line, which may be moving to another day."""
         lines = _latest(ad_stats.distinct().withColumn("versions", F.lit(1)))
-        self.table.merge(lines, batch, lambda old, new: _latest(old.unionByName(new)))
+        days = []
+        if self.table.batches():
+            lines = materialize(lines)
+            corrected = self.read().join(lines, "stat_id", "left_semi")
+            days = [str(day) for (day,) in corrected.select("stat_date").distinct().collect()]
+            lines = _latest(self.table.read(days).unionByName(lines))
+        self.table.replace(lines, batch, days)
 
 
 def _latest(lines: DataFrame) -> DataFrame:

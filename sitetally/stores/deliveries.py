@@ -32,7 +32,7 @@ class DeliveryLog:
     """The ids of all rows merged into a table that, being a summary, does not keep them itself."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, arrival: str) -> None:
-        self._table = StoredTable(spark, path, month_key(arrival))
+        self._table = StoredTable(spark, path)
         self._identity = (key, arrival)
 
     def apply(self, rows: DataFrame, batch: str, merge: Callable[[DataFrame, str], None]) -> None:

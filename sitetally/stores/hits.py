@@ -31,13 +31,15 @@ def with_status(hits: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 class HitStore:
-    """Each hit exactly once, partitioned by date and sorted by view."""
+    """Each hit exactly once, partitioned by date.
+
+    A visitor's hits lie together, so reports merge them into slots before they shuffle anything.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table, self.quarantine = (
-            StoredTable(spark, f"{folder}/{name}", F.col("hit_date"), ["view_id"])
-            for name in ("hits", "quarantine")
-        )
+        day, order = F.col("hit_date"), ["view_id", "visitor_id", "ts", "hit_id"]
+        self.table = StoredTable(spark, f"{folder}/hits", day, cluster_by=order)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", day)
 
     def load(self, hits: DataFrame, brands: DataFrame, batch: str) -> None:
         """Add the hits that are not stored yet, whether under this batch's name or another."""

@@ -52,7 +52,7 @@ class SessionStore:
         timeout_s: int = TIMEOUT_S,
         tags: Sequence[str] = TAGS,
     ) -> None:
-        self.table = StoredTable(spark, f"{folder}/sessions", F.col("session_date"), ["view_id"])
+        self.table = StoredTable(spark, f"{folder}/sessions", F.col("session_date"))
         self._log = DeliveryLog(spark, f"{folder}/session_hits", "hit_id", "received_ts")
         self._timeout_s = timeout_s
         self._tags = tags

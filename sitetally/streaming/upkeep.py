@@ -51,33 +51,28 @@ class DailyOverview(StreamJob):
 
 
 class AdDelivery(StreamJob):
-    """Keeps daily ad totals by adding the lines that a batch stores, less those it replaces."""
+    """Merges ad lines into their table, and recomputes the totals of the days they touch."""
 
     input_table = "ad_stats"
     arrival = "loaded_at"
-    figures = ("line_count", *DELIVERY)
 
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:
         super().__init__(tables, inbox, folder)
         self.lines = AdLineStore(self.spark, folder)
-        self.daily = StoredTable(self.spark, f"{folder}/totals", F.trunc("stat_date", "month"))
+        self.daily = StoredTable(self.spark, f"{folder}/totals", F.col("stat_date"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self.lines.apply(rows, batch)
-        gained = self.lines.table.written_by(batch).withColumn("line_count", F.lit(1))
-        lost = self.lines.table.replaced_by(batch).withColumn("line_count", F.lit(-1))
-        signed = {name: F.col(name) * F.col("line_count") for name in DELIVERY}
-        changes = self._summed(gained.unionByName(lost).withColumns(signed))
-        self.daily.merge(changes, batch, self._combined)
+        days = self.lines.table.changed_by(batch)
+        figures = (
+            self.lines.table.read(days)
+            .groupBy("view_id", "stat_date")
+            .agg(F.count("*").alias("line_count"), *totals(*DELIVERY))
+        )
+        self.daily.replace(with_brand(figures, self.tables.brands), batch, days)
 
     def result(self) -> DataFrame:
-        return with_brand(self.daily.read(), self.tables.brands)
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("view_id", "stat_date").agg(*totals(*self.figures))
-
-    def _combined(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._summed(stored.unionByName(changes)).where(F.col("line_count") > 0)
+        return self.daily.read()
 
 
 def stream_load_hits(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 
@@ -31,6 +32,18 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def at(text: str) -> datetime:
     """A time in 2017, written as ``10-05 09:30``."""
     return datetime.fromisoformat(f"2017-{text}")

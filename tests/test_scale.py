@@ -1,6 +1,5 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
-from contextlib import contextmanager
 from unittest.mock import Mock
 
 import pytest
@@ -11,24 +10,13 @@ from sitetally.operators.lookups import with_placement
 from sitetally.operators.sessions import slot_fragments
 from sitetally.plans.mediums import clean_medium
 from sitetally.runtime import materialize, shared_folder
-from tests.support import extract, frame, hit, rows_of, sample_folder, tables_of
+from tests.support import extract, frame, hit, rows_of, sample_folder, settings, tables_of
 
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 def copies(rows, count: int):
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(count))))
 

@@ -1,13 +1,22 @@
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from sitetally.operators.measures import measure
 from sitetally.operators.segments import counted_sessions
-from sitetally.operators.sessions import build_sessions
+from sitetally.operators.sequences import sequence_hits, with_latest
+from sitetally.operators.sessions import build_sessions, session_slots
 from sitetally.operators.terms_sql import sessions
 from sitetally.periods import Period
 from sitetally.plans.engagement import kpi_funnel, sessionize_hits
 from sitetally.sources.tables import Tables
-from tests.support import assert_matches_sql, brand, frame, goal, hit, rows_of, tables_of
+from tests.support import assert_matches_sql, brand, frame, goal, hit, rows_of, settings, tables_of
+
+MANY_SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "50",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 TWO_VISITORS = [
     hit(1, "01-10 10:00", "/"),
@@ -66,6 +75,23 @@ def test_time_on_page_reaches_over_slots_without_a_pageview(spark):
     assert rows_of(found, "hit_seq", "page_s") == [(1, 3000), (2, None), (3, None)]
 
 
+def test_cutting_crowded_slots_changes_nothing(spark, awkward_folder):
+    hits = Tables(spark, awkward_folder).hits
+    placed = partial(sequence_hits, hits.distinct(), session_slots(hits))
+    with settings(spark, MANY_SMALL_TASKS):
+        cut = placed(crowded_slot=1)
+    assert rows_of(cut) == rows_of(placed(), *cut.columns)
+
+
+def test_the_latest_mark_is_carried_across_ranges(spark):
+    hits = [hit(1, f"10-05 10:{step // 3:02}", hit_id=step) for step in range(90)]
+    mark = F.when(F.col("hit_id").isin(5, 62), F.struct("ts", "hit_id"))
+    with settings(spark, MANY_SMALL_TASKS):
+        found = with_latest(frame(spark, "hits", hits).withColumn("mark", mark), "mark", "latest")
+    latest = [mark for _, mark in rows_of(found, "hit_id", "latest.hit_id")]
+    assert latest == [None] * 3 + [5] * 57 + [62] * 30
+
+
 def test_funnel_steps_must_come_in_order(spark):
     hits = [
         hit(1, "10-05 10:00", "/signup"),

@@ -38,7 +38,8 @@ def test_a_batch_is_applied_whole_and_once(spark, tmp_path, monkeypatch):
     table.append(update, "b")
     assert rows_of(table.read()) == [(0, 1), (1, 2), (3, 2)]
     assert table.batches() == ["a/1", "b"] and table.changed_by("b") == ["1"]
-    assert rows_of(table.replaced_by("b")) == [(1, 1)]
+    unused = table.unused_folders()
+    assert unused and not any(old in path for old in unused for path in table.read().inputFiles())
 
 
 def test_hits_are_stored_once_and_read_by_view_and_date(spark, tmp_path):
