@@ -1,12 +1,15 @@
 """The command line: ``python -m sitetally <command> --data <folder> --out <folder> ...``."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from inspect import isfunction, signature
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
+from sitetally.drilldown import assembly, cleaning, traffic
 from sitetally.models import ad_response, clustering, forecast, medium_repair, propensity
 from sitetally.operators.segments import brand_hits
 from sitetally.periods import Period, parse_date
@@ -37,60 +40,26 @@ from sitetally.stores.sessions import SessionStore
 from sitetally.stores.visitors import VisitorStore
 from sitetally.streaming import signals, upkeep, windows
 
-ANALYSES = {
-    analysis.__name__: analysis
-    for analysis in (
-        reports.extract_report,
-        mediums.relabel_mediums,
-        mediums.clean_medium,
-        mediums.clean_medium_pooled,
-        mediums.clean_medium_conserving,
-        mediums.reallocate_unknown_mediums,
-        mediums.reallocation_audit,
-        mediums.unknown_medium_suggestions,
-        mediums.medium_rule_usage,
-        ads.placement_pattern_preview,
-        ads.placement_performance,
-        ads.indication_performance,
-        engagement.sessionize_hits,
-        engagement.session_timeout_sensitivity,
-        engagement.segment_comparison,
-        engagement.goal_completions,
-        engagement.kpi_funnel,
-        pages.clean_url_map,
-        pages.catalog_coverage,
-        pages.top_pages_ranked,
-        pages.page_engagement,
-        pages.landing_page_performance,
-        pages.page_transitions,
-        pages.page_importance,
-        pages.page_click_distance,
-        audience.rolling_active_users,
-        audience.cohort_retention,
-        audience.brand_audience_overlap,
-        audience.parent_rollup,
-        trends.monthly_trend,
-        trends.daily_traffic_anomalies,
-        quality.lookup_gaps,
-        quality.campaign_spelling_groups,
-        quality.robot_visitors,
-        quality.late_hit_restatement,
-        quality.channel_user_overcount,
-        attribution.kpi_attribution,
-        attribution.conversion_paths,
-        attribution.channel_removal_effect,
-        estimates.approx_users_rollup,
-        estimates.approx_audience_overlap,
-        estimates.approx_engagement_quantiles,
-        estimates.approx_frequent_keywords,
-        estimates.sampled_overview,
-        propensity.kpi_propensity,
-        medium_repair.learned_medium_repair,
-        clustering.visitor_segments,
-        forecast.daily_sessions_forecast,
-        ad_response.ad_response_model,
-    )
-}
+
+def _queries_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions of these modules that need nothing but ``(spark, source)``."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if isfunction(function) and _required(function) == ["spark", "source"]
+    }
+
+
+def _required(function: Callable) -> list[str]:
+    parameters = signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
+ANALYSES = _queries_in(
+    reports, mediums, ads, engagement, pages, audience, trends, quality, attribution, estimates,
+    propensity, medium_repair, clustering, forecast, ad_response, traffic, assembly, cleaning,
+)
 
 STORES = ("hits", "sessions", "visitors", "ad-lines", "placements")
 
@@ -151,7 +120,7 @@ def _custom(tables: Tables, args: Namespace) -> None:
 
 
 def _analyse(tables: Tables, args: Namespace) -> None:
-    """Write an analysis or a model's output as a new Parquet table."""
+    """Write an analysis, a model's output or a drill-down as a new Parquet table."""
     ANALYSES[args.name](tables.spark, tables).write.parquet(f"{args.out}/{args.name}")
 
 
@@ -227,7 +196,13 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--received-before", help="leave out hits that arrived from this day on")
 
     command("custom", _custom)
-    command("analyse", _analyse).add_argument("name", choices=ANALYSES, metavar="name")
+
+    options = command("analyse", _analyse)
+    options.add_argument("name", choices=ANALYSES, metavar="name", help="one of those below")
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "\n".join(
+        f"{name}: {analysis.__doc__.splitlines()[0]}" for name, analysis in ANALYSES.items()
+    )
 
     options = command("load", _load)
     options.add_argument("table", choices=STORES)

@@ -41,6 +41,11 @@ def day_key(day: Column | str) -> Column:
     return F.date_format(F.to_date(day), "yyyyMMdd")
 
 
+def period_label(title: str, start: Column, end: Column) -> Column:
+    """``Period.label`` for periods that are data."""
+    return F.concat_ws("-", F.lit(title), day_key(start), day_key(end))
+
+
 def month_number(month_of_year: Column) -> Column:
     """A yyyyMM key as a running count of months, so that neighbours differ by one."""
     return month_of_year.substr(1, 4).cast("int") * 12 + month_of_year.substr(5, 2).cast("int")

@@ -40,8 +40,8 @@ def tally_rows(rows: DataFrame, pooled: bool = False) -> DataFrame:
     return materialize(tally.select(*GROUP, *FIGURES, "donors"))
 
 
-def received_shares(tally: DataFrame, recipients: Recipients = "other") -> DataFrame:
-    """The ``sessions`` and ``users`` that groups receive; those that get nothing may be absent.
+def transfers(tally: DataFrame, recipients: Recipients = "other") -> DataFrame:
+    """Each non-zero ``share`` of a ``figure`` that a group gets from ``donors`` of one ``size``.
 
     Pairing each donor with each group of its cell would be quadratic in the tail of typos. But a
     donor of size n gives 0 to any group with under 1/(2n) of the weight. So groups are binned
@@ -76,12 +76,21 @@ def received_shares(tally: DataFrame, recipients: Recipients = "other") -> DataF
         .withColumn("bin", F.explode(F.sequence(_bin(F.floor(divisor / size / 2)), _bin(divisor))))
     )
 
-    share = rounded_share(F.col("weight"), divisor, size) * F.col("donors")
+    share = rounded_share(F.col("weight"), divisor, size).alias("share")
     return (
         donors.join(groups, [*CELL, "figure", "bin"])
-        .where(F.col("medium") != F.col("donor_medium"))
+        .select(*GROUP, "figure", "weight", "donor_medium", "size", "donors", "divisor", share)
+        .where((F.col("medium") != F.col("donor_medium")) & (F.col("share") > 0))
+    )
+
+
+def received_shares(tally: DataFrame, recipients: Recipients = "other") -> DataFrame:
+    """The ``sessions`` and ``users`` that each group receives, if it receives any."""
+    amount = F.col("share") * F.col("donors")
+    return (
+        transfers(tally, recipients)
         .groupBy(*GROUP)
-        .agg(*(total(share, F.col("figure") == name).alias(name) for name in FIGURES))
+        .agg(*(total(amount, F.col("figure") == name).alias(name) for name in FIGURES))
     )
 
 

@@ -84,7 +84,7 @@ def measures(names: str) -> str:
     return ", ".join(f"{MEASURES[name]} AS {name}" for name in names.split())
 
 
-def relabelled(rows: str) -> str:
+def relabelled(rows: str, rules: str = "medium_rules") -> str:
     """Defines ``rule_matches`` and ``relabelled`` over ``rows``, which have a unique ``row_id``."""
     return f"""
 tagged AS (
@@ -98,7 +98,7 @@ rule_trials AS (
            CASE rule_field WHEN 'medium' THEN raw_medium WHEN 'source' THEN source
                            WHEN 'placement' THEN placement END AS tried,
            CASE rule_field WHEN 'placement' THEN match_text ELSE lower(match_text) END AS wanted
-    FROM tagged t JOIN medium_rules m ON m.brand_name IS NULL OR m.brand_name = t.brand_name),
+    FROM tagged t JOIN {rules} m ON m.brand_name IS NULL OR m.brand_name = t.brand_name),
 rule_matches AS (
     SELECT row_id, priority, medium FROM rule_trials
     WHERE match_kind = 'equals' AND tried = wanted

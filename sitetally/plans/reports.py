@@ -94,6 +94,8 @@ _PARTNER = Report(
     ),
 )
 
+SOCIAL = Segment(matches={"medium": ("social",)})
+
 REPORTS = {
     "overview": Report(("month_of_year",), OVERVIEW_MEASURES),
     "medium": Report(
@@ -157,11 +159,16 @@ def run_report(
     if with_referrals:
         if report.layout != _PARTNER.layout:
             raise ValueError("referrals can only be appended to a partner report")
-        referring = tables.replacing(brands=tables.brands.where("add_referrals"))
-        rows = rows.unionByName(run_report(referring, "tagged_referral", period))
+        rows = rows.unionByName(referral_rows(tables, period))
     return with_headers(rows, HEADERS) if display_names else rows
 
 
+def referral_rows(tables: Tables, period: Period) -> DataFrame:
+    """The tagged referrals of the views marked ``add_referrals``, padded to the partner layout."""
+    referring = tables.replacing(brands=tables.brands.where("add_referrals"))
+    return run_report(referring, "tagged_referral", period)
+
+
 def report_figures(tables: Tables, report: Report, period: Period | None) -> DataFrame:
     """A report's measures by ``view_id`` and its dimensions; without a period, for all history."""
     by = ["view_id", *report.dimensions]
@@ -272,8 +279,7 @@ def report_ad_placements(spark: SparkSession, source: Source) -> DataFrame:
 
 def social_ad_delivery(spark: SparkSession, source: Source) -> DataFrame:
     """The placement report for social mediums only."""
-    social = Segment(matches={"medium": ("social",)})
-    return run_report(Tables.of(spark, source), "ad_placements", segment=social)
+    return run_report(Tables.of(spark, source), "ad_placements", segment=SOCIAL)
 
 
 def extract_report(spark: SparkSession, source: Source) -> DataFrame:

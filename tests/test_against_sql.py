@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from sitetally.drilldown import assembly, assembly_sql, cleaning, cleaning_sql, traffic, traffic_sql
 from sitetally.plans import (
     ads,
     ads_sql,
@@ -112,6 +113,67 @@ STATEMENTS = {
     windows.stream_active_visitors: results_sql.STREAM_ACTIVE_VISITORS,
     signals.stream_unknown_medium_alerts: results_sql.STREAM_UNKNOWN_MEDIUM_ALERTS,
     signals.stream_paid_media_goals: results_sql.STREAM_PAID_MEDIA_GOALS,
+    assembly.view_totals: assembly_sql.VIEW_TOTALS,
+    assembly.period_totals: assembly_sql.PERIOD_TOTALS,
+    assembly.displayed_overview: assembly_sql.DISPLAYED_OVERVIEW,
+    assembly.indicated_campaigns: assembly_sql.INDICATED_CAMPAIGNS,
+    assembly.appended_referrals: assembly_sql.APPENDED_REFERRALS,
+    assembly.partner_b_with_referrals: assembly_sql.PARTNER_B_WITH_REFERRALS,
+    assembly.archived_kpi: assembly_sql.ARCHIVED_KPI,
+    assembly.archived_depths: assembly_sql.ARCHIVED_DEPTHS,
+    assembly.archived_shallow_rows: assembly_sql.ARCHIVED_SHALLOW_ROWS,
+    assembly.archived_brands: assembly_sql.ARCHIVED_BRANDS,
+    assembly.archived_medium_feed: assembly_sql.ARCHIVED_MEDIUM_FEED,
+    assembly.monthly_returning_users: assembly_sql.MONTHLY_RETURNING_USERS,
+    assembly.catalog_pageviews: assembly_sql.CATALOG_PAGEVIEWS,
+    assembly.visited_catalog_pages: assembly_sql.VISITED_CATALOG_PAGES,
+    assembly.feed_preview: assembly_sql.FEED_PREVIEW,
+    assembly.overview_by_parent: assembly_sql.OVERVIEW_BY_PARENT,
+    assembly.expected_outputs: assembly_sql.EXPECTED_OUTPUTS,
+    assembly.exported_report: assembly_sql.EXPORTED_REPORT,
+    assembly.exported_top_pages: assembly_sql.EXPORTED_TOP_PAGES,
+    assembly.exported_placements: assembly_sql.EXPORTED_PLACEMENTS,
+    cleaning.case_variants: cleaning_sql.CASE_VARIANTS,
+    cleaning.placements_matching: cleaning_sql.PLACEMENTS_MATCHING,
+    cleaning.named_ads: cleaning_sql.NAMED_ADS,
+    cleaning.after_medium_rules: cleaning_sql.AFTER_MEDIUM_RULES,
+    cleaning.after_source_rules: cleaning_sql.AFTER_SOURCE_RULES,
+    cleaning.after_placement_rules: cleaning_sql.AFTER_PLACEMENT_RULES,
+    cleaning.allowed_rows: cleaning_sql.ALLOWED_ROWS,
+    cleaning.values_seen: cleaning_sql.VALUES_SEEN,
+    cleaning.group_weights: cleaning_sql.GROUP_WEIGHTS,
+    cleaning.group_shares: cleaning_sql.GROUP_SHARES,
+    cleaning.donor_flows: cleaning_sql.DONOR_FLOWS,
+    cleaning.rounded_transfers: cleaning_sql.ROUNDED_TRANSFERS,
+    cleaning.received_traffic: cleaning_sql.RECEIVED_TRAFFIC,
+    cleaning.medium_device_totals: cleaning_sql.MEDIUM_DEVICE_TOTALS,
+    cleaning.grid_before_spreading: cleaning_sql.GRID_BEFORE_SPREADING,
+    cleaning.before_and_after: cleaning_sql.BEFORE_AND_AFTER,
+    traffic.period_hits: traffic_sql.PERIOD_HITS,
+    traffic.hits_per_day: traffic_sql.HITS_PER_DAY,
+    traffic.hit_sessions: traffic_sql.HIT_SESSIONS,
+    traffic.all_sessions: traffic_sql.ALL_SESSIONS,
+    traffic.timed_pageviews: traffic_sql.TIMED_PAGEVIEWS,
+    traffic.path_spellings: traffic_sql.PATH_SPELLINGS,
+    traffic.overview_sessions: traffic_sql.OVERVIEW_SESSIONS,
+    traffic.paid_media_sessions: traffic_sql.PAID_MEDIA_SESSIONS,
+    traffic.partner_sessions: traffic_sql.PARTNER_SESSIONS,
+    traffic.tagged_referral_sessions: traffic_sql.TAGGED_REFERRAL_SESSIONS,
+    traffic.deep_sessions: traffic_sql.DEEP_SESSIONS,
+    traffic.deep_counted_sessions: traffic_sql.DEEP_COUNTED_SESSIONS,
+    traffic.social_ad_lines: traffic_sql.SOCIAL_AD_LINES,
+    traffic.ad_hoc_report: traffic_sql.AD_HOC_REPORT,
+    traffic.daily_visits: traffic_sql.DAILY_VISITS,
+    traffic.daily_users: traffic_sql.DAILY_USERS,
+    traffic.daily_new_users: traffic_sql.DAILY_NEW_USERS,
+    traffic.daily_bounces: traffic_sql.DAILY_BOUNCES,
+    traffic.daily_pageviews: traffic_sql.DAILY_PAGEVIEWS,
+    traffic.daily_duration: traffic_sql.DAILY_DURATION,
+    traffic.daily_pages_per_session: traffic_sql.DAILY_PAGES_PER_SESSION,
+    traffic.daily_time_on_page: traffic_sql.DAILY_TIME_ON_PAGE,
+    traffic.daily_deep_sessions: traffic_sql.DAILY_DEEP_SESSIONS,
+    traffic.daily_goals: traffic_sql.DAILY_GOALS,
+    traffic.daily_ad_delivery: traffic_sql.DAILY_AD_DELIVERY,
 }
 
 
