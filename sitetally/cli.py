@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from sitetally.drilldown import assembly, cleaning, traffic
 from sitetally.models import ad_response, clustering, forecast, medium_repair, propensity
 from sitetally.operators.segments import brand_hits
-from sitetally.periods import Period, parse_date
+from sitetally.periods import ALL_TIME, Period, parse_date
 from sitetally.plans import (
     ads,
     attribution,
@@ -121,7 +121,10 @@ def _custom(tables: Tables, args: Namespace) -> None:
 
 def _analyse(tables: Tables, args: Namespace) -> None:
     """Write an analysis, a model's output or a drill-down as a new Parquet table."""
-    ANALYSES[args.name](tables.spark, tables).write.parquet(f"{args.out}/{args.name}")
+    analysis, path = ANALYSES[args.name], f"{args.out}/{args.name}"
+    keeps_details = "folder" in signature(analysis).parameters
+    options = {"folder": f"{path}_details"} if keeps_details else {}
+    analysis(tables.spark, tables, **options).write.parquet(path)
 
 
 def _load(tables: Tables, args: Namespace) -> None:
@@ -227,11 +230,14 @@ def input_tables(spark: SparkSession, args: Namespace) -> Tables:
     if args.placement_exports:
         exports = read_export_files(spark, args.placement_exports)
         given["placements"] = parse_exports(exports).placements
+    period = Period(args.start, args.end) if "start" in args else ALL_TIME
     if args.hit_store:
-        given["hits"] = HitStore(spark, args.hit_store).read()
+        # Without stored sessions, it takes the earlier hits too to tell who is new.
+        days = period if args.session_store else replace(period, start=ALL_TIME.start)
+        given["hits"] = HitStore(spark, args.hit_store).read(period=days)
     tables = Tables(spark, args.data, **given)
     if args.session_store:
-        tables = tables.with_sessions(SessionStore(spark, args.session_store).read())
+        tables = tables.with_sessions(SessionStore(spark, args.session_store).read(period))
     return tables
 
 

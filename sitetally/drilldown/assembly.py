@@ -13,7 +13,14 @@ from sitetally.operators.segments import counted_sessions
 from sitetally.periods import DEFAULT_PERIOD, Period
 from sitetally.plans import feed
 from sitetally.plans.bundle import write_report
-from sitetally.plans.reports import REPORTS, Report, referral_rows, report_figures, run_report
+from sitetally.plans.reports import (
+    HEADERS,
+    REPORTS,
+    Report,
+    referral_rows,
+    report_figures,
+    run_report,
+)
 from sitetally.runtime import new_folder
 from sitetally.sources.csv_files import read_csv
 from sitetally.sources.placement_exports import parse_exports
@@ -140,7 +147,7 @@ def exported_report(spark: SparkSession, source: Source) -> DataFrame:
     """The first partner's report as a reader of its CSV gets it, dates and ratios included."""
     rows, folder = run_report(Tables.of(spark, source), "partner_a"), new_folder(spark, "report")
     name = write_report(rows, folder, "PartnerA", DEFAULT_PERIOD)
-    return read_csv(spark, f"{folder}/{name}", rows.schema)
+    return read_csv(spark, f"{folder}/{name}", rows.schema, HEADERS)
 
 
 def exported_top_pages(spark: SparkSession, source: Source) -> DataFrame:

@@ -122,7 +122,7 @@ def ad_hoc_report(
     return run_report(Tables.of(spark, source), report)
 
 
-def daily(spark: SparkSession, source: Source, *measures: str) -> DataFrame:
+def _daily(spark: SparkSession, source: Source, *measures: str) -> DataFrame:
     """Measures per brand and day. The optimizer reads only the hit columns that they need."""
     tables = Tables.of(spark, source)
     figures = measure(counted_sessions(tables), ["view_id", "session_date"], measures)
@@ -131,47 +131,47 @@ def daily(spark: SparkSession, source: Source, *measures: str) -> DataFrame:
 
 def daily_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions per day."""
-    return daily(spark, source, "sessions")
+    return _daily(spark, source, "sessions")
 
 
 def daily_users(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct visitors per day; these do not add up to a month's."""
-    return daily(spark, source, "uvs")
+    return _daily(spark, source, "uvs")
 
 
 def daily_new_users(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions per day that are their visitor's first ever in the view."""
-    return daily(spark, source, "new_users")
+    return _daily(spark, source, "new_users")
 
 
 def daily_bounces(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions of exactly one hit per day, and their share."""
-    return daily(spark, source, "bounces", "bounce_rate")
+    return _daily(spark, source, "bounces", "bounce_rate")
 
 
 def daily_pageviews(spark: SparkSession, source: Source) -> DataFrame:
     """Pageviews per day."""
-    return daily(spark, source, "pageviews")
+    return _daily(spark, source, "pageviews")
 
 
 def daily_duration(spark: SparkSession, source: Source) -> DataFrame:
     """Seconds from first to last hit, summed over each day's sessions."""
-    return daily(spark, source, "session_duration")
+    return _daily(spark, source, "session_duration")
 
 
 def daily_pages_per_session(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's pageviews divided by its sessions."""
-    return daily(spark, source, "pages_per_session")
+    return _daily(spark, source, "pages_per_session")
 
 
 def daily_time_on_page(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's mean seconds from a pageview to the next."""
-    return daily(spark, source, "avg_session_durations")
+    return _daily(spark, source, "avg_session_durations")
 
 
 def daily_deep_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions per day with at least two, and three, pageviews."""
-    return daily(spark, source, "pv2", "pv3")
+    return _daily(spark, source, "pv2", "pv3")
 
 
 def daily_goals(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,8 +1,9 @@
 """Reporting periods."""
 
 import calendar
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column
@@ -34,6 +35,12 @@ class Period:
         first = datetime.strptime(month_of_year, "%Y%m").date()
         return cls(first, first.replace(day=calendar.monthrange(first.year, first.month)[1]))
 
+    def split(self, cuts: Iterable[str | date]) -> list[Self]:
+        """Consecutive periods that cover this one, a new one starting on each of the ``cuts``."""
+        starts = [self.start, *sorted(map(parse_date, cuts))]
+        ends = [*(start - timedelta(days=1) for start in starts[1:]), self.end]
+        return [type(self)(start, end) for start, end in zip(starts, ends)]
+
     def holds(self, day: Column) -> Column:
         return day.between(self.start, self.end)
 
@@ -42,5 +49,7 @@ class Period:
         return f"{title}-{self.start:%Y%m%d}-{self.end:%Y%m%d}"
 
 
+ALL_TIME = Period(date.min, date.max)
+
 # The period that reports and feeds cover when none is given.
 DEFAULT_PERIOD = Period.of("2017-10-01", "2017-11-30")

@@ -1,7 +1,7 @@
 """The monthly bundle: the overview, medium and pages reports as CSV, for one period or all."""
 
-from collections.abc import Iterable
-from functools import cached_property, reduce
+from collections.abc import Callable, Collection, Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from sitetally.plans.reports import (
     session_figures,
     shared_sessions,
 )
-from sitetally.runtime import materialize, new_folder
+from sitetally.runtime import materialize, new_folder, side_by_side
 from sitetally.sources.csv_files import read_csv, write_csv
 from sitetally.sources.folders import Folder
 from sitetally.sources.tables import Source, Tables
@@ -32,24 +32,27 @@ BUNDLE = {"Overview": REPORTS["overview"], "Medium": REPORTS["medium"], "Pages":
 FINISHED = "_FINISHED"
 
 
-class _Bundle:
-    """The reports of one period. Those on sessions share a single sessionization."""
+def _for_each_report(
+    tables: Tables, period: Period, titles: Collection[str], use: Callable[[str, DataFrame], None]
+) -> None:
+    """Hand each report's rows to ``use``, side by side. The log is sessionized only once."""
+    on_sessions = [title for title in titles if BUNDLE[title].grain == "sessions"]
 
-    def __init__(self, tables: Tables, period: Period) -> None:
-        self.tables = tables
-        self.period = period
+    def finish(title: str, figures: DataFrame) -> None:
+        use(title, lay_out(BUNDLE[title], figures, tables, period))
 
-    @cached_property
-    def sessions(self) -> DataFrame:
-        return shared_sessions(self.tables, self.period)
+    def from_sessions() -> None:
+        sessions = shared_sessions(tables, period)
+        for title in on_sessions:
+            finish(title, session_figures(sessions, BUNDLE[title]))
 
-    def rows(self, title: str) -> DataFrame:
-        report = BUNDLE[title]
-        if report.grain == "sessions":
-            figures = session_figures(self.sessions, report)
-        else:
-            figures = report_figures(self.tables, report, self.period)
-        return lay_out(report, figures, self.tables, self.period)
+    def from_hits(title: str) -> None:
+        finish(title, report_figures(tables, BUNDLE[title], period))
+
+    jobs = [partial(from_hits, title) for title in titles if title not in on_sessions]
+    if on_sessions:
+        jobs.append(from_sessions)
+    side_by_side(tables.spark, *jobs)
 
 
 def output_name(title: str, period: Period) -> str:
@@ -69,8 +72,12 @@ def write_bundle(
     tables: Tables, period: Period, folder: str, brands: Iterable[str] | None = None
 ) -> list[str]:
     """Write the three reports of one period into ``folder`` and return their names."""
-    bundle = _Bundle(tables.for_brands(brands), period)
-    return [write_report(bundle.rows(title), folder, title, period) for title in BUNDLE]
+
+    def write(title: str, rows: DataFrame) -> None:
+        write_report(rows, folder, title, period)
+
+    _for_each_report(tables.for_brands(brands), period, BUNDLE, write)
+    return [output_name(title, period) for title in BUNDLE]
 
 
 def backfill_bundles(tables: Tables, folder: str, stop_after: int | None = None) -> list[str]:
@@ -88,16 +95,16 @@ def backfill_bundles(tables: Tables, folder: str, stop_after: int | None = None)
     if not pending:
         return []
 
-    open_months = [month for _, month in pending]
-    bundle = _Bundle(tables, Period(min(open_months).start, max(open_months).end))
-    reports: dict[str, DataFrame] = {}
-    written = []
-    for title, month in pending:
-        if title not in reports:
-            reports[title] = materialize(bundle.rows(title).sortWithinPartitions("month_of_year"))
-        rows = reports[title].where(F.col("month_of_year") == f"{month.start:%Y%m}")
-        written.append(write_report(rows, folder, title, month))
-    return written
+    def write_months(title: str, rows: DataFrame) -> None:
+        rows = materialize(rows.sortWithinPartitions("month_of_year"))
+        for month in (month for month in months if (title, month) in pending):
+            in_month = F.col("month_of_year") == f"{month.start:%Y%m}"
+            write_report(rows.where(in_month), folder, title, month)
+
+    titles, open_months = map(set, zip(*pending))
+    span = Period(min(open_months).start, max(open_months).end)
+    _for_each_report(tables, span, titles, write_months)
+    return [output_name(*output) for output in pending]
 
 
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
@@ -118,7 +125,7 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
             ]
         )
         paths = [f"{folder}/{name}" for name in finished if name.startswith(f"{title}-")]
-        parts.append(read_csv(spark, paths, schema).withColumn("file_name", file_name))
+        parts.append(read_csv(spark, paths, schema, HEADERS).withColumn("file_name", file_name))
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     labels = ("file_name", "brand", "month_of_year", *EXTRACT_TAGS, "indication")
     return stacked.select(*labels, "page", "page_title", *OVERVIEW_MEASURES)

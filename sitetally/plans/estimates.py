@@ -11,8 +11,8 @@ from sitetally.operators.segments import counted_hits, counted_sessions
 from sitetally.runtime import new_folder
 from sitetally.sources.tables import Source, Tables
 
-# Sketches have 2**16 cells, for a standard error near 0.4%.
-SKETCH_BITS = 16
+# Sketches have 2**14 cells, for a standard error near 0.8%.
+SKETCH_BITS = 14
 
 # What the keyword tag holds when there is no real keyword.
 NO_KEYWORD = (NOT_SET, "(not provided)", "")
@@ -52,10 +52,12 @@ def roll_up_users(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_users_rollup(spark: SparkSession, source: Source, path: str | None = None) -> DataFrame:
-    """Store the daily sketches at a new ``path``, and answer every period from them alone."""
+def approx_users_rollup(
+    spark: SparkSession, source: Source, folder: str | None = None
+) -> DataFrame:
+    """Store the daily sketches in a new ``folder``, and answer every period from them alone."""
     sketches = daily_user_sketches(Tables.of(spark, source))
-    return roll_up_users(_stored(sketches, path or new_folder(spark, "daily-users")))
+    return roll_up_users(_stored(sketches, folder or new_folder(spark, "daily-users")))
 
 
 def audience_sketches(tables: Tables) -> DataFrame:
@@ -88,11 +90,11 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
 
 
 def approx_audience_overlap(
-    spark: SparkSession, source: Source, path: str | None = None
+    spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
-    """Store the audience sketches at a new ``path``, and estimate every overlap from them."""
+    """Store the audience sketches in a new ``folder``, and estimate every overlap from them."""
     sketches = audience_sketches(Tables.of(spark, source))
-    return estimate_overlaps(_stored(sketches, path or new_folder(spark, "audiences")))
+    return estimate_overlaps(_stored(sketches, folder or new_folder(spark, "audiences")))
 
 
 def approx_engagement_quantiles(

@@ -9,7 +9,7 @@ from sitetally.operators.reallocation import medium_grid
 from sitetally.operators.relabelling import Rulebook, relabel
 from sitetally.periods import DEFAULT_PERIOD, Period
 from sitetally.plans.reports import REPORTS, report_figures, session_figures, shared_sessions
-from sitetally.runtime import new_folder
+from sitetally.runtime import materialize, new_folder, side_by_side
 from sitetally.sources.csv_files import read_csv, write_csv
 from sitetally.sources.tables import Source, Tables
 
@@ -115,13 +115,17 @@ def top_pages_section(tables: Tables, period: Period) -> DataFrame:
 
 def build_feed(tables: Tables, period: Period, data_source_id: str = DATA_SOURCE_ID) -> DataFrame:
     """All three sections for all brands. Views that share a display name keep their own rows."""
-    sessions = shared_sessions(tables, period)
-    return (
-        overview_section(session_figures(sessions, REPORTS["overview"]), tables, period)
-        .unionByName(medium_section(session_figures(sessions, REPORTS["medium"]), tables, period))
-        .unionByName(top_pages_section(tables, period))
-        .withColumn("data_source_id", F.lit(data_source_id))
+
+    def session_sections() -> DataFrame:
+        sessions = shared_sessions(tables, period)
+        overview = overview_section(session_figures(sessions, REPORTS["overview"]), tables, period)
+        medium = medium_section(session_figures(sessions, REPORTS["medium"]), tables, period)
+        return overview.unionByName(medium)
+
+    from_sessions, top_pages = side_by_side(
+        tables.spark, session_sections, lambda: materialize(top_pages_section(tables, period))
     )
+    return from_sessions.unionByName(top_pages).withColumn("data_source_id", F.lit(data_source_id))
 
 
 def under_parents(feed: DataFrame, brand_links: DataFrame) -> DataFrame:
@@ -133,7 +137,7 @@ def under_parents(feed: DataFrame, brand_links: DataFrame) -> DataFrame:
 def write_split(rows: DataFrame, path: str, split_by: str) -> DataFrame:
     """Write feed rows as one CSV output per value of a column, and return them as read back."""
     write_csv(rows, path, HEADERS, split_by)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return read_csv(rows.sparkSession, path, rows.schema, HEADERS)
 
 
 def write_feed(

@@ -28,7 +28,10 @@ def relabel_mediums(spark: SparkSession, source: Source) -> DataFrame:
 def clean_medium(
     spark: SparkSession, source: Source, pooled: bool = False, recipients: Recipients = "other"
 ) -> DataFrame:
-    """Each brand's complete table of mediums by device, with mistyped traffic spread over it."""
+    """Each brand's complete table of mediums by device, with mistyped traffic spread over it.
+
+    Any other extract is cleaned the same way, by ``medium_grid(relabel(rows, rulebook))``.
+    """
     tables = Tables.of(spark, source)
     return with_brand(medium_grid(relabelled_extracts(tables), pooled, recipients), tables.brands)
 

@@ -2,9 +2,11 @@
 
 import re
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.sources.folders import Folder
@@ -51,13 +53,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table that lasts until the application ends.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and tells the optimizer
-    its true size.
+    its true size. It is read back in the session ``spark``, by default that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = Folder(spark, shared_folder(spark)).temporary_child().child("rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Run independent Spark jobs at once, so that one's small stages leave no cores idle."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 DIALECT = {
     "header": "true",
@@ -52,7 +52,14 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**DIALECT, multiLine="true", nullValue=uuid4().hex)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
-    """Read outputs of ``write_csv`` by position, under the names and types of ``schema``."""
-    reader = csv_reader(spark).options(recursiveFileLookup="true", mode="FAILFAST")
-    return reader.schema(schema).csv(paths)
+def read_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType, headers: Mapping[str, str]
+) -> DataFrame:
+    """Read outputs of ``write_csv`` back into ``schema``; a file with other headers is an error."""
+    shown = [StructField(headers.get(field.name, field.name), field.dataType) for field in schema]
+    return (
+        csv_reader(spark)
+        .schema(StructType(shown))
+        .csv(paths, recursiveFileLookup=True, enforceSchema=False, mode="FAILFAST")
+        .toDF(*schema.names)
+    )

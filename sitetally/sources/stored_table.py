@@ -8,6 +8,7 @@ batch whose name is already published is skipped. There may be one writer at a t
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -34,6 +35,11 @@ class Manifest:
         return {folder for key in chosen for folder in self.partitions.get(key, [])}
 
 
+def fresh_batch_name() -> str:
+    """A name for a batch that must not be taken for an earlier one."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+
+
 def hash_bucket(*keys: Column | str) -> Column:
     """A partition for tables without a date. A large bucket is still written by many tasks."""
     return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
@@ -42,22 +48,25 @@ def hash_bucket(*keys: Column | str) -> Column:
 class StoredTable:
     """A table at ``path``, whose ``partition`` maps each row to a non-null date or bucket.
 
-    Without a partition, rows are written as they come, unshuffled. ``cluster_by`` sorts each
-    partition across its files, which pays off for tables that are read often; finding the files'
-    boundaries takes one more pass over the rows written.
+    Rows are shuffled into well-filled files unless ``shuffle`` is off. ``cluster_by`` also sorts
+    each partition across its files, which pays off for tables that are read often; finding the
+    files' boundaries takes one more pass over the rows written.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition: Column | None = None,
+        partition: Column,
+        *,
+        shuffle: bool = True,
         cluster_by: Iterable[str] = (),
     ) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
         self._manifests = self._root.child("_manifests")
         self._partition = partition
+        self._shuffle = shuffle
         self._cluster_by = list(cluster_by)
 
     def batches(self) -> list[str]:
@@ -135,9 +144,9 @@ class StoredTable:
         return Manifest(rows.schema.jsonValue(), partitions)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        if self._partition is None:
-            return rows.withColumn(PARTITION_KEY, F.lit("all"))
         rows = rows.withColumn(PARTITION_KEY, self._partition)
+        if not self._shuffle:
+            return rows
         if not self._cluster_by:
             return rows.hint("rebalance", PARTITION_KEY)
         order = [PARTITION_KEY, *self._cluster_by]

@@ -22,6 +22,7 @@ class Tables:
         self.spark = spark
         self._folder = folder
         self._given = given
+        self._views: list[int] | None = None
         self.stored_sessions: DataFrame | None = None
 
     @classmethod
@@ -31,20 +32,24 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"there is no table called {name}")
-        if name in self._given:
-            return self._given[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        rows = self._given.get(name)
+        if rows is None:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        if self._views is not None and "view_id" in rows.columns:
+            rows = rows.where(F.col("view_id").isin(self._views))
+        return rows
 
     def checked(self, name: str) -> DataFrame:
         """The table, once its actual columns are known to be the declared ones."""
         given = self._given.get(name)
         found = self.spark.read.parquet(self._path(name)) if given is None else given
         check_schema(name, found.schema)
-        return found.select(schema_of(name).names)
+        return getattr(self, name).select(schema_of(name).names)
 
     def replacing(self, **given: DataFrame) -> Self:
         """A copy with other tables. Stored sessions are dropped along with the hits they sum up."""
         tables = type(self)(self.spark, self._folder, **{**self._given, **given})
+        tables._views = self._views
         tables.stored_sessions = None if "hits" in given else self.stored_sessions
         return tables
 
@@ -61,10 +66,16 @@ class Tables:
         return tables
 
     def for_brands(self, labels: Iterable[str] | None) -> Self:
-        """Keep only the views with these labels in the brand index; ``None`` keeps all."""
+        """A copy that has only the views with these labels; ``None`` keeps all.
+
+        Their ids become a filter on every table, which lets a scan skip the other views' files.
+        """
         if labels is None:
             return self
-        return self.replacing(brands=self.brands.where(F.col("brand").isin(list(labels))))
+        chosen = self.brands.where(F.col("brand").isin(list(labels))).select("view_id")
+        tables = self.replacing()
+        tables._views = [view_id for (view_id,) in chosen.collect()]
+        return tables
 
     def _path(self, name: str) -> str:
         if self._folder is None:

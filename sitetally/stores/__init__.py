@@ -1,5 +1,5 @@
 """Tables that are kept current batch by batch: hits, sessions, visitors, lookups and feeds.
 
 Every batch has a name. A finished batch is skipped when it comes again, so a failed job is resumed
-by running it again from the start.
+by running it again from the start. Rows that come again under another name change nothing either.
 """

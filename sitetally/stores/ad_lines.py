@@ -7,7 +7,7 @@ from sitetally.operators.ad_lines import LINE_COLUMNS, latest_version
 from sitetally.runtime import materialize, new_folder
 from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source, Tables
-from sitetally.stores.deliveries import DeliveryLog, monthly_batches
+from sitetally.stores.deliveries import DeliveryLog, batches_by_arrival
 
 
 class AdLineStore:
@@ -15,10 +15,11 @@ class AdLineStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/ad_lines", F.col("stat_date"))
-        self._log = DeliveryLog(spark, f"{folder}/ad_line_versions", "stat_id", "loaded_at")
+        self._log = DeliveryLog(self.table, f"{folder}/ad_line_versions", "stat_id", "loaded_at")
 
     def apply(self, ad_stats: DataFrame, batch: str) -> None:
-        self._log.apply(ad_stats, batch, self._merge)
+        if not self.table.has(batch):
+            self._merge(self._log.admit(ad_stats), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -46,6 +47,6 @@ def _latest(lines: DataFrame) -> DataFrame:
 def ad_stats_upsert(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Merge the ad server's loads into an ``AdLineStore`` month by month, and return the table."""
     store = AdLineStore(spark, folder or new_folder(spark, "ad-lines"))
-    for month, lines in monthly_batches(Tables.of(spark, source).ad_stats, "loaded_at"):
-        store.apply(lines, month)
+    for name, lines in batches_by_arrival(Tables.of(spark, source).ad_stats, "loaded_at"):
+        store.apply(lines, name)
     return store.read()

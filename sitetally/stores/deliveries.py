@@ -1,16 +1,15 @@
 """Tell new input rows from copies of rows that an earlier batch held."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions.times import month_key
 from sitetally.operators.joins import join_summary
 from sitetally.operators.segments import during
-from sitetally.periods import Period
+from sitetally.periods import ALL_TIME, Period
 from sitetally.runtime import materialize
-from sitetally.sources.stored_table import StoredTable
+from sitetally.sources.stored_table import StoredTable, fresh_batch_name
 
 
 def unseen(rows: DataFrame, seen: DataFrame, key: str, arrival: str) -> DataFrame:
@@ -29,30 +28,38 @@ def unseen(rows: DataFrame, seen: DataFrame, key: str, arrival: str) -> DataFram
 
 
 class DeliveryLog:
-    """The ids of all rows merged into a table that, being a summary, does not keep them itself."""
+    """The ids of the rows merged into a ``table`` that, being a summary, does not keep them itself.
 
-    def __init__(self, spark: SparkSession, path: str, key: str, arrival: str) -> None:
-        self._table = StoredTable(spark, path)
+    Ids are filed under the number of the table's next batch before that is stored, and count only
+    once it is. So the two agree after any failure, whatever is delivered next.
+    """
+
+    def __init__(self, table: StoredTable, path: str, key: str, arrival: str) -> None:
+        self._table = table
+        self._ids = StoredTable(table.spark, path, F.col("batch_no"), shuffle=False)
         self._identity = (key, arrival)
 
-    def apply(self, rows: DataFrame, batch: str, merge: Callable[[DataFrame, str], None]) -> None:
-        """Pass the rows not seen before to ``merge``, and then record them.
-
-        A failure between the two repeats the call, so ``merge`` must skip a batch that it finished.
-        """
-        if self._table.has(batch):
-            return
-        if self._table.batches():
-            rows = unseen(rows, self._table.read(), *self._identity)
-        merge(rows, batch)
-        self._table.append(rows.select(*self._identity), batch)
-
-
-def monthly_batches(rows: DataFrame, arrival: str) -> Iterator[tuple[str, DataFrame]]:
-    """A log cut into named batches by month of arrival, oldest first; one batch if it is empty."""
-    days = rows.select(F.to_date(arrival).alias("day")).distinct()
-    months = sorted({month for (month,) in days.select(month_key("day")).collect()})
-    if not months:
-        yield "empty", rows
-    for month in months:
-        yield month, during(rows, Period.month(month), arrival)
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """The rows not merged before, which must be what the table's next batch merges."""
+        number = len(self._table.batches())
+        if number:
+            rows = unseen(rows, self._ids.read(map(str, range(number))), *self._identity)
+        ids = rows.select(*self._identity, F.lit(number).alias("batch_no"))
+        self._ids.replace(ids, fresh_batch_name(), [str(number)])
+        return rows
+
+
+def batches_by_arrival(
+    rows: DataFrame, arrival: str, periods: Iterable[Period] | None = None
+) -> Iterator[tuple[str, DataFrame]]:
+    """A log cut into named batches by ``periods`` of arrival, by default its calendar months.
+
+    A name includes the batch's size. So a rerun skips the periods that it has finished, but takes
+    up again one that has grown since.
+    """
+    sizes = dict(rows.groupBy(F.to_date(arrival)).count().collect())
+    if periods is None:
+        periods = sorted({Period.month(f"{day:%Y%m}") for day in sizes}) or [ALL_TIME]
+    for period in periods:
+        size = sum(count for day, count in sizes.items() if period.start <= day <= period.end)
+        yield period.label(f"{size}-rows"), during(rows, period, arrival)

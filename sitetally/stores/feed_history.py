@@ -9,7 +9,7 @@ from sitetally.functions.times import moment
 from sitetally.periods import Period, parse_date
 from sitetally.plans.feed import build_feed
 from sitetally.runtime import new_folder
-from sitetally.sources.stored_table import StoredTable
+from sitetally.sources.stored_table import StoredTable, fresh_batch_name
 from sitetally.sources.tables import Source, Tables
 
 # Two months as known when each ended, and then the first again with all its late hits.
@@ -28,8 +28,7 @@ class FeedHistory:
         if received_before is not None:
             known = F.col("received_ts") < moment(parse_date(received_before))
             tables = tables.replacing(hits=tables.hits.where(known))
-        batch = f"load-{len(self.table.batches()) + 1}-{month_of_year}"
-        self.table.replace(build_feed(tables, period), batch, [str(period.start)])
+        self.table.replace(build_feed(tables, period), fresh_batch_name(), [str(period.start)])
 
     def read(self, period: Period | None = None) -> DataFrame:
         return self.table.read_days(period)

@@ -11,7 +11,7 @@ from sitetally.operators.sessions import is_pageview
 from sitetally.periods import Period
 from sitetally.runtime import new_folder
 from sitetally.sources.schemas import check_schema, schema_of
-from sitetally.sources.stored_table import StoredTable
+from sitetally.sources.stored_table import StoredTable, fresh_batch_name
 from sitetally.sources.tables import Source, Tables
 from sitetally.stores.deliveries import unseen
 
@@ -46,7 +46,7 @@ class HitStore:
         check_schema("hits", hits.schema)
         if self.quarantine.has(batch):
             return
-        if self.quarantine.batches():
+        if self.table.batches():
             span = span_of(hits.select(F.to_date("ts").alias("day")), "day")
             hits = unseen(hits, self.everything(span), "hit_id", "received_ts")
         checked, usable = with_status(hits, brands), F.col("status") == OK
@@ -60,7 +60,10 @@ class HitStore:
 
     def everything(self, period: Period | None = None) -> DataFrame:
         """The rows of both outputs, each with its ``status``."""
-        return self.table.read_days(period).unionByName(self.quarantine.read_days(period))
+        hits = self.table.read_days(period)
+        if not self.quarantine.batches():
+            return hits
+        return hits.unionByName(self.quarantine.read_days(period))
 
     def load_summary(self, hits: DataFrame, brands: DataFrame, batch: str) -> DataFrame:
         """Account for every row offered to a finished batch, per view, date and status."""
@@ -83,12 +86,10 @@ class HitStore:
         )
 
 
-def load_hits(
-    spark: SparkSession, source: Source, folder: str | None = None, batch: str = "history"
-) -> DataFrame:
-    """Load the raw log into a ``HitStore`` and return the load's summary."""
+def load_hits(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+    """Load the raw log into a ``HitStore`` and return the load's summary. A rerun adds no rows."""
     tables = Tables.of(spark, source)
     store = HitStore(spark, folder or new_folder(spark, "hits"))
-    hits = tables.checked("hits")
+    hits, batch = tables.checked("hits"), fresh_batch_name()
     store.load(hits, tables.brands, batch)
     return store.load_summary(hits, tables.brands, batch)

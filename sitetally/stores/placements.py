@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sitetally.operators.lookups import placement_names
 from sitetally.runtime import new_folder
 from sitetally.sources.placement_exports import parse_exports
-from sitetally.sources.stored_table import StoredTable, hash_bucket
+from sitetally.sources.stored_table import StoredTable, fresh_batch_name, hash_bucket
 from sitetally.sources.tables import Source, Tables
 
 # Where a name came from, and the type of each part. Of two names the greater origin wins.
@@ -74,12 +74,10 @@ def _updated(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return stored.join(winners, "placement_id", "left_anti").unionByName(winners)
 
 
-def placements_upsert(
-    spark: SparkSession, source: Source, folder: str | None = None, batch: str = "exports"
-) -> DataFrame:
+def placements_upsert(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Merge the exports into the lookup as last loaded, and return the stored lookup."""
     tables = Tables.of(spark, source)
     store = PlacementStore(spark, folder or new_folder(spark, "placements"))
     store.seed(tables.placements)
-    store.apply(tables.placement_exports, batch)
+    store.apply(tables.placement_exports, fresh_batch_name())
     return store.read()

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally.functions.figures import or_zero
-from sitetally.functions.times import moment
 from sitetally.operators.calendars import span_of
 from sitetally.operators.sessions import (
     SESSION,
@@ -23,11 +21,11 @@ from sitetally.operators.sessions import (
     session_fragments,
     slot_fragments,
 )
-from sitetally.periods import Period, parse_date
+from sitetally.periods import ALL_TIME, Period
 from sitetally.runtime import new_folder
-from sitetally.sources.stored_table import StoredTable
+from sitetally.sources.stored_table import StoredTable, fresh_batch_name
 from sitetally.sources.tables import Source, Tables
-from sitetally.stores.deliveries import DeliveryLog
+from sitetally.stores.deliveries import DeliveryLog, batches_by_arrival
 
 SESSION_COLUMNS = (
     "view_id", "visitor_id", "session_seq", "session_date", "start_ts", *TAGS, "landing_page",
@@ -53,13 +51,14 @@ class SessionStore:
         tags: Sequence[str] = TAGS,
     ) -> None:
         self.table = StoredTable(spark, f"{folder}/sessions", F.col("session_date"))
-        self._log = DeliveryLog(spark, f"{folder}/session_hits", "hit_id", "received_ts")
+        self._log = DeliveryLog(self.table, f"{folder}/session_hits", "hit_id", "received_ts")
         self._timeout_s = timeout_s
         self._tags = tags
 
     def apply(self, hits: DataFrame, batch: str) -> None:
         """Merge new and late hits, which can extend, join, precede and so renumber sessions."""
-        self._log.apply(hits, batch, self._merge)
+        if not self.table.has(batch):
+            self._merge(self._log.admit(hits), batch)
 
     def read(self, period: Period | None = None) -> DataFrame:
         return self.table.read_days(period)
@@ -103,15 +102,11 @@ class SessionStore:
 
 
 def session_table(
-    spark: SparkSession,
-    source: Source,
-    folder: str | None = None,
-    batch: str = "history",
-    timeout_s: int = TIMEOUT_S,
+    spark: SparkSession, source: Source, folder: str | None = None, timeout_s: int = TIMEOUT_S
 ) -> DataFrame:
     """Store the sessions of the raw log, and return the stored table."""
     store = SessionStore(spark, folder or new_folder(spark, "sessions"), timeout_s)
-    store.apply(Tables.of(spark, source).hits, batch)
+    store.apply(Tables.of(spark, source).hits, fresh_batch_name())
     return store.read().withColumn("goals", goal_list()).select(*SESSION_COLUMNS)
 
 
@@ -124,8 +119,6 @@ def session_table_refresh(
     """Merge the log in batches cut by date of arrival, and return the stored table."""
     hits = Tables.of(spark, source).hits
     store = SessionStore(spark, folder or new_folder(spark, "sessions"))
-    received = F.col("received_ts")
-    for start, end in pairwise([date.min, *sorted(map(parse_date, cutoffs)), None]):
-        batch = hits.where(received >= moment(start))
-        store.apply(batch.where(received < moment(end)) if end else batch, f"from-{start}")
+    for name, batch in batches_by_arrival(hits, "received_ts", ALL_TIME.split(cutoffs)):
+        store.apply(batch, name)
     return store.read().withColumn("goals", goal_list()).select(*SESSION_COLUMNS, "changed_in")

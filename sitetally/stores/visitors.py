@@ -9,7 +9,7 @@ from sitetally.operators.sessions import VISITOR
 from sitetally.runtime import new_folder
 from sitetally.sources.stored_table import StoredTable, hash_bucket
 from sitetally.sources.tables import Source, Tables
-from sitetally.stores.deliveries import DeliveryLog, monthly_batches
+from sitetally.stores.deliveries import DeliveryLog, batches_by_arrival
 
 FIRST_TAGS = {"first_medium": "medium", "first_source": "source", "first_campaign": "campaign"}
 
@@ -19,10 +19,11 @@ class VisitorStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/visitors", hash_bucket(*VISITOR))
-        self._log = DeliveryLog(spark, f"{folder}/visitor_hits", "hit_id", "received_ts")
+        self._log = DeliveryLog(self.table, f"{folder}/visitor_hits", "hit_id", "received_ts")
 
     def apply(self, hits: DataFrame, batch: str) -> None:
-        self._log.apply(hits.where(F.col("visitor_id").isNotNull()), batch, self._merge)
+        if not self.table.has(batch):
+            self._merge(self._log.admit(hits.where(F.col("visitor_id").isNotNull())), batch)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -67,6 +68,6 @@ def visitor_table_upsert(
 ) -> DataFrame:
     """Merge the log into a ``VisitorStore`` month by month of arrival, and return the table."""
     store = VisitorStore(spark, folder or new_folder(spark, "visitors"))
-    for month, hits in monthly_batches(Tables.of(spark, source).hits, "received_ts"):
-        store.apply(hits, month)
+    for name, hits in batches_by_arrival(Tables.of(spark, source).hits, "received_ts"):
+        store.apply(hits, name)
     return store.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.functions.times import to_instant, whole_seconds
-from sitetally.runtime import new_folder
+from sitetally.runtime import materialize, new_folder
 from sitetally.sources.schemas import SCHEMAS
 from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source, Tables
@@ -75,10 +75,11 @@ class WindowedJob(StreamJob):
         return StoredTable(self.spark, f"{self.folder}/output", F.to_date(self.time_column))
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        if self.table.has(batch):
-            # Stored just before a failure. Spark saves its state only if the rows are computed.
-            rows.write.format("noop").mode("append").save()
-        elif self.output_mode == "append":
+        # Spark saves its state only if the rows are computed, so that is done even for a batch that
+        # was stored just before a failure. It also takes them out of the stream's own session, in
+        # which adaptive execution is off.
+        rows = materialize(rows, self.spark)
+        if self.output_mode == "append":
             self.table.append(rows, batch)
         else:
             self.table.upsert(rows, batch, list(self.keys))

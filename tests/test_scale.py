@@ -36,6 +36,13 @@ def test_the_period_and_the_columns_reach_the_scan(spark):
     assert not any("keyword" in scan or "page_title" in scan for scan in scans)
 
 
+def test_the_brand_list_reaches_the_scan(spark, awkward_folder):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(run_report(Tables(spark, awkward_folder), "overview", brands=["site 2"]))
+    scans = [line for line in plan.splitlines() if "hits.parquet" in line]
+    assert scans and all("EqualTo(view_id,2)" in scan for scan in scans)
+
+
 def test_a_robot_is_reduced_to_its_slots_before_any_sort_by_visitor(spark):
     robot = copies(frame(spark, "hits", [hit(1, "10-05 00:00")]), 86_399).withColumns(
         {"hit_id": F.col("copy"), "ts": F.col("ts") + F.col("copy").cast("interval second")}

@@ -28,8 +28,9 @@ def test_csv_gives_back_what_was_written(spark, tmp_path):
     texts = [*TEXTS, '""', "\r", "\n", "\r\n", "\\", '\\"', "\0", "﻿", "null", "x" * 50_000]
     rows = [(first, second) for first in texts for second in texts]
     written = spark.createDataFrame(rows, "first string, second string")
-    write_csv(written, str(tmp_path / "out"), {"first": "First, please"})
-    assert rows_of(read_csv(spark, str(tmp_path / "out"), written.schema)) == in_order(rows)
+    path, headers = str(tmp_path / "out"), {"first": "First, please"}
+    write_csv(written, path, headers)
+    assert rows_of(read_csv(spark, path, written.schema, headers)) == in_order(rows)
 
 
 def test_a_table_is_checked_against_its_schema(spark):

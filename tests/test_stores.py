@@ -17,7 +17,7 @@ from sitetally.stores.feed_history import FeedHistory
 from sitetally.stores.hits import HitStore
 from sitetally.stores.placements import PlacementStore
 from sitetally.stores.sessions import SessionStore
-from sitetally.stores.visitors import VisitorStore
+from sitetally.stores.visitors import VisitorStore, visitor_table_upsert
 from tests.support import assert_matches_sql, at, brand, frame, hit, rows_of, tables_of
 
 
@@ -77,6 +77,32 @@ def test_late_hits_join_and_renumber_sessions(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("table", ["session_hits", "sessions"])
+def test_a_failed_batch_may_come_again_under_another_name(spark, tmp_path, monkeypatch, table):
+    publish_text = Folder.publish_text
+
+    def publish_and_fail(folder, name, text):
+        publish_text(folder, name, text)
+        if folder.path.endswith(f"/{table}/_manifests"):
+            raise OSError("made-up failure")
+
+    hits = [hit(1, "10-05 10:00"), hit(1, "10-05 10:01")]
+    store = SessionStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "publish_text", publish_and_fail)
+        store.apply(frame(spark, "hits", hits[:1]), "first try")
+    store.apply(frame(spark, "hits", hits), "second try")
+    assert rows_of(store.read(), "hit_count") == [(2,)]
+
+
+def test_a_rerun_skips_finished_months_but_not_one_that_has_grown(spark, tmp_path):
+    hits = [hit(1, "10-05 10:00"), hit(1, "11-05 10:00"), hit(1, "11-06 10:00")]
+    visitor_table_upsert(spark, tables_of(spark, hits=hits[:2]), str(tmp_path))
+    stored = visitor_table_upsert(spark, tables_of(spark, hits=hits), str(tmp_path))
+    assert rows_of(stored, "hit_count") == [(3,)]
+    assert len(VisitorStore(spark, str(tmp_path)).table.batches()) == 3
+
+
 def test_reports_run_on_stored_sessions_without_the_hits(spark, tmp_path, awkward_folder):
     tables = Tables(spark, awkward_folder)
     store = SessionStore(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, failures and awkward batch boundaries."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -41,18 +42,24 @@ def test_a_failure_after_any_write_loses_and_doubles_nothing(
     spark, awkward_folder, tmp_path, monkeypatch
 ):
     """Copies straddle the two deliveries, and a job dies each time that it has stored a table."""
-    publish_text = Folder.publish_text
+    publish_text, failed = Folder.publish_text, set()
 
     def publish_and_fail(folder, name, text):
         publish_text(folder, name, text)
-        raise OSError("made-up failure")
+        # A delivery log is written anew on every attempt, with one partition for each batch.
+        is_table = name.removesuffix(".json").partition("-")[2].isdigit()
+        step = (folder.path, name if is_table else len(json.loads(text)["partitions"]))
+        if step not in failed:
+            failed.add(step)
+            raise OSError("made-up failure")
 
     def restart_until_done(job) -> None:
-        try:
-            job.catch_up()
-        except StreamingQueryException as error:
-            assert "made-up failure" in str(error)
-            restart_until_done(job)
+        for _ in range(10):
+            try:
+                return job.catch_up()
+            except StreamingQueryException as error:
+                assert "made-up failure" in str(error)
+        raise AssertionError(f"{type(job).__name__} makes no progress")
 
     def run(job_type) -> None:
         tables = Tables(spark, awkward_folder)
