@@ -64,14 +64,17 @@ ANALYSES = _queries_in(
 STORES = ("hits", "sessions", "visitors", "ad-lines", "placements")
 
 STREAMS = {
-    "hits": upkeep.HitLanding,
-    "daily-overview": upkeep.DailyOverview,
-    "ad-delivery": upkeep.AdDelivery,
-    "sessions": windows.LiveSessions,
-    "catalog-pageviews": windows.CatalogPageviews,
-    "active-visitors": windows.ActiveVisitors,
-    "medium-alerts": signals.UnknownMediumAlerts,
-    "paid-media-goals": signals.PaidMediaGoals,
+    job.name: job
+    for job in (
+        upkeep.HitLanding,
+        upkeep.DailyOverview,
+        upkeep.AdDelivery,
+        windows.LiveSessions,
+        windows.CatalogPageviews,
+        windows.ActiveVisitors,
+        signals.UnknownMediumAlerts,
+        signals.PaidMediaGoals,
+    )
 }
 
 
@@ -116,7 +119,8 @@ def _feed(tables: Tables, args: Namespace) -> None:
 
 def _custom(tables: Tables, args: Namespace) -> None:
     """Run the analysts' report definitions, and list those that cannot run."""
-    custom.custom_reports(tables.spark, tables, args.out).write.parquet(f"{args.out}/figures")
+    folder = f"{args.out}/custom_reports"
+    custom.custom_reports(tables.spark, tables, folder).write.parquet(f"{folder}/figures")
 
 
 def _analyse(tables: Tables, args: Namespace) -> None:
@@ -165,7 +169,7 @@ def build_parser() -> ArgumentParser:
     instead.add_argument("--indications", help="CSV with Campaign Name and Indication")
     instead.add_argument("--page-catalog", help="folder of CSV sheets, brand_name=<name>/")
     instead.add_argument("--placement-exports", help="folder of the ad server's CSV exports")
-    instead.add_argument("--hit-store", help="folder kept by 'load hits' or 'stream hits'")
+    instead.add_argument("--hit-store", help="folder kept by 'load hits', or a stream's live-hits")
     instead.add_argument("--session-store", help="folder kept by 'load sessions'")
 
     scope = ArgumentParser(add_help=False)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.text import NOT_SET, is_digits
 from sitetally.models.learning import report_quality, token_classifier, tokens
-from sitetally.operators.joins import join_summary
 from sitetally.operators.lookups import with_brand
 from sitetally.operators.relabelling import Rulebook
 from sitetally.plans.mediums import relabelled_extracts
@@ -43,7 +42,7 @@ def learned_medium_repair(
     best = F.array_max("guesses")
     mass = F.aggregate("guesses.chance", F.lit(0.0), lambda so_far, chance: so_far + chance)
     repairs = materialize(
-        with_brand(join_summary(guessed, allowed, ["view_id"], "left"), tables.brands)
+        with_brand(guessed.join(allowed, "view_id", "left"), tables.brands)
         .withColumn("guesses", usable)
         .select(
             "row_id",

@@ -2,6 +2,9 @@
 
 Nothing in the library forces a broadcast. Spark broadcasts a side when its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits the hot keys.
+
+Spark takes the size of a join to be the product of its sides. So join large rows to one lookup
+after the other, or ``materialize`` a lookup that is itself a join; otherwise it passes for large.
 """
 
 from collections.abc import Sequence

@@ -71,6 +71,12 @@ def catalog_by_view(page_catalog: DataFrame, brands: DataFrame) -> DataFrame:
     return page_catalog.join(views, "brand_name").select("view_id", "clean_url", "title")
 
 
+def of_catalogued_pages(rows: DataFrame, page_catalog: DataFrame, brands: DataFrame) -> DataFrame:
+    """The rows whose ``clean_url`` is in the catalog of their view's display name."""
+    named = rows.join(brands.select("view_id", "brand_name"), "view_id")
+    return named.join(page_catalog, ["brand_name", "clean_url"], "left_semi").select(rows.columns)
+
+
 def with_title(rows: DataFrame, page_catalog: DataFrame, brands: DataFrame) -> DataFrame:
     """Add each page's smallest catalog ``title``, or null."""
     titles = (

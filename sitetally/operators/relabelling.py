@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.text import or_not_set
-from sitetally.operators.joins import join_summary
 from sitetally.operators.lookups import with_placement
+from sitetally.runtime import materialize
 from sitetally.sources.tables import Tables
 
 
@@ -41,10 +41,11 @@ class Rulebook:
         entries = self.rules.select("brand_name", rule.alias("rule")).unionByName(
             self.allowed.select("brand_name", "medium"), allowMissingColumns=True
         )
-        return self.by_view(entries).groupBy("view_id").agg(
+        lists = self.by_view(entries).groupBy("view_id").agg(
             F.sort_array(F.collect_list("rule"), asc=False).alias("rules"),
             F.collect_set("medium").alias("allowed_mediums"),
         )
+        return materialize(lists)
 
 
 def relabel(rows: DataFrame, rulebook: Rulebook) -> DataFrame:
@@ -65,7 +66,7 @@ def relabel(rows: DataFrame, rulebook: Rulebook) -> DataFrame:
     winner = F.get("matching", 0)
     medium = F.coalesce(winner["medium"], "raw_medium")
     return (
-        join_summary(placed, rulebook.lists_by_view(), ["view_id"], "left")
+        placed.join(rulebook.lists_by_view(), "view_id", "left")
         .withColumn("matching", F.filter("rules", _matches))
         .withColumns(
             {

@@ -122,7 +122,6 @@ def parent_rollup(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables.of(spark, source)
     sessions = with_calendar(counted_sessions(tables))
     visitors = measure(sessions, [*VISITOR, "month_of_year"], ["sessions", "pageviews", "kpi"])
-    parents = parent_links(tables.brand_links).join(tables.brands, "brand_name")
     details = ROLLUP_LEVELS["brand_month"]
     levels = [
         F.struct(
@@ -133,7 +132,8 @@ def parent_rollup(spark: SparkSession, source: Source) -> DataFrame:
         for level, kept in ROLLUP_LEVELS.items()
     ]
     return (
-        visitors.join(parents, "view_id")
+        visitors.join(tables.brands, "view_id")
+        .join(parent_links(tables.brand_links), "brand_name")
         .select(F.inline(F.array(*levels)), "visitor_id", "sessions", "pageviews", "kpi")
         .groupBy("rollup_level", "parent", *details)
         .agg(

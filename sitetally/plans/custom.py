@@ -15,7 +15,7 @@ from sitetally.operators.lookups import with_brand
 from sitetally.operators.measures import OVERVIEW_MEASURES, measure, with_calendar
 from sitetally.operators.segments import counted_sessions
 from sitetally.operators.sessions import TAGS
-from sitetally.runtime import new_folder
+from sitetally.runtime import materialize, new_folder
 from sitetally.sources.tables import Source, Tables
 
 # The dimension names that analysts may use, and the session column behind each.
@@ -98,7 +98,7 @@ def _definitions_by_view(tables: Tables) -> DataFrame:
         .withColumn("scope", F.explode(scopes))
     )
     views = tables.brands.select("view_id", F.explode(F.array("brand", F.lit(None))).alias("label"))
-    return definitions.join(views, F.col("scope").eqNullSafe(F.col("label")))
+    return materialize(definitions.join(views, F.col("scope").eqNullSafe(F.col("label"))))
 
 
 def _has_unknown(names: str, known: Sequence[str]) -> Column:

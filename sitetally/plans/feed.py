@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.operators.lookups import catalog_by_view, parent_links, with_brand
+from sitetally.operators.lookups import (
+    catalog_by_view,
+    of_catalogued_pages,
+    parent_links,
+    with_brand,
+)
 from sitetally.operators.pageviews import count_pageviews, counted_pageviews
 from sitetally.operators.reallocation import medium_grid
 from sitetally.operators.relabelling import Rulebook, relabel
@@ -101,7 +106,8 @@ def top_pages_section(tables: Tables, period: Period) -> DataFrame:
     """One feed row per view and catalog row whose page was viewed."""
     page = ["view_id", "clean_url"]
     catalog = catalog_by_view(tables.page_catalog, tables.brands)
-    listed = counted_pageviews(tables.hits, tables.brands, period).join(catalog, page, "left_semi")
+    pageviews = counted_pageviews(tables.hits, tables.brands, period)
+    listed = of_catalogued_pages(pageviews, tables.page_catalog, tables.brands)
     return conform(
         count_pageviews(listed, page).join(catalog, page),
         tables.brands,

@@ -70,6 +70,11 @@ class Report:
     grain: Literal["sessions", "pageviews", "ad_lines"] = "sessions"
     padded: bool = False
 
+    def __post_init__(self) -> None:
+        offered = {"pageviews": ("pageviews",), "ad_lines": DELIVERY}.get(self.grain)
+        if offered and not set(self.measures) <= set(offered):
+            raise ValueError(f"a report on {self.grain} can only measure {' and '.join(offered)}")
+
     @property
     def columns(self) -> tuple[str, ...]:
         return self.layout or ("brand", *self.dimensions, *self.measures)

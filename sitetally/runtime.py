@@ -2,14 +2,16 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from sitetally.sources.folders import Folder
+from sitetally.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("intermediates")
+
 
 def build_spark(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -60,11 +64,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     its true size. It is read back in the session ``spark``, by default that of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).temporary_child().child("rows").path
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _scope.get([]).append(folder)
+    path = folder.child("rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Remove what this thread materializes in the block when it ends; for jobs that never exit."""
+    folders: list[TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.release()
+
+
 def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent Spark jobs at once, so that one's small stages leave no cores idle."""
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from sitetally.sources.folders import Folder
+
 DIALECT = {
     "header": "true",
     "escape": '"',
@@ -20,6 +22,9 @@ DIALECT = {
 }
 SPLIT_KEY = "name"
 
+# How the names in an output start: data files, subfolders, markers and checksums.
+OUTPUT_PREFIXES = ("part-", f"{SPLIT_KEY}=", "_", ".part-", "._")
+
 
 def with_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Rename the columns that have a display name."""
@@ -32,8 +37,11 @@ def write_csv(
     """Write a folder of CSV files under display headers, in place of an earlier run's.
 
     With ``split_by``, each value of that column gets a subfolder ``name=<value>``, whose files
-    still hold every column.
+    still hold every column. A ``path`` that holds anything but such an output is left alone.
     """
+    entries = Folder(rows.sparkSession, path).names()
+    if foreign := [name for name in entries if not name.startswith(OUTPUT_PREFIXES)]:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
     keys = []
     if split_by:
         keys = [SPLIT_KEY]

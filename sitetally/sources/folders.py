@@ -1,6 +1,5 @@
 """Small bookkeeping files on whichever file system Spark writes to (HDFS, object store, disk)."""
 
-from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,15 +19,8 @@ class Folder:
         """The path with its scheme, as libraries other than Hadoop need it."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
-    def child(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.path}/{name}")
-
-    def temporary_child(self) -> Self:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        child = self.child(f"sitetally-{uuid4().hex}")
-        self._files.mkdirs(child._root)
-        self._files.deleteOnExit(child._root)
-        return child
+    def child(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def names(self) -> list[str]:
         if not self._files.exists(self._root):
@@ -58,3 +50,17 @@ class Folder:
 
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder made here and now under a unique name, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/sitetally-{uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def release(self) -> None:
+        """Remove the folder early."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -99,7 +99,7 @@ def _read_columns(
     )
     parts = []
     for first_line, files in layouts:
-        header = next(csv.reader([first_line.removeprefix("﻿")]))
+        header = next(csv.reader([first_line.removeprefix("\N{BYTE ORDER MARK}")]))
         fields = [f"field{position}" for position in range(len(header))]
         found = {name: _position(place, header, files[0]) for name, place in wanted.items()}
         parts.append(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.functions.times import to_instant, whole_seconds
-from sitetally.runtime import materialize, new_folder
+from sitetally.runtime import materialize, new_folder, releasing_intermediates
 from sitetally.sources.schemas import SCHEMAS
 from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source, Tables
@@ -18,12 +18,13 @@ MAX_DELAY_HOURS = 72
 
 
 class StreamJob(ABC):
-    """Reads Parquet files as they land in ``inbox``, and keeps tables and checkpoint in ``folder``.
+    """Reads Parquet files as they land in ``inbox``, and writes to ``<folder>/live-<name>``.
 
     Each micro-batch is stored under its id, and tables skip a batch that they have. So a job can be
     stopped or lost at any point and started again without losing or doubling anything.
     """
 
+    name: str
     input_table = "hits"
     arrival = "received_ts"
     output_mode = "append"
@@ -32,7 +33,7 @@ class StreamJob(ABC):
         self.spark = tables.spark
         self.tables = tables
         self.inbox = inbox
-        self.folder = folder
+        self.folder = f"{folder}/live-{self.name}"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -54,7 +55,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda rows, batch_id: self.store(rows, str(batch_id)))
+            .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()
         )
@@ -62,6 +63,10 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         self.start().awaitTermination()
 
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with releasing_intermediates():
+            self.store(rows, str(batch_id))
+
 
 class WindowedJob(StreamJob):
     """A job whose state Spark keeps. Its output is upserted by ``keys`` into a table by date."""

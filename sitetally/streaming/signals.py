@@ -24,6 +24,7 @@ class UnknownMediumAlerts(StreamJob):
     The state is each pair's first three pageviews, which every task picks before the shuffle.
     """
 
+    name = "medium-alerts"
     threshold = 3
 
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:
@@ -76,6 +77,7 @@ class PaidMediaGoals(StreamJob):
     join. A match appears at once, and is corrected if a later touch turns up.
     """
 
+    name = "paid-media-goals"
     lookback = timedelta(days=7)
 
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:

@@ -19,6 +19,8 @@ from sitetally.streaming.jobs import StreamJob, replay
 class HitLanding(StreamJob):
     """Lands each hit exactly once in the hit table or its quarantine."""
 
+    name = "hits"
+
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:
         super().__init__(tables, inbox, folder)
         self.hits = HitStore(self.spark, folder)
@@ -34,6 +36,8 @@ class HitLanding(StreamJob):
 class DailyOverview(StreamJob):
     """Merges hits into stored sessions, and recomputes the overview of the days they touch."""
 
+    name = "daily-overview"
+
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:
         super().__init__(tables, inbox, folder)
         self.sessions = SessionStore(self.spark, folder, tags=())
@@ -53,6 +57,7 @@ class DailyOverview(StreamJob):
 class AdDelivery(StreamJob):
     """Merges ad lines into their table, and recomputes the totals of the days they touch."""
 
+    name = "ad-delivery"
     input_table = "ad_stats"
     arrival = "loaded_at"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.figures import totals
 from sitetally.functions.text import clean_url
 from sitetally.functions.times import from_instant
-from sitetally.operators.lookups import catalog_by_view, with_brand, with_title
+from sitetally.operators.lookups import of_catalogued_pages, with_brand, with_title
 from sitetally.operators.segments import during
 from sitetally.operators.sessions import (
     TIMEOUT_S,
@@ -29,6 +29,7 @@ from sitetally.streaming.jobs import WindowedJob, replay, timely, with_event_tim
 class LiveSessions(WindowedJob):
     """Writes each session once no timely hit can change it any more."""
 
+    name = "sessions"
     output_mode = "append"
     time_column = "start_ts"
     tags = ("medium", "source", "device")
@@ -67,21 +68,17 @@ class LiveSessions(WindowedJob):
 class CatalogPageviews(WindowedJob):
     """Hourly pageviews of curated pages, written at once and corrected as late hits arrive."""
 
+    name = "catalog-pageviews"
     keys = ("brand", "hour_start", "clean_url")
     time_column = "hour_start"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         catalog, brands = self.tables.page_catalog, self.tables.brands
         page = ["view_id", "clean_url"]
-        listed = (
-            timely(stream)
-            .where(is_pageview())
-            .withColumn("clean_url", clean_url("page_path"))
-            .join(catalog_by_view(catalog, brands), page, "left_semi")
-            .select("hit_id", "ts", "received_ts", *page)
-        )
+        viewed = timely(stream).where(is_pageview()).withColumn("clean_url", clean_url("page_path"))
         hourly = (
-            with_event_time(listed)
+            with_event_time(of_catalogued_pages(viewed, catalog, brands))
+            .select("hit_id", "event_time", *page)
             .dropDuplicates(["hit_id", "event_time"])
             .groupBy(*page, F.window("event_time", "1 hour"))
             .agg(F.count("*").alias("pageviews"))
@@ -94,6 +91,7 @@ class CatalogPageviews(WindowedJob):
 class ActiveVisitors(WindowedJob):
     """Exact visitors and hits per view in sliding windows, corrected as late hits arrive."""
 
+    name = "active-visitors"
     keys = ("view_id", "window_start")
     time_column = "window_start"
     length_s = 1800

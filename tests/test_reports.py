@@ -54,6 +54,8 @@ def test_mistaken_requests_are_refused(spark, awkward_folder):
         run_report(tables, "revenue")
     with pytest.raises(ValueError, match="unknown measures: revenue"):
         run_report(tables, Report(("device",), ("revenue",)))
+    with pytest.raises(ValueError, match="can only measure pageviews"):
+        Report(("page",), ("bounces",), grain="pageviews")
     with pytest.raises(ValueError, match="partner report"):
         run_report(tables, "pages", with_referrals=True)
 

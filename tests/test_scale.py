@@ -1,6 +1,8 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from sitetally import REPORTS, Tables, run_report
 from sitetally.operators.lookups import with_placement
 from sitetally.operators.sessions import slot_fragments
 from sitetally.plans.mediums import clean_medium
-from sitetally.runtime import materialize, shared_folder
+from sitetally.runtime import materialize, releasing_intermediates, shared_folder
 from tests.support import extract, frame, hit, rows_of, sample_folder, settings, tables_of
 
 
@@ -84,6 +86,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_a_blocks_own_intermediate_tables_are_released(spark):
+    kept = materialize(spark.range(3))
+    with releasing_intermediates():
+        files = materialize(spark.range(3)).inputFiles()
+    assert files and not any(Path(urlparse(path).path).exists() for path in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = None

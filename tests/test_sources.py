@@ -25,7 +25,7 @@ def write_files(folder, files: dict[str, str]) -> str:
 
 
 def test_csv_gives_back_what_was_written(spark, tmp_path):
-    texts = [*TEXTS, '""', "\r", "\n", "\r\n", "\\", '\\"', "\0", "﻿", "null", "x" * 50_000]
+    texts = [*TEXTS, '""', "\r", "\n", "\r\n", "\\", '\\"', "\0", "\ufeff", "null", "x" * 50_000]
     rows = [(first, second) for first in texts for second in texts]
     written = spark.createDataFrame(rows, "first string, second string")
     path, headers = str(tmp_path / "out"), {"first": "First, please"}
@@ -33,6 +33,14 @@ def test_csv_gives_back_what_was_written(spark, tmp_path):
     assert rows_of(read_csv(spark, path, written.schema, headers)) == in_order(rows)
 
 
+def test_csv_never_replaces_what_is_not_an_earlier_output(spark, tmp_path):
+    folder = write_files(tmp_path, {"budget.csv": "keep me"})
+    for path in (folder, f"{folder}/budget.csv"):
+        with pytest.raises(FileExistsError, match="budget.csv"):
+            write_csv(spark.range(1), path, {})
+    assert (tmp_path / "budget.csv").read_text() == "keep me"
+
+
 def test_a_table_is_checked_against_its_schema(spark):
     hits = frame(spark, "hits", [])
     broken = hits.drop("device").withColumn("view_id", hits.view_id.cast("string"))
@@ -68,7 +76,7 @@ def test_sheets_may_differ_in_layout_and_can_be_read_alone(spark, tmp_path):
         tmp_path,
         {
             "brand_name=A%2FB/sheet.csv": 'Clean URLs,Title\n/,"Home, ""sweet"""\n/a,\n/b,""\n',
-            "brand_name=007/sheet.csv": "﻿Title,Owner,Clean URLs\r\nÜber uns,web,/about\r\n",
+            "brand_name=007/sheet.csv": "\ufeffTitle,Owner,Clean URLs\r\nÜber uns,web,/about\r\n",
         },
     )
     assert rows_of(read_page_catalog(spark, folder)) == [

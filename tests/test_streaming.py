@@ -28,7 +28,7 @@ RESULTS = {
 
 
 def new_job(job_type, tables, folder):
-    return job_type(tables, str(folder / "inbox"), str(folder))
+    return job_type(tables, str(folder / f"inbox-{job_type.name}"), str(folder))
 
 
 def deliver(job, rows) -> None:
@@ -63,7 +63,7 @@ def test_a_failure_after_any_write_loses_and_doubles_nothing(
 
     def run(job_type) -> None:
         tables = Tables(spark, awkward_folder)
-        job = new_job(job_type, tables, tmp_path / job_type.__name__)
+        job = new_job(job_type, tables, tmp_path)
         log, day = getattr(tables, job.input_table), F.to_date(job.arrival)
         for delivery in (day <= "2017-10-02", day >= "2017-10-02"):
             with pytest.raises(StreamingQueryException, match="made-up failure"):
