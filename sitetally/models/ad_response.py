@@ -96,7 +96,7 @@ def _fit_brand(ads: pd.DataFrame, outcomes: pd.DataFrame) -> pd.DataFrame:
     if ads.empty:
         return pd.DataFrame()
     seen = [*ads["day"], *outcomes["day"]]
-    days = pd.date_range(min(seen), max(seen))
+    days = pd.date_range(min(seen), max(seen), unit="s")
     table = ads.pivot(index="day", columns="medium", values="ad_impressions")
     impressions = table.reindex(days.date).fillna(0).to_numpy(float)
     kpi = outcomes.set_index("day")["kpi"].reindex(days.date, fill_value=0).to_numpy(float)
@@ -127,21 +127,23 @@ def _fit_brand(ads: pd.DataFrame, outcomes: pd.DataFrame) -> pd.DataFrame:
 
 def _best_fit(impressions: np.ndarray, baseline: np.ndarray, kpi: np.ndarray, cut: int) -> _Fit:
     """The most probable shape and effects, given the days before ``cut``."""
-    lags = np.subtract.outer(np.arange(len(kpi)), np.arange(len(kpi)))
-    unexplained = np.eye(len(kpi))
-    unexplained[:, :cut] -= baseline @ np.linalg.pinv(baseline[:cut])
-    surprise = unexplained @ kpi
+    baseline_fit = np.linalg.pinv(baseline[:cut])
+
+    def unexplained(series: np.ndarray) -> np.ndarray:
+        return series - baseline @ (baseline_fit @ series[:cut])
+
+    surprise = unexplained(kpi)
     prior_variance = (PRIOR_SHARE * max(kpi[:cut].mean(), 1e-3)) ** 2
     stiffness = max(surprise[:cut].var(), 1e-9) / prior_variance
     budget_shares = impressions.sum(axis=0) / max(impressions.sum(), 1)
     fits = []
     for carry_over, saturation in product(CARRY_OVERS, SATURATIONS):
-        # Dividing by the weights so far treats the days before the series like its first ones.
-        memory = np.tril(carry_over ** np.abs(lags))
-        stock = memory @ impressions / memory.sum(axis=1, keepdims=True) / (1 - carry_over)
+        # A weighted mean treats the days before the series like its first ones.
+        smoothed = pd.DataFrame(impressions).ewm(alpha=1 - carry_over).mean()
+        stock = smoothed.to_numpy(float) / (1 - carry_over)
         half = saturation * stock.mean(axis=0)
         response = stock / (stock + half)
-        inputs = unexplained @ response
+        inputs = unexplained(response)
         penalties = stiffness * response.mean(axis=0) ** 2 / budget_shares
         effects = _nonnegative_ridge(inputs[:cut], surprise[:cut], penalties)
         misses = surprise - inputs @ effects

@@ -33,11 +33,16 @@ def with_forecast(days: DataFrame, last_known: date) -> DataFrame:
     view_weekday = Window.partitionBy("view_id", F.dayofweek(day))
     age = F.datediff(F.lit(last_known), day)
 
-    # One-day spikes and outages are pulled back towards what is usual for the weekday.
-    usual = F.median(known).over(view_weekday)
+    # One-day spikes and outages are pulled back towards the same weekday of the weeks around.
+    usual = F.percentile(known, 0.5).over(view_weekday.orderBy(day).rowsBetween(-4, 4))
     leeway = 3 * F.sqrt(usual + 1) + usual / 4
     calmed = F.when(age >= 0, F.least(F.greatest(known, usual - leeway), usual + leeway))
 
+    # A site that has been silent for a week, or is not launched yet, says nothing about weekdays.
+    is_live = (age >= 0) & (F.sum(known).over(view.orderBy(day).rowsBetween(-6, 0)) > 0)
+    live = F.col("live")
+    flat = F.when(live, F.avg(F.when(live, F.col("calmed"))).over(view))
+
     pooled = F.coalesce(
         F.try_divide(F.sum("calmed").over(weekday), F.sum("flat").over(weekday)), F.lit(1.0)
     )
@@ -50,8 +55,8 @@ def with_forecast(days: DataFrame, last_known: date) -> DataFrame:
     )
     return (
         days.withColumn("known", F.when(age >= 0, F.col("sessions")))
-        .withColumn("calmed", calmed)
-        .withColumn("flat", F.when(age >= 0, F.avg("calmed").over(view)))
+        .withColumns({"calmed": calmed, "live": is_live})
+        .withColumn("flat", flat)
         .withColumn("pattern", pattern)
         .select(
             *days.columns,

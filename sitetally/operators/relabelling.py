@@ -1,6 +1,8 @@
 """Relabel hand-typed mediums by rules on the medium, the source and the ad's placement."""
 
 from dataclasses import dataclass
+from itertools import product, starmap
+from operator import eq
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,10 @@ from sitetally.operators.lookups import with_placement
 from sitetally.runtime import materialize
 from sitetally.sources.tables import Tables
 
+# The column that each ``rule_field`` looks at, and the test that each ``match_kind`` makes.
+FIELDS = {"medium": "raw_medium", "source": "source", "placement": "placement"}
+KINDS = {"equals": eq, "contains": F.contains}
+
 
 @dataclass(frozen=True)
 class Rulebook:
@@ -34,16 +40,23 @@ class Rulebook:
         return entries.join(scopes, in_scope).drop("brand_name", "scope")
 
     def lists_by_view(self) -> DataFrame:
-        """One row per view: its ``rules``, highest priority first, and its ``allowed_mediums``."""
+        """One row per view, with its ``allowed_mediums`` and a list of rules per field and kind.
+
+        Sorting the rules into lists here leaves each row with one comparison per rule.
+        """
         keeps_case = F.col("rule_field") == "placement"
         text = F.when(keeps_case, F.col("match_text")).otherwise(F.lower("match_text"))
-        rule = F.struct("priority", "medium", "rule_field", "match_kind", text.alias("match_text"))
-        entries = self.rules.select("brand_name", rule.alias("rule")).unionByName(
-            self.allowed.select("brand_name", "medium"), allowMissingColumns=True
-        )
-        lists = self.by_view(entries).groupBy("view_id").agg(
-            F.sort_array(F.collect_list("rule"), asc=False).alias("rules"),
-            F.collect_set("medium").alias("allowed_mediums"),
+        rule = F.struct("priority", "medium", text.alias("match_text"))
+
+        def rules_on(field: str, kind: str) -> Column:
+            belongs = (F.col("rule_field") == field) & (F.col("match_kind") == kind)
+            return F.collect_list(F.when(belongs, rule)).alias(f"{field}_{kind}")
+
+        allowed = self.allowed.select("brand_name", F.col("medium").alias("allowed_medium"))
+        entries = self.by_view(self.rules.unionByName(allowed, allowMissingColumns=True))
+        lists = entries.groupBy("view_id").agg(
+            F.struct(*starmap(rules_on, product(FIELDS, KINDS))).alias("rules"),
+            F.collect_set("allowed_medium").alias("allowed_mediums"),
         )
         return materialize(lists)
 
@@ -63,11 +76,11 @@ def relabel(rows: DataFrame, rulebook: Rulebook) -> DataFrame:
         }
     )
     placed = with_placement(tagged, rulebook.placements)
-    winner = F.get("matching", 0)
+    winner = F.array_max("matching")
     medium = F.coalesce(winner["medium"], "raw_medium")
     return (
         placed.join(rulebook.lists_by_view(), "view_id", "left")
-        .withColumn("matching", F.filter("rules", _matches))
+        .withColumn("matching", F.concat(*starmap(_matching, product(FIELDS, KINDS))))
         .withColumns(
             {
                 "medium": medium,
@@ -80,11 +93,6 @@ def relabel(rows: DataFrame, rulebook: Rulebook) -> DataFrame:
     )
 
 
-def _matches(rule: Column) -> Column:
-    field, kind, text = rule["rule_field"], rule["match_kind"], rule["match_text"]
-    value = (
-        F.when(field == "medium", F.col("raw_medium"))
-        .when(field == "source", F.col("source"))
-        .when(field == "placement", F.col("placement"))
-    )
-    return F.when(kind == "equals", value == text).when(kind == "contains", value.contains(text))
+def _matching(field: str, kind: str) -> Column:
+    value, test = F.col(FIELDS[field]), KINDS[kind]
+    return F.filter(f"rules.{field}_{kind}", lambda rule: test(value, rule["match_text"]))

@@ -65,6 +65,8 @@ def parse_exports(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> Par
         files.where(file_fault.isNull())
         .select(*about_file, "width", "id_at", "name_at", F.posexplode("lines").alias("at", "line"))
         .where((F.col("at") > preamble_lines) & (F.trim("line") != ""))
+        # Files differ a lot in length, and splitting fields is the costly part.
+        .hint("rebalance")
         .withColumns({"line_no": F.col("at").cast("long") + 1, "fields": _fields(F.col("line"))})
         .withColumn("placement_id", _unquoted(F.get("fields", "id_at")))
     )

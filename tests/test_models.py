@@ -114,6 +114,17 @@ def test_forecast_from_a_single_day(spark):
     assert rows_of(found, "brand", "actual", "forecast") == [("site 1", 0, 2.0)] * 14
 
 
+def test_a_hit_from_a_reset_clock_does_not_derail_the_daily_models(spark):
+    days = [f"10-{day:02}" for day in range(1, 32)] + [f"11-{day:02}" for day in range(1, 20)]
+    hits = [hit(visitor, f"{day} 10:00") for day in days for visitor in range(40)]
+    stray = {**hit(1, "10-01 10:00"), "ts": datetime(1970, 1, 1)}
+    line = {"stat_id": 1, "view_id": 1, "stat_date": date(2017, 10, 5), "ad_impressions": 9}
+    tables = tables_of(spark, hits=[*hits, stray], ad_stats=[{**line, "loaded_at": stray["ts"]}])
+    forecasts = [row.forecast for row in daily_sessions_forecast(spark, tables).collect()]
+    assert forecasts == pytest.approx([40] * 14, rel=0.05)
+    assert rows_of(ad_response_model(spark, tables), "added_kpi") == [(0,)]
+
+
 def test_ad_response_finds_a_planted_effect(spark):
     random = np.random.default_rng(1)
     days = [date(2017, 6, 1) + timedelta(days=offset) for offset in range(140)]

@@ -48,6 +48,25 @@ def test_no_brands_give_an_empty_report_under_its_headers(spark, awkward_folder,
     assert report.collect() == []
 
 
+def test_the_bundles_reports_agree_with_each_other(spark, awkward_folder):
+    tables = Tables(spark, awkward_folder)
+
+    def monthly(report: str, figure: str) -> list[tuple]:
+        sums = run_report(tables, report).groupBy("brand", "month_of_year").sum(figure)
+        return [row for row in rows_of(sums) if row[-1] > 0]
+
+    assert monthly("medium", "sessions") == monthly("overview", "sessions")
+    assert monthly("pages", "pageviews") == monthly("overview", "pageviews")
+
+
+def test_repeats_row_order_and_other_brands_change_nothing(spark, awkward_folder):
+    tables = Tables(spark, awkward_folder)
+    among_all = run_report(tables, "overview").where("brand = 'site 1'")
+    shuffled = tables.replacing(hits=tables.hits.unionByName(tables.hits).repartition(7))
+    alone = rows_of(run_report(shuffled, "overview", brands=["site 1"]))
+    assert alone and alone == rows_of(among_all)
+
+
 def test_mistaken_requests_are_refused(spark, awkward_folder):
     tables = Tables(spark, awkward_folder)
     with pytest.raises(ValueError, match="unknown report"):
