@@ -1,7 +1,8 @@
 """Joins that hold up when one key has a large share of the rows.
 
-Nothing in the library forces a broadcast. Spark broadcasts a side when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits the hot keys.
+No side is broadcast unless it was measured: by Spark, against
+``spark.sql.autoBroadcastJoinThreshold``, or by ``broadcast_if_few``. Otherwise Spark shuffles and
+splits the hot keys.
 
 Spark takes the size of a join to be the product of its sides. So join large rows to one lookup
 after the other, or ``materialize`` a lookup that is itself a join; otherwise it passes for large.
@@ -12,6 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for broadcast if it has few enough rows.
+
+    Worth the count where the other side holds whole texts, which then need no shuffle.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

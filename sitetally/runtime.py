@@ -2,10 +2,11 @@
 
 import re
 import tempfile
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -63,17 +64,35 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Unlike a cache, the table outlives lost executors, cuts the lineage and tells the optimizer
     its true size. It is read back in the session ``spark``, by default that of ``rows``.
     """
-    spark = spark or rows.sparkSession
+    return _store(rows, spark or rows.sparkSession)[0]
+
+
+class Iteration:
+    """Materializes the steps of a loop, and removes all but the ``keep`` latest as it goes."""
+
+    def __init__(self, keep: int = 1) -> None:
+        self._keep = keep
+        self._folders: deque[TemporaryFolder] = deque()
+
+    def step(self, rows: DataFrame) -> DataFrame:
+        stored, folder = _store(rows, rows.sparkSession)
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            self._folders.popleft().release()
+        return stored
+
+
+def _store(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, TemporaryFolder]:
     folder = TemporaryFolder(spark, shared_folder(spark))
     _scope.get([]).append(folder)
     path = folder.child("rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path), folder
 
 
 @contextmanager
 def releasing_intermediates() -> Iterator[None]:
-    """Remove what this thread materializes in the block when it ends; for jobs that never exit."""
+    """Remove what the block materializes when it ends. Also a decorator, for jobs that write."""
     folders: list[TemporaryFolder] = []
     token = _scope.set(folders)
     try:
@@ -87,5 +106,7 @@ def releasing_intermediates() -> Iterator[None]:
 def side_by_side[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent Spark jobs at once, so that one's small stages leave no cores idle."""
     with ThreadPoolExecutor(max_workers=4) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]
