@@ -64,27 +64,33 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Unlike a cache, the table outlives lost executors, cuts the lineage and tells the optimizer
     its true size. It is read back in the session ``spark``, by default that of ``rows``.
     """
-    return _store(rows, spark or rows.sparkSession)[0]
+    return _store(rows, spark or rows.sparkSession, _scope.get([]))[0]
 
 
 class Iteration:
-    """Materializes the steps of a loop, and removes all but the ``keep`` latest as it goes."""
+    """Materializes the steps of a loop, and removes all but the ``keep`` latest as it goes.
+
+    Those last as long as anything materialized where the iteration was created.
+    """
 
     def __init__(self, keep: int = 1) -> None:
         self._keep = keep
+        self._scope = _scope.get([])
         self._folders: deque[TemporaryFolder] = deque()
 
     def step(self, rows: DataFrame) -> DataFrame:
-        stored, folder = _store(rows, rows.sparkSession)
+        stored, folder = _store(rows, rows.sparkSession, self._scope)
         self._folders.append(folder)
         if len(self._folders) > self._keep:
             self._folders.popleft().release()
         return stored
 
 
-def _store(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, TemporaryFolder]:
+def _store(
+    rows: DataFrame, spark: SparkSession, scope: list[TemporaryFolder]
+) -> tuple[DataFrame, TemporaryFolder]:
     folder = TemporaryFolder(spark, shared_folder(spark))
-    _scope.get([]).append(folder)
+    scope.append(folder)
     path = folder.child("rows").path
     rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path), folder
