@@ -58,6 +58,7 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), {"td", "th"}),
     "tr": {"td", "th", "tr"},
 }
+UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -176,7 +177,9 @@ class Forest(HTMLParser):
         self._open, self._open_tags, self._pending_links = [_Open("", root)], Counter(), 0
         self.reset()
         self.feed(html.removeprefix("﻿"))
-        self.close()
+        # What the parser still holds is text, or else a tag or comment that the page cuts short.
+        if not UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
         self._close_from(1)
         self._end_run(ends_block=True)
         self._ends[root] = len(self._nodes)
