@@ -24,7 +24,8 @@ from sitetally.llm.tasks import MIB, PerWorker, map_texts
 from sitetally.runtime import Iteration
 
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
-SPANS = "array<struct<first_word: long, end_word: long, first_byte: int, end_byte: int>>"
+FIRSTS, ENDS = ("first_word", "first_byte"), ("end_word", "end_byte")
+SPANS = "array<struct<first_word: long, first_byte: int, end_word: long, end_byte: int>>"
 MATCHES = f"n_words long, block_longest long, block_items array<string>, block_spans {SPANS}"
 
 
@@ -67,7 +68,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, limits: Limits = Limits())
     All columns stay. A cut text has a line break for each span, and its ``n_chars``, if there is
     such a column, is brought up to date. Documents without a match are not changed at all.
     """
-    text = _without_spans(F.col("row.text").cast("binary"), F.col("spans"))
+    text = _without_spans(F.col("row.text"), F.col("spans"))
     edited = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
@@ -117,7 +118,7 @@ class _Matcher:
                 spans[row].append((start, stop))
 
         located = [
-            [(a - word, b - word, words.starts[a] - byte, word_ends[b - 1] - byte) for a, b in own]
+            [(a - word, words.starts[a] - byte, b - word, word_ends[b - 1] - byte) for a, b in own]
             for own, word, byte in zip(spans, words.bounds, text_starts)
         ]
         return [np.diff(words.bounds), longest, [list(found) for found in items], located]
@@ -175,12 +176,12 @@ def _match_block(rows: DataFrame, block: pa.Table, limits: Limits) -> DataFrame:
         rows.sparkSession, _Matcher, ids, texts, limits.match_words, limits.item_coverage
     )
     found = map_texts(rows, "row.text", lambda some: matcher.get().match(some), MATCHES, rows.columns)
-    return found.select(
+    return _with_merged_spans(found, F.concat("spans", "block_spans")).select(
         "row",
         "n_words",
         F.greatest("longest_match", "block_longest").alias("longest_match"),
         F.sort_array(F.array_union("item_ids", "block_items")).alias("item_ids"),
-        _merge_spans(F.concat("spans", "block_spans")).alias("spans"),
+        "spans",
     )
 
 
@@ -188,23 +189,25 @@ def _add(total: Column, value: Column) -> Column:
     return total + value
 
 
-def _merge_spans(spans: Column) -> Column:
-    def absorb(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        grown = last
-        for end in ("end_word", "end_byte"):
-            grown = grown.withField(end, F.greatest(last[end], span[end]))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), grown)
-        touches = span["first_word"] <= last["end_word"]
-        return F.when(touches, extended).otherwise(F.array_append(merged, span))
+def _with_merged_spans(rows: DataFrame, spans: Column) -> DataFrame:
+    """With starts and ends sorted apart, there is a gap wherever a start exceeds the end before."""
+    apart = rows.withColumns({name: F.sort_array(spans[name]) for name in (*FIRSTS, *ENDS)})
 
-    return F.aggregate(F.sort_array(spans), F.array().cast(SPANS), absorb)
+    def gap_before(at: Column) -> Column:
+        return F.coalesce(F.get("first_word", at) > F.get("end_word", at - 1), F.lit(True))
+
+    firsts = (F.filter(name, lambda _, at: gap_before(at)).alias(name) for name in FIRSTS)
+    ends = (F.filter(name, lambda _, at: gap_before(at + 1)).alias(name) for name in ENDS)
+    return apart.withColumn("spans", F.arrays_zip(*firsts, *ends))
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
-    parts = F.zip_with(
-        F.array_prepend(spans["end_byte"], 0),
-        F.array_append(spans["first_byte"], F.length(text)),
-        lambda first, end: F.substring(text, first + 1, end - first).cast("string"),
-    )
-    return F.array_join(parts, "\n")
+    def remaining(content: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(spans["end_byte"], 0),
+            F.array_append(spans["first_byte"], F.length(content)),
+            lambda first, end: F.substring(content, first + 1, end - first).cast("string"),
+        )
+
+    # As an array's element, the text is turned into bytes once rather than for every span.
+    return F.array_join(F.flatten(F.transform(F.array(text.cast("binary")), remaining)), "\n")
