@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sitetally.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 # No result depends on these.
 RECOMMENDED_SETTINGS = {
     # Spread hot keys wherever Spark can.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    MERGE_SESSIONS_EARLY: "true",
     # Build plans faster, and keep the generated code of a whole micro-batch for the next one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

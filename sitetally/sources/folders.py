@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -52,12 +52,23 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A folder made here and now under a unique name, and removed when the application ends."""
+class OwnFolder(Folder):
+    """A folder made here and now under a unique name. No other kind can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/sitetally-{uuid4().hex}")
+        self.name = f"sitetally-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._files.mkdirs(self._root)
+
+    def remove(self, name: str) -> None:
+        self._files.delete(self._entry(name), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent)
         self._files.deleteOnExit(self._root)
 
     def release(self) -> None:

@@ -32,6 +32,14 @@ SCHEMAS = {
         report_name string, dimensions array<string>, metrics array<string>,
         filters array<struct<dimension: string, match_text: string>>, match_any boolean,
         min_depth int, start_date string, end_date string, only_brands array<string>""",
+    "markets": """
+        market_id bigint, view_id bigint, audience bigint, test_medium string, twin_id bigint""",
+    "market_ad_stats": """
+        stat_id bigint, market_id bigint, stat_date date, medium string, ad_impressions bigint,
+        loaded_at timestamp_ntz""",
+    "market_traffic": """
+        row_id bigint, market_id bigint, report_date date, sessions bigint,
+        goal4_completions bigint, goal16_completions bigint""",
 }
 
 

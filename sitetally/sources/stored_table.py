@@ -3,13 +3,16 @@
 A batch writes new files and then publishes a small manifest that lists the live folders of each
 partition. Nothing is overwritten, so a job that dies halfway leaves the table as it was, and a
 batch whose name is already published is skipped. There may be one writer at a time.
+
+Manifests are numbered and looked up directly, so a batch costs the same however many came before.
 """
 
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
-from urllib.parse import quote, unquote
+from itertools import count, takewhile
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitetally.periods import Period
-from sitetally.sources.folders import Folder
+from sitetally.sources.folders import Folder, OwnFolder
 
 PARTITION_KEY = "part"
-BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,7 @@ class Manifest:
 
     schema: dict | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
+    batch: str | None = None
 
     def folders(self, partitions: Iterable[str] | None = None) -> set[str]:
         chosen = self.partitions if partitions is None else partitions
@@ -40,13 +43,8 @@ def fresh_batch_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
 
 
-def hash_bucket(*keys: Column | str) -> Column:
-    """A partition for tables without a date. A large bucket is still written by many tasks."""
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
-
-
 class StoredTable:
-    """A table at ``path``, whose ``partition`` maps each row to a non-null date or bucket.
+    """A table at ``path``, whose ``partition`` maps each row to a non-null date or key.
 
     Rows are shuffled into well-filled files unless ``shuffle`` is off. ``cluster_by`` also sorts
     each partition across its files, which pays off for tables that are read often; finding the
@@ -68,16 +66,28 @@ class StoredTable:
         self._partition = partition
         self._shuffle = shuffle
         self._cluster_by = list(cluster_by)
-
-    def batches(self) -> list[str]:
-        """The names of the finished batches, oldest first."""
-        return list(self._manifest_files())
+        self._version = 0
+        self._own_writes: dict[str, OwnFolder] = {}
+
+    def version(self) -> int:
+        """The number of finished batches, found by a galloping search from the last one seen."""
+        step = 1
+        while step:
+            if self._manifests.has(_manifest_name(self._version + step)):
+                self._version, step = self._version + step, 2 * step
+            else:
+                step //= 2
+        return self._version
+
+    def last_batch(self) -> str | None:
+        return self._manifest().batch
 
     def has(self, batch: str) -> bool:
-        return batch in self._manifest_files()
+        return self._version_of(batch) is not None
 
-    def partitions(self) -> list[str]:
-        return sorted(self._manifest().partitions)
+    def partitions(self) -> dict[str, int]:
+        """Each partition, and from how many writes it has rows."""
+        return {key: len(folders) for key, folders in sorted(self._manifest().partitions.items())}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows. Files of other partitions than the chosen ones are not even listed."""
@@ -109,6 +119,13 @@ class StoredTable:
         unused = written - self._manifest().folders()
         return [f"{self._root.path}/{name}" for name in sorted(unused)]
 
+    def remove_own_unused(self) -> None:
+        """Remove those ``unused_folders`` that this very object wrote, and never any others."""
+        for path in self.unused_folders():
+            write, part = path.split("/")[-2:]
+            if write in self._own_writes:
+                self._own_writes[write].remove(part)
+
     def append(self, rows: DataFrame, batch: str) -> None:
         self.replace(rows, batch, partitions=())
 
@@ -136,10 +153,22 @@ class StoredTable:
         """Insert ``rows`` or put them in place of those with their keys, in the same partition."""
         self.merge(rows, batch, lambda old, new: old.join(new, keys, "left_anti").unionByName(new))
 
+    def delete(self, keys: DataFrame) -> None:
+        """Drop the rows that match a row of ``keys``. Only their partitions are rewritten."""
+        if not self.version():
+            return
+        matching = self.read().join(keys, keys.columns, "left_semi")
+        partitions = [str(key) for (key,) in matching.select(self._partition).distinct().collect()]
+        if partitions:
+            rows = self.read(partitions)
+            kept = rows.join(keys, keys.columns, "left_anti").select(rows.columns)
+            self.replace(kept, fresh_batch_name(), partitions)
+
     def _write(self, rows: DataFrame) -> Manifest:
-        name = f"data/{uuid4().hex}"
-        target = self._root.child(name)
-        self._arranged(rows).write.parquet(target.path, partitionBy=PARTITION_KEY)
+        target = OwnFolder(self.spark, f"{self._root.path}/data")
+        self._own_writes[target.name] = target
+        self._arranged(rows).write.parquet(target.path, mode="append", partitionBy=PARTITION_KEY)
+        name = f"data/{target.name}"
         partitions = {part.partition("=")[2]: [f"{name}/{part}"] for part in _parts(target)}
         return Manifest(rows.schema.jsonValue(), partitions)
 
@@ -158,24 +187,31 @@ class StoredTable:
             partitions.pop(key, None)
         for key, folders in written.partitions.items():
             partitions[key] = partitions.get(key, []) + folders
-        name = f"{len(self.batches()):010d}-{quote(batch, safe='')}.json"
-        self._manifests.publish_text(name, json.dumps(asdict(Manifest(written.schema, partitions))))
-
-    def _manifest_files(self) -> dict[str, str]:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return {unquote(name.partition("-")[2].removesuffix(".json")): name for name in names}
-
-    def _manifest(self, batch: str | None = None) -> Manifest:
-        files = self._manifest_files()
-        if not files:
+        # The claim leads from the batch's name to its manifest, and counts only once that agrees.
+        version, claims = self.version() + 1, self._claims(batch)
+        if not claims.has(str(version)):
+            claims.publish_text(str(version), "")
+        manifest = json.dumps(asdict(Manifest(written.schema, partitions, batch)))
+        self._manifests.publish_text(_manifest_name(version), manifest)
+
+    def _claims(self, batch: str) -> Folder:
+        return self._root.child(f"_batches/name={quote(batch, safe='')}")
+
+    def _version_of(self, batch: str) -> int | None:
+        claimed = [int(name) for name in self._claims(batch).names() if name.isdigit()]
+        published = (version for version in claimed if version <= self.version())
+        return next((each for each in published if self._manifest(each).batch == batch), None)
+
+    def _manifest(self, version: int | None = None) -> Manifest:
+        version = self.version() if version is None else version
+        if not version:
             return Manifest()
-        name = max(files.values()) if batch is None else files[batch]
-        return Manifest(**json.loads(self._manifests.read_text(name)))
+        return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
 
     def _around(self, batch: str) -> tuple[Manifest, Manifest]:
-        batches = self.batches()
-        earlier = batches[: batches.index(batch)]
-        return self._manifest(earlier[-1]) if earlier else Manifest(), self._manifest(batch)
+        if (version := self._version_of(batch)) is None:
+            raise KeyError(f"no batch called {batch} has been stored in {self._root.path}")
+        return self._manifest(version - 1), self._manifest(version)
 
     def _scan(self, manifest: Manifest, folders: set[str]) -> DataFrame:
         if manifest.schema is None:
@@ -185,5 +221,37 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+class SummaryTable:
+    """Rows that ``combine`` sums up by key, in any order, so that a batch can be added as a delta.
+
+    Readers combine the deltas. Whenever a level has ``fan_in`` of them they are folded into one of
+    the next level, so each row is rewritten only a logarithmic number of times.
+    """
+
+    fan_in = 8
+
+    def __init__(
+        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self.table = StoredTable(spark, path, F.col("level"), shuffle=False)
+        self._combine = combine
+
+    def add(self, rows: DataFrame, batch: str) -> None:
+        sizes = self.table.partitions()
+        full = list(takewhile(lambda n: sizes.get(n, 0) + 1 >= self.fan_in, map(str, count())))
+        if full:
+            rows = rows.unionByName(self.table.read(full).drop("level"))
+        self.table.replace(self._combine(rows).withColumn("level", F.lit(len(full))), batch, full)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The combined rows; given ``keys``, only those that match one."""
+        deltas = self.table.read().drop("level")
+        return self._combine(deltas if keys is None else deltas.join(keys, keys.columns, "semi"))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _parts(written: Folder) -> list[str]:
     return [name for name in written.names() if name.startswith(f"{PARTITION_KEY}=")]

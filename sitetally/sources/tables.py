@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitetally.sources.folders import Folder
 from sitetally.sources.schemas import SCHEMAS, SchemaError, check_schema, schema_of
 
 
@@ -13,7 +14,8 @@ class Tables:
     """The inputs as attributes, such as ``tables.hits``, one for each entry of ``SCHEMAS``.
 
     A table is the DataFrame given under its name, or else ``<folder>/<name>.parquet`` read with
-    its declared schema. Only the tables that a job uses need to exist.
+    its declared schema. A file that lacks a declared column raises a ``SchemaError`` when first
+    used, since Spark would read it as null. Only the tables that a job uses need to exist.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame) -> None:
@@ -23,7 +25,9 @@ class Tables:
         self._folder = folder
         self._given = given
         self._views: list[int] | None = None
+        self._checked_files: set[str] = set()
         self.stored_sessions: DataFrame | None = None
+        self.stored_visitors: DataFrame | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> Self:
@@ -34,23 +38,32 @@ class Tables:
             raise AttributeError(f"there is no table called {name}")
         rows = self._given.get(name)
         if rows is None:
+            if name not in self._checked_files:
+                check_schema(name, self.spark.read.parquet(self._path(name)).schema)
+                self._checked_files.add(name)
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         if self._views is not None and "view_id" in rows.columns:
             rows = rows.where(F.col("view_id").isin(self._views))
         return rows
 
+    def has(self, name: str) -> bool:
+        if name in self._given or self._folder is None:
+            return name in self._given
+        return Folder(self.spark, self._folder).has(f"{name}.parquet")
+
     def checked(self, name: str) -> DataFrame:
-        """The table, once its actual columns are known to be the declared ones."""
-        given = self._given.get(name)
-        found = self.spark.read.parquet(self._path(name)) if given is None else given
-        check_schema(name, found.schema)
-        return getattr(self, name).select(schema_of(name).names)
+        """The table with exactly its declared columns, even if it was given as a DataFrame."""
+        rows = getattr(self, name)
+        check_schema(name, rows.schema)
+        return rows.select(schema_of(name).names)
 
     def replacing(self, **given: DataFrame) -> Self:
-        """A copy with other tables. Stored sessions are dropped along with the hits they sum up."""
+        """A copy with other tables. Stored summaries are dropped along with their hits."""
         tables = type(self)(self.spark, self._folder, **{**self._given, **given})
-        tables._views = self._views
-        tables.stored_sessions = None if "hits" in given else self.stored_sessions
+        tables._views, tables._checked_files = self._views, self._checked_files
+        if "hits" not in given:
+            tables.stored_sessions = self.stored_sessions
+            tables.stored_visitors = self.stored_visitors
         return tables
 
     def with_sessions(self, sessions: DataFrame) -> Self:
@@ -65,16 +78,23 @@ class Tables:
         tables.stored_sessions = sessions
         return tables
 
-    def for_brands(self, labels: Iterable[str] | None) -> Self:
-        """A copy that has only the views with these labels; ``None`` keeps all.
+    def with_visitors(self, visitors: DataFrame) -> Self:
+        """A copy that tells new users by a ``VisitorStore``'s rows, and needs no earlier hits."""
+        tables = self.replacing()
+        tables.stored_visitors = visitors
+        return tables
 
-        Their ids become a filter on every table, which lets a scan skip the other views' files.
-        """
+    def for_brands(self, labels: Iterable[str] | None) -> Self:
+        """A copy that has only the views with these labels; ``None`` keeps all."""
         if labels is None:
             return self
         chosen = self.brands.where(F.col("brand").isin(list(labels))).select("view_id")
+        return self.for_views(view_id for (view_id,) in chosen.collect())
+
+    def for_views(self, view_ids: Iterable[int]) -> Self:
+        """A copy with these ids as a filter on every table, so scans skip other views' files."""
         tables = self.replacing()
-        tables._views = [view_id for (view_id,) in chosen.collect()]
+        tables._views = list(view_ids)
         return tables
 
     def _path(self, name: str) -> str:
