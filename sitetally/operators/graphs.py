@@ -1,143 +1,123 @@
 """Fixed points on one graph per view: random-walk scores, distances and connected groups.
 
-A view's nodes are hashed into as many blocks as it takes to keep each near ``block_size`` nodes and
-edges. A *sweep* joins the current values across the edges between blocks, and then settles every
-block in NumPy given that inflow (block Jacobi iteration). Small sites fit one block and are done in
-one sweep; a huge one is spread over the cluster and swept until nothing changes.
+All views are solved together, by the same joins and aggregations at every size. In a *hop*, only
+the nodes whose value has changed send along their edges, and what they send is combined before the
+shuffle. A *round* is several hops in one plan, which lays out the edges once; only its result is
+stored, and the round before it is removed.
 
 ``nodes`` has ``view_id``, ``node`` and ``seed``; ``edges`` has ``view_id``, ``src``, ``dst`` and
-``weight``.
+``weight``. The result has each node's ``value``.
 """
 
-import sys
-from collections.abc import Callable
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import join_summary
-from sitetally.runtime import materialize
-
-# The block solvers travel with their tasks, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from sitetally.runtime import Iteration, materialize
 
-BLOCK_SIZE = 1_000_000
-TOLERANCE = 1e-10
 NODE = ["view_id", "node"]
+TOLERANCE = 1e-10
+# The edges that leave a hub are cut into lanes of about this many, each joined by its own task.
+LANE_EDGES = 1_000_000
+SUM_HOPS = 8
+COST_HOPS = 3
 
 
-@dataclass(frozen=True)
-class _Rule:
-    """How values combine: ``along`` an edge and ``gather``ed at a node, and in a whole block."""
-
-    along: Callable[[Column, Column], Column]
-    gather: Callable[[str], Column]
-    settle: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-    tolerance: float
-
-
-def weighted_sums(nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Solve ``value = seed + sum(weight * value of src)``.
+def weighted_sums(nodes: DataFrame, edges: DataFrame, lane_edges: int = LANE_EDGES) -> DataFrame:
+    """Solve ``value = seed + sum(weight * value of src)`` for positive seeds.
 
     The weights that leave a node must sum to less than 1, or there is no fixed point.
     """
-    rule = _Rule(lambda value, weight: value * weight, F.sum, _settle_sums, TOLERANCE)
-    return _fixed_point(nodes, edges, rule, block_size)
-
-
-def least_costs(nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Solve ``value = min(seed, weight + value of src)``; a null seed or value is unreachable."""
-    rule = _Rule(lambda value, weight: value + weight, F.min, _settle_costs, 0.0)
-    seeded = nodes.withColumn("seed", F.coalesce("seed", F.lit(np.inf)))
-    costs = _fixed_point(seeded, edges, rule, block_size)
-    return costs.withColumn("value", F.nullif("value", F.lit(np.inf)))
-
-
-def _fixed_point(nodes: DataFrame, edges: DataFrame, rule: _Rule, block_size: int) -> DataFrame:
-    # One table of nodes (with a seed and no src) and of edges, keyed by the node they lead to.
-    graph = materialize(
-        nodes.select(*NODE, F.col("seed").cast("double")).unionByName(
-            edges.select(
-                "view_id", F.col("dst").alias("node"), "src", F.col("weight").cast("double")
-            ),
-            allowMissingColumns=True,
-        )
+    nodes, edges = _numbered(nodes, edges, lane_edges)
+    value, unsent, stays = F.col("value"), F.col("unsent"), F.col("weight").isNull()
+    sends = unsent > TOLERANCE * value
+    state = nodes.select("id", "lanes", F.col("seed").alias("value"), F.col("seed").alias("unsent"))
+    rounds = Iteration()
+    while not state.where(sends).isEmpty():
+        for _ in range(SUM_HOPS):
+            sent = unsent * F.col("weight")
+            state = _hop(
+                state,
+                edges,
+                sends,
+                value=F.sum(F.when(stays, value).otherwise(sent)),
+                unsent=F.sum(F.when(~stays, sent).when(~sends, unsent).otherwise(0.0)),
+            )
+        state = rounds.step(state)
+    return nodes.join(state, "id").select(*NODE, "value")
+
+
+def least_costs(nodes: DataFrame, edges: DataFrame, lane_edges: int = LANE_EDGES) -> DataFrame:
+    """Solve ``value = min(seed, weight + value of src)``; a null seed or value is unreachable.
+
+    Every node also has one shortcut from further back, whose length doubles each round. So a long
+    chain takes a logarithmic number of rounds.
+    """
+    nodes, edges = _numbered(nodes, edges, lane_edges)
+    value, stays = F.col("value"), F.col("weight").isNull()
+    own = F.when(stays, value)
+    offer = own.otherwise(value + F.col("weight"))
+    changed = ~value.eqNullSafe(F.col("sent"))
+    state = nodes.select("id", "lanes", F.col("seed").alias("value"), F.lit(None).alias("sent"))
+    shortcuts = (
+        edges.where(~stays)
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.min("src").alias("start"), F.min_by("weight", "src").alias("cost"))
     )
-    sizes = graph.groupBy("view_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    graph = join_summary(graph, sizes, ["view_id"]).withColumn("block", _block_of("node"))
-    is_edge = F.col("src").isNotNull()
-    crosses = is_edge & (_block_of("src") != F.col("block"))
-
-    values = materialize(_settle_blocks(graph.where(~crosses), rule))
-    split_views = sizes.where(F.col("blocks") > 1)
-    if split_views.isEmpty():
-        return values.drop("block")
-
-    done = values.join(split_views, "view_id", "left_anti")
-    graph = materialize(graph.where(F.col("blocks") > 1))
+    rounds, doublings = Iteration(), Iteration()
     while True:
-        sources = values.select("view_id", F.col("node").alias("src"), "value")
-        inflow = (
-            graph.where(crosses)
-            .join(sources, ["view_id", "src"])
-            .withColumn("seed", rule.along(F.col("value"), F.col("weight")))
-        )
-        seeds = (
-            graph.where(~is_edge)
-            .unionByName(inflow.drop("value"))
-            .groupBy(*NODE, "block")
-            .agg(rule.gather("seed").alias("seed"))
-        )
-        blocks = graph.where(is_edge & ~crosses).unionByName(seeds, allowMissingColumns=True)
-        before = values.select(*NODE, F.col("value").alias("before"))
-        values = materialize(_settle_blocks(blocks, rule))
-        margin = 1 + rule.tolerance
-        steady = F.col("value").between(F.col("before") / margin, F.col("before") * margin)
-        if values.join(before, NODE).where(~steady).isEmpty():
-            return values.unionByName(done).drop("block")
-
-
-def _block_of(node: str) -> Column:
-    return F.pmod(F.xxhash64(node), F.col("blocks"))
-
-
-def _settle_blocks(blocks: DataFrame, rule: _Rule) -> DataFrame:
-    settle = rule.settle
+        for _ in range(COST_HOPS):
+            state = _hop(state, edges, changed, value=F.min(offer), sent=F.min(own))
+        state = rounds.step(state)
+        if state.where(changed).isEmpty():
+            return nodes.join(state, "id").select(*NODE, "value")
+        shortcuts = doublings.step(_doubled(shortcuts))
+        starts = state.select("id", "value").toDF("start", "start_value").dropna()
+        cheapest = F.least(value, F.col("start_value") + F.col("cost"))
+        state = state.join(shortcuts.join(starts, "start"), "id", "left")
+        state = state.withColumn("value", cheapest)
+
+
+def _numbered(nodes: DataFrame, edges: DataFrame, lane_edges: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes with an ``id`` and their number of ``lanes``, and the edges between those ids.
+
+    Each node also gets an edge to itself, without a weight, on which it keeps its own state.
+    """
+    lanes = F.ceil(F.count("*") / lane_edges).alias("lanes")
+    hubs = edges.groupBy("view_id", F.col("src").alias("node")).agg(lanes)
+    nodes = materialize(
+        nodes.select(*NODE, F.col("seed").cast("double"))
+        .join(hubs, NODE, "left")
+        .fillna({"lanes": 1})
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    sources = nodes.select("view_id", F.col("node").alias("src"), "id", "lanes")
+    targets = nodes.select("view_id", F.col("node").alias("dst"), F.col("id").alias("target"))
+    between = (
+        edges.join(sources, ["view_id", "src"])
+        .join(targets, ["view_id", "dst"])
+        .select("id", F.pmod(F.xxhash64("target"), "lanes"), "target", "weight")
+    )
+    loops = nodes.select("id", F.lit(0), "id", F.lit(None).cast("double"))
+    return nodes, materialize(between.union(loops).toDF("src", "lane", "dst", "weight"))
 
-    def settle_block(block: pa.Table) -> pa.Table:
-        nodes = block.filter(block["src"].is_null())
-        edges = block.filter(block["src"].is_valid())
-        src, dst = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("src", "node"))
-        values = settle(nodes["seed"].to_numpy(), src, dst, edges["weight"].to_numpy())
-        return nodes.select(["view_id", "node", "block"]).append_column("value", pa.array(values))
 
-    result = blocks.select(*NODE, "block", F.col("seed").alias("value")).schema.toNullable()
+def _hop(state: DataFrame, edges: DataFrame, sends: Column, **gathered: Column) -> DataFrame:
+    last_lane = F.when(sends, F.col("lanes") - 1).otherwise(0)
     return (
-        blocks.select(*NODE, "block", "seed", "src", "weight")
-        .groupBy("view_id", "block")
-        .applyInArrow(settle_block, result)
+        state.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        .withColumnRenamed("id", "src")
+        .join(edges, ["src", "lane"])
+        .where(sends | F.col("weight").isNull())
+        .groupBy(F.col("dst").alias("id"))
+        .agg(
+            F.max(F.when(F.col("weight").isNull(), F.col("lanes"))).alias("lanes"),
+            *(figure.alias(name) for name, figure in gathered.items()),
+        )
     )
 
 
-def _settle_sums(
-    seed: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: np.ndarray
-) -> np.ndarray:
-    values, wave = seed.copy(), seed
-    while np.any(wave > values * TOLERANCE / 100):
-        wave = np.bincount(dst, wave[src] * weight, len(seed))
-        values += wave
-    return values
-
-
-def _settle_costs(
-    seed: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: np.ndarray
-) -> np.ndarray:
-    values = seed.copy()
-    while np.any(better := (offers := values[src] + weight) < values[dst]):
-        np.minimum.at(values, dst[better], offers[better])
-    return values
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    earlier = shortcuts.toDF("start", "earlier_start", "earlier_cost")
+    cost = F.col("cost") + F.col("earlier_cost")
+    longer = shortcuts.join(earlier, "start").select("id", "earlier_start", cost)
+    return longer.toDF(*shortcuts.columns)

@@ -114,9 +114,6 @@ def _cut_into_pieces(
     hits, slots = (rows.withColumn("piece", F.lit(0)) for rows in (hits, slots))
     is_crowded = F.col("hit_count") > crowded_slot
     crowded = slots.where(is_crowded).select(*SLOT, "session_seq")
-    if crowded.isEmpty():
-        return hits, slots
-
     bursts = _in_ranges(hits.join(crowded, list(SLOT)), *SLOT, "ts", "hit_id")
     pieces = bursts.groupBy(*PIECE, "session_seq").agg(
         F.count("*").alias("hit_count"),

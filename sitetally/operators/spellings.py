@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.graphs import BLOCK_SIZE, NODE, least_costs
+from sitetally.operators.graphs import LANE_EDGES, NODE, least_costs
 from sitetally.operators.joins import join_summary
-from sitetally.runtime import materialize
+from sitetally.runtime import Iteration, materialize
 
 
 def spelling_groups(
-    spellings: DataFrame, min_length: int, block_size: int = BLOCK_SIZE
+    spellings: DataFrame, min_length: int, lane_edges: int = LANE_EDGES
 ) -> DataFrame:
     """Add a ``group_id`` to rows that are distinct in ``view_id`` and ``spelling``.
 
@@ -21,12 +21,42 @@ def spelling_groups(
     both_ways = F.array(
         F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
-    edges = links.select("view_id", F.inline(both_ways), F.lit(0).alias("weight"))
+    edges = materialize(links.select("view_id", F.inline(both_ways), F.lit(0).alias("weight")))
     # Over links that cost nothing, each node ends up with the smallest number in its group.
-    groups = least_costs(numbered.withColumn("seed", F.col("node")), edges, block_size)
+    groups = least_costs(numbered.withColumn("seed", F.col("node")), edges, lane_edges)
     return numbered.join(groups, NODE).select(*spellings.columns, F.col("value").alias("group_id"))
 
 
+def corrections(spellings: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``corrected`` form of each distinct ``spelling``, which has a number of ``uses``.
+
+    A spelling that is not ``known`` stands for the most used one that a dropped, added or swapped
+    character turns it into, and so on. A changed character does not count, since that is all that
+    separates many short words.
+    """
+    spelling, at = F.col("spelling"), F.col("at")
+    head, tail = F.left(spelling, at - 1), F.substr(spelling, at + 2)
+    this, following = (F.substr(spelling, start, F.lit(1)) for start in (at, at + 1))
+    slips = F.array(F.concat(head, following, tail), F.concat(head, following, this, tail))
+    ranked = materialize(spellings.select(spelling, F.struct("uses", spelling).alias("rank")))
+    likelier = (
+        ranked.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(spelling))))
+        .select(F.explode(slips).alias("spelling"), F.col("rank").alias("other"))
+        .join(ranked, "spelling")
+        .groupBy(F.least("rank", "other")["spelling"].alias("spelling"))
+        .agg(F.max(F.greatest("rank", "other"))["spelling"].alias("corrected"))
+        .where(spelling != F.col("corrected"))
+    )
+    steps = Iteration()
+    typos = steps.step(likelier.join(known.toDF("spelling"), "spelling", "left_anti"))
+    while not typos.join(typos.toDF("corrected", "further"), "corrected").isEmpty():
+        chained = typos.join(typos.toDF("corrected", "further"), "corrected", "left")
+        further = F.coalesce("further", "corrected").alias("corrected")
+        typos = steps.step(chained.select(spelling, further))
+    found = ranked.join(typos, "spelling", "left")
+    return found.select(spelling, F.coalesce("corrected", spelling).alias("corrected"))
+
+
 def _links(spellings: DataFrame) -> DataFrame:
     """Enough links to connect each group, found without comparing pairs of spellings.
 

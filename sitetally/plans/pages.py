@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.figures import or_zero, totals
 from sitetally.functions.text import HOME_PAGE, clean_url
 from sitetally.functions.times import month_number
-from sitetally.operators.graphs import BLOCK_SIZE, least_costs, weighted_sums
+from sitetally.operators.graphs import LANE_EDGES, least_costs, weighted_sums
 from sitetally.operators.joins import with_share
 from sitetally.operators.lookups import with_brand, with_title
 from sitetally.operators.measures import measure
@@ -156,7 +156,7 @@ def page_transitions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def page_importance(
-    spark: SparkSession, source: Source, damping: float = 0.85, block_size: int = BLOCK_SIZE
+    spark: SparkSession, source: Source, damping: float = 0.85, lane_edges: int = LANE_EDGES
 ) -> DataFrame:
     """PageRank on each site's observed moves, weighted by how often they are made.
 
@@ -172,7 +172,7 @@ def page_importance(
     visits = weighted_sums(
         pages.withColumn("seed", F.lit(1)),
         edges.withColumn("weight", damping * F.col("share")),
-        block_size,
+        lane_edges,
     )
     scores = with_share(visits, ["view_id"], "value").select(
         "view_id", F.col("node").alias("clean_url"), F.col("share").alias("score")
@@ -181,7 +181,7 @@ def page_importance(
 
 
 def page_click_distance(
-    spark: SparkSession, source: Source, block_size: int = BLOCK_SIZE
+    spark: SparkSession, source: Source, lane_edges: int = LANE_EDGES
 ) -> DataFrame:
     """The fewest observed clicks from the home page to each page, and the page before it."""
     tables = Tables.of(spark, source)
@@ -191,7 +191,7 @@ def page_click_distance(
     distances = least_costs(
         pages.withColumn("seed", F.when(F.col("node") == HOME_PAGE, 0)),
         links.withColumn("weight", F.lit(1)),
-        block_size,
+        lane_edges,
     ).select("view_id", F.col("node").alias("src"), F.col("value").cast("int").alias("distance"))
     routes = (
         links.join(distances, ["view_id", "src"])

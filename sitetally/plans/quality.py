@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.text import NOT_SET, is_digits
 from sitetally.operators.extracts import EXTRACT_TAGS
-from sitetally.operators.graphs import BLOCK_SIZE
+from sitetally.operators.graphs import LANE_EDGES
 from sitetally.operators.joins import join_summary, with_share
 from sitetally.operators.lookups import campaign_indications, with_brand, with_placement
 from sitetally.operators.measures import measure, with_calendar
@@ -50,7 +50,7 @@ def lookup_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def campaign_spelling_groups(
-    spark: SparkSession, source: Source, min_length: int = 6, block_size: int = BLOCK_SIZE
+    spark: SparkSession, source: Source, min_length: int = 6, lane_edges: int = LANE_EDGES
 ) -> DataFrame:
     """Each view's campaign spellings, with the most used spelling that typos connect them to."""
     tagged = Tables.of(spark, source).hits.where(F.col("campaign") != "")
@@ -59,7 +59,7 @@ def campaign_spelling_groups(
         .groupBy("view_id", "spelling")
         .agg(F.count("*").alias("hit_count"))
     )
-    grouped = spelling_groups(spellings, min_length, block_size)
+    grouped = spelling_groups(spellings, min_length, lane_edges)
     groups = grouped.groupBy("group_id").agg(
         F.min(F.struct(-F.col("hit_count"), "spelling"))["spelling"].alias("canonical"),
         F.count("*").alias("group_size"),

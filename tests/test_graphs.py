@@ -1,4 +1,4 @@
-"""The graph analyses against brute force, with graphs in one block and spread over several."""
+"""The graph analyses against brute force, also with hubs cut into lanes."""
 
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from sitetally.operators.graphs import BLOCK_SIZE
+from sitetally.operators.graphs import LANE_EDGES
 from sitetally.plans.attribution import channel_removal_effect
 from sitetally.plans.attribution_sql import JOURNEYS
 from sitetally.plans.pages import page_click_distance, page_importance
@@ -101,18 +101,18 @@ def test_page_importance(spark, folder):
     assert_same_rows(page_importance(spark, folder).collect(), walk_scores(folder, 0.85))
 
 
-def test_page_importance_over_several_blocks(spark, awkward_folder):
-    found = page_importance(spark, awkward_folder, damping=0.3, block_size=60)
-    assert_same_rows(found.collect(), walk_scores(awkward_folder, 0.3))
+def test_page_importance_with_hubs_in_lanes(spark, awkward_folder):
+    found = page_importance(spark, awkward_folder, lane_edges=3)
+    assert_same_rows(found.collect(), walk_scores(awkward_folder, 0.85))
 
 
 def test_click_distance(spark, folder):
     assert_same_rows(page_click_distance(spark, folder).collect(), click_distances(folder))
 
 
-def test_click_distance_over_several_blocks(spark):
+def test_click_distance_with_hubs_in_lanes(spark):
     folder = sample_folder("sf0.001")
-    found = page_click_distance(spark, folder, block_size=50)
+    found = page_click_distance(spark, folder, lane_edges=3)
     assert_same_rows(found.collect(), click_distances(folder))
 
 
@@ -124,9 +124,9 @@ def test_routes_may_be_of_any_length(spark):
     assert routes["/2000"] == (2000, "/1999") and routes["/island"] == (None, None)
 
 
-@pytest.mark.parametrize("min_length, block_size", [(6, BLOCK_SIZE), (1, 15)])
-def test_spelling_groups(spark, folder, min_length, block_size):
-    found = campaign_spelling_groups(spark, folder, min_length, block_size)
+@pytest.mark.parametrize("min_length, lane_edges", [(6, LANE_EDGES), (1, 2)])
+def test_spelling_groups(spark, folder, min_length, lane_edges):
+    found = campaign_spelling_groups(spark, folder, min_length, lane_edges)
     assert_same_rows(found.collect(), spelling_groups(folder, min_length))
 
 
