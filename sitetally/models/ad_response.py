@@ -3,8 +3,9 @@
 A brand's daily KPI sessions are modelled as a weekday pattern and a trend, plus for each medium
 ``effect * stock / (stock + half_saturation)``. A medium's *stock* is the day's impressions plus
 ``carry_over`` times the stock of the day before (Jin et al., "Bayesian Methods for Media Mix
-Modeling with Carryover and Shape Effects", 2017). A half-normal prior keeps effects near zero
-unless the data speaks for them. The data is observational, so an effect is no proof of cause.
+Modeling with Carryover and Shape Effects", 2017). Each medium has its own shape, and a half-normal
+prior keeps its effect near zero unless the data speaks for it. The data is observational, so an
+effect is no proof of cause.
 
 Spark reduces the logs to a few daily series per brand, and each brand is then fitted in one task.
 """
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from sitetally.functions.figures import totals
 from sitetally.functions.text import or_not_set
 from sitetally.operators.ad_lines import current_lines
-from sitetally.operators.joins import join_summary, with_share
 from sitetally.operators.lookups import of_indexed_views, with_brand
 from sitetally.operators.measures import measure
 from sitetally.operators.segments import counted_sessions
+from sitetally.operators.spellings import corrections
 from sitetally.runtime import materialize
 from sitetally.sources.tables import Source, Tables
 
@@ -38,34 +39,39 @@ SATURATIONS = (0.5, 1.0, 2.0, 4.0, 16.0)
 # Before seeing the data, ads are expected to bring up to about this share of the KPI sessions.
 PRIOR_SHARE = 0.2
 HOLDOUT_SHARE = 0.2
-MINOR_MEDIUMS = "(other)"
+# The standard errors by which an effect must exceed 0; more than two, as its shape was chosen too.
+SUPPORT = 3
+CONVERGENCE = 1e-12
 
 RESPONSE_SCHEMA = """
     view_id long, medium string, ad_impressions long, carry_over double, half_saturation double,
-    added_kpi double, kpi_per_1000_impressions double, holdout_error double,
-    holdout_error_without_ads double"""
+    added_kpi double, added_kpi_error double, kpi_per_1000_impressions double, supported boolean,
+    holdout_error double, holdout_error_without_ads double"""
 
 
 @dataclass(frozen=True)
 class _Fit:
-    loss: float
-    carry_over: float
+    """Per medium: its shape, what it ``added``, that total's ``error`` and its part in each day."""
+
+    carry_over: np.ndarray
     half_saturation: np.ndarray
     added: np.ndarray
+    error: np.ndarray
+    explained: np.ndarray
     misses: np.ndarray
 
 
-def ad_response_model(spark: SparkSession, source: Source, min_share: float = 0.02) -> DataFrame:
-    """One row per brand and medium with impressions.
+def ad_response_model(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per brand and medium with impressions, however few; typos count for their medium.
 
-    Mediums with less than ``min_share`` of a brand's impressions, mostly typos, are taken together.
     The two errors are the brand's mean absolute error per day on the last fifth of its days, when
-    fitted on the others with and without ads; trust the effects only where ads lower it.
+    fitted on the others with and without ads. An effect is ``supported`` only if it is clearly
+    above 0 and lowers that error.
     """
     tables = Tables.of(spark, source)
     sessions = counted_sessions(tables).withColumnRenamed("session_date", "day")
     responses = (
-        _daily_impressions(tables, min_share)
+        _daily_impressions(tables)
         .groupBy("view_id")
         .cogroup(measure(sessions, ["view_id", "day"], ["kpi"]).groupBy("view_id"))
         .applyInPandas(_fit_brand, RESPONSE_SCHEMA)
@@ -73,21 +79,18 @@ def ad_response_model(spark: SparkSession, source: Source, min_share: float = 0.
     return with_brand(responses, tables.brands)
 
 
-def _daily_impressions(tables: Tables, min_share: float) -> DataFrame:
-    channel = ["view_id", "medium"]
+def _daily_impressions(tables: Tables) -> DataFrame:
+    spelling = F.lower(F.trim(or_not_set("medium"))).alias("spelling")
     daily = materialize(
         of_indexed_views(current_lines(tables.ad_stats, "medium"), tables.brands)
         .where(F.col("ad_impressions") > 0)
-        .withColumns({"medium": F.lower(or_not_set("medium")), "day": F.col("stat_date")})
-        .groupBy(*channel, "day")
-        .agg(*totals("ad_impressions"))
+        .groupBy("view_id", spelling, F.col("stat_date").alias("day"))
+        .agg(*totals("ad_impressions"), F.count("*").alias("uses"))
     )
-    overall = daily.groupBy(*channel).agg(*totals("ad_impressions"))
-    shares = with_share(overall, ["view_id"], "ad_impressions").drop("ad_impressions")
-    medium = F.when(F.col("share") >= min_share, F.col("medium")).otherwise(MINOR_MEDIUMS)
+    spellings = daily.groupBy("spelling").agg(*totals("uses"))
     return (
-        join_summary(daily, shares, channel)
-        .groupBy("view_id", medium.alias("medium"), "day")
+        daily.join(corrections(spellings, tables.allowed_mediums.select("medium")), "spelling")
+        .groupBy("view_id", F.col("corrected").alias("medium"), "day")
         .agg(*totals("ad_impressions"))
     )
 
@@ -98,68 +101,83 @@ def _fit_brand(ads: pd.DataFrame, outcomes: pd.DataFrame) -> pd.DataFrame:
     seen = [*ads["day"], *outcomes["day"]]
     days = pd.date_range(min(seen), max(seen), unit="s")
     table = ads.pivot(index="day", columns="medium", values="ad_impressions")
-    impressions = table.reindex(days.date).fillna(0).to_numpy(float)
+    impressions = table.reindex(days.date).fillna(0)
     kpi = outcomes.set_index("day")["kpi"].reindex(days.date, fill_value=0).to_numpy(float)
     baseline = np.column_stack([np.eye(7)[days.dayofweek], np.linspace(0, 1, len(days))])
 
     cut = len(days) - int(len(days) * HOLDOUT_SHARE)
-    errors = []
-    for shown in (impressions, impressions[:, :0]):
-        misses = _best_fit(shown, baseline, kpi, cut).misses[cut:]
-        errors.append(np.abs(misses).mean() if len(misses) else None)
+    trial, no_ads = (_fit(each, baseline, kpi, cut) for each in (impressions, impressions[[]]))
+    error, error_without_ads = (pd.Series(fit.misses[cut:]).abs().mean() for fit in (trial, no_ads))
+    error_without_each = pd.DataFrame((trial.misses + trial.explained).T[cut:]).abs().mean()
 
-    fit = _best_fit(impressions, baseline, kpi, len(days))
+    fit = _fit(impressions, baseline, kpi, len(days))
+    added = fit.added
     delivered = ads.groupby("medium")["ad_impressions"].sum()[table.columns].to_numpy()
     return pd.DataFrame(
         {
             "view_id": ads["view_id"].iloc[0],
             "medium": table.columns,
             "ad_impressions": delivered,
-            "carry_over": fit.carry_over,
-            "half_saturation": fit.half_saturation,
-            "added_kpi": fit.added,
-            "kpi_per_1000_impressions": 1000 * fit.added / delivered,
-            "holdout_error": errors[0],
-            "holdout_error_without_ads": errors[1],
+            "carry_over": np.where(added > 0, fit.carry_over, np.nan),
+            "half_saturation": np.where(added > 0, fit.half_saturation, np.nan),
+            "added_kpi": added,
+            "added_kpi_error": fit.error,
+            "kpi_per_1000_impressions": 1000 * added / delivered,
+            "supported": (added > SUPPORT * fit.error) & (error < error_without_each),
+            "holdout_error": error,
+            "holdout_error_without_ads": error_without_ads,
         }
     )
 
 
-def _best_fit(impressions: np.ndarray, baseline: np.ndarray, kpi: np.ndarray, cut: int) -> _Fit:
-    """The most probable shape and effects, given the days before ``cut``."""
+def _fit(impressions: pd.DataFrame, baseline: np.ndarray, kpi: np.ndarray, cut: int) -> _Fit:
+    """The most probable shapes and effects, given the days before ``cut``."""
     baseline_fit = np.linalg.pinv(baseline[:cut])
 
     def unexplained(series: np.ndarray) -> np.ndarray:
-        return series - baseline @ (baseline_fit @ series[:cut])
+        return series - series[..., :cut] @ baseline_fit.T @ baseline.T
 
-    surprise = unexplained(kpi)
+    # By medium, shape and day. A weighted mean treats the days before the series like its first.
+    carry_overs, saturations = np.array(list(product(CARRY_OVERS, SATURATIONS))).T
+    smoothed = {kept: impressions.ewm(alpha=1 - kept).mean().T / (1 - kept) for kept in CARRY_OVERS}
+    stock = np.stack([smoothed[kept].to_numpy(float) for kept in carry_overs], axis=1)
+    half = saturations * stock.mean(axis=2)
+    response = stock / (stock + half[..., None])
+
+    surprise, inputs = unexplained(kpi), unexplained(response)
     prior_variance = (PRIOR_SHARE * max(kpi[:cut].mean(), 1e-3)) ** 2
     stiffness = max(surprise[:cut].var(), 1e-9) / prior_variance
-    budget_shares = impressions.sum(axis=0) / max(impressions.sum(), 1)
-    fits = []
-    for carry_over, saturation in product(CARRY_OVERS, SATURATIONS):
-        # A weighted mean treats the days before the series like its first ones.
-        smoothed = pd.DataFrame(impressions).ewm(alpha=1 - carry_over).mean()
-        stock = smoothed.to_numpy(float) / (1 - carry_over)
-        half = saturation * stock.mean(axis=0)
-        response = stock / (stock + half)
-        inputs = unexplained(response)
-        penalties = stiffness * response.mean(axis=0) ** 2 / budget_shares
-        effects = _nonnegative_ridge(inputs[:cut], surprise[:cut], penalties)
-        misses = surprise - inputs @ effects
-        loss = np.square(misses[:cut]).sum() + penalties @ np.square(effects)
-        fits.append(_Fit(loss, carry_over, half, effects * response.sum(axis=0), misses))
-    return min(fits, key=lambda fit: fit.loss)
-
-
-def _nonnegative_ridge(inputs: np.ndarray, target: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Penalized least squares without negative effects, by coordinate descent."""
-    gram = inputs.T @ inputs + np.diag(penalties)
-    pull, effects = inputs.T @ target, np.zeros(len(penalties))
-    for _ in range(1000):
-        before = effects.copy()
-        for at, row in enumerate(gram):
-            effects[at] = max(0.0, effects[at] + (pull[at] - row @ effects) / row[at])
-        if np.allclose(effects, before):
-            break
-    return effects
+    budgets = impressions.sum().to_numpy(float)
+    penalties = stiffness * response.mean(axis=2) ** 2 * (budgets.sum() / budgets)[:, None]
+    curvature = np.square(inputs[..., :cut]).sum(axis=2) + penalties
+    shapes, effects = _descend(inputs[..., :cut], surprise[:cut], curvature)
+
+    chosen = np.arange(len(shapes)), shapes
+    misses = surprise - effects @ inputs[chosen]
+    exposure, explained = response[chosen].sum(axis=1), effects[:, None] * inputs[chosen]
+    error = misses[:cut].std() * exposure / np.sqrt(curvature[chosen])
+    return _Fit(carry_overs[shapes], half[chosen], effects * exposure, error, explained, misses)
+
+
+def _descend(
+    inputs: np.ndarray, target: np.ndarray, curvature: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give each medium in turn its best shape and effect, until a round no longer helps.
+
+    No step raises the penalized loss, which is never negative, so this ends.
+    """
+    shapes, effects = np.zeros(len(inputs), int), np.zeros(len(inputs))
+    misses, enough = target.copy(), CONVERGENCE * (target @ target)
+    while True:
+        progress = 0.0
+        for medium, (options, curves) in enumerate(zip(inputs, curvature)):
+            shape, effect = shapes[medium], effects[medium]
+            misses += effect * options[shape]
+            pulls = options @ misses
+            gains = np.maximum(pulls, 0) ** 2 / curves
+            progress += gains.max() - effect * (2 * pulls[shape] - effect * curves[shape])
+            shapes[medium] = best = gains.argmax()
+            effects[medium] = max(pulls[best], 0) / curves[best]
+            misses -= effects[medium] * options[best]
+        if progress <= enough:
+            return shapes, effects

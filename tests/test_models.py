@@ -128,7 +128,8 @@ def test_a_hit_from_a_reset_clock_does_not_derail_the_daily_models(spark):
 def test_ad_response_finds_a_planted_effect(spark):
     random = np.random.default_rng(1)
     days = [date(2017, 6, 1) + timedelta(days=offset) for offset in range(140)]
-    flights = {name: 1000 * random.integers(0, 2, len(days)) for name in ("video", "display")}
+    budgets = {"video": 1000, "display": 1000, "social": 20}
+    flights = {name: size * random.integers(0, 2, len(days)) for name, size in budgets.items()}
     stock = np.convolve(flights["video"], 0.6 ** np.arange(len(days)))[: len(days)]
     added = np.rint(30 * stock / (stock + stock.mean())).astype(int)
     hits = [
@@ -141,12 +142,16 @@ def test_ad_response_finds_a_planted_effect(spark):
         for medium, counts in flights.items()
         for day, count in zip(days, counts)
     ]
+    for line, typo in zip(lines, ["viedo", " Video", "vieo", "vieo", "veo"] * 4):
+        line["medium"] = typo
     loaded = [
         {**line, "stat_id": number, "loaded_at": datetime(2017, 12, 1)}
         for number, line in enumerate(lines)
     ]
     found = ad_response_model(spark, tables_of(spark, hits=hits, ad_stats=loaded))
-    display, video = found.orderBy("medium").collect()
+    display, social, video = found.orderBy("medium").collect()
+    assert (social.medium, video.ad_impressions) == ("social", flights["video"].sum())
+    assert (display.supported, social.supported, video.supported) == (False, False, True)
     assert video.carry_over == 0.6
     assert video.added_kpi == pytest.approx(added.sum(), rel=0.15)
     assert display.added_kpi <= 0.05 * added.sum()
