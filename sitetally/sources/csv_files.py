@@ -4,7 +4,8 @@ Null is an empty field and empty text is ``""``. Quotes are doubled as in RFC 41
 read the files too, and outer spaces, backslashes and line breaks are left alone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -32,27 +33,35 @@ def with_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def write_csv(
-    rows: DataFrame, path: str, headers: Mapping[str, str], split_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    headers: Mapping[str, str],
+    split_by: str | None = None,
+    only: Collection[str] | None = None,
 ) -> None:
     """Write a folder of CSV files under display headers, in place of an earlier run's.
 
     With ``split_by``, each value of that column gets a subfolder ``name=<value>``, whose files
-    still hold every column. A ``path`` that holds anything but such an output is left alone.
+    still hold every column. If the rows are ``only`` those of some values, the other values'
+    subfolders stay. A ``path`` that holds anything but such an output is left alone.
     """
     entries = Folder(rows.sparkSession, path).names()
     if foreign := [name for name in entries if not name.startswith(OUTPUT_PREFIXES)]:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
-    keys = []
-    if split_by:
-        keys = [SPLIT_KEY]
-        rows = rows.withColumn(SPLIT_KEY, F.col(split_by))
+    keys = [SPLIT_KEY] if split_by else []
     (
-        with_headers(rows, headers)
+        with_headers(rows.withColumns({key: F.col(split_by) for key in keys}), headers)
         .hint("rebalance", *keys)
-        .write.options(**DIALECT, partitionOverwriteMode="static")
+        .write.options(**DIALECT, partitionOverwriteMode="static" if only is None else "dynamic")
         .partitionBy(keys)
         .csv(path, mode="overwrite")
     )
+    if only:
+        written = rows.select(split_by).distinct().collect()
+        without_rows = set(only) - {value for (value,) in written}
+        for name in entries:
+            if name.startswith(SPLIT_KEY) and unquote(name.partition("=")[2]) in without_rows:
+                write_csv(rows.limit(0), f"{path}/{name}", headers)
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:

@@ -1,12 +1,14 @@
 """Load the hand-kept lookups from CSV: the brand index, the campaign lookup, the page catalog."""
 
 import csv
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitetally.runtime import materialize
 from sitetally.sources.csv_files import csv_reader
 from sitetally.sources.schemas import SchemaError
 
@@ -15,8 +17,15 @@ BRAND_INDEX_COLUMNS = {"brand": 0, "view_id": 1, "brand_name": 2}
 INDICATION_COLUMNS = {"campaign": "Campaign Name", "indication": "Indication"}
 CATALOG_COLUMNS = {"clean_url": "Clean URLs", "title": "Title"}
 
-# The goal that is a view's KPI unless it has one of its own.
-DEFAULT_KPI_GOAL = 16
+# A view's settings unless it has its own, as SQL.
+DEFAULT_SETTINGS = {
+    "kpi_goal": "16",
+    "use_indication": "false",
+    "exclude_path": "string(null)",
+    "add_referrals": "false",
+}
+
+_log = logging.getLogger(__name__)
 
 
 def read_brand_index(spark: SparkSession, path: str) -> DataFrame:
@@ -52,14 +61,26 @@ def brand_index_from_maps(
 
 def with_default_settings(index: DataFrame) -> DataFrame:
     """Complete a brand index into a ``brands`` table in which no view has special settings."""
-    return index.withColumns(
-        {
-            "kpi_goal": F.lit(DEFAULT_KPI_GOAL),
-            "use_indication": F.lit(False),
-            "exclude_path": F.lit(None).cast("string"),
-            "add_referrals": F.lit(False),
-        }
-    )
+    return index.withColumns({name: F.expr(value) for name, value in DEFAULT_SETTINGS.items()})
+
+
+def with_known_settings(index: DataFrame, brands: DataFrame) -> DataFrame:
+    """Complete a brand index into a ``brands`` table, whatever labels it gives the known views.
+
+    ``settings`` tells whether a view's were ``kept`` from ``brands`` or are the ``default``.
+    """
+    known = brands.select("view_id", *DEFAULT_SETTINGS, F.lit("kept").alias("settings"))
+    defaults = {**DEFAULT_SETTINGS, "settings": "'default'"}
+    filled = {name: F.coalesce(name, F.expr(value)) for name, value in defaults.items()}
+    return index.distinct().join(known, "view_id", "left").withColumns(filled)
+
+
+def load_brand_index(spark: SparkSession, path: str, brands: DataFrame) -> DataFrame:
+    """The views of an index file ``with_known_settings``. Those without any are logged."""
+    index = materialize(with_known_settings(read_brand_index(spark, path), brands))
+    for view in index.where(F.col("settings") == "default").orderBy("view_id").collect():
+        _log.warning("view %s (%s) is new and gets the default settings", view.view_id, view.brand)
+    return index
 
 
 def read_indications(spark: SparkSession, path: str) -> DataFrame:

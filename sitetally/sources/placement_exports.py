@@ -1,13 +1,20 @@
-"""CSV exports of the ad server: a preamble, a header whose columns vary, and data lines."""
+"""CSV exports of the ad server: a preamble, a header whose columns vary, and data lines.
 
+A file in a folder is dated by when it was last changed, unless it is stored under a *dated name*,
+``<time>@<name>`` with both parts percent-encoded. That form survives copying, and lets a file have
+any name: Spark cannot read one whose stored name starts with ``_`` or ``.`` or has a colon.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally.functions.text import is_digits
+from sitetally.functions.times import from_instant
+from sitetally.sources.folders import Folder
 
 # The layout of an export: the lines before its header, and the two headers that it must have.
 PREAMBLE_LINES = 9
@@ -18,6 +25,9 @@ NAME_HEADER = "Placement"
 # field cannot overflow the matcher's stack.
 FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
 
+DATED_NAME = r"^(\d{4}-\d\d-\d\d%20\d\d%3A\d\d%3A[\d.]+)@((?:[\w.-]|%[0-9A-F]{2})++)$"
+UNREADABLE_NAME = r"^[_.]|:|\._COPYING_$"
+
 
 @dataclass(frozen=True)
 class ParsedExports:
@@ -28,22 +38,57 @@ class ParsedExports:
     rejected: DataFrame
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, with ``file_name`` and ``file_text``. Files are read in parallel."""
-    texts = spark.read.text(folder, wholetext=True)
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    # A scan passes over empty files, so the names come from its listing.
-    listed = [unquote(path.rpartition("/")[2]) for path in texts.inputFiles()]
-    return spark.createDataFrame(pa.table({"file_name": pa.array(listed, pa.string())})).join(
-        texts.select(name.alias("file_name"), F.col("value").alias("file_text")),
-        "file_name",
-        "left",
+def dated_name(file_name: Column, exported_at: Column) -> Column:
+    encoded = F.concat_ws("@", F.url_encode(exported_at.cast("string")), F.url_encode(file_name))
+    return F.replace(F.replace(encoded, F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+
+
+def list_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``stored_name`` and, if it has content, when it ``changed``. None is opened."""
+    files = spark.read.format("binaryFile").load(folder)
+    return _with_passed_over(files.select(*_about_file()), Folder(spark, folder).names())
+
+
+def read_export_files(
+    spark: SparkSession, folder: str, stored_names: Sequence[str] | None = None
+) -> DataFrame:
+    """``file_name``, ``exported_at`` and ``file_text`` of every file, or of the named ones.
+
+    Files are read in parallel. One that is empty or ``unreadable`` has no text.
+    """
+    stored_name = F.col("stored_name")
+    unreadable = stored_name.rlike(UNREADABLE_NAME)
+    texts = spark.read.text(folder, wholetext=True).select(*_about_file(), "value")
+    if stored_names is None:
+        stored_names = Folder(spark, folder).names()
+    else:
+        texts = texts.where(stored_name.isin(list(stored_names)))
+    time, name = (F.url_decode(F.regexp_extract(stored_name, DATED_NAME, part)) for part in (1, 2))
+    time = time.try_cast("timestamp_ntz")
+    return _with_passed_over(texts.where(~unreadable), stored_names).select(
+        F.when(time.isNull(), stored_name).otherwise(name).alias("file_name"),
+        F.coalesce(time, from_instant(F.col("changed"))).alias("exported_at"),
+        F.col("value").alias("file_text"),
+        unreadable.alias("unreadable"),
     )
 
 
+def _about_file() -> tuple[Column, Column]:
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return name.alias("stored_name"), F.col("_metadata.file_modification_time").alias("changed")
+
+
+def _with_passed_over(scanned: DataFrame, listed: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for each listed file that a scan left out as empty or hidden."""
+    names = pa.table({"stored_name": pa.array(listed, pa.string())})
+    missing = scanned.sparkSession.createDataFrame(names).subtract(scanned.select("stored_name"))
+    return scanned.unionByName(missing, allowMissingColumns=True)
+
+
 def parse_exports(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> ParsedExports:
     """Split files into lines and fields. Columns besides ``file_text`` stay on the good lines."""
-    about_file = [name for name in files.columns if name != "file_text"]
+    about_file = [name for name in files.columns if name not in ("file_text", "unreadable")]
+    unreadable = F.col("unreadable") if "unreadable" in files.columns else F.lit(False)
     files = (
         files.withColumn("lines", F.split("file_text", r"\r?\n"))
         .withColumn("header", F.transform(_fields(F.get("lines", preamble_lines)), _unquoted))
@@ -56,7 +101,8 @@ def parse_exports(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> Par
         )
     )
     file_fault = (
-        F.when(F.col("header").isNull() | (F.col("header") == F.array(F.lit(""))), "no header")
+        F.when(unreadable, "unreadable file name")
+        .when(F.col("header").isNull() | (F.col("header") == F.array(F.lit(""))), "no header")
         .when(F.col("id_at") < 0, f"no {ID_HEADER} column")
         .when(F.col("name_at") < 0, f"no {NAME_HEADER} column")
     )
@@ -95,7 +141,7 @@ def load_export_folder(spark: SparkSession, folder: str, findings: str) -> DataF
     parsed = parse_exports(read_export_files(spark, folder))
     parsed.rejected.write.parquet(f"{findings}/rejected")
     parsed.quarantine.write.parquet(f"{findings}/quarantine")
-    return parsed.placements
+    return parsed.placements.drop("exported_at")
 
 
 def _fields(line: Column) -> Column:
