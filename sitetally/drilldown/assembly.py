@@ -12,7 +12,7 @@ from sitetally.operators.pageviews import count_pageviews, counted_pageviews
 from sitetally.operators.segments import counted_sessions
 from sitetally.periods import DEFAULT_PERIOD, Period
 from sitetally.plans import feed
-from sitetally.plans.bundle import write_report
+from sitetally.plans.bundle import OUTPUT_SUFFIX, write_report
 from sitetally.plans.reports import (
     HEADERS,
     REPORTS,
@@ -138,7 +138,8 @@ def overview_by_parent(spark: SparkSession, source: Source) -> DataFrame:
 def expected_outputs(spark: SparkSession, source: Source, title: str = "Overview") -> DataFrame:
     """The name of each month's output in a backfill, and the sessions that it should hold."""
     day = F.col("session_date")
-    name = period_label(title, F.trunc(day, "month"), F.last_day(day))
+    label = period_label(title, F.trunc(day, "month"), F.last_day(day))
+    name = F.concat(label, F.lit(OUTPUT_SUFFIX))
     sessions = counted_sessions(Tables.of(spark, source)).withColumn("output_name", name)
     return measure(sessions, ["output_name"], ["sessions"])
 

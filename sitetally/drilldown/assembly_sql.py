@@ -102,7 +102,7 @@ JOIN brand_links ON list_contains(brand_names, feed.brand)"""
 EXPECTED_OUTPUTS = f"""
 WITH {COUNTED}
 SELECT 'Overview-' || month_of_year || '01-' || strftime(last_day(session_date), '%Y%m%d')
-           AS output_name,
+           || '.csv' AS output_name,
        count(*) AS sessions
 FROM counted GROUP BY ALL"""
 

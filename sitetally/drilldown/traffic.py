@@ -72,30 +72,38 @@ def path_spellings(spark: SparkSession, source: Source) -> DataFrame:
     return with_brand(count_pageviews(pageviews, ["view_id", "clean_url", "page"]), tables.brands)
 
 
-def report_sessions(tables: Tables, report: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The sessions that one of the standard reports counts."""
+def report_sessions(tables: Tables, report: str, period: Period | None = None) -> DataFrame:
+    """The sessions in the segment of a standard report; without a period, of all dates."""
     sessions = counted_sessions(tables, TAGS, period)
     return sessions.where(REPORTS[report].segment.predicate()).select(*SESSION_FACTS)
 
 
-def overview_sessions(spark: SparkSession, source: Source) -> DataFrame:
+def overview_sessions(
+    spark: SparkSession, source: Source, period: Period | None = None
+) -> DataFrame:
     """The sessions left once those that viewed an excluded path are dropped."""
-    return report_sessions(Tables.of(spark, source), "overview")
+    return report_sessions(Tables.of(spark, source), "overview", period)
 
 
-def paid_media_sessions(spark: SparkSession, source: Source) -> DataFrame:
+def paid_media_sessions(
+    spark: SparkSession, source: Source, period: Period | None = None
+) -> DataFrame:
     """The sessions whose medium matches one of the paid-media patterns."""
-    return report_sessions(Tables.of(spark, source), "paid_media")
+    return report_sessions(Tables.of(spark, source), "paid_media", period)
 
 
-def partner_sessions(spark: SparkSession, source: Source) -> DataFrame:
+def partner_sessions(
+    spark: SparkSession, source: Source, period: Period | None = None
+) -> DataFrame:
     """The sessions whose source names the first search partner."""
-    return report_sessions(Tables.of(spark, source), "partner_a")
+    return report_sessions(Tables.of(spark, source), "partner_a", period)
 
 
-def tagged_referral_sessions(spark: SparkSession, source: Source) -> DataFrame:
+def tagged_referral_sessions(
+    spark: SparkSession, source: Source, period: Period | None = None
+) -> DataFrame:
     """The sessions that are referrals and land on a tagged page."""
-    return report_sessions(Tables.of(spark, source), "tagged_referral")
+    return report_sessions(Tables.of(spark, source), "tagged_referral", period)
 
 
 def deep_sessions(spark: SparkSession, source: Source, min_depth: int = 2) -> DataFrame:
@@ -116,10 +124,13 @@ def social_ad_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ad_hoc_report(
-    spark: SparkSession, source: Source, report: Report = ENGAGED_PAID_SOURCES
+    spark: SparkSession,
+    source: Source,
+    report: Report = ENGAGED_PAID_SOURCES,
+    period: Period | None = None,
 ) -> DataFrame:
     """Any measures by any dimensions in any segment; by default, paid traffic that read on."""
-    return run_report(Tables.of(spark, source), report)
+    return run_report(Tables.of(spark, source), report, period)
 
 
 def _daily(spark: SparkSession, source: Source, *measures: str) -> DataFrame:

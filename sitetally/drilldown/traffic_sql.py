@@ -30,12 +30,12 @@ WITH {COUNTED}
 SELECT brand, clean_url, coalesce(page_path, '(not set)') AS page, count(*) AS pageviews
 FROM counted_pages GROUP BY ALL"""
 
-OVERVIEW_SESSIONS = f"""
-WITH {COUNTED} SELECT {_FACTS} FROM counted WHERE session_date {IN_DEFAULT_PERIOD}"""
-PAID_MEDIA_SESSIONS = f"{OVERVIEW_SESSIONS} AND regexp_matches(lower(medium), 'display|cpm|video')"
-PARTNER_SESSIONS = f"{OVERVIEW_SESSIONS} AND contains(lower(source), 'partner1')"
+OVERVIEW_SESSIONS = f"WITH {COUNTED} SELECT {_FACTS} FROM counted"
+PAID_MEDIA_SESSIONS = f"""{OVERVIEW_SESSIONS}
+WHERE regexp_matches(lower(medium), 'display|cpm|video')"""
+PARTNER_SESSIONS = f"{OVERVIEW_SESSIONS} WHERE contains(lower(source), 'partner1')"
 TAGGED_REFERRAL_SESSIONS = f"""{OVERVIEW_SESSIONS}
-AND contains(lower(medium), 'referral') AND contains(lower(landing_page), 'eng=3')"""
+WHERE contains(lower(medium), 'referral') AND contains(lower(landing_page), 'eng=3')"""
 
 DEEP_SESSIONS = f"""
 WITH {COUNTED} SELECT {_FACTS}, is_excluded AS excluded FROM brand_sessions WHERE page_depth >= 2"""
@@ -51,8 +51,7 @@ QUALIFY row_number() OVER (PARTITION BY stat_id ORDER BY loaded_at DESC) = 1
 AD_HOC_REPORT = f"""
 WITH {COUNTED}
 SELECT brand, device, source, {measures("sessions uvs pages_per_session kpi_rate")} FROM counted
-WHERE session_date {IN_DEFAULT_PERIOD} AND page_depth >= 2
-  AND regexp_matches(lower(medium), 'display|cpm|video')
+WHERE page_depth >= 2 AND regexp_matches(lower(medium), 'display|cpm|video')
 GROUP BY ALL"""
 
 

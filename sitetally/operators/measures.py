@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.figures import or_zero, totals
 from sitetally.functions.times import day_key, month_key
 
-# Measures that add up, with what one session contributes.
+# Measures that add up, with what one session contributes. Each starts with the column it reads.
 SUMS = {
     "sessions": "1",
     "bounces": "hit_count = 1",
@@ -50,10 +50,7 @@ def measure(sessions: DataFrame, by: Sequence[str], measures: Sequence[str]) ->
     Visitors are counted by summing per visitor first. Sessions arrive partitioned by visitor and
     view, so when ``by`` includes the view, that step needs no shuffle.
     """
-    if unknown := [name for name in measures if name not in {*SUMS, *RATIOS, UVS}]:
-        raise ValueError(f"unknown measures: {', '.join(unknown)}")
-    parts = (part for name in measures for part in RATIOS.get(name, [name]) if part != UVS)
-    summed = list(dict.fromkeys(["sessions", *parts]))
+    summed = _sums_behind(measures)
     rows = sessions.withColumns({name: F.expr(SUMS[name]).cast("long") for name in summed})
     if UVS in measures:
         rows = rows.groupBy(*dict.fromkeys(["visitor_id", *by])).agg(*totals(*summed))
@@ -61,5 +58,17 @@ def measure(sessions: DataFrame, by: Sequence[str], measures: Sequence[str]) ->
     return rows.select(*by, *map(_finished, measures))
 
 
+def measure_inputs(measures: Sequence[str]) -> set[str]:
+    """The session columns that these measures read."""
+    return {SUMS[name].split()[0] for name in _sums_behind(measures) if name != "sessions"}
+
+
+def _sums_behind(measures: Sequence[str]) -> list[str]:
+    if unknown := [name for name in measures if name not in {*SUMS, *RATIOS, UVS}]:
+        raise ValueError(f"unknown measures: {', '.join(unknown)}")
+    parts = (part for name in measures for part in RATIOS.get(name, [name]) if part != UVS)
+    return list(dict.fromkeys(["sessions", *parts]))
+
+
 def _finished(name: str) -> Column:
     return or_zero(F.try_divide(*RATIOS[name])).alias(name) if name in RATIOS else F.col(name)

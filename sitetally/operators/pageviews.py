@@ -7,18 +7,34 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.text import clean_url, or_not_set
 from sitetally.operators.measures import with_calendar
-from sitetally.operators.segments import brand_hits, counted_hits, during, spread_exclusion
+from sitetally.operators.segments import (
+    brand_hits,
+    counted_hits,
+    during,
+    outside_excluded,
+    spread_exclusion,
+)
 from sitetally.operators.sequences import sequence_hits
-from sitetally.operators.sessions import VISITOR, distinct_hits, is_pageview, session_slots
+from sitetally.operators.sessions import SLOT, VISITOR, distinct_hits, is_pageview, session_slots
 from sitetally.periods import Period
 
 
 def counted_pageviews(
-    hits: DataFrame, brands: DataFrame, period: Period | None = None
+    hits: DataFrame,
+    brands: DataFrame,
+    period: Period | None = None,
+    sessions: DataFrame | None = None,
 ) -> DataFrame:
-    """Pageview rows, repeats included, with the page and time dimensions added."""
-    pageviews = counted_hits(during(hits, period), brands).where(is_pageview())
-    return with_calendar(pageviews, "ts").withColumns(
+    """Pageview rows, repeats included, with the page and time dimensions added.
+
+    Given the period's ``sessions``, this is one scan and sessionizes nothing again.
+    """
+    hits = during(hits, period)
+    if sessions is None:
+        counted = counted_hits(hits, brands)
+    else:
+        counted = outside_excluded(brand_hits(hits, brands), sessions)
+    return with_calendar(counted.where(is_pageview()), "ts").withColumns(
         {
             "page": or_not_set("page_path"),
             "page_title": or_not_set("page_title"),
@@ -28,7 +44,9 @@ def counted_pageviews(
 
 
 def count_pageviews(pageviews: DataFrame, by: Sequence[str]) -> DataFrame:
-    return distinct_hits(pageviews, *by).groupBy(*by).agg(F.count("*").alias("pageviews"))
+    # Rows that were joined by slot lose their repeats in the partitioning that the join left.
+    columns = dict.fromkeys([*by, *SLOT]) if "slot" in pageviews.columns else by
+    return distinct_hits(pageviews, *columns).groupBy(*by).agg(F.count("*").alias("pageviews"))
 
 
 def page_sequence(hits: DataFrame, brands: DataFrame) -> DataFrame:

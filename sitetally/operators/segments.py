@@ -86,20 +86,25 @@ def brand_hits(hits: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def brand_sessions(
-    hits: DataFrame, brands: DataFrame, tags: Sequence[str] = (), period: Period | None = None
+    hits: DataFrame,
+    brands: DataFrame,
+    tags: Sequence[str] = (),
+    period: Period | None = None,
+    visitors: DataFrame | None = None,
 ) -> DataFrame:
     """The sessions of indexed views, marked ``excluded``, ``reached_kpi`` and ``is_new``.
 
-    With a ``period``, only its hits are sessionized and ``session_seq`` counts within it. Earlier
-    history is read for nothing but the ids of the visitors who are not new.
+    With a ``period``, only its hits are sessionized and ``session_seq`` counts within it. Who is
+    not new is told by the ``first_ts`` of stored ``visitors``, or else by the ids in earlier hits.
     """
     hits = brand_hits(hits, brands)
     sessions = build_sessions(during(hits, period), tags)
     is_first = F.col("session_seq") == 1
     if period is None:
         return sessions.withColumn("is_new", is_first)
+    appearances = hits if visitors is None else visitors.withColumnRenamed("first_ts", "ts")
     known = (
-        hits.where(F.col("ts") < moment(period.start))
+        appearances.where(F.col("ts") < moment(period.start))
         .groupBy(*VISITOR)
         .agg(F.lit(True).alias("known"))
     )
@@ -116,7 +121,7 @@ def indexed_sessions(
     """``brand_sessions``, read from the stored sessions if ``tables`` has them."""
     stored = tables.stored_sessions
     if stored is None:
-        return brand_sessions(tables.hits, tables.brands, tags, period)
+        return brand_sessions(tables.hits, tables.brands, tags, period, tables.stored_visitors)
     if period is not None:
         stored = stored.where(period.holds(F.col("session_date")))
     return of_indexed_views(stored, tables.brands).withColumn("is_new", F.col("session_seq") == 1)
@@ -136,11 +141,20 @@ def spread_exclusion(slots: DataFrame) -> DataFrame:
 def counted_hits(hits: DataFrame, brands: DataFrame) -> DataFrame:
     """The rows of counted sessions, repeats included.
 
-    Only views with an ``exclude_path`` are sessionized; the others' hits pass without a shuffle.
+    Only views with an ``exclude_path`` are sessionized, and their ids are a filter that reaches the
+    scans. The other views' hits pass without a shuffle.
     """
-    has_exclusion = F.col("exclude_path").isNotNull()
-    guarded = brand_hits(hits, brands.where(has_exclusion)).withColumn("slot", slot_of())
+    with_exclusion = brands.where(F.col("exclude_path").isNotNull()).select("view_id")
+    is_guarded = F.col("view_id").isin([view_id for (view_id,) in with_exclusion.collect()])
+    guarded = brand_hits(hits.where(is_guarded), brands).withColumn("slot", slot_of())
     slots = number_sessions(merge_fragments(hit_fragments(guarded, (), "slot"), SLOT))
     excluded = spread_exclusion(slots).where("excluded").select(*SLOT)
     kept = guarded.join(excluded, list(SLOT), "left_anti").drop("slot")
-    return brand_hits(hits, brands.where(~has_exclusion)).unionByName(kept)
+    return brand_hits(hits.where(~is_guarded), brands).unionByName(kept)
+
+
+def outside_excluded(hits: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The hits, each with its ``slot``, that are in none of the ``excluded`` sessions at hand."""
+    slots = F.explode(F.sequence(slot_of(ts="start_ts"), slot_of(ts="end_ts"))).alias("slot")
+    excluded = sessions.where("excluded").select(*VISITOR, slots)
+    return hits.withColumn("slot", slot_of()).join(excluded, list(SLOT), "left_anti")

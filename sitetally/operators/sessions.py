@@ -63,12 +63,12 @@ def distinct_hits(hits: DataFrame, *columns: Column | str) -> DataFrame:
     return hits.select("hit_id", *columns).distinct()
 
 
-def slot_of(timeout_s: int = TIMEOUT_S) -> Column:
+def slot_of(timeout_s: int = TIMEOUT_S, ts: str = "ts") -> Column:
     """The slot of ``ts``. Slots divide a day evenly and are too short to hold a timeout."""
     if timeout_s < 0:
         raise ValueError("the session timeout cannot be negative")
     length = max(n for n in range(1, min(SLOT_S, timeout_s + 1) + 1) if SLOT_S % n == 0)
-    return F.floor(whole_seconds(F.col("ts")) / length).alias("slot")
+    return F.floor(whole_seconds(F.col(ts)) / length).alias("slot")
 
 
 def hit_fragments(hits: DataFrame, tags: Sequence[str], *extra: Column | str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The monthly bundle: the overview, medium and pages reports as CSV, for one period or all."""
 
+import re
 from collections.abc import Callable, Collection, Iterable
 from functools import partial, reduce
 
@@ -7,22 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from sitetally.functions.figures import totals
 from sitetally.functions.times import month_key
 from sitetally.operators.extracts import EXTRACT_TAGS
 from sitetally.operators.measures import OVERVIEW_MEASURES
 from sitetally.operators.segments import counted_hits
 from sitetally.periods import DEFAULT_PERIOD, Period
-from sitetally.plans.reports import (
-    HEADERS,
-    REPORTS,
-    lay_out,
-    report_figures,
-    session_figures,
-    shared_sessions,
-)
-from sitetally.runtime import materialize, new_folder, side_by_side
+from sitetally.plans.reports import HEADERS, REPORTS, lay_out, report_figures, shared_sessions
+from sitetally.runtime import materialize, new_folder, releasing_intermediates, side_by_side
 from sitetally.sources.csv_files import read_csv, write_csv
 from sitetally.sources.folders import Folder
+from sitetally.sources.lookup_files import load_brand_index
 from sitetally.sources.tables import Source, Tables
 
 # The reports of a bundle, by the title that starts their file names.
@@ -30,76 +26,98 @@ BUNDLE = {"Overview": REPORTS["overview"], "Medium": REPORTS["medium"], "Pages":
 
 # Put inside an output once all of it is written. Rewriting the output clears it.
 FINISHED = "_FINISHED"
+# Marks an output that only runs for some brands have written, so that a backfill still makes it.
+SOME_BRANDS = "_SOME_BRANDS"
+OUTPUT_SUFFIX = ".csv"
 
 
 def _for_each_report(
     tables: Tables, period: Period, titles: Collection[str], use: Callable[[str, DataFrame], None]
 ) -> None:
     """Hand each report's rows to ``use``, side by side. The log is sessionized only once."""
-    on_sessions = [title for title in titles if BUNDLE[title].grain == "sessions"]
+    sessions = shared_sessions(tables, period, [BUNDLE[title] for title in titles])
 
-    def finish(title: str, figures: DataFrame) -> None:
+    def finish(title: str) -> None:
+        figures = report_figures(tables, BUNDLE[title], period, sessions)
         use(title, lay_out(BUNDLE[title], figures, tables, period))
 
-    def from_sessions() -> None:
-        sessions = shared_sessions(tables, period)
-        for title in on_sessions:
-            finish(title, session_figures(sessions, BUNDLE[title]))
-
-    def from_hits(title: str) -> None:
-        finish(title, report_figures(tables, BUNDLE[title], period))
-
-    jobs = [partial(from_hits, title) for title in titles if title not in on_sessions]
-    if on_sessions:
-        jobs.append(from_sessions)
-    side_by_side(tables.spark, *jobs)
+    side_by_side(tables.spark, *(partial(finish, title) for title in titles))
 
 
 def output_name(title: str, period: Period) -> str:
-    return f"{period.label(title)}.csv"
+    return period.label(title) + OUTPUT_SUFFIX
+
 
+def write_report(
+    rows: DataFrame, folder: str, title: str, period: Period, brands: list[str] | None = None
+) -> str:
+    """Write a report under its display headers, replacing an earlier run's. Returns its name.
 
-def write_report(rows: DataFrame, folder: str, title: str, period: Period) -> str:
-    """Write a report under its display headers, replacing an earlier run's. Returns its name."""
+    If the rows are those of some ``brands`` only, the earlier run's rows of other brands stay.
+    """
     name = output_name(title, period)
     output = Folder(rows.sparkSession, folder).child(name)
+    is_partial = brands is not None and (output.has(SOME_BRANDS) or not output.has(FINISHED))
+    if brands is not None and output.has(FINISHED):
+        stored = read_csv(rows.sparkSession, output.path, rows.schema, HEADERS)
+        rows = materialize(stored.where(~F.col("brand").isin(brands)).unionByName(rows))
     write_csv(rows, output.path, HEADERS)
+    if is_partial:
+        output.publish_text(SOME_BRANDS, "")
     output.publish_text(FINISHED, "")
     return name
 
 
+@releasing_intermediates()
 def write_bundle(
     tables: Tables, period: Period, folder: str, brands: Iterable[str] | None = None
 ) -> list[str]:
-    """Write the three reports of one period into ``folder`` and return their names."""
+    """Write the three reports of one period into ``folder`` and return their names.
+
+    Given the labels of some ``brands``, only their rows are replaced.
+    """
+    brands = None if brands is None else list(brands)
 
     def write(title: str, rows: DataFrame) -> None:
-        write_report(rows, folder, title, period)
+        write_report(rows, folder, title, period, brands)
 
     _for_each_report(tables.for_brands(brands), period, BUNDLE, write)
     return [output_name(title, period) for title in BUNDLE]
 
 
-def backfill_bundles(tables: Tables, folder: str, stop_after: int | None = None) -> list[str]:
+@releasing_intermediates()
+def backfill_bundles(
+    tables: Tables, folder: str, stop_after: int | None = None, brands: Iterable[str] | None = None
+) -> list[str]:
     """Write the bundle of every month with traffic, and return the names of the outputs written.
 
     Finished outputs are left alone, so a run that stopped, by failure or after ``stop_after``
     outputs, is resumed by calling this again. Each report is computed once for all its open months.
+
+    Given the labels of some ``brands``, their rows are instead restated in every monthly output,
+    finished or not, and all other rows stay. No labels change nothing.
     """
+    brands = None if brands is None else list(brands)
+    if brands == []:
+        return []
+    tables = tables.for_brands(brands)
     traffic = counted_hits(tables.hits, tables.brands)
     keys = traffic.select(F.to_date("ts").alias("day")).distinct().select(month_key("day"))
-    months = sorted({Period.month(key) for (key,) in keys.collect()})
-    finished = set(finished_outputs(tables.spark, folder))
-    wanted = [(title, month) for title in BUNDLE for month in months]
-    pending = [output for output in wanted if output_name(*output) not in finished][:stop_after]
+    wanted = {(title, Period.month(key)) for (key,) in keys.collect() for title in BUNDLE}
+    finished = _finished_months(tables.spark, folder)
+    if brands is None:
+        pending = sorted(wanted - {output for output, is_whole in finished.items() if is_whole})
+    else:
+        pending = sorted(wanted | finished.keys())
+    pending = pending[:stop_after]
     if not pending:
         return []
 
     def write_months(title: str, rows: DataFrame) -> None:
         rows = materialize(rows.sortWithinPartitions("month_of_year"))
-        for month in (month for month in months if (title, month) in pending):
+        for month in (month for pending_title, month in pending if pending_title == title):
             in_month = F.col("month_of_year") == f"{month.start:%Y%m}"
-            write_report(rows.where(in_month), folder, title, month)
+            write_report(rows.where(in_month), folder, title, month, brands)
 
     titles, open_months = map(set, zip(*pending))
     span = Period(min(open_months).start, max(open_months).end)
@@ -107,6 +125,17 @@ def backfill_bundles(tables: Tables, folder: str, stop_after: int | None = None)
     return [output_name(*output) for output in pending]
 
 
+def _finished_months(spark: SparkSession, folder: str) -> dict[tuple[str, Period], bool]:
+    """The title and month of each finished monthly output, and whether it has all brands."""
+    outputs = {}
+    for name in finished_outputs(spark, folder):
+        if parts := re.match(rf"({'|'.join(BUNDLE)})-(\d{{6}})01-", name):
+            output = parts[1], Period.month(parts[2])
+            if output_name(*output) == name:
+                outputs[output] = not Folder(spark, f"{folder}/{name}").has(SOME_BRANDS)
+    return outputs
+
+
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     outputs = Folder(spark, folder)
     return [name for name in outputs.names() if outputs.child(name).has(FINISHED)]
@@ -131,6 +160,37 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
     return stacked.select(*labels, "page", "page_title", *OVERVIEW_MEASURES)
 
 
+def control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per finished output and brand: its rows, its ``total`` of sessions or pageviews, its KPI."""
+    return (
+        read_bundles(spark, folder)
+        .groupBy("file_name", "brand")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(F.coalesce("sessions", "pageviews")).alias("total"),
+            F.sum("kpi").alias("kpi"),
+        )
+    )
+
+
+def bundle_from_index(tables: Tables, index_path: str, period: Period, folder: str) -> DataFrame:
+    """Write the bundle of the views in a CSV brand index, where known views keep their settings.
+
+    Returns the medium report's totals by month and indication, beside where each brand's
+    ``settings`` came from, so that a view that fell back on the defaults stands out.
+    """
+    index = load_brand_index(tables.spark, index_path, tables.brands)
+    write_bundle(tables.replacing(brands=index.drop("settings")), period, folder)
+    return (
+        read_bundles(tables.spark, folder)
+        .where(F.col("file_name") == output_name("Medium", period))
+        .join(index.select("brand", "settings"), "brand")
+        .fillna({"indication": "(unmatched)"})
+        .groupBy("brand", "month_of_year", "indication", "settings")
+        .agg(F.count("*").alias("row_count"), *totals("sessions", "kpi"))
+    )
+
+
 def monthly_bundle(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Write the default period's bundle and return its rows as read back."""
     folder = folder or new_folder(spark, "bundle")
@@ -146,11 +206,4 @@ def bundle_backfill_resume(
     folder = folder or new_folder(spark, "backfill")
     backfill_bundles(tables, folder, stop_after=1)
     backfill_bundles(tables, folder)
-    return (
-        read_bundles(spark, folder)
-        .groupBy("file_name", "brand")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum(F.coalesce("sessions", "pageviews")).alias("total"),
-        )
-    )
+    return control_totals(spark, folder).drop("kpi")

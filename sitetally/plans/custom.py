@@ -1,7 +1,8 @@
 """Reports that analysts define as rows of the ``report_definitions`` table.
 
 Definitions stay data: they are joined to the sessions of the views they cover, so any number of
-reports costs one sessionization and one aggregation, and a new report needs no new code.
+reports costs one sessionization and one aggregation, and a new report needs no new code. Only the
+dates, views and tags that some definition asks for are read.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from sitetally.operators.lookups import with_brand
 from sitetally.operators.measures import OVERVIEW_MEASURES, measure, with_calendar
 from sitetally.operators.segments import counted_sessions
 from sitetally.operators.sessions import TAGS
+from sitetally.periods import Period
 from sitetally.runtime import materialize, new_folder
 from sitetally.sources.tables import Source, Tables
 
@@ -61,11 +63,12 @@ def custom_reports(spark: SparkSession, source: Source, folder: str | None = Non
     tables = Tables.of(spark, source)
     folder = folder or new_folder(spark, "custom-reports")
     rejected_definitions(tables.report_definitions).write.parquet(f"{folder}/rejected")
-    sessions = with_calendar(counted_sessions(tables, TAGS))
+    definitions = _definitions_by_view(tables)
     filters = F.col("filters")
     any_is_enough = F.col("match_any") & (F.size(filters) > 0)
     kept = (
-        sessions.join(_definitions_by_view(tables), "view_id")
+        _needed_sessions(tables, definitions)
+        .join(definitions, "view_id")
         .where(F.col("session_date").between(F.col("start_date"), F.col("end_date")))
         .where(F.col("page_depth") >= F.coalesce("min_depth", F.lit(0)))
         .where(
@@ -94,13 +97,28 @@ def _definitions_by_view(tables: Tables) -> DataFrame:
     scopes = F.when(F.size("only_brands") > 0, listed).otherwise(F.array(F.lit(None)))
     definitions = (
         checked_definitions(tables.report_definitions)
-        .where(F.col("reason").isNull())
+        .where(F.col("reason").isNull() & (F.col("start_date") <= F.col("end_date")))
         .withColumn("scope", F.explode(scopes))
     )
     views = tables.brands.select("view_id", F.explode(F.array("brand", F.lit(None))).alias("label"))
     return materialize(definitions.join(views, F.col("scope").eqNullSafe(F.col("label"))))
 
 
+def _needed_sessions(tables: Tables, definitions: DataFrame) -> DataFrame:
+    names = F.flatten(F.collect_set(F.concat("dimensions", "filters.dimension", "metrics")))
+    start, end, views, used = definitions.agg(
+        F.min("start_date"), F.max("end_date"), F.collect_set("view_id"), F.array_distinct(names)
+    ).first()
+    period = Period(start, end) if views else None
+    tags = [tag for tag in TAGS if tag in used]
+    sessions = counted_sessions(tables.for_views(views), tags, period)
+    # What is overwritten here, the optimizer does not compute.
+    unused = {name: F.lit(None) for name in (*TAGS, "landing_page") if name not in used}
+    if "new_users" not in used:
+        unused["is_new"] = F.lit(None)
+    return with_calendar(sessions.withColumns(unused))
+
+
 def _has_unknown(names: str, known: Sequence[str]) -> Column:
     return F.exists(names, lambda name: name.isNull() | ~name.isin(*known))
 

@@ -9,13 +9,7 @@ from sitetally.functions.text import clean_url, or_not_set
 from sitetally.functions.times import seconds_between
 from sitetally.operators.lookups import with_brand
 from sitetally.operators.measures import measure, with_calendar
-from sitetally.operators.segments import (
-    Segment,
-    brand_hits,
-    counted_hits,
-    counted_sessions,
-    indexed_sessions,
-)
+from sitetally.operators.segments import Segment, brand_hits, indexed_sessions, outside_excluded
 from sitetally.operators.sequences import follow_steps, sequence_hits
 from sitetally.operators.sessions import (
     SESSION,
@@ -87,10 +81,13 @@ def goal_completions(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly hits, completing sessions, converters and conversion rate of every goal."""
     tables = Tables.of(spark, source)
     by = ["view_id", "month_of_year", "goal_no"]
-    goals = with_calendar(counted_hits(tables.hits, tables.brands).where(is_goal()), "ts")
-    goal_hits = distinct_hits(goals, *by).groupBy(*by).agg(F.count("*").alias("goal_hits"))
+    facts = ("session_date", "start_ts", "end_ts", "goals", "excluded")
+    sessions = materialize(indexed_sessions(tables).select(*VISITOR, *facts))
+    goals = outside_excluded(brand_hits(tables.hits, tables.brands).where(is_goal()), sessions)
+    goals = distinct_hits(with_calendar(goals, "ts"), *by)
+    goal_hits = goals.groupBy(*by).agg(F.count("*").alias("goal_hits"))
     # Every session also counts under a null goal, whose row then holds the month's total.
-    reached = with_calendar(counted_sessions(tables)).withColumn(
+    reached = with_calendar(sessions.where(~F.col("excluded"))).withColumn(
         "goal_no", F.explode(F.concat("goals", F.array(F.lit(None))))
     )
     all_sessions = F.max("sessions").over(Window.partitionBy("view_id", "month_of_year"))

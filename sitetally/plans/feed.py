@@ -1,5 +1,7 @@
 """The website feed: overview, medium and top-page sections of all brands in one layout."""
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from sitetally.operators.pageviews import count_pageviews, counted_pageviews
 from sitetally.operators.reallocation import medium_grid
 from sitetally.operators.relabelling import Rulebook, relabel
 from sitetally.periods import DEFAULT_PERIOD, Period
-from sitetally.plans.reports import REPORTS, report_figures, session_figures, shared_sessions
-from sitetally.runtime import materialize, new_folder, side_by_side
+from sitetally.plans.reports import REPORTS, report_figures, shared_sessions
+from sitetally.runtime import materialize, new_folder, releasing_intermediates, side_by_side
 from sitetally.sources.csv_files import read_csv, write_csv
 from sitetally.sources.tables import Source, Tables
 
@@ -102,11 +104,13 @@ def medium_section(figures: DataFrame, tables: Tables, period: Period) -> DataFr
     )
 
 
-def top_pages_section(tables: Tables, period: Period) -> DataFrame:
+def top_pages_section(
+    tables: Tables, period: Period, sessions: DataFrame | None = None
+) -> DataFrame:
     """One feed row per view and catalog row whose page was viewed."""
     page = ["view_id", "clean_url"]
     catalog = catalog_by_view(tables.page_catalog, tables.brands)
-    pageviews = counted_pageviews(tables.hits, tables.brands, period)
+    pageviews = counted_pageviews(tables.hits, tables.brands, period, sessions)
     listed = of_catalogued_pages(pageviews, tables.page_catalog, tables.brands)
     return conform(
         count_pageviews(listed, page).join(catalog, page),
@@ -121,17 +125,18 @@ def top_pages_section(tables: Tables, period: Period) -> DataFrame:
 
 def build_feed(tables: Tables, period: Period, data_source_id: str = DATA_SOURCE_ID) -> DataFrame:
     """All three sections for all brands. Views that share a display name keep their own rows."""
+    reports = REPORTS["overview"], REPORTS["medium"]
+    sessions = shared_sessions(tables, period, reports)
+    overview, medium = (report_figures(tables, report, period, sessions) for report in reports)
 
-    def session_sections() -> DataFrame:
-        sessions = shared_sessions(tables, period)
-        overview = overview_section(session_figures(sessions, REPORTS["overview"]), tables, period)
-        medium = medium_section(session_figures(sessions, REPORTS["medium"]), tables, period)
-        return overview.unionByName(medium)
+    def other_sections() -> DataFrame:
+        top_pages = top_pages_section(tables, period, sessions)
+        return materialize(overview_section(overview, tables, period).unionByName(top_pages))
 
-    from_sessions, top_pages = side_by_side(
-        tables.spark, session_sections, lambda: materialize(top_pages_section(tables, period))
+    cleaned, others = side_by_side(
+        tables.spark, lambda: medium_section(medium, tables, period), other_sections
     )
-    return from_sessions.unionByName(top_pages).withColumn("data_source_id", F.lit(data_source_id))
+    return others.unionByName(cleaned).withColumn("data_source_id", F.lit(data_source_id))
 
 
 def under_parents(feed: DataFrame, brand_links: DataFrame) -> DataFrame:
@@ -140,16 +145,20 @@ def under_parents(feed: DataFrame, brand_links: DataFrame) -> DataFrame:
     return feed.join(links, "brand").select("parent", *feed.columns)
 
 
-def write_split(rows: DataFrame, path: str, split_by: str) -> DataFrame:
-    """Write feed rows as one CSV output per value of a column, and return them as read back."""
-    write_csv(rows, path, HEADERS, split_by)
+def write_split(
+    rows: DataFrame, path: str, split_by: str, only: Collection[str] | None = None
+) -> DataFrame:
+    """Write feed rows as one CSV output per value of a column, and return all outputs' rows."""
+    write_csv(rows if only is None else materialize(rows), path, HEADERS, split_by, only)
     return read_csv(rows.sparkSession, path, rows.schema, HEADERS)
 
 
+@releasing_intermediates()
 def write_feed(
     tables: Tables,
     period: Period,
     folder: str,
+    brands: Iterable[str] | None = None,
     *,
     placements: DataFrame | None = None,
     by_parent: bool = False,
@@ -160,14 +169,33 @@ def write_feed(
     There is one output per display name, at ``<folder>/Website-<start>-<end>/name=<name>``, or with
     ``by_parent`` one per parent group under ``Parents-<start>-<end>``. ``placements`` is used in
     place of the stored lookup, for instance to work from a fresh export.
+
+    Given the labels of some ``brands``, only the outputs that they are part of are replaced. Those
+    are written whole, with the other views that share them.
     """
     if placements is not None:
         tables = tables.replacing(placements=placements)
+    outputs = None
+    if brands is not None:
+        outputs, labels = _outputs_of(tables, set(brands), by_parent)
+        tables = tables.for_brands(labels)
     feed = build_feed(tables, period, data_source_id)
+    if not by_parent:
+        return write_split(feed, f"{folder}/{period.label(DATA_TYPE)}", "brand", outputs)
+    grouped = under_parents(feed, tables.brand_links)
+    if outputs is not None:
+        grouped = grouped.where(F.col("parent").isin(outputs))
+    return write_split(grouped, f"{folder}/{period.label('Parents')}", "parent", outputs)
+
+
+def _outputs_of(tables: Tables, labels: set[str], by_parent: bool) -> tuple[set[str], set[str]]:
+    """The outputs that these views are part of, and the labels of all views in those."""
+    views = tables.brands.select("brand", "brand_name")
     if by_parent:
-        grouped = under_parents(feed, tables.brand_links)
-        return write_split(grouped, f"{folder}/{period.label('Parents')}", "parent")
-    return write_split(feed, f"{folder}/{period.label(DATA_TYPE)}", "brand")
+        views = views.join(parent_links(tables.brand_links), "brand_name").select("brand", "parent")
+    memberships = views.collect()
+    outputs = {output for label, output in memberships if label in labels}
+    return outputs, {label for label, output in memberships if output in outputs}
 
 
 def website_feed(spark: SparkSession, source: Source) -> DataFrame:

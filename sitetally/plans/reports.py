@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,15 @@ from sitetally.functions.text import or_not_set
 from sitetally.operators.ad_lines import DELIVERY, current_lines
 from sitetally.operators.extracts import EXTRACT_TAGS, combine_pulls
 from sitetally.operators.lookups import NOT_APPLICABLE, with_brand, with_indication
-from sitetally.operators.measures import OVERVIEW_MEASURES, RATIOS, measure, with_calendar
+from sitetally.operators.measures import (
+    OVERVIEW_MEASURES,
+    RATIOS,
+    measure,
+    measure_inputs,
+    with_calendar,
+)
 from sitetally.operators.pageviews import count_pageviews, counted_pageviews
-from sitetally.operators.segments import PAID_MEDIA, Segment, counted_sessions
+from sitetally.operators.segments import PAID_MEDIA, Segment, indexed_sessions
 from sitetally.operators.sessions import TAGS, VISITOR
 from sitetally.periods import DEFAULT_PERIOD, Period
 from sitetally.runtime import materialize
@@ -79,6 +87,10 @@ class Report:
     def columns(self) -> tuple[str, ...]:
         return self.layout or ("brand", *self.dimensions, *self.measures)
 
+    @property
+    def inputs(self) -> set[str]:
+        return {*self.dimensions, *self.segment.columns}
+
 
 _PAID_MEASURES = ("sessions", "uvs", "bounces", "pageviews", "kpi", "pv2", "pv3")
 _DISPLAY = Report(
@@ -135,7 +147,7 @@ REPORTS = {
 def run_report(
     tables: Tables,
     report: str | Report,
-    period: Period = DEFAULT_PERIOD,
+    period: Period | None = DEFAULT_PERIOD,
     brands: Iterable[str] | None = None,
     *,
     segment: Segment | None = None,
@@ -145,6 +157,7 @@ def run_report(
 ) -> DataFrame:
     """Run a report, given as a value or by its name in ``REPORTS``, for all brands in one plan.
 
+    :param period: ``None`` means all dates.
     :param brands: labels of the views to report on; ``None`` means all, and no labels no rows.
     :param segment: used in place of the report's own.
     :param with_referrals: append the tagged referrals of the views marked ``add_referrals`` to a
@@ -159,60 +172,71 @@ def run_report(
     if segment is not None:
         report = replace(report, segment=segment)
     tables = tables.for_brands(brands)
-    figures = report_figures(tables, report, period)
+    if with_referrals and report.layout != _PARTNER.layout:
+        raise ValueError("referrals can only be appended to a partner report")
+    both = report, REPORTS["tagged_referral"]
+    sessions = shared_sessions(tables, period, both) if with_referrals else None
+    figures = report_figures(tables, report, period, sessions)
     rows = lay_out(report, figures, tables, period, ignore_campaign_case)
     if with_referrals:
-        if report.layout != _PARTNER.layout:
-            raise ValueError("referrals can only be appended to a partner report")
-        rows = rows.unionByName(referral_rows(tables, period))
+        rows = rows.unionByName(referral_rows(tables, period, sessions))
     return with_headers(rows, HEADERS) if display_names else rows
 
 
-def referral_rows(tables: Tables, period: Period) -> DataFrame:
+def referral_rows(
+    tables: Tables, period: Period | None, sessions: DataFrame | None = None
+) -> DataFrame:
     """The tagged referrals of the views marked ``add_referrals``, padded to the partner layout."""
     referring = tables.replacing(brands=tables.brands.where("add_referrals"))
-    return run_report(referring, "tagged_referral", period)
+    report = REPORTS["tagged_referral"]
+    return lay_out(report, report_figures(referring, report, period, sessions), referring, period)
 
 
-def report_figures(tables: Tables, report: Report, period: Period | None) -> DataFrame:
-    """A report's measures by ``view_id`` and its dimensions; without a period, for all history."""
-    by = ["view_id", *report.dimensions]
-    used = {*report.dimensions, *report.segment.columns}
+def report_figures(
+    tables: Tables, report: Report, period: Period | None, sessions: DataFrame | None = None
+) -> DataFrame:
+    """A report's measures by ``view_id`` and its dimensions; without a period, for all history.
+
+    Given ``shared_sessions``, the log is not sessionized again.
+    """
+    by, in_segment = ["view_id", *report.dimensions], report.segment.predicate()
     if report.grain == "pageviews":
-        pageviews = counted_pageviews(tables.hits, tables.brands, period)
-        return count_pageviews(pageviews.where(report.segment.predicate()), by)
+        pageviews = counted_pageviews(tables.hits, tables.brands, period, sessions)
+        return count_pageviews(pageviews.where(in_segment), by)
     if report.grain == "ad_lines":
-        lines = current_lines(tables.ad_stats, *sorted(used)).where(report.segment.predicate())
+        lines = current_lines(tables.ad_stats, *sorted(report.inputs)).where(in_segment)
         if period is not None:
             lines = lines.where(period.holds(F.col("stat_date")))
         filled = {name: or_not_set(F.col(name).cast("string")) for name in report.dimensions}
         return lines.withColumns(filled).groupBy(*by).agg(*totals(*report.measures))
-    tags = [tag for tag in TAGS if tag in used]
-    return session_figures(counted_sessions(tables, tags, period), report)
-
-
-def shared_sessions(tables: Tables, period: Period) -> DataFrame:
-    """A period's counted sessions, stored with just what the overview and medium reports need."""
-    sessions = counted_sessions(tables, EXTRACT_TAGS, period)
-    facts = ("session_date", "hit_count", "page_depth", "duration_s", "is_new", "reached_kpi")
-    return materialize(sessions.select(*VISITOR, *EXTRACT_TAGS, *facts))
+    if sessions is None:
+        sessions = indexed_sessions(tables, [tag for tag in TAGS if tag in report.inputs], period)
+    counted = with_calendar(sessions).where(~F.col("excluded") & in_segment)
+    return measure(counted, by, report.measures)
 
 
-def session_figures(sessions: DataFrame, report: Report) -> DataFrame:
-    """``report_figures`` from counted sessions at hand, which several reports can share."""
-    kept = with_calendar(sessions).where(report.segment.predicate())
-    return measure(kept, ["view_id", *report.dimensions], report.measures)
+def shared_sessions(tables: Tables, period: Period | None, reports: Iterable[Report]) -> DataFrame:
+    """A period's sessions, stored with just the rows and columns that these reports need."""
+    on_sessions = [report for report in reports if report.grain == "sessions"]
+    needed = {*VISITOR, "session_date", "start_ts", "end_ts", "page_depth", "excluded"}
+    for report in on_sessions:
+        needed |= report.inputs | measure_inputs(report.measures)
+    sessions = indexed_sessions(tables, [tag for tag in TAGS if tag in needed], period)
+    wanted = reduce(or_, (report.segment.predicate() for report in on_sessions), F.col("excluded"))
+    columns = [name for name in sessions.columns if name in needed]
+    return materialize(with_calendar(sessions).where(wanted).select(columns))
 
 
 def lay_out(
     report: Report,
     figures: DataFrame,
     tables: Tables,
-    period: Period,
+    period: Period | None,
     ignore_campaign_case: bool = False,
 ) -> DataFrame:
     """Add the brand, the period and the indication to a report's figures, and order its columns."""
-    rows = figures.withColumns({"start_date": F.lit(period.start), "end_date": F.lit(period.end)})
+    ends = {"start_date": period and period.start, "end_date": period and period.end}
+    rows = figures.withColumns({name: F.lit(day).cast("date") for name, day in ends.items()})
     if report.padded:
         rows = with_brand(rows.withColumn("indication", F.lit(NOT_APPLICABLE)), tables.brands)
         return pad_columns(rows, report.columns)

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from sitetally import REPORTS, Period, Report, Tables, backfill_bundles, run_report, write_bundle
+from sitetally.drilldown.assembly import expected_outputs
 from sitetally.operators.segments import Segment
-from sitetally.plans.bundle import FINISHED, read_bundles
+from sitetally.plans.bundle import FINISHED, control_totals, read_bundles
 from sitetally.plans.custom import rejected_definitions
 from sitetally.plans.feed import write_feed
 from tests.support import brand, frame, hit, rows_of, tables_of
@@ -130,7 +131,7 @@ def test_a_bundle_replaces_its_own_outputs_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
 
     write_bundle(tables, OCTOBER, str(tmp_path))
-    names = write_bundle(tables, OCTOBER, str(tmp_path), ["site 1"])
+    names = write_bundle(tables_of(spark, hits=hits), OCTOBER, str(tmp_path))
 
     assert names == [f"{name}-20171001-20171031.csv" for name in ("Overview", "Medium", "Pages")]
     assert [(row["Brand"], row["Page Title"]) for row in csv_rows(tmp_path / names[2])] == [
@@ -176,7 +177,7 @@ def test_a_feed_has_one_output_per_display_name_and_drops_stale_ones(spark, tmp_
     assert sorted(path.name for path in output.glob("name=*")) == ["name=A%2FB", "name=C"]
 
     export = frame(spark, "placements", [{"placement_id": "7", "placement": "Skippable 15s"}])
-    two_views = tables.for_brands(["site 1", "site 2"])
+    two_views = tables.replacing(brands=tables.brands.where("view_id < 3"))
     write_feed(two_views, OCTOBER, str(tmp_path), placements=export, data_source_id="Live")
 
     assert [path.name for path in output.glob("name=*")] == ["name=A%2FB"]
@@ -188,3 +189,36 @@ def test_a_feed_has_one_output_per_display_name_and_drops_stale_ones(spark, tmp_
     )
     assert sorted(row["Category1"] for row in rows) == ["Overview", "Overview", "video", "video"]
     assert {(row["MediaDate"], row["DataSourceID"]) for row in rows} == {("2017-10-01", "Live")}
+
+
+def test_restating_some_brands_replaces_their_rows_and_keeps_all_others(spark, tmp_path):
+    hits = [hit(1, "09-05 10:00", "/hcp/"), hit(1, "10-05 10:00"), hit(2, "10-05 10:00", view_id=2)]
+    folder, tables = str(tmp_path), tables_of(spark, hits=hits, brands=[brand(1), brand(2)])
+    assert len(backfill_bundles(tables, folder, brands=["site 2"])) == 3
+    written = backfill_bundles(tables, folder)
+    announced = rows_of(expected_outputs(spark, tables), "output_name")
+    assert len(written) == 6 and [(name,) for name in written[2:4]] == announced
+
+    changed = tables_of(spark, hits=hits[:2], brands=[brand(1, exclude_path="/hcp/"), brand(2)])
+    assert backfill_bundles(changed, folder, brands=[]) == []
+    assert backfill_bundles(changed, folder, brands=["site 1"]) == written
+    assert rows_of(control_totals(spark, folder), "file_name", "brand", "total") == [
+        (name, label, 1) for name in written[1::2] for label in ("site 1", "site 2")
+    ]
+    assert backfill_bundles(changed, folder) == []
+
+
+@pytest.mark.parametrize("by_parent", [False, True])
+def test_a_feed_of_some_brands_replaces_only_their_outputs(spark, tmp_path, by_parent):
+    names = {1: "A/B", 2: "A/B", 3: "C: gone", 4: "D"}
+    lookups = {
+        "brands": [brand(view, brand_name=name) for view, name in names.items()],
+        "brand_links": [{"parent": name, "brand_names": [name]} for name in set(names.values())],
+    }
+    hits = [hit(1, "10-05 10:00", view_id=view) for view in names]
+    write_feed(tables_of(spark, hits=hits, **lookups), OCTOBER, str(tmp_path), by_parent=by_parent)
+
+    hits = [hit(visitor, "10-05 10:00", view_id=view) for view in (1, 2, 4) for visitor in (1, 2)]
+    tables = tables_of(spark, hits=hits, **lookups)
+    feeds = write_feed(tables, OCTOBER, str(tmp_path), ["site 1", "site 3"], by_parent=by_parent)
+    assert rows_of(feeds, "brand", "visits") == [("A/B", 2), ("A/B", 2), ("D", 1)]

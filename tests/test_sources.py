@@ -108,15 +108,19 @@ def test_exports_account_for_every_file_and_line(spark, tmp_path):
             "nameless.csv": preamble + "Placement ID,Site\n1,x\n",
             "short.csv": "Report\n",
             "empty.csv": "",
+            "2017-10-01%2006%3A00%3A00@_10%3A30.csv": preamble + "Placement ID,Placement\n8,x",
+            **dict.fromkeys(["_b.csv", ".c.csv", "at 10:30.csv"], "unread"),
         },
     )
     placements = load_export_folder(spark, inbox, str(tmp_path / "findings"))
     assert rows_of(placements) == [
+        ("_10:30.csv", 11, "8", "x"),
         ("good 1+1%.csv", 11, "1", ' a,"b" '),
         ("good 1+1%.csv", 12, "2", None),
         ("good 1+1%.csv", 17, "6", "long," * 20_000),
     ]
     assert rows_of(spark.read.parquet(str(tmp_path / "findings/rejected"))) == [
+        *((name, "unreadable file name") for name in (".c.csv", "_b.csv", "at 10:30.csv")),
         ("empty.csv", "no header"),
         ("nameless.csv", "no Placement column"),
         ("short.csv", "no header"),
