@@ -1,22 +1,29 @@
 """The current version of every delivery line of the ad server."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally.operators.ad_lines import LINE_COLUMNS, latest_version
-from sitetally.runtime import materialize, new_folder
+from sitetally.runtime import materialize, new_folder, releasing_intermediates
 from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source, Tables
 from sitetally.stores.deliveries import DeliveryLog, batches_by_arrival
 
+ID_RANGES = 32
+
 
 class AdLineStore:
     """One row per line, with the number of its ``versions``. Batches may come in any order."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/ad_lines", F.col("stat_date"))
+        day = F.col("stat_date")
+        self.table = StoredTable(spark, f"{folder}/ad_lines", day, cluster_by=["stat_id"])
         self._log = DeliveryLog(self.table, f"{folder}/ad_line_versions", "stat_id", "loaded_at")
 
+    @releasing_intermediates()
     def apply(self, ad_stats: DataFrame, batch: str) -> None:
         if not self.table.has(batch):
             self._merge(self._log.admit(ad_stats), batch)
@@ -28,14 +35,24 @@ class AdLineStore:
         """Rewrite only the days that hold a corrected line, which may be moving to another day."""
         lines = _latest(ad_stats.distinct().withColumn("versions", F.lit(1)))
         days = []
-        if self.table.batches():
+        if self.table.version():
             lines = materialize(lines)
-            corrected = self.read().join(lines, "stat_id", "left_semi")
+            corrected = self.read().where(_in_id_ranges(lines)).join(lines, "stat_id", "left_semi")
             days = [str(day) for (day,) in corrected.select("stat_date").distinct().collect()]
             lines = _latest(self.table.read(days).unionByName(lines))
         self.table.replace(lines, batch, days)
 
 
+def _in_id_ranges(lines: DataFrame) -> Column:
+    """A few ranges that hold all these lines' ids, by which a scan skips other lines' files."""
+    ends = F.min("stat_id"), F.max("stat_id")
+    low, high = lines.agg(*ends).first()
+    width = float(high - low) / ID_RANGES + 1 if low is not None else 1
+    ranges = lines.groupBy(F.floor(F.col("stat_id") / width)).agg(*ends)
+    within = (F.col("stat_id").between(first, last) for _, first, last in ranges.collect())
+    return reduce(or_, within, F.lit(False))
+
+
 def _latest(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("stat_id")

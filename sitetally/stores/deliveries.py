@@ -30,24 +30,39 @@ def unseen(rows: DataFrame, seen: DataFrame, key: str, arrival: str) -> DataFram
 class DeliveryLog:
     """The ids of the rows merged into a ``table`` that, being a summary, does not keep them itself.
 
-    Ids are filed under the number of the table's next batch before that is stored, and count only
-    once it is. So the two agree after any failure, whatever is delivered next.
+    Ids are filed under the table's version before its next batch is stored, and count only once it
+    is. So the two agree after any failure, whatever is delivered next. They are also filed by day
+    of arrival, and a batch opens only its own days.
     """
 
     def __init__(self, table: StoredTable, path: str, key: str, arrival: str) -> None:
+        partition = F.concat_ws("_", "version", F.to_date(arrival))
+        self._ids = StoredTable(table.spark, path, partition, shuffle=False)
         self._table = table
-        self._ids = StoredTable(table.spark, path, F.col("batch_no"), shuffle=False)
-        self._identity = (key, arrival)
+        self._key, self._arrival = key, arrival
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """The rows not merged before, which must be what the table's next batch merges."""
-        number = len(self._table.batches())
-        if number:
-            rows = unseen(rows, self._ids.read(map(str, range(number))), *self._identity)
-        ids = rows.select(*self._identity, F.lit(number).alias("batch_no"))
-        self._ids.replace(ids, fresh_batch_name(), [str(number)])
+        version = self._table.version()
+        if version:
+            arrivals = rows.select(F.to_date(self._arrival)).distinct()
+            days = {str(day) for (day,) in arrivals.collect()}
+            filed = self._ids.partitions().keys() - self._unconfirmed()
+            seen = self._ids.read(key for key in filed if key.partition("_")[2] in days)
+            rows = unseen(rows, seen, self._key, self._arrival)
+        ids = rows.select(self._key, self._arrival, F.lit(version).alias("version"))
+        self._ids.replace(ids, fresh_batch_name(), self._unconfirmed())
         return rows
 
+    def withdraw(self) -> None:
+        """Forget the ids of a failed batch. Due before the table changes in any other way."""
+        if unconfirmed := self._unconfirmed():
+            self._ids.replace(self._ids.read([]), fresh_batch_name(), unconfirmed)
+
+    def _unconfirmed(self) -> list[str]:
+        prefix = f"{self._table.version()}_"
+        return [key for key in self._ids.partitions() if key.startswith(prefix)]
+
 
 def batches_by_arrival(
     rows: DataFrame, arrival: str, periods: Iterable[Period] | None = None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.times import moment
 from sitetally.periods import Period, parse_date
 from sitetally.plans.feed import build_feed
-from sitetally.runtime import new_folder
+from sitetally.runtime import new_folder, releasing_intermediates
 from sitetally.sources.stored_table import StoredTable, fresh_batch_name
 from sitetally.sources.tables import Source, Tables
 
@@ -22,6 +22,7 @@ class FeedHistory:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/feed_history", F.col("media_date"))
 
+    @releasing_intermediates()
     def load(self, tables: Tables, month_of_year: str, received_before: str | None = None) -> None:
         """Put a month's feed in place of its stored rows, even if it now has none."""
         period = Period.month(month_of_year)

@@ -9,11 +9,12 @@ from sitetally.functions.figures import total, totals
 from sitetally.operators.calendars import span_of
 from sitetally.operators.sessions import is_pageview
 from sitetally.periods import Period
-from sitetally.runtime import new_folder
+from sitetally.runtime import new_folder, releasing_intermediates
 from sitetally.sources.schemas import check_schema, schema_of
 from sitetally.sources.stored_table import StoredTable, fresh_batch_name
 from sitetally.sources.tables import Source, Tables
 from sitetally.stores.deliveries import unseen
+from sitetally.stores.erased_visitors import ErasedVisitors
 
 OK = "ok"
 
@@ -40,19 +41,28 @@ class HitStore:
         day, order = F.col("hit_date"), ["view_id", "visitor_id", "ts", "hit_id"]
         self.table = StoredTable(spark, f"{folder}/hits", day, cluster_by=order)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", day)
+        self._erased = ErasedVisitors(spark, folder)
 
+    @releasing_intermediates()
     def load(self, hits: DataFrame, brands: DataFrame, batch: str) -> None:
         """Add the hits that are not stored yet, whether under this batch's name or another."""
         check_schema("hits", hits.schema)
         if self.quarantine.has(batch):
             return
-        if self.table.batches():
+        hits = self._erased.leave_out(hits)
+        if self.table.version():
             span = span_of(hits.select(F.to_date("ts").alias("day")), "day")
             hits = unseen(hits, self.everything(span), "hit_id", "received_ts")
         checked, usable = with_status(hits, brands), F.col("status") == OK
         self.table.append(checked.where(usable).distinct(), batch)
         self.quarantine.append(checked.where(~usable).distinct(), batch)
 
+    def erase(self, visitors: DataFrame) -> list[StoredTable]:
+        """Delete the hits of each ``visitor_id``, and return the tables concerned."""
+        self.table.delete(visitors)
+        self.quarantine.delete(visitors)
+        return [self.table, self.quarantine]
+
     def read(self, views: Iterable[int] | None = None, period: Period | None = None) -> DataFrame:
         """Usable hits in the layout of the raw log, so that any job can run on them."""
         hits = self.table.read_days(period).select(schema_of("hits").names)
@@ -61,7 +71,7 @@ class HitStore:
     def everything(self, period: Period | None = None) -> DataFrame:
         """The rows of both outputs, each with its ``status``."""
         hits = self.table.read_days(period)
-        if not self.quarantine.batches():
+        if not self.quarantine.version():
             return hits
         return hits.unionByName(self.quarantine.read_days(period))
 

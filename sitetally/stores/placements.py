@@ -1,12 +1,17 @@
 """The placement lookup, kept current from the ad server's exports."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitetally.functions.figures import total, totals
+from sitetally.operators.extracts import base_pull
 from sitetally.operators.lookups import placement_names
-from sitetally.runtime import new_folder
-from sitetally.sources.placement_exports import parse_exports
-from sitetally.sources.stored_table import StoredTable, fresh_batch_name, hash_bucket
+from sitetally.operators.relabelling import Rulebook, relabel
+from sitetally.runtime import materialize, new_folder, releasing_intermediates, side_by_side
+from sitetally.sources.placement_exports import list_exports, parse_exports, read_export_files
+from sitetally.sources.stored_table import SummaryTable, fresh_batch_name
 from sitetally.sources.tables import Source, Tables
 
 # Where a name came from, and the type of each part. Of two names the greater origin wins.
@@ -14,64 +19,91 @@ ORIGIN = {"exported_at": "timestamp_ntz", "file_name": "string", "line_no": "lon
 
 
 class PlacementStore:
-    """One name per id. ``outcome`` and ``old_placement`` tell what the last winning update did."""
+    """One name per id: that of the newest export, in whatever order the exports came."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/placements", hash_bucket("placement_id"))
+        self.spark = spark
+        self.names = SummaryTable(spark, f"{folder}/placements", _newest)
+        self.rejected, self.quarantine, self._merged_files = (
+            SummaryTable(spark, f"{folder}/{name}", lambda rows: rows.distinct())
+            for name in ("rejected_exports", "quarantined_export_lines", "merged_exports")
+        )
 
     def seed(self, placements: DataFrame) -> None:
-        """Start from an existing lookup. Does nothing once the store holds anything."""
-        if not self.table.batches():
-            kept = placement_names(placements).withColumns(
-                {
-                    **{name: F.lit(None).cast(kind) for name, kind in ORIGIN.items()},
-                    "old_placement": F.col("placement"),
-                    "outcome": F.lit("kept"),
-                }
-            )
-            self.table.append(kept, "seed")
+        """Start from an existing lookup. Only the first call counts."""
+        no_origin = {name: F.lit(None).cast(kind) for name, kind in ORIGIN.items()}
+        seeded = {**no_origin, "old_placement": F.col("placement"), "seeded": F.lit(True)}
+        self.names.add(placement_names(placements).withColumns(seeded), "seed")
 
     def apply(self, exports: DataFrame, batch: str) -> None:
-        """Merge the named placements of export files. An older export never undoes a newer one."""
-        updates = (
-            parse_exports(exports)
-            .placements.where(F.col("placement").isNotNull())
-            .groupBy("placement_id")
-            .agg(F.max(F.struct(*ORIGIN, "placement")).alias("latest"))
-            .select(
-                "placement_id",
-                "latest.*",
-                F.lit(None).cast("string").alias("old_placement"),
-                F.lit("inserted").alias("outcome"),
-            )
+        """Merge the named placements of export files, and keep what is unusable with a reason."""
+        parsed = parse_exports(exports)
+        updates = parsed.placements.where(F.col("placement").isNotNull()).select(
+            "placement_id",
+            *ORIGIN,
+            "placement",
+            F.lit(None).cast("string").alias("old_placement"),
+            F.lit(False).alias("seeded"),
         )
-        self.table.merge(updates, batch, _updated)
+        side_by_side(
+            self.spark,
+            lambda: self.names.add(updates, f"exports-{batch}"),
+            lambda: self.rejected.add(parsed.rejected, batch),
+            lambda: self.quarantine.add(parsed.quarantine, batch),
+        )
+
+    @releasing_intermediates()
+    def sync(self, folder: str) -> int:
+        """Merge the folder's files that are new or changed, and tell how many those were."""
+        files = list_exports(self.spark, folder)
+        if self._merged_files.table.version():
+            files = files.subtract(self._merged_files.read())
+        files = materialize(files)
+        if names := [row.stored_name for row in files.collect()]:
+            batch = fresh_batch_name()
+            self.apply(materialize(read_export_files(self.spark, folder, names)), batch)
+            self._merged_files.add(files, batch)
+        return len(names)
 
     def read(self) -> DataFrame:
-        shown = ("placement_id", "placement", "old_placement", "file_name", "outcome")
-        return self.table.read().select(*shown)
+        """Each id's name and its export, with the seed's ``old_placement`` and the ``outcome``."""
+        outcome = (
+            F.when(~F.col("seeded"), "inserted")
+            .when(F.col("file_name").isNull(), "kept")
+            .when(F.col("placement") == F.col("old_placement"), "confirmed")
+            .otherwise("updated")
+        )
+        shown = ("placement_id", "placement", "old_placement", "file_name", "exported_at")
+        return self.names.read().select(*shown, outcome.alias("outcome"))
 
 
-def _updated(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    before = stored.select(
-        "placement_id",
-        F.col("placement").alias("old_placement"),
-        F.struct(*ORIGIN).alias("old_origin"),
+def _newest(names: DataFrame) -> DataFrame:
+    return (
+        names.groupBy("placement_id")
+        .agg(
+            F.max(F.struct(*ORIGIN, "placement")).alias("newest"),
+            F.max("old_placement").alias("old_placement"),
+            F.bool_or("seeded").alias("seeded"),
+        )
+        .select("placement_id", "newest.*", "old_placement", "seeded")
     )
-    is_new = F.col("old_origin").isNull()
-    outcome = (
-        F.when(is_new, "inserted")
-        .when(F.col("placement") == F.col("old_placement"), "confirmed")
-        .otherwise("updated")
+
+
+def reclassified_traffic(tables: Tables, lookup: DataFrame) -> DataFrame:
+    """Add each id's archived ``sessions``, and those whose medium the new ``lookup`` changes."""
+    rulebook, tags = Rulebook.of(tables), ["view_id", "source", "ad_content"]
+    extracts = base_pull(tables.traffic_extracts, tables.brands)
+    before = relabel(extracts.groupBy(*tags, "medium").agg(*totals("sessions")), rulebook).select(
+        *tags, "sessions", F.col("medium").alias("old_medium"), F.col("raw_medium").alias("medium")
     )
-    winners = (
-        updates.drop("old_placement")
-        .join(before, "placement_id", "left")
-        .where(is_new | (F.struct(*ORIGIN) > F.col("old_origin")))
-        .withColumn("outcome", outcome)
-        .drop("old_origin")
+    moved = total("sessions", F.col("medium") != F.col("old_medium")).alias("moved_sessions")
+    traffic = (
+        relabel(before, replace(rulebook, placements=lookup))
+        .groupBy(F.col("ad_content").alias("placement_id"))
+        .agg(*totals("sessions"), moved)
     )
-    return stored.join(winners, "placement_id", "left_anti").unionByName(winners)
+    shown = lookup.select("placement_id", "placement", "file_name", "exported_at")
+    return shown.join(traffic, "placement_id", "left").fillna(0)
 
 
 def placements_upsert(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
@@ -80,4 +112,4 @@ def placements_upsert(spark: SparkSession, source: Source, folder: str | None =
     store = PlacementStore(spark, folder or new_folder(spark, "placements"))
     store.seed(tables.placements)
     store.apply(tables.placement_exports, fresh_batch_name())
-    return store.read()
+    return store.read().drop("exported_at")

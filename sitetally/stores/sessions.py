@@ -1,13 +1,11 @@
 """The stored session table."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitetally.functions.figures import or_zero
-from sitetally.operators.calendars import span_of
 from sitetally.operators.sessions import (
     SESSION,
     TAGS,
@@ -22,10 +20,11 @@ from sitetally.operators.sessions import (
     slot_fragments,
 )
 from sitetally.periods import ALL_TIME, Period
-from sitetally.runtime import new_folder
-from sitetally.sources.stored_table import StoredTable, fresh_batch_name
+from sitetally.runtime import materialize, new_folder, releasing_intermediates
+from sitetally.sources.stored_table import StoredTable, SummaryTable, fresh_batch_name
 from sitetally.sources.tables import Source, Tables
 from sitetally.stores.deliveries import DeliveryLog, batches_by_arrival
+from sitetally.stores.erased_visitors import ErasedVisitors
 
 SESSION_COLUMNS = (
     "view_id", "visitor_id", "session_seq", "session_date", "start_ts", *TAGS, "landing_page",
@@ -41,6 +40,9 @@ class SessionStore:
 
     ``changed_in`` is the number of the last batch that added or altered a row. Use one
     ``timeout_s`` and one set of ``tags`` for the life of a store.
+
+    The date and number of each visitor's last session are kept beside the table. So a batch opens
+    only the days from a visitor's earliest new hit to their last session, and no older ones.
     """
 
     def __init__(
@@ -52,53 +54,85 @@ class SessionStore:
     ) -> None:
         self.table = StoredTable(spark, f"{folder}/sessions", F.col("session_date"))
         self._log = DeliveryLog(self.table, f"{folder}/session_hits", "hit_id", "received_ts")
+        self._last_sessions = SummaryTable(spark, f"{folder}/last_sessions", _last_sessions)
+        self._erased = ErasedVisitors(spark, folder)
         self._timeout_s = timeout_s
         self._tags = tags
 
+    @releasing_intermediates()
     def apply(self, hits: DataFrame, batch: str) -> None:
         """Merge new and late hits, which can extend, join, precede and so renumber sessions."""
         if not self.table.has(batch):
-            self._merge(self._log.admit(hits), batch)
+            self._note_last_sessions()
+            self._merge(self._log.admit(self._erased.leave_out(hits)), batch)
+            self._note_last_sessions()
+
+    def erase(self, visitors: DataFrame) -> list[StoredTable]:
+        """Delete the sessions of each ``visitor_id``, and return the tables concerned."""
+        self._note_last_sessions()
+        self._log.withdraw()
+        self.table.delete(visitors)
+        self._last_sessions.table.delete(visitors)
+        return [self.table, self._last_sessions.table]
 
     def read(self, period: Period | None = None) -> DataFrame:
         return self.table.read_days(period)
 
     def _merge(self, hits: DataFrame, batch: str) -> None:
-        number = len(self.table.batches()) + 1
-        span = span_of(hits.select(F.to_date("ts").alias("day")), "day") if number > 1 else None
-        if span is None:
-            sessions = build_sessions(hits, self._tags, self._timeout_s)
-            sessions = sessions.withColumn("changed_in", F.lit(number))
+        if self.table.version():
+            sessions = self._changed_days(hits).fillna({"changed_in": self.table.version() + 1})
         else:
-            sessions = self._rebuilt(hits, span.start).fillna({"changed_in": number})
+            sessions = build_sessions(hits, self._tags, self._timeout_s)
+            sessions = sessions.withColumn("changed_in", F.lit(1))
         # A session never moves to another day, so replacing whole days of a visitor also removes
         # the sessions that were joined to others.
         self.table.upsert(sessions, batch, [*VISITOR, "session_date"])
 
-    def _rebuilt(self, hits: DataFrame, since: date) -> DataFrame:
-        """The sessions from ``since`` on of the visitors in ``hits``. No old hit is read again."""
-        visitor = list(VISITOR)
-        visitors = hits.select(*visitor).distinct()
-        reopened = self.read(Period(since, date.max)).join(visitors, visitor, "left_semi")
+    def _changed_days(self, hits: DataFrame) -> DataFrame:
+        """A visitor's sessions of each day on which ``hits`` change one. No old hit is read."""
+        visitor, day, since = list(VISITOR), F.col("session_date"), F.col("since")
+        fragments = materialize(slot_fragments(hits, self._tags, self._timeout_s).drop("slot"))
+        arrivals = fragments.groupBy(*visitor).agg(F.to_date(F.min("start_ts")).alias("since"))
+        last_sessions = self._last_sessions.read(arrivals.select(visitor))
+        known = materialize(last_sessions.join(arrivals, visitor))
+
+        spans = known.where(since <= day).select(since, day).distinct()
+        days = spans.select(F.explode(F.sequence(since, day))).distinct().collect()
+        stored = self.table.read(str(each) for (each,) in days)
+        reopened = stored.join(known.select(*visitor, since), visitor).where(day >= since)
         earlier = (
-            self.read()
-            .where(F.col("session_date") < since)
-            .join(visitors, visitor, "left_semi")
+            known.select(*visitor, "session_seq")
+            .union(reopened.select(*visitor, F.col("session_seq") - 1))
             .groupBy(*visitor)
-            .agg(F.count("*").alias("earlier"))
+            .agg(F.min("session_seq").alias("earlier"))
         )
-        fragments = slot_fragments(hits, self._tags, self._timeout_s).drop("slot")
         numbered = number_sessions(
             fragments.unionByName(session_fragments(reopened)), self._timeout_s
         )
-        rebuilt = (
+        shown = [name for name in stored.columns if name not in (*MERGE_STATE, "changed_in")]
+        changed = F.bool_or(F.col("changed_in").isNull()).over(Window.partitionBy(*visitor, day))
+        return (
             describe_sessions(merge_fragments(numbered, SESSION))
             .join(earlier, visitor, "left")
             .withColumn("session_seq", F.col("session_seq") + or_zero("earlier"))
+            .join(reopened.select(*shown, "changed_in"), shown, "left")
+            .withColumn("day_changed", changed)
+            .where("day_changed")
+            .select(stored.columns)
         )
-        shown = [name for name in reopened.columns if name not in (*MERGE_STATE, "changed_in")]
-        unchanged = reopened.select(*shown, "changed_in")
-        return rebuilt.join(unchanged, shown, "left").select(reopened.columns)
+
+    def _note_last_sessions(self) -> None:
+        """Take in what the table's latest batch changed, unless that has been done."""
+        batch, version = self.table.last_batch(), self.table.version()
+        if version and not self._last_sessions.table.has(batch):
+            days = self.table.written_by(batch).groupBy(*VISITOR, "session_date")
+            last = days.agg(*(F.max(name).alias(name) for name in ("changed_in", "session_seq")))
+            self._last_sessions.add(last.where(F.col("changed_in") == version), batch)
+
+
+def _last_sessions(days: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("session_date", "changed_in", "session_seq")).alias("latest")
+    return days.groupBy(*VISITOR).agg(latest).select(*VISITOR, "latest.*")
 
 
 def session_table(

@@ -2,6 +2,7 @@
 
 from sitetally.operators.terms_sql import sessions
 from sitetally.plans.feed_sql import feed
+from sitetally.plans.quality_sql import ROBOT_VISITORS
 from sitetally.sources.placement_exports_sql import EXPORT_LINES
 
 HIT_STATUS = """CASE WHEN visitor_id IS NULL THEN 'no_visitor'
@@ -64,6 +65,19 @@ SELECT placement_id, coalesce(w.placement, s.placement) AS placement, s.placemen
             WHEN w.placement = s.placement THEN 'confirmed' ELSE 'updated' END AS outcome
 FROM stored s FULL JOIN winners w USING (placement_id)"""
 
+VISITOR_ERASURE = f"""
+WITH kept AS (
+    SELECT DISTINCT * FROM hits ANTI JOIN ({ROBOT_VISITORS}) USING (visitor_id)),
+{sessions("kept")},
+stored AS (
+    SELECT if({HIT_STATUS} = 'ok', 'hits', 'quarantine') AS store, view_id, visitor_id, 1 AS n
+    FROM kept
+    UNION ALL SELECT 'sessions', view_id, visitor_id, hit_count FROM sessions
+    UNION ALL SELECT 'visitors', view_id, visitor_id, count(*) FROM session_hits GROUP BY ALL)
+SELECT store, view_id, count(*) AS row_count, count(DISTINCT visitor_id) AS visitors,
+       sum(n)::BIGINT AS hit_count
+FROM stored GROUP BY ALL"""
+
 FEED_HISTORY_REFRESH = f"""
 ({feed("2017-11-01", "2017-11-30", _received_before("2017-12-01"))})
 UNION ALL

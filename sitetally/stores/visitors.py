@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from sitetally.functions.text import or_not_set
 from sitetally.functions.times import month_key
 from sitetally.operators.sessions import VISITOR
-from sitetally.runtime import new_folder
-from sitetally.sources.stored_table import StoredTable, hash_bucket
+from sitetally.runtime import new_folder, releasing_intermediates
+from sitetally.sources.stored_table import StoredTable, SummaryTable
 from sitetally.sources.tables import Source, Tables
 from sitetally.stores.deliveries import DeliveryLog, batches_by_arrival
+from sitetally.stores.erased_visitors import ErasedVisitors
 
 FIRST_TAGS = {"first_medium": "medium", "first_source": "source", "first_campaign": "campaign"}
 
@@ -18,15 +19,25 @@ class VisitorStore:
     """One row per view and visitor. The order of batches makes no difference."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/visitors", hash_bucket(*VISITOR))
+        self._visitors = SummaryTable(spark, f"{folder}/visitors", _combine)
+        self.table = self._visitors.table
         self._log = DeliveryLog(self.table, f"{folder}/visitor_hits", "hit_id", "received_ts")
+        self._erased = ErasedVisitors(spark, folder)
 
+    @releasing_intermediates()
     def apply(self, hits: DataFrame, batch: str) -> None:
         if not self.table.has(batch):
-            self._merge(self._log.admit(hits.where(F.col("visitor_id").isNotNull())), batch)
+            known = self._erased.leave_out(hits.where(F.col("visitor_id").isNotNull()))
+            self._merge(self._log.admit(known), batch)
+
+    def erase(self, visitors: DataFrame) -> list[StoredTable]:
+        """Delete the rows of each ``visitor_id``, and return the tables concerned."""
+        self._log.withdraw()
+        self.table.delete(visitors)
+        return [self.table]
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
+        return self._visitors.read().select(
             "view_id",
             "visitor_id",
             "first_ts",
@@ -44,10 +55,8 @@ class VisitorStore:
             *(or_not_set(tag).alias(name) for name, tag in FIRST_TAGS.items()),
             F.col("received_ts").alias("first_received_ts"),
         ).distinct()
-        visitors = _combine(
-            appearances.withColumns({"last_ts": F.col("first_ts"), "hit_count": F.lit(1)})
-        )
-        self.table.merge(visitors, batch, lambda old, new: _combine(old.unionByName(new)))
+        single_hits = {"last_ts": F.col("first_ts"), "hit_count": F.lit(1)}
+        self._visitors.add(appearances.withColumns(single_hits), batch)
 
 
 def _combine(visitors: DataFrame) -> DataFrame:

@@ -1,18 +1,23 @@
 """Stored tables under repeated, reordered and interrupted batches."""
 
+import os
 from datetime import date, datetime
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sitetally.operators.segments import brand_hits
+from sitetally.operators.sessions import build_sessions
 from sitetally.periods import Period
 from sitetally.plans.reports import run_report
 from sitetally.plans.reports_sql import REPORT_PARTNER_A
 from sitetally.sources.folders import Folder
-from sitetally.sources.stored_table import StoredTable
+from sitetally.sources.stored_table import StoredTable, SummaryTable
 from sitetally.sources.tables import Tables
 from sitetally.stores.ad_lines import AdLineStore
+from sitetally.stores.erasure import VisitorLevelStores
 from sitetally.stores.feed_history import FeedHistory
 from sitetally.stores.hits import HitStore
 from sitetally.stores.placements import PlacementStore
@@ -21,6 +26,17 @@ from sitetally.stores.visitors import VisitorStore, visitor_table_upsert
 from tests.support import assert_matches_sql, at, brand, frame, hit, rows_of, tables_of
 
 
+def data_files(folder) -> set:
+    return set(folder.rglob("*.parquet"))
+
+
+def visitors_on_disk(folder) -> set:
+    """The ids in any file, current or not, besides the list of erased visitors itself."""
+    files = (path for path in data_files(folder) if "erased_visitors" not in path.parts)
+    tables = (pq.ParquetFile(path).read().to_pydict() for path in files)
+    return {visitor for table in tables for visitor in table.get("visitor_id", [])}
+
+
 def test_a_batch_is_applied_whole_and_once(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path), F.col("id") % 2)
     table.append(spark.range(2).withColumn("version", F.lit(1)), "a/1")
@@ -37,7 +53,7 @@ def test_a_batch_is_applied_whole_and_once(spark, tmp_path, monkeypatch):
     table.upsert(update, "b", ["id"])
     table.append(update, "b")
     assert rows_of(table.read()) == [(0, 1), (1, 2), (3, 2)]
-    assert table.batches() == ["a/1", "b"] and table.changed_by("b") == ["1"]
+    assert table.version() == 2 and table.has("a/1") and table.changed_by("b") == ["1"]
     unused = table.unused_folders()
     assert unused and not any(old in path for old in unused for path in table.read().inputFiles())
 
@@ -100,7 +116,7 @@ def test_a_rerun_skips_finished_months_but_not_one_that_has_grown(spark, tmp_pat
     visitor_table_upsert(spark, tables_of(spark, hits=hits[:2]), str(tmp_path))
     stored = visitor_table_upsert(spark, tables_of(spark, hits=hits), str(tmp_path))
     assert rows_of(stored, "hit_count") == [(3,)]
-    assert len(VisitorStore(spark, str(tmp_path)).table.batches()) == 3
+    assert VisitorStore(spark, str(tmp_path)).table.version() == 3
 
 
 def test_reports_run_on_stored_sessions_without_the_hits(spark, tmp_path, awkward_folder):
@@ -143,7 +159,8 @@ def test_an_older_or_repeated_export_changes_no_name(spark, tmp_path):
             "file_text": "\n" * 9 + f"Placement ID,Placement\n1,{name}",
         }
         store.apply(frame(spark, "placement_exports", [export]), batch)
-    assert rows_of(store.read()) == [("1", "newest", "seeded", "newest.csv", "updated")]
+    (row,) = rows_of(store.read())
+    assert row == ("1", "newest", "seeded", "newest.csv", at("10-09"), "updated")
 
 
 def test_a_month_that_loses_its_traffic_leaves_the_feed_history(spark, tmp_path):
@@ -160,3 +177,108 @@ def test_a_month_that_loses_its_traffic_leaves_the_feed_history(spark, tmp_path)
     assert history.read().count() == 2
     history.load(tables, "201710")
     assert rows_of(history.read(), "media_date", "visits") == [(date(2017, 11, 1), 1)]
+
+
+def test_a_long_history_of_batches_is_never_listed(spark, tmp_path, monkeypatch):
+    StoredTable(spark, str(tmp_path), F.lit(0)).append(spark.range(1), "first")
+    manifest = next((tmp_path / "_manifests").glob("*.json"))
+    for version in range(2, 1441):
+        manifest.with_name(f"{version:010d}.json").write_text(manifest.read_text())
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda one: listed.extend(names(one)) or names(one))
+
+    table = StoredTable(spark, str(tmp_path), F.lit(0))
+    table.upsert(spark.range(2), "next", ["id"])
+    assert table.version() == 1441 and table.has("first") and len(listed) < 20
+
+
+def test_deltas_are_only_added_until_a_level_is_full(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SummaryTable, "fan_in", 2)
+    sums = SummaryTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")))
+    levels = []
+    for number in range(1, 6):
+        sums.add(spark.range(number, number + 1), str(number))
+        levels.append("".join(sums.table.partitions()))
+    assert levels == ["0", "1", "01", "2", "02"] and rows_of(sums.read()) == [(15,)]
+
+
+def test_a_one_day_batch_neither_reads_nor_rewrites_older_files(spark, tmp_path):
+    history = [hit(1, "10-01 10:00"), hit(1, "10-02 10:00"), hit(2, "10-03 10:00")]
+    sessions, visitors = SessionStore(spark, str(tmp_path)), VisitorStore(spark, str(tmp_path))
+    for store in (sessions, visitors):
+        store.apply(frame(spark, "hits", history), "history")
+    old = {path: path.read_bytes() for path in data_files(tmp_path) if "last_" not in str(path)}
+    # Deliberately corrupted for the test, so that any read of them fails.
+    for path in old:
+        path.write_bytes(b"not parquet")
+
+    # The new visitor's old hit must not reopen the others' days.
+    today = [hit(1, "10-09 10:00"), hit(3, "09-20 10:00", received="10-09 10:00")]
+    for store in (sessions, visitors):
+        store.apply(frame(spark, "hits", today), "today")
+
+    for path, content in old.items():
+        path.write_bytes(content)
+    assert sessions.table.unused_folders() == visitors.table.unused_folders() == []
+    assert rows_of(visitors.read(), "visitor_id", "hit_count") == [(1, 3), (2, 1), (3, 1)]
+    numbered = rows_of(sessions.read(), "visitor_id", "session_seq")
+    assert numbered == [(1, 1), (1, 2), (1, 3), (2, 1), (3, 1)]
+
+
+def test_sessions_merged_in_any_order_equal_those_of_one_load(spark, tmp_path):
+    dice = Random(0)
+    hours = dice.choices([f"10-0{day} {hour}" for day in "1234" for hour in (10, 11)], k=400)
+    hits = [hit(dice.randrange(40), f"{hour}:{dice.randrange(60):02}") for hour in hours]
+    store = SessionStore(spark, str(tmp_path), tags=())
+    for first in range(0, 400, 100):
+        store.apply(frame(spark, "hits", hits[first : first + 110]), str(first))
+    at_once = build_sessions(frame(spark, "hits", hits), ())
+    assert rows_of(store.read(), *at_once.columns) == rows_of(at_once)
+
+
+def test_stored_visitors_tell_new_users_without_the_earlier_hits(spark, tmp_path):
+    hits = [hit(1, "09-05 10:00"), hit(1, "10-05 10:00"), hit(2, "10-05 10:00")]
+    store = VisitorStore(spark, str(tmp_path))
+    store.apply(frame(spark, "hits", hits), "history")
+    tables = tables_of(spark, hits=hits[1:]).with_visitors(store.read())
+    assert rows_of(run_report(tables, "overview"), "uvs", "new_users") == [(2, 1)]
+
+
+def test_a_folder_of_exports_is_merged_by_date_and_only_once(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", PlacementStore(spark, str(tmp_path / "store"))
+    inbox.mkdir()
+
+    def deliver(file_name: str, day: int, name: str) -> int:
+        (inbox / file_name).write_text("\n" * 9 + f"Placement ID,Placement\n1,{name}\nx,bad")
+        os.utime(inbox / file_name, (0, day * 86_400))
+        return store.sync(str(inbox))
+
+    assert [deliver("a.csv", 9, "newest"), deliver("b.csv", 2, "older")] == [1, 1]
+    assert rows_of(store.read(), "placement", "exported_at") == [("newest", datetime(1970, 1, 10))]
+    assert [deliver("b.csv", 20, "replaced"), deliver("_c.csv", 30, "hidden")] == [1, 1]
+    written = data_files(tmp_path)
+    assert store.sync(str(inbox)) == 0 and data_files(tmp_path) == written
+    assert rows_of(store.read(), "placement", "file_name") == [("replaced", "b.csv")]
+    assert rows_of(store.rejected.read()) == [("_c.csv", "unreadable file name")]
+    bad_lines = rows_of(store.quarantine.read(), "file_name", "line_no")
+    assert bad_lines == [("a.csv", 12), ("b.csv", 12)]
+
+
+def test_erased_visitors_leave_every_file_and_stay_out(spark, tmp_path):
+    brands, stores = frame(spark, "brands", [brand()]), VisitorLevelStores(spark, str(tmp_path))
+    first = [hit(visitor, "10-05 10:00", view_id=view) for visitor in (1, 2, 4) for view in (1, 9)]
+    stores.load(frame(spark, "hits", [*first, hit(None, "10-05 10:00")]), brands, "first")
+    assert stores.erase([1, 3]) == []
+    written = data_files(tmp_path)
+    assert stores.erase([1, 3]) == [] and data_files(tmp_path) == written
+
+    later = [hit(visitor, "10-06 10:00") for visitor in (1, 2, 3)]
+    stores.load(frame(spark, "hits", first + later), brands, "later")
+    assert visitors_on_disk(tmp_path) == {None, 2, 4}
+    assert rows_of(stores.totals().where("store = 'sessions'"), "row_count") == [(2,), (3,)]
+
+    # Another run removes nothing that it did not write, and names what is left to remove.
+    written, left = data_files(tmp_path), VisitorLevelStores(spark, str(tmp_path)).erase([4])
+    assert data_files(tmp_path) > written
+    others = {path.parent for path in data_files(tmp_path) if str(path.parent) not in left}
+    assert set().union(*map(visitors_on_disk, others)) == {None, 2}
