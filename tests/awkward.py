@@ -48,6 +48,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
             "placement_exports": _exports(random),
             "report_definitions": _definitions(),
             **_lookups(random),
+            "markets": _markets(random),
+            "market_traffic": _with_repeats(random, _market_traffic(random)),
         },
     )
 
@@ -159,7 +161,7 @@ def _exports(random: Random) -> list[dict]:
         texts.append(text.getvalue() + pick(["", "Grand Total:,---"]))
     return [
         {
-            "file_name": f"export {number}+é%20.csv",
+            "file_name": f"{'_.e'[number % 3]}xport 10:{number}+é%20*.csv",
             "exported_at": datetime(2017, 10, pick([1, 2])),
             "file_text": text,
         }
@@ -167,6 +169,34 @@ def _exports(random: Random) -> list[dict]:
     ]
 
 
+def _markets(random: Random) -> list[dict]:
+    return [
+        {
+            "market_id": market_id,
+            "view_id": random.choice([1, 2, 2, 9]),
+            "audience": 1000,
+            "test_medium": random.choice([None, "Video", " video ", "video\t", "", "ÜNÏ"]),
+            "twin_id": random.choice([None, market_id, 999, *range(12)]),
+        }
+        for market_id in range(80)
+    ]
+
+
+def _market_traffic(random: Random) -> list[dict]:
+    days = ["2018-03-31", "2018-04-01", "2018-04-15", "2018-04-30", "2018-05-01"]
+    return [
+        {
+            "row_id": row_id,
+            "market_id": random.randrange(85),
+            "report_date": datetime.fromisoformat(random.choice(days)).date(),
+            "sessions": 50,
+            "goal4_completions": random.choice([None, 0, 3, 8]),
+            "goal16_completions": random.choice([None, 0, 7, 20]),
+        }
+        for row_id in range(500)
+    ]
+
+
 def _definitions() -> list[dict]:
     plain = {"metrics": ["sessions"], "start_date": "2017-9-1", "end_date": "2017-11-01"}
     mail = {"dimension": "medium", "match_text": "MAIL"}

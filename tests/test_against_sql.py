@@ -20,6 +20,8 @@ from sitetally.plans import (
     engagement_sql,
     feed,
     feed_sql,
+    markets,
+    markets_sql,
     mediums,
     mediums_sql,
     pages,
@@ -33,6 +35,7 @@ from sitetally.plans import (
 )
 from sitetally.stores import (
     ad_lines,
+    erasure,
     feed_history,
     hits,
     placements,
@@ -149,6 +152,8 @@ STATEMENTS = {
     cleaning.medium_device_totals: cleaning_sql.MEDIUM_DEVICE_TOTALS,
     cleaning.grid_before_spreading: cleaning_sql.GRID_BEFORE_SPREADING,
     cleaning.before_and_after: cleaning_sql.BEFORE_AND_AFTER,
+    markets.market_lift_tests: markets_sql.MARKET_LIFT_TESTS,
+    erasure.visitor_erasure: tables_sql.VISITOR_ERASURE,
     traffic.period_hits: traffic_sql.PERIOD_HITS,
     traffic.hits_per_day: traffic_sql.HITS_PER_DAY,
     traffic.hit_sessions: traffic_sql.HIT_SESSIONS,
