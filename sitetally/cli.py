@@ -22,17 +22,19 @@ from sitetally.plans import (
     engagement,
     estimates,
     feed,
+    markets,
     mediums,
     pages,
     quality,
     reports,
     trends,
 )
-from sitetally.runtime import build_spark
+from sitetally.runtime import build_spark, new_folder, releasing_intermediates
 from sitetally.sources import lookup_files
-from sitetally.sources.placement_exports import parse_exports, read_export_files
+from sitetally.sources.schemas import SCHEMAS
 from sitetally.sources.tables import Tables
 from sitetally.stores.ad_lines import AdLineStore
+from sitetally.stores.erasure import VisitorLevelStores
 from sitetally.stores.feed_history import FeedHistory
 from sitetally.stores.hits import HitStore
 from sitetally.stores.placements import PlacementStore
@@ -58,9 +60,12 @@ def _required(function: Callable) -> list[str]:
 
 ANALYSES = _queries_in(
     reports, mediums, ads, engagement, pages, audience, trends, quality, attribution, estimates,
-    propensity, medium_repair, clustering, forecast, ad_response, traffic, assembly, cleaning,
+    markets, propensity, medium_repair, clustering, forecast, ad_response, traffic, assembly,
+    cleaning,
 )
 
+_log = logging.getLogger(__name__)
+
 STORES = ("hits", "sessions", "visitors", "ad-lines", "placements")
 
 STREAMS = {
@@ -102,16 +107,17 @@ def _bundle(tables: Tables, args: Namespace) -> None:
 
 
 def _backfill(tables: Tables, args: Namespace) -> None:
-    """Write the bundle of every month that is not finished yet."""
-    print(*bundle.backfill_bundles(tables, args.out, args.stop_after), sep="\n")
+    """Write the bundle of every month that is not finished yet, or restate some brands in all."""
+    print(*bundle.backfill_bundles(tables, args.out, args.stop_after, args.brand), sep="\n")
 
 
 def _feed(tables: Tables, args: Namespace) -> None:
     """Write the website feed as CSV, per brand or per parent group."""
     feed.write_feed(
-        tables.for_brands(args.brand),
+        tables,
         Period(args.start, args.end),
         args.out,
+        args.brand,
         by_parent=args.by_parent,
         data_source_id=args.data_source_id,
     )
@@ -146,8 +152,20 @@ def _load(tables: Tables, args: Namespace) -> None:
             AdLineStore(spark, folder).apply(tables.checked("ad_stats"), batch)
         case "placements":
             store = PlacementStore(spark, folder)
-            store.seed(tables.placements)
-            store.apply(tables.checked("placement_exports"), batch)
+            if tables.has("placements"):
+                store.seed(tables.placements)
+            if args.exports:
+                print(f"{store.sync(args.exports)} new or changed files")
+            else:
+                store.apply(tables.checked("placement_exports"), batch)
+
+
+def _erase(tables: Tables, args: Namespace) -> None:
+    """Erase visitors from the stores in --out, and list the old folders that must go too."""
+    visitors = tables.spark.read.csv(args.visitors, "visitor_id long", mode="FAILFAST")
+    if left := VisitorLevelStores(tables.spark, args.out).erase(visitors):
+        _log.warning("These folders of earlier runs may hold erased rows. Remove them to finish.")
+        print(*left, sep="\n")
 
 
 def _feed_history(tables: Tables, args: Namespace) -> None:
@@ -169,13 +187,17 @@ def build_parser() -> ArgumentParser:
     instead.add_argument("--indications", help="CSV with Campaign Name and Indication")
     instead.add_argument("--page-catalog", help="folder of CSV sheets, brand_name=<name>/")
     instead.add_argument("--placement-exports", help="folder of the ad server's CSV exports")
+    instead.add_argument("--placement-store", help="folder kept by 'load placements'")
     instead.add_argument("--hit-store", help="folder kept by 'load hits', or a stream's live-hits")
     instead.add_argument("--session-store", help="folder kept by 'load sessions'")
+    instead.add_argument("--visitor-store", help="folder kept by 'load visitors'")
 
-    scope = ArgumentParser(add_help=False)
+    brands = ArgumentParser(add_help=False)
+    brands.add_argument("--brand", action="append", help="a view's label; repeat for several")
+
+    scope = ArgumentParser(add_help=False, parents=[brands])
     scope.add_argument("--start", type=parse_date, required=True, help="first day, as 2017-10-1")
     scope.add_argument("--end", type=parse_date, required=True, help="last day, included")
-    scope.add_argument("--brand", action="append", help="a view's label; repeat for several")
 
     parser = ArgumentParser(prog="sitetally")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -192,7 +214,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--ignore-campaign-case", action="store_true")
 
     command("bundle", _bundle, scope)
-    command("backfill", _backfill).add_argument("--stop-after", type=int, metavar="OUTPUTS")
+    command("backfill", _backfill, brands).add_argument("--stop-after", type=int, metavar="OUTPUTS")
 
     options = command("feed", _feed, scope)
     options.add_argument("--by-parent", action="store_true")
@@ -214,6 +236,10 @@ def build_parser() -> ArgumentParser:
     options = command("load", _load)
     options.add_argument("table", choices=STORES)
     options.add_argument("--batch", required=True, help="a finished batch's name is skipped")
+    options.add_argument("--exports", help="for placements: merge this folder's new CSV files")
+
+    options = command("erase", _erase)
+    options.add_argument("--visitors", required=True, help="text file with one id per line")
 
     options = command("stream", _stream)
     options.add_argument("job", choices=STREAMS)
@@ -223,30 +249,43 @@ def build_parser() -> ArgumentParser:
 
 
 def input_tables(spark: SparkSession, args: Namespace) -> Tables:
-    given = {}
+    tables, given = Tables(spark, args.data), {}
     if args.brand_index:
-        index = lookup_files.read_brand_index(spark, args.brand_index)
-        given["brands"] = lookup_files.with_default_settings(index)
+        no_brands = spark.createDataFrame([], SCHEMAS["brands"])
+        known = tables.brands if tables.has("brands") else no_brands
+        given["brands"] = lookup_files.load_brand_index(spark, args.brand_index, known)
     if args.indications:
         given["indications"] = lookup_files.read_indications(spark, args.indications)
     if args.page_catalog:
         given["page_catalog"] = lookup_files.read_page_catalog(spark, args.page_catalog)
-    if args.placement_exports:
-        exports = read_export_files(spark, args.placement_exports)
-        given["placements"] = parse_exports(exports).placements
+    if args.placement_store or args.placement_exports:
+        given["placements"] = _placement_store(spark, args).read()
     period = Period(args.start, args.end) if "start" in args else ALL_TIME
     if args.hit_store:
-        # Without stored sessions, it takes the earlier hits too to tell who is new.
-        days = period if args.session_store else replace(period, start=ALL_TIME.start)
+        # Without stored sessions or visitors, it takes the earlier hits too to tell who is new.
+        knows_history = args.session_store or args.visitor_store
+        days = period if knows_history else replace(period, start=ALL_TIME.start)
         given["hits"] = HitStore(spark, args.hit_store).read(period=days)
-    tables = Tables(spark, args.data, **given)
+    tables = tables.replacing(**given)
     if args.session_store:
         tables = tables.with_sessions(SessionStore(spark, args.session_store).read(period))
+    if args.visitor_store:
+        tables = tables.with_visitors(VisitorStore(spark, args.visitor_store).read())
     return tables
 
 
+def _placement_store(spark: SparkSession, args: Namespace) -> PlacementStore:
+    """The named store, or one for this run alone, with any folder of exports merged into it."""
+    store = PlacementStore(spark, args.placement_store or new_folder(spark, "placements"))
+    if args.placement_exports and store.sync(args.placement_exports):
+        unused = store.rejected.read().count(), store.quarantine.read().count()
+        _log.warning("%d export files are rejected and %d lines quarantined", *unused)
+    return store
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("sitetally").setLevel(logging.INFO)
-    args.run(input_tables(build_spark(), args), args)
+    with releasing_intermediates():
+        args.run(input_tables(build_spark(), args), args)

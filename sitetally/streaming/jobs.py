@@ -1,5 +1,6 @@
 """What the streaming jobs share: their life cycle, event time, and replay of a stored log."""
 
+import json
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.functions.times import to_instant, whole_seconds
 from sitetally.runtime import materialize, new_folder, releasing_intermediates
+from sitetally.sources.folders import Folder, TemporaryFolder
 from sitetally.sources.schemas import SCHEMAS
 from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source, Tables
@@ -20,8 +22,9 @@ MAX_DELAY_HOURS = 72
 class StreamJob(ABC):
     """Reads Parquet files as they land in ``inbox``, and writes to ``<folder>/live-<name>``.
 
-    Each micro-batch is stored under its id, and tables skip a batch that they have. So a job can be
-    stopped or lost at any point and started again without losing or doubling anything.
+    Each micro-batch is stored under its checkpoint's id and its own, and tables skip a batch that
+    they have. So a job can be stopped or lost at any point and started again, even from a new
+    checkpoint, without losing or doubling anything.
     """
 
     name: str
@@ -34,6 +37,7 @@ class StreamJob(ABC):
         self.tables = tables
         self.inbox = inbox
         self.folder = f"{folder}/live-{self.name}"
+        self._checkpoint = f"{self.folder}/checkpoint"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -54,7 +58,7 @@ class StreamJob(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self._checkpoint)
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()
@@ -64,8 +68,9 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        checkpoint = json.loads(Folder(self.spark, self._checkpoint).read_text("metadata"))
         with releasing_intermediates():
-            self.store(rows, str(batch_id))
+            self.store(rows, f"{checkpoint['id']}-{batch_id}")
 
 
 class WindowedJob(StreamJob):
@@ -83,11 +88,10 @@ class WindowedJob(StreamJob):
         # Spark saves its state only if the rows are computed, so that is done even for a batch that
         # was stored just before a failure. It also takes them out of the stream's own session, in
         # which adaptive execution is off.
-        rows = materialize(rows, self.spark)
-        if self.output_mode == "append":
-            self.table.append(rows, batch)
-        else:
-            self.table.upsert(rows, batch, list(self.keys))
+        self.store_computed(materialize(rows, self.spark), batch)
+
+    def store_computed(self, rows: DataFrame, batch: str) -> None:
+        self.table.upsert(rows, batch, list(self.keys))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -124,7 +128,8 @@ def replay(
     """
     tables = Tables.of(spark, source)
     folder = new_folder(spark, "stream")
-    job = job_type(tables, f"{folder}/inbox", folder)
+    inbox = TemporaryFolder(spark, folder)
+    job = job_type(tables, inbox.path, folder)
     log = getattr(tables, job.input_table)
     arrival = whole_seconds(F.col(job.arrival))
     fractions = [part / deliveries for part in range(1, deliveries)]
@@ -132,4 +137,5 @@ def replay(
     for start, end in pairwise([0, *sorted(set(cuts)), float("inf")]):
         log.where((arrival >= start) & (arrival < end)).write.parquet(job.inbox, mode="append")
         job.catch_up()
+    inbox.release()
     return job.result()

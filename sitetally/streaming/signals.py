@@ -13,7 +13,8 @@ from sitetally.operators.segments import PAID_MEDIA, brand_hits
 from sitetally.operators.sequences import with_latest
 from sitetally.operators.sessions import VISITOR, is_pageview
 from sitetally.periods import Period, parse_date
-from sitetally.sources.stored_table import StoredTable, hash_bucket
+from sitetally.runtime import materialize
+from sitetally.sources.stored_table import StoredTable, SummaryTable
 from sitetally.sources.tables import Source, Tables
 from sitetally.streaming.jobs import StreamJob, replay, timely
 
@@ -29,8 +30,9 @@ class UnknownMediumAlerts(StreamJob):
 
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:
         super().__init__(tables, inbox, folder)
-        self.earliest = StoredTable(self.spark, f"{folder}/earliest", hash_bucket("medium"))
-        self.alerts = StoredTable(self.spark, f"{folder}/alerts", F.trunc("alerted_at", "month"))
+        self.earliest = SummaryTable(self.spark, f"{self.folder}/earliest", self._first_few)
+        month = F.trunc("alerted_at", "month")
+        self.alerts = StoredTable(self.spark, f"{self.folder}/alerts", month)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         tagged = rows.where(is_pageview() & F.col("medium").isNotNull())
@@ -39,17 +41,16 @@ class UnknownMediumAlerts(StreamJob):
             .where(~F.col("allowed"))
             .select("view_id", "medium", "hit_id", "received_ts", "source")
         )
-        self.earliest.merge(
-            self._first_few(unknown), batch, lambda old, new: self._first_few(old.unionByName(new))
-        )
+        new = materialize(self._first_few(unknown), self.spark)
+        self.earliest.add(new, batch)
         decisive = (
-            self.earliest.written_by(batch)
+            self.earliest.read(new.select("view_id", "medium"))
             .withColumn("first_received_ts", F.min("received_ts").over(_by_arrival()))
             .where(F.col("place") == self.threshold)
             .withColumnRenamed("received_ts", "alerted_at")
         )
         alerts = with_brand(decisive.drop("place"), self.tables.brands)
-        if self.alerts.batches():
+        if self.alerts.version():
             alerts = alerts.join(self.alerts.read(), ["brand", "medium"], "left_anti")
         self.alerts.append(alerts, batch)
 
@@ -82,8 +83,8 @@ class PaidMediaGoals(StreamJob):
 
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:
         super().__init__(tables, inbox, folder)
-        self.events = StoredTable(self.spark, f"{folder}/events", F.to_date("ts"))
-        self.matches = StoredTable(self.spark, f"{folder}/matches", F.to_date("goal_ts"))
+        self.events = StoredTable(self.spark, f"{self.folder}/events", F.to_date("ts"))
+        self.matches = StoredTable(self.spark, f"{self.folder}/matches", F.to_date("goal_ts"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_touch = is_pageview() & matches_any_ignoring_case("medium", PAID_MEDIA)

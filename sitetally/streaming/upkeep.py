@@ -23,7 +23,7 @@ class HitLanding(StreamJob):
 
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:
         super().__init__(tables, inbox, folder)
-        self.hits = HitStore(self.spark, folder)
+        self.hits = HitStore(self.spark, self.folder)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self.hits.load(rows, self.tables.brands, batch)
@@ -40,8 +40,8 @@ class DailyOverview(StreamJob):
 
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:
         super().__init__(tables, inbox, folder)
-        self.sessions = SessionStore(self.spark, folder, tags=())
-        self.overview = StoredTable(self.spark, f"{folder}/overview", F.col("session_date"))
+        self.sessions = SessionStore(self.spark, self.folder, tags=())
+        self.overview = StoredTable(self.spark, f"{self.folder}/overview", F.col("session_date"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self.sessions.apply(brand_hits(rows, self.tables.brands), batch)
@@ -63,8 +63,8 @@ class AdDelivery(StreamJob):
 
     def __init__(self, tables: Tables, inbox: str, folder: str) -> None:
         super().__init__(tables, inbox, folder)
-        self.lines = AdLineStore(self.spark, folder)
-        self.daily = StoredTable(self.spark, f"{folder}/totals", F.col("stat_date"))
+        self.lines = AdLineStore(self.spark, self.folder)
+        self.daily = StoredTable(self.spark, f"{self.folder}/totals", F.col("stat_date"))
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self.lines.apply(rows, batch)

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.functions.figures import totals
 from sitetally.functions.text import clean_url
 from sitetally.functions.times import from_instant
 from sitetally.operators.lookups import of_catalogued_pages, with_brand, with_title
-from sitetally.operators.segments import during
 from sitetally.operators.sessions import (
     TIMEOUT_S,
     VISITOR,
@@ -21,22 +21,36 @@ from sitetally.operators.sessions import (
     merge_fragments,
 )
 from sitetally.periods import Period
-from sitetally.sources.schemas import SCHEMAS
+from sitetally.runtime import MERGE_SESSIONS_EARLY
+from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source
 from sitetally.streaming.jobs import WindowedJob, replay, timely, with_event_time
 
 
 class LiveSessions(WindowedJob):
-    """Writes each session once no timely hit can change it any more."""
+    """Writes each session once no timely hit can change it any more.
+
+    The hits of the few days that may still have open sessions are kept in a table by date.
+    """
 
     name = "sessions"
     output_mode = "append"
+    keys = (*VISITOR, "start_ts")
     time_column = "start_ts"
     tags = ("medium", "source", "device")
 
+    @property
+    def open_days(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/open_days", F.to_date("ts"))
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        # Without this, a robot's whole day would be shuffled to one task.
+        self.spark.conf.set(MERGE_SESSIONS_EARLY, "true")
+        return super().start(every)
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        hits = with_event_time(timely(stream).where(F.col("visitor_id").isNotNull()))
-        fragments = hit_fragments(hits, self.tags, "hit_id", "event_time")
+        hits = timely(stream).where(F.col("visitor_id").isNotNull())
+        fragments = hit_fragments(with_event_time(hits), self.tags, "hit_id", "event_time")
         # The date is part of the key because a session window alone runs on past midnight.
         keys = [
             *VISITOR,
@@ -44,20 +58,28 @@ class LiveSessions(WindowedJob):
             F.session_window("event_time", f"{TIMEOUT_S} seconds"),
         ]
         merged = merge_fragments(fragments.dropDuplicates(["hit_id", "event_time"]), keys)
-        return self._shown(describe_sessions(merged))
+        finished = self._shown(describe_sessions(merged)).select(F.struct("*").alias("session"))
+        hit = F.struct(*VISITOR, "hit_id", "ts", "hit_type", "goal_no", "page_path", *self.tags)
+        return finished.unionByName(hits.select(hit.alias("hit")), allowMissingColumns=True)
+
+    def store_computed(self, rows: DataFrame, batch: str) -> None:
+        super().store_computed(rows.dropna(subset="session").select("session.*"), batch)
+        first_open = self._first_open_day()
+        hits = rows.select("hit.*").where(F.to_date("ts") >= first_open)
+        closed = [day for day in self.open_days.partitions() if day < first_open]
+        self.open_days.replace(hits, batch, closed)
 
     def result(self) -> DataFrame:
-        """The finished sessions, and those still open as they stand.
-
-        Days before that of the latest finished session are complete. The few days from there on are
-        sessionized from the inbox, which leaves the stream free to go on.
-        """
-        last_day = max(self.table.partitions(), default=str(date.min))
-        finished = self.table.read(day for day in self.table.partitions() if day < last_day)
-        received = self.spark.read.schema(SCHEMAS["hits"]).parquet(self.inbox)
-        recent = during(timely(received), Period.of(last_day, date.max))
+        """The finished sessions, and those of the open days as they stand."""
+        first_open = self._first_open_day()
+        finished = self.table.read(day for day in self.table.partitions() if day < first_open)
+        recent = self.open_days.read_days(Period.of(first_open, date.max))
         return finished.unionByName(self._shown(build_sessions(recent, self.tags)))
 
+    def _first_open_day(self) -> str:
+        """Days before that of the latest finished session are complete."""
+        return max(self.table.partitions(), default=str(date.min))
+
     def _shown(self, sessions: DataFrame) -> DataFrame:
         return sessions.withColumn("goals", goal_list()).select(
             "view_id", "visitor_id", "start_ts", "end_ts", *self.tags, "landing_page", "hit_count",

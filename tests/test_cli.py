@@ -1,11 +1,27 @@
+import pyarrow.parquet as pq
 import pytest
 
 from sitetally.cli import main
-from tests.support import sample_folder
+from sitetally.plans.bundle import read_bundles
+from sitetally.sources.schemas import SchemaError
+from sitetally.stores.placements import PlacementStore
+from sitetally.stores.visitors import VisitorStore
+from tests.awkward import write_tables
+from tests.small_world import SMALL_WORLD
+from tests.support import rows_of, sample_folder
 
+AUTUMN = "--start 2017-9-1 --end 2017-10-31"
 
-def run(command: str, out) -> None:
-    main([*command.split(), "--data", sample_folder("sf0.001"), "--out", str(out)])
+
+@pytest.fixture
+def small(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("small")
+    write_tables(folder, SMALL_WORLD)
+    return folder
+
+
+def run(command: str, out, data=None) -> None:
+    main([*command.split(), "--data", str(data or sample_folder("sf0.001")), "--out", str(out)])
 
 
 def lines_in(folder) -> list[str]:
@@ -33,3 +49,41 @@ def test_an_impossible_date_is_refused(tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("bundle --start 2017-11-01 --end 2017-11-31", tmp_path)
     assert "2017-11-31" in capsys.readouterr().err
+
+
+def test_a_brand_index_keeps_known_views_goals_and_exclusions(spark, small, tmp_path, caplog):
+    (small / "index.csv").write_text("a,b,c\nfirst,1,First\nsecond,2,Second\nthird,3,Third\n")
+    run(f"report overview {AUTUMN} --brand-index {small}/index.csv", tmp_path, small)
+    october = read_bundles(spark, str(tmp_path)).where("month_of_year = '201710'")
+    assert rows_of(october, "brand", "sessions", "kpi") == [("first", 3, 1), ("second", 1, 1)]
+    assert "view 3 (third) is new" in caplog.text and "view 1" not in caplog.text
+
+
+@pytest.mark.parametrize("command", ["report overview", "bundle", "feed"])
+def test_a_log_without_a_column_is_refused(spark, small, tmp_path, command):
+    pq.write_table(pq.read_table(small / "hits.parquet").drop("goal_no"), small / "hits.parquet")
+    with pytest.raises(SchemaError, match="goal_no should be int but is missing"):
+        run(f"{command} {AUTUMN}", tmp_path, small)
+
+
+def test_the_feed_takes_its_placement_names_from_a_synced_folder(spark, small, tmp_path):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    inbox.mkdir()
+    (inbox / "new.csv").write_text(SMALL_WORLD["placement_exports"][0]["file_text"])
+    (inbox / "empty.csv").touch()
+    run(f"load placements --batch today --exports {inbox}", store, small)
+    stored = PlacementStore(spark, str(store))
+    assert (stored.rejected.read().count(), stored.quarantine.read().count()) == (1, 1)
+
+    run(f"feed {AUTUMN}", tmp_path / "old", small)
+    run(f"feed {AUTUMN} --placement-store {store}", tmp_path / "new", small)
+    assert [",video," in str(lines_in(tmp_path / name)) for name in ("old", "new")] == [True, False]
+
+
+def test_erasing_lists_the_old_folders_that_must_go(spark, small, tmp_path, capsys):
+    (small / "ids.txt").write_text("1\n2\n3\n4\n")
+    run("load visitors --batch all", tmp_path, small)
+    run(f"erase --visitors {small}/ids.txt", tmp_path, small)
+    store = VisitorStore(spark, str(tmp_path))
+    assert rows_of(store.read(), "visitor_id") == [(5,), (6,)]
+    assert capsys.readouterr().out.split() == store.table.unused_folders() != []

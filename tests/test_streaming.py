@@ -1,18 +1,24 @@
 """Streaming jobs across restarts, failures and awkward batch boundaries."""
 
 import json
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from sitetally.cli import main
+from sitetally.plans.bundle import read_bundles
+from sitetally.runtime import MERGE_SESSIONS_EARLY
 from sitetally.sources.folders import Folder
 from sitetally.sources.tables import Tables
 from sitetally.streaming import results_sql
 from sitetally.streaming.signals import PaidMediaGoals, UnknownMediumAlerts
 from sitetally.streaming.upkeep import AdDelivery, DailyOverview, HitLanding
 from sitetally.streaming.windows import ActiveVisitors, CatalogPageviews, LiveSessions
+from tests.awkward import write_tables
+from tests.small_world import SMALL_WORLD, day
 from tests.support import assert_matches_sql, at, frame, goal, hit, rows_of, tables_of
 
 RESULTS = {
@@ -26,6 +32,30 @@ RESULTS = {
     PaidMediaGoals: results_sql.STREAM_PAID_MEDIA_GOALS,
 }
 
+# Worked out by hand from the small world: a condition, some columns and their rows.
+HAND_WORKED = {
+    HitLanding: ("true", "status", [("ok",)] * 18),
+    DailyOverview: (
+        "brand = 'site 1'",
+        "session_date sessions new_users pageviews kpi",
+        [(day("09-28"), 1, 1, 2, 0), (day("10-05"), 2, 1, 4, 1), (day("10-06"), 1, 1, 2, 0)],
+    ),
+    AdDelivery: ("true", "line_count ad_impressions", [(1, 10), (1, 30), (1, 50), (1, 200)]),
+    LiveSessions: ("true", "hit_count", [(1,), *[(2,)] * 6, (5,)]),
+    CatalogPageviews: ("true", "title pageviews", [("Home", 1)] * 5 + [("Offer", 1)] * 3),
+    ActiveVisitors: (
+        "hit_count > 2",
+        "window_start active_visitors hit_count",
+        [(at(f"10-05 {start}"), 1, 5) for start in ("09:40", "09:50", "10:00")],
+    ),
+    UnknownMediumAlerts: (
+        "true",
+        "medium alerted_at first_received_ts",
+        [("video referral", at("12-01 10:00"), at("09-28 10:00"))],
+    ),
+    PaidMediaGoals: ("true", "brand touch_ts campaign", [("site 2", at("10-05 15:00"), "Launch")]),
+}
+
 
 def new_job(job_type, tables, folder):
     return job_type(tables, str(folder / f"inbox-{job_type.name}"), str(folder))
@@ -46,9 +76,11 @@ def test_a_failure_after_any_write_loses_and_doubles_nothing(
 
     def publish_and_fail(folder, name, text):
         publish_text(folder, name, text)
-        # A delivery log is written anew on every attempt, with one partition for each batch.
-        is_table = name.removesuffix(".json").partition("-")[2].isdigit()
-        step = (folder.path, name if is_table else len(json.loads(text)["partitions"]))
+        if not name.endswith(".json"):
+            return
+        # A delivery log is written anew on every attempt, with the same partitions for one batch.
+        is_log = folder.path.split("/")[-2] in ("session_hits", "ad_line_versions")
+        step = (folder.path, len(json.loads(text)["partitions"]) if is_log else name)
         if step not in failed:
             failed.add(step)
             raise OSError("made-up failure")
@@ -64,8 +96,8 @@ def test_a_failure_after_any_write_loses_and_doubles_nothing(
     def run(job_type) -> None:
         tables = Tables(spark, awkward_folder)
         job = new_job(job_type, tables, tmp_path)
-        log, day = getattr(tables, job.input_table), F.to_date(job.arrival)
-        for delivery in (day <= "2017-10-02", day >= "2017-10-02"):
+        log, arrived = getattr(tables, job.input_table), F.to_date(job.arrival)
+        for delivery in (arrived <= "2017-10-02", arrived >= "2017-10-02"):
             with pytest.raises(StreamingQueryException, match="made-up failure"):
                 deliver(job, log.where(delivery))
             restart_until_done(job)
@@ -101,3 +133,40 @@ def test_ad_totals_do_not_depend_on_the_order_of_loads(spark, awkward_folder, tm
     for months in ([11], [9, 12], [10, 11]):
         deliver(job, tables.ad_stats.where(F.month("loaded_at").isin(months)))
     assert_matches_sql(job.result(), awkward_folder, results_sql.STREAM_AD_DELIVERY)
+
+
+def test_loads_and_streams_share_a_folder_and_survive_a_new_checkpoint(spark, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    data.mkdir()
+    write_tables(data, SMALL_WORLD)
+    folders = ["--data", str(data), "--out", str(out)]
+
+    def load(table: str) -> None:
+        main(["load", table, "--batch", "0", *folders])
+
+    def stream(job_type) -> None:
+        job = new_job(job_type, Tables(spark, str(data)), out)
+        log, early = getattr(job.tables, job.input_table), F.to_date(job.arrival) <= "2017-10-06"
+        deliver(job, log.where(early))
+        shutil.rmtree(f"{job.folder}/checkpoint")
+        deliver(job, log.where(~early))
+        condition, columns, rows = HAND_WORKED[job_type]
+        assert rows_of(job.result().where(condition), *columns.split()) == rows, job.name
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        list(pool.map(load, ["hits", "sessions", "visitors", "ad-lines", "placements"]))
+        list(pool.map(stream, HAND_WORKED))
+
+    period = ["--start", "2017-12-1", "--end", "2017-12-31"]
+    main(["report", "overview", "--hit-store", str(out / "live-hits"), *period, *folders])
+    assert rows_of(read_bundles(spark, str(out)), "brand", "pageviews") == [("site 2", 2)]
+
+
+def test_sessions_are_merged_before_the_shuffle_in_any_spark_session(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set(MERGE_SESSIONS_EARLY, "false")
+    job = new_job(LiveSessions, tables_of(plain), tmp_path)
+    frame(plain, "hits", [hit(1, "10-05 10:00")]).write.parquet(job.inbox)
+    query = job.start()
+    query.awaitTermination()
+    assert query._jsq.explainInternal(False).count("MergingSessions") == 2
