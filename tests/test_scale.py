@@ -1,24 +1,60 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from sitetally import REPORTS, Tables, run_report
+from sitetally import REPORTS, Period, Tables, run_report, runtime, write_bundle, write_feed
+from sitetally.drilldown.traffic import hit_sessions
+from sitetally.operators.graphs import weighted_sums
 from sitetally.operators.lookups import with_placement
+from sitetally.operators.pageviews import count_pageviews, counted_pageviews
+from sitetally.operators.segments import indexed_sessions
 from sitetally.operators.sessions import slot_fragments
+from sitetally.plans.custom import custom_reports
+from sitetally.plans.engagement import goal_completions
 from sitetally.plans.mediums import clean_medium
 from sitetally.runtime import materialize, releasing_intermediates, shared_folder
-from tests.support import extract, frame, hit, rows_of, sample_folder, settings, tables_of
+from sitetally.stores.ad_lines import AdLineStore
+from tests.small_world import SMALL_WORLD
+from tests.support import brand, extract, frame, hit, rows_of, sample_folder, settings, tables_of
+
+# Sizes at which a few megabytes are planned as a cluster would plan terabytes.
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+}
 
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(plan: str, table: str = "hits.parquet") -> list[str]:
+    return [line for line in plan.splitlines() if "FileScan" in line and table in line]
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of everything that is written during the test."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def note_and_start(writer, rows):
+        plans.append(plan_of(rows))
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_start)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
 def copies(rows, count: int):
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(count))))
 
@@ -57,12 +93,7 @@ def test_a_hot_lookup_key_is_split_when_the_lookup_is_too_large_to_broadcast(spa
     ad = F.when(F.col("id") % 3 > 0, "(not set)").otherwise(F.col("id").cast("string"))
     rows = spark.range(60_000, numPartitions=8).select(F.xxhash64("id"), ad.alias("ad_content"))
     placements = spark.range(1000).selectExpr("string(id) AS placement_id", "'x' AS placement")
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with settings(spark, small_cluster):
+    with settings(spark, SCALED_DOWN):
         joined = with_placement(rows, placements)
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
@@ -101,3 +132,89 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("write", [write_bundle, write_feed])
+def test_a_bundle_or_feed_scans_its_period_three_times(
+    spark, awkward_folder, tmp_path, written_plans, write
+):
+    before = set(Path(shared_folder(spark)).iterdir())
+    write(Tables(spark, awkward_folder), Period.month("201710"), str(tmp_path))
+    scans = scans_of("\n".join(written_plans))
+    assert sum("GreaterThanOrEqual(ts,2017-10-01" in scan for scan in scans) == 3 == len(scans) - 1
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
+def test_goals_and_referrals_sessionize_once(spark, awkward_folder, written_plans):
+    tables = Tables(spark, awkward_folder)
+    results = goal_completions(spark, tables), run_report(tables, "partner_a", with_referrals=True)
+    assert [len(scans_of(plan)) for plan in written_plans] == [2, 3]
+    assert [len(scans_of(plan_of(result))) for result in results] == [1, 0]
+
+
+def test_only_views_with_an_exclusion_are_scanned_for_it(spark, awkward_folder, written_plans):
+    scans = scans_of(plan_of(run_report(Tables(spark, awkward_folder), "pages")))
+    filters = [re.search(r"(Not\()?In\(view_id, \[1,4,5\]", scan)[1] for scan in scans]
+    assert sorted(filters, key=bool) == [None, None, "Not("]
+
+
+def test_custom_reports_read_only_what_their_definitions_ask_for(
+    spark, awkward_folder, written_plans
+):
+    definition = {**SMALL_WORLD["report_definitions"][0], "metrics": ["sessions"]}
+    definitions = frame(spark, "report_definitions", [definition])
+    report = custom_reports(spark, Tables(spark, awkward_folder, report_definitions=definitions))
+    scans = scans_of(plan_of(report))
+    for wanted in ("EqualTo(view_id,1)", "GreaterThanOrEqual(ts,2017-10-01", "(ts,2017-10-31T23"):
+        assert scans and all(wanted in scan and "keyword" not in scan for scan in scans)
+
+
+def test_ad_lines_are_looked_up_by_the_ids_of_a_batch(spark, tmp_path, written_plans, monkeypatch):
+    store, lines = AdLineStore(spark, str(tmp_path)), SMALL_WORLD["ad_stats"]
+    store.apply(frame(spark, "ad_stats", lines[:4]), "first")
+    kind, plans = type(spark.range(0)), []
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    store.apply(frame(spark, "ad_stats", lines[4:]), "second")
+    (scan,) = scans_of("\n".join(plans + written_plans), "/ad_lines/")
+    assert "GreaterThanOrEqual(stat_id,4)" in scan
+
+
+def test_a_burst_in_one_slot_is_split_where_hits_are_joined_by_slot(spark):
+    visitor = F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id"))
+    fixed = {**hit(1, "10-05 10:00", page_title="x"), "goal_no": 0}
+    hits = materialize(
+        spark.range(60_000, numPartitions=8)
+        .withColumns({name: F.lit(value) for name, value in fixed.items()})
+        .withColumns({"hit_id": F.xxhash64("id"), "visitor_id": visitor})
+        .withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+        .withColumn("page_path", F.when(F.col("id") == 0, "/hcp/").otherwise("/"))
+    )
+    tables = tables_of(spark, brands=[brand(exclude_path="/hcp/")]).replacing(hits=hits)
+    sessions = materialize(indexed_sessions(tables))
+    with settings(spark, SCALED_DOWN):
+        pageviews = counted_pageviews(hits, F.broadcast(tables.brands), sessions=sessions)
+        counted, placed = count_pageviews(pageviews, ["page"]), hit_sessions(spark, tables)
+        assert rows_of(counted) == [("/", 59_999)] and len(placed.collect()) == 60_000
+        assert "skew=true" in plan_of(counted) and "skew=true" in plan_of(placed)
+
+
+def test_a_long_iteration_keeps_only_a_few_tables(spark, monkeypatch):
+    shared, alive, store = Path(shared_folder(spark)), [], runtime._store
+    before = set(shared.iterdir())
+
+    def count_and_store(*arguments):
+        alive.append(len(set(shared.iterdir()) - before))
+        return store(*arguments)
+
+    monkeypatch.setattr(runtime, "_store", count_and_store)
+    nodes = spark.range(2).selectExpr("1 AS view_id", "id AS node", "1 AS seed")
+    edges = nodes.selectExpr("view_id", "node AS src", "1 - node AS dst", "0.4D AS weight")
+    values = [row.value for row in weighted_sums(nodes, edges).collect()]
+    assert values == pytest.approx([1 / 0.6] * 2) and len(alive) > 5 and max(alive) == 3
+
+
+def test_tables_made_side_by_side_are_released_with_their_block(spark):
+    with releasing_intermediates():
+        (files,) = runtime.side_by_side(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert files and not any(Path(urlparse(path).path).exists() for path in files)
