@@ -8,8 +8,8 @@ Documents that share a band are *suspects*. Pairs of them are never listed. They
    compared with itself and with its neighbours in a binary tree. That takes linear time, and
    connects nearly all of even a huge group of near copies.
 3. A bucket that still holds several components then has all pairs across them verified, and is
-   thereby settled exactly. Only the documents that pass travel again with their texts, once for each
-   block in which they have a partner, however many bands they share with it.
+   thereby settled exactly. A pair counts only in the first band that it shares. Only the documents
+   that pass travel again with their texts, once for each block in which they have a partner.
 """
 
 from dataclasses import dataclass
@@ -92,7 +92,7 @@ def _collisions(distinct: DataFrame, minhash: MinHash) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(minhash.bands)
     ]
-    members = distinct.select("doc_id", F.explode(F.array(*buckets)).alias("bucket"))
+    members = distinct.select("doc_id", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     ranges = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("to"))
     shared = ranges.where(F.col("hub") < F.col("to")).drop("to")
     return join_summary(members, shared, ["bucket"])
@@ -112,7 +112,8 @@ def _suspects(
 
 
 def _deal(hands: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), hands)
+    """Hands are ranges of one hash, so a chunk of a huge bucket overlaps only a few blocks."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64("doc_id"), 32) * hands, 32)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -130,7 +131,8 @@ def _mixed_tiles(collisions: DataFrame, labelled: DataFrame, sizes: TileSizes) -
     """Tiles that bring together any two members of a bucket that are in different components.
 
     A bucket's largest component and its other members are cut into chunks separately. A tile is
-    two chunks, of which at least one is of the others.
+    two chunks, of which at least one is of the others. The pairs within such a chunk belong to
+    just one of its tiles, its ``home``.
     """
     block = F.xxhash64("anchor", "part").alias("block")
     sketches = labelled.select("doc_id", "component", block, *SKETCH)
@@ -153,7 +155,8 @@ def _mixed_tiles(collisions: DataFrame, labelled: DataFrame, sizes: TileSizes) -
         .withColumn("chunk", F.when(is_major, minor + _deal(major)).otherwise(_deal(minor)))
         .withColumn("partner", F.explode(partners))
         .where(F.col("partner") != F.col("chunk"))
-        .select("doc_id", F.xxhash64("bucket", *_unordered("chunk", "partner")).alias("tile"))
+        .withColumn("tile", F.xxhash64("bucket", *_unordered("chunk", "partner")))
+        .select("doc_id", "tile", "band", "chunk", (F.col("partner") == minor).alias("home"))
         .join(sketches, "doc_id")
     )
 
@@ -162,11 +165,14 @@ def _unordered(one: str, other: str) -> tuple[Column, Column]:
     return F.least(one, other), F.greatest(one, other)
 
 
+def _signatures(tile: pa.RecordBatch) -> np.ndarray:
+    return flatten(tile["signature"])[0].reshape(len(tile), -1)
+
+
 def _open_pairs(tile: pa.RecordBatch, minhash: MinHash) -> np.ndarray:
     """The matrix of pairs that may be linked, and are not yet known to be connected."""
-    signatures = flatten(tile["signature"])[0].reshape(len(tile), -1)
     component = tile["component"].to_numpy()
-    plausible = minhash.plausible(signatures, tile["n_shingles"].to_numpy())
+    plausible = minhash.plausible(_signatures(tile), tile["n_shingles"].to_numpy())
     return plausible & (component[:, None] != component)
 
 
@@ -174,9 +180,12 @@ def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     """Send each document to the ``tile`` of its own block and of any that has a partner for it."""
 
     def partner_blocks(tile: pa.RecordBatch) -> np.ndarray:
-        rows, partners = np.nonzero(_open_pairs(tile, minhash))
-        if not len(rows):
+        pairs = _open_pairs(tile, minhash)
+        if not pairs.any():
             return np.zeros((0, 3), np.int64)
+        chunk, band = tile["chunk"].to_numpy(), tile["band"].to_numpy().min()
+        pairs &= (chunk[:, None] != chunk) | tile["home"].to_numpy(False)
+        rows, partners = minhash.without_earlier_bands(_signatures(tile), band, *np.nonzero(pairs))
         blocks, block_of = np.unique(tile["block"].to_numpy(), return_inverse=True)
         visited = np.zeros((len(tile), len(blocks)), bool)
         visited[rows, block_of[partners]] = True
