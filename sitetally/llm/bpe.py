@@ -23,7 +23,6 @@ from sitetally.llm.tasks import MIB, PerWorker, map_texts
 # The published split pattern of the rank files. No merge crosses from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
-REPLAY_BYTES = 8 * MIB
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,7 +47,7 @@ def encode(
         ids, bounds = unnest(lexicon.get().encode(texts))
         return [np.diff(bounds), cut(ids.to_numpy().view(ID_TYPE), bounds)]
 
-    return map_texts(docs, "text", packed_ids, "n_tokens long, ids binary", carry, REPLAY_BYTES)
+    return map_texts(docs, "text", packed_ids, "n_tokens long, ids binary", carry)
 
 
 def decode(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.llm.buffers import bounds_of, cut, flatten, lower_ascii, nest
-from sitetally.llm.tasks import MIB, text_portions
+from sitetally.llm.tasks import MIB, map_batches, text_portions
 from sitetally.runtime import materialize
 
 SALTS = 256
@@ -37,7 +37,7 @@ def exact_duplicates(
     of every group is ``kept``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    local = texts.mapInArrow(_merge_batches, "content binary, ids array<long>").select(
+    local = map_batches(texts, _merge_batches, "content binary, ids array<long>").select(
         "content",
         F.sort_array("ids", asc=False).alias("ids"),
         digest(F.col("content")).alias("digest"),

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from sitetally.llm.buffers import bounds_of, nest, owners_of, split_words
 from sitetally.llm.lattice import Lattice
-from sitetally.llm.tasks import MIB, PerWorker, map_texts, text_portions
+from sitetally.llm.tasks import MIB, PerWorker, map_batches, map_texts, text_portions
 from sitetally.runtime import materialize
 
 SMOOTHING = 0.1
@@ -163,9 +163,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
                 }
             )
 
-    counts = texts.select("held_out", F.col("text").cast("binary")).mapInArrow(
-        count_portions, "word binary, seen long, trained long"
-    )
+    contents = texts.select("held_out", F.col("text").cast("binary"))
+    counts = map_batches(contents, count_portions, "word binary, seen long, trained long")
     return counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("seen", "trained")))
 
 

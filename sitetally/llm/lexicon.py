@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sitetally.llm.buffers import byte_class, concatenate_lists, cut, flatten
+from sitetally.llm.buffers import byte_class, concatenate_lists, cut, flatten, portions
 
-KNOWN_BYTES = 24 << 20
+KNOWN_BYTES = 16 << 20
+NEW_WORD_BYTES = 1 << 20
 SEPARATORS = byte_class(rb"[ \n]")
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 WIDE_SPACE_BYTES = byte_class(rb"[\xC2\x80\x81\x9A\xA0]")
@@ -36,7 +37,8 @@ class Lexicon:
         places[new] = len(self._words) + np.arange(new.sum())
         added = coded.dictionary.filter(new)
         self._words = pa.concat_arrays([self._words, added])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(added)])
+        shares = (added[rows] for rows in portions(flatten(added)[1], NEW_WORD_BYTES))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, shares)])
         self._uses = np.append(self._uses, np.zeros(len(added), np.int64))
         self._uses[places] += np.bincount(coded.indices.to_numpy(), minlength=len(places))
 

@@ -14,6 +14,9 @@ from sitetally.llm.buffers import flatten, portions
 
 MIB = 1 << 20
 PORTION_BYTES = 4 * MIB
+# A batch ends with the row that exceeds this, which still leaves it within two portions.
+BATCH_BYTES = 15 * MIB // 2
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class PerWorker[T]:
@@ -39,6 +42,18 @@ def text_portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
     for batch in batches:
         for rows in portions(flatten(batch.columns[-1])[1], size):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
+
+
+def map_batches(rows: DataFrame, apply: Callable, returns: StructType | str) -> DataFrame:
+    """``mapInArrow`` on batches of bounded bytes, unless the session names a bound of its own.
+
+    Spark's default would have every task hold several copies of up to 64 MiB of texts.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(apply, returns)
 
 
 def map_texts(
@@ -68,8 +83,8 @@ def map_texts(
             ]
             yield pa.record_batch([*part.columns[:-1], *results], names=schema.names)
 
-    inputs = rows.select(*carried, content)
-    return inputs.toDF(*(f"c{n}" for n in range(len(carried) + 1))).mapInArrow(apply, schema)
+    inputs = rows.select(*carried, content).toDF(*(f"c{n}" for n in range(len(carried) + 1)))
+    return map_batches(inputs, apply, schema)
 
 
 def map_groups(
@@ -88,7 +103,7 @@ def map_groups(
                 yield pa.record_batch(list(columns), names=list(names))
 
     ordered = rows.repartition(key).sortWithinPartitions(key)
-    return ordered.mapInArrow(apply, ", ".join(f"{name} long" for name in names))
+    return map_batches(ordered, apply, ", ".join(f"{name} long" for name in names))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[pa.RecordBatch]]:

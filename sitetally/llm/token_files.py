@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from sitetally.llm.buffers import bounds_of, cut, flatten, nest, portions, unnest
 from sitetally.llm.huffman import HuffmanCode, code_lengths
 from sitetally.llm.lexicon import Lexicon, can_cut
-from sitetally.llm.tasks import PORTION_BYTES, PerWorker, map_texts, text_portions
+from sitetally.llm.tasks import PORTION_BYTES, PerWorker, map_batches, map_texts, text_portions
 from sitetally.operators.joins import broadcast_if_few
 from sitetally.runtime import materialize, releasing_intermediates
 
@@ -104,7 +104,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_id: int | None = None
             if wanted:
                 yield _unpack_frame(frame, code.get(), wanted[0], wanted[-1] + 1)
 
-    return frames.join(parts, "part").mapInArrow(unpack, DOCUMENTS)
+    return map_batches(frames.join(parts, "part"), unpack, DOCUMENTS)
 
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
