@@ -9,7 +9,8 @@ Documents that share a band are *suspects*. Pairs of them are never listed. They
    connects nearly all of even a huge group of near copies.
 3. A bucket that still holds several components then has all pairs across them verified, and is
    thereby settled exactly. A pair counts only in the first band that it shares. Only the documents
-   that pass travel again with their texts, once for each block in which they have a partner.
+   that pass travel again with their texts, once for each block in which they have a partner. For
+   this, those still unlinked get blocks of their own, so a few of them cost a large group little.
 """
 
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from sitetally.operators.joins import broadcast_if_few, join_summary
 from sitetally.runtime import materialize
 
 SKETCH = ["n_shingles", "signature"]
+# A block of which this many must visit another goes whole, since other bands would add the rest.
+CROWD = 8
 
 
 @dataclass(frozen=True)
@@ -60,9 +63,9 @@ def near_duplicates(
     suspects = _suspects(collisions, distinct, texts, sizes)
     early = connected_components(_confirm(_tree_tiles(suspects), minhash))
 
-    labelled = _with_component(suspects, early)
-    visits = materialize(_verify(_mixed_tiles(collisions, labelled, sizes), minhash))
-    late = _confirm(labelled.join(visits, "doc_id"), minhash)
+    labelled = materialize(_regrouped(_with_component(suspects, early), sizes))
+    visits = _verify(_mixed_tiles(collisions, labelled, sizes), labelled, minhash)
+    late = _confirm(suspects.join(visits, "doc_id"), minhash)
     components = connected_components(copies.union(early).union(late))
     return _with_component(sketches, components).select(
         "doc_id",
@@ -93,8 +96,8 @@ def _collisions(distinct: DataFrame, minhash: MinHash) -> DataFrame:
         for band in range(minhash.bands)
     ]
     members = distinct.select("doc_id", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-    ranges = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("to"))
-    shared = ranges.where(F.col("hub") < F.col("to")).drop("to")
+    ends = F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")
+    shared = members.groupBy("bucket").agg(*ends).where(F.col("hub") < F.col("last")).drop("last")
     return join_summary(members, shared, ["bucket"])
 
 
@@ -104,11 +107,22 @@ def _suspects(
     """Each suspect's sketch and text, and its block: a ``part`` of those around one ``anchor``."""
     anchors = collisions.groupBy("doc_id").agg(F.min("hub").alias("anchor"))
     anchored = materialize(anchors.join(distinct.drop("digest"), "doc_id"))
-    load = F.greatest(F.col("n_shingles") / sizes.block_shingles, F.lit(1 / sizes.block_documents))
-    parts = anchored.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("parts"))
-    placed = join_summary(anchored, parts, ["anchor"]).withColumn("part", _deal(F.col("parts")))
     wanted = texts.join(broadcast_if_few(anchored.select("doc_id")), "doc_id", "left_semi")
-    return materialize(placed.drop("parts").join(wanted.distinct(), "doc_id"))
+    return materialize(_with_part(anchored, ["anchor"], sizes).join(wanted.distinct(), "doc_id"))
+
+
+def _regrouped(suspects: DataFrame, sizes: TileSizes) -> DataFrame:
+    """Each suspect's ``block`` among the linked, or the unlinked, of its anchor."""
+    marked = suspects.withColumn("linked", F.col("component") != F.col("doc_id"))
+    placed = _with_part(marked, ["anchor", "linked"], sizes)
+    block = F.xxhash64("anchor", "linked", "part").alias("block")
+    return placed.select("doc_id", "component", block, *SKETCH)
+
+
+def _with_part(rows: DataFrame, group: list[str], sizes: TileSizes) -> DataFrame:
+    load = F.greatest(F.col("n_shingles") / sizes.block_shingles, F.lit(1 / sizes.block_documents))
+    parts = rows.groupBy(*group).agg(F.ceil(F.sum(load)).alias("parts"))
+    return join_summary(rows, parts, group).withColumn("part", _deal(F.col("parts"))).drop("parts")
 
 
 def _deal(hands: Column) -> Column:
@@ -134,9 +148,7 @@ def _mixed_tiles(collisions: DataFrame, labelled: DataFrame, sizes: TileSizes) -
     two chunks, of which at least one is of the others. The pairs within such a chunk belong to
     just one of its tiles, its ``home``.
     """
-    block = F.xxhash64("anchor", "part").alias("block")
-    sketches = labelled.select("doc_id", "component", block, *SKETCH)
-    members = collisions.join(sketches.select("doc_id", "component"), "doc_id").drop("hub")
+    members = collisions.join(labelled.select("doc_id", "component"), "doc_id").drop("hub")
     mixed = (
         members.groupBy("bucket", "component")
         .count()
@@ -157,7 +169,7 @@ def _mixed_tiles(collisions: DataFrame, labelled: DataFrame, sizes: TileSizes) -
         .where(F.col("partner") != F.col("chunk"))
         .withColumn("tile", F.xxhash64("bucket", *_unordered("chunk", "partner")))
         .select("doc_id", "tile", "band", "chunk", (F.col("partner") == minor).alias("home"))
-        .join(sketches, "doc_id")
+        .join(labelled, "doc_id")
     )
 
 
@@ -176,7 +188,7 @@ def _open_pairs(tile: pa.RecordBatch, minhash: MinHash) -> np.ndarray:
     return plausible & (component[:, None] != component)
 
 
-def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:
+def _verify(tiles: DataFrame, labelled: DataFrame, minhash: MinHash) -> DataFrame:
     """Send each document to the ``tile`` of its own block and of any that has a partner for it."""
 
     def partner_blocks(tile: pa.RecordBatch) -> np.ndarray:
@@ -190,12 +202,16 @@ def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:
         visited = np.zeros((len(tile), len(blocks)), bool)
         visited[rows, block_of[partners]] = True
         rows, others = np.nonzero(visited)
-        ids = tile["doc_id"].to_numpy()
-        return np.column_stack([ids[rows], blocks[block_of[rows]], blocks[others]])
+        routes = block_of[rows] * len(blocks) + others
+        whole = np.bincount(routes)[routes] >= CROWD
+        visitors = np.where(whole, blocks[block_of[rows]], tile["doc_id"].to_numpy()[rows])
+        return np.unique(np.column_stack([whole, visitors, blocks[others]]), axis=0)
 
-    visits = map_groups(tiles, "tile", partner_blocks, ["doc_id", "block", "other"])
+    visits = map_groups(tiles, "tile", partner_blocks, ["whole", "visitor", "other"]).distinct()
+    names = F.posexplode(F.array("doc_id", "block")).alias("whole", "visitor")
     tile = F.xxhash64(*_unordered("block", "other")).alias("tile")
-    return visits.select("doc_id", tile).distinct()
+    called = labelled.select("*", names).join(visits, ["whole", "visitor"])
+    return called.select("doc_id", "component", tile).distinct()
 
 
 def _confirm(tiles: DataFrame, minhash: MinHash) -> DataFrame:
@@ -209,7 +225,8 @@ def _confirm(tiles: DataFrame, minhash: MinHash) -> DataFrame:
         roots = _roots(minhash.linked(minhash.shingle_sets(tile["text"].take(involved))))
         return np.column_stack([component, component[roots]])[component != component[roots]]
 
-    return map_groups(tiles.select("tile", "component", *SKETCH, "text"), "tile", forest, ["a", "b"])
+    members = tiles.select("tile", "component", *SKETCH, "text")
+    return map_groups(members, "tile", forest, ["component", "root"])
 
 
 def _roots(adjacent: np.ndarray) -> np.ndarray:
