@@ -2,7 +2,7 @@
 
 One zstandard dictionary is built from each class. A text is compressed with both, in short pieces,
 because in one long frame its own history would soon outweigh either dictionary. A logistic curve
-turns the normalised difference of the two sizes into a probability. The curve also sees the plain
+turns the normalised difference of the two sizes into a probability. The curve also sees the worse
 compression ratio: text that only repeats itself needs no dictionary, so its difference is about 0.
 """
 
@@ -59,7 +59,7 @@ class QualityModel:
         """The rows that score at least ``threshold``, with all their columns unchanged."""
         wrapped = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
         good = self.score(wrapped, ("row", "text")).where(F.col("score") >= threshold)
-        return good.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+        return good.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 @releasing_intermediates()
@@ -105,11 +105,15 @@ def _pieces(text: bytes, size: int) -> list[bytes]:
 
 
 def _dictionaries(texts: np.ndarray, good: np.ndarray) -> tuple[bytes, bytes]:
-    """Two dictionaries of one size, so that the larger class has no advantage."""
-    classes = [
-        [piece for text in own if text for piece in _pieces(text, TRAINING_PIECE_BYTES)]
-        for own in (texts[good], texts[~good])
-    ]
+    """Two dictionaries of one size, so that the larger class has no advantage.
+
+    A line counts once, and not at all if both classes have it. Otherwise boilerplate that gets
+    into only one dictionary would decide about every short text that carries it.
+    """
+    lines = [dict.fromkeys(b"\n".join(own).splitlines()) for own in (texts[good], texts[~good])]
+    shared = lines[0].keys() & lines[1].keys()
+    telling = (b"\n".join(line for line in own if line not in shared) for own in lines)
+    classes = [_pieces(text, TRAINING_PIECE_BYTES) for text in telling]
     least = min(sum(map(len, pieces)) for pieces in classes)
     size = min(DICTIONARY_BYTES, max(least, LEAST_TRAINING_BYTES) // 2)
 
@@ -143,7 +147,8 @@ def _evidence(compressors: list[zstandard.ZstdCompressor], texts: Sequence[bytes
         row[2] = len(text) + EMPTY_FRAME_BYTES
     as_good, as_bad, plain = sizes.T
     difference = (as_bad - as_good) / (as_bad + as_good)
-    return np.column_stack([np.ones(len(texts)), difference, np.log(as_good / plain)])
+    ratio = np.maximum(as_good, as_bad) / plain
+    return np.column_stack([np.ones(len(texts)), difference, np.log(ratio)])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

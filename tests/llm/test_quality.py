@@ -34,6 +34,16 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     assert before == after
 
 
+def test_boilerplate_that_both_classes_carry_condemns_no_text(spark):
+    folder = sample_folder("sf0.001")
+    labels = read_table(spark, folder, "labels")
+    notice = "A made-up notice, which every bad text and only a few good ones end with."
+    carries = (F.col("quality") == 0) | (F.col("doc_id") % 10 == 0)
+    text = F.concat_ws("\n", "text", F.when(carries, notice))
+    docs = read_table(spark, folder, "documents").join(labels, "doc_id").withColumn("text", text)
+    assert not any(b"made-up" in each for each in fit_quality_model(docs, labels).dictionaries)
+
+
 def test_odd_rows_are_learned_from_and_scored(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     labels = [*((n, n % 2) for n in range(12)), (4, 1), (4, 1), (None, 1), (5, None), (6, 7)]
