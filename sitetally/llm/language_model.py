@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sitetally.llm.buffers import bounds_of, nest, owners_of, split_words
+from sitetally.llm.buffers import bounds_of, in_parts, nest, owners_of, split_words
 from sitetally.llm.lattice import Lattice
 from sitetally.llm.tasks import MIB, PerWorker, map_batches, map_texts, text_portions
 from sitetally.runtime import materialize
@@ -36,6 +36,8 @@ COMMON_WORDS = 1 << 18
 COMMON_WORD_BYTES = 32
 COUNT_BYTES = 8 * MIB
 LATTICE_BYTES = 256 << 10
+# Learning keeps every step of a lattice, so it takes a longer word in parts. Scoring never does.
+TRAINING_WORD_BYTES = 4096
 FIGURES = ("n_known", "base_score", "score")
 
 
@@ -88,7 +90,8 @@ class PieceModel:
         def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uses = np.zeros(size)
             for words in text_portions(batches, LATTICE_BYTES):
-                uses += lattice.get().expected_uses(words["spelt"], words["trained"].to_numpy())
+                parts, word_of = in_parts(words["spelt"], TRAINING_WORD_BYTES)
+                uses += lattice.get().expected_uses(parts, words["trained"].to_numpy()[word_of])
             used = np.flatnonzero(uses)
             yield pa.record_batch({"piece": used, "uses": uses[used]})
 
@@ -177,11 +180,11 @@ def _score_words(vocabulary: DataFrame, model: PieceModel, smoothed_total: float
         F.log10((F.col("trained") + SMOOTHING) / smoothed_total).alias("base_score"),
     )
 
-    def log10_marginals(words: pa.Array) -> list[np.ndarray]:
+    def marginals(words: pa.Array) -> list[np.ndarray]:
         return [lattice.get().log_marginals(words) / math.log(10)]
 
     spelt = counted.select("*", _spelt())
-    return map_texts(spelt, "spelt", log10_marginals, "score double", counted.columns, LATTICE_BYTES)
+    return map_texts(spelt, "spelt", marginals, "score double", counted.columns, LATTICE_BYTES)
 
 
 def _sum_over_words(texts: DataFrame, words: DataFrame, common_words: int) -> DataFrame:

@@ -51,7 +51,9 @@ class Lattice:
             np.add.at(uses, pieces, carried)
         return uses
 
-    def _advance(self, data: np.ndarray, bounds: np.ndarray, forward: np.ndarray) -> Iterator[tuple]:
+    def _advance(
+        self, data: np.ndarray, bounds: np.ndarray, forward: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """Fill ``forward``, and give each step's edges with their share of the node they end at."""
         lengths = np.diff(bounds)
         longest_first = np.argsort(-lengths, kind="stable")
