@@ -61,7 +61,7 @@ def write_token_files(
     """Tokenize every text, append ``end_id``, and write the stream into the new ``folder``.
 
     A null or empty text is the end id alone, and the spelling of a special token is plain text.
-    Rows without an id come first; rows that share one are all written, in the order of their ids.
+    Rows without an id come first; rows that share one are all written, ordered by their tokens.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -74,7 +74,9 @@ def write_token_files(
     code_table = pa.table({"token_id": np.arange(size), "count": counts, "bits": lengths})
     spark.createDataFrame(code_table, CODE).coalesce(1).write.parquet(f"{folder}/code")
 
-    ordered = tokenized.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    # The first tokens let a range end among the rows of one id, should it have very many.
+    ranges = tokenized.repartitionByRange("doc_id", F.substring("ids", 1, 64))
+    ordered = ranges.sortWithinPartitions("doc_id", "ids")
     frames = _pack_frames(ordered, lengths, id_type, block_tokens, frame_tokens)
     frames.write.options(**ROW_GROUP).parquet(f"{folder}/frames", compression="none")
 
@@ -198,7 +200,9 @@ def _pack_frames(
     return ordered.mapInArrow(pack, FRAMES)
 
 
-def _unpack_frame(frame: pa.StructScalar, code: HuffmanCode, first: int, end: int) -> pa.RecordBatch:
+def _unpack_frame(
+    frame: pa.StructScalar, code: HuffmanCode, first: int, end: int
+) -> pa.RecordBatch:
     """The frame's documents ``first`` up to ``end``."""
     block = frame["block_tokens"].as_py()
     bounds = bounds_of(frame["doc_tokens"].values.to_numpy())[first : end + 1]
