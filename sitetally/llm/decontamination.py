@@ -9,8 +9,9 @@ documents. The documents are never shuffled.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +99,8 @@ class _Matcher:
         # The nearest marked state on each state's path of suffix links.
         self.marked = [ROOT] * len(automaton.link)
         for state in np.argsort(automaton.longest)[1:].tolist():
-            self.marked[state] = state if state in self.marks else self.marked[automaton.link[state]]
+            above = self.marked[automaton.link[state]]
+            self.marked[state] = state if state in self.marks else above
 
     def match(self, texts: pa.Array) -> list:
         words = split_words(texts, WORD_BYTES)
@@ -155,7 +157,7 @@ def _match(docs: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
         rows = _match_block(passes.step(rows) if number else rows, block, limits)
 
     lengths = F.transform("spans", lambda span: span["end_word"] - span["first_word"])
-    counted = rows.withColumn("n_hit", F.aggregate(lengths, F.lit(0).cast("long"), _add))
+    counted = rows.withColumn("n_hit", F.aggregate(lengths, F.lit(0).cast("long"), add))
     enough = 100 * F.col("n_hit") >= limits.document_percent * F.col("n_words")
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
@@ -175,7 +177,9 @@ def _match_block(rows: DataFrame, block: pa.Table, limits: Limits) -> DataFrame:
     matcher = PerWorker(
         rows.sparkSession, _Matcher, ids, texts, limits.match_words, limits.item_coverage
     )
-    found = map_texts(rows, "row.text", lambda some: matcher.get().match(some), MATCHES, rows.columns)
+    found = map_texts(
+        rows, "row.text", lambda some: matcher.get().match(some), MATCHES, rows.columns
+    )
     return _with_merged_spans(found, F.concat("spans", "block_spans")).select(
         "row",
         "n_words",
@@ -185,10 +189,6 @@ def _match_block(rows: DataFrame, block: pa.Table, limits: Limits) -> DataFrame:
     )
 
 
-def _add(total: Column, value: Column) -> Column:
-    return total + value
-
-
 def _with_merged_spans(rows: DataFrame, spans: Column) -> DataFrame:
     """With starts and ends sorted apart, there is a gap wherever a start exceeds the end before."""
     apart = rows.withColumns({name: F.sort_array(spans[name]) for name in (*FIRSTS, *ENDS)})

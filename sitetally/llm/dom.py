@@ -176,7 +176,7 @@ class Forest(HTMLParser):
         self._ends.append(root)
         self._open, self._open_tags, self._pending_links = [_Open("", root)], Counter(), 0
         self.reset()
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
         # What the parser still holds is text, or else a tag or comment that the page cuts short.
         if not UNFINISHED_MARKUP.match(self.rawdata):
             self.close()

@@ -70,9 +70,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as shards, and give each one's shard as read back."""
     target = new_folder(spark, "shards")
     written = write_shards(read_table(spark, folder, "documents"), target)
-    placed = written.select("doc_id", text_bytes().alias("n_bytes"), "shard")
-    shards = list_shards(spark, target)
-    return placed.join(broadcast_if_few(shards), "shard").select("doc_id", "n_bytes", *shards.columns)
+    shards = broadcast_if_few(list_shards(spark, target))
+    placed = written.select("doc_id", text_bytes().alias("n_bytes"), "shard").join(shards, "shard")
+    return placed.select("doc_id", "n_bytes", *shards.columns)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

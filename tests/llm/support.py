@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "Same Words Twice",
     "same words twice",
     "It's  spaced   oddly ,\n\n\nwe'll see  \n",
-    "Ünïcödé ẞ İ 日本語 🙂  wide  　 spaces \x85 \x1c\x00 end",
+    "Ünïcödé ẞ İ 日本語 🙂  wide  \u3000 spaces \x85 \x1c\x00 end",
     "<|endoftext|> ▁ is plain text",
     "x" * 3000,
     "many short words " * 20_000,

@@ -62,7 +62,7 @@ def test_a_lexicon_that_forgets_gives_the_same_ids(monkeypatch):
 @pytest.mark.parametrize("name", [queries.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_rows_encode_as_the_library_does_and_decode_back(spark, name):
     ranks, dice = bpe.read_ranks(tokenizer_file(name)), Random(0)
-    alphabet = "   \n\n\t\r\x0b\x1c\x85\xa0 ᠎ ​  　'sdt1.é€Ā日🙂"
+    alphabet = "   \n\n\t\r\x0b\x1c\x85\xa0 \u180e \u200b  \u3000'sdt1.é€Ā日🙂"
     rows = [(n, "".join(dice.choices(alphabet, k=40))) for n in range(100, 600)] + odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
     encoded = bpe.encode(docs, ranks, docs.columns)

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from sitetally.llm import queries, queries_sql
 from sitetally.llm.corpus import keep_documents
 from sitetally.llm.exact_dedup import exact_duplicates
-from tests.llm.support import assert_matches_sql, documents, lowered, odd_rows, with_clashing_columns
+from tests.llm.support import (
+    assert_matches_sql,
+    documents,
+    lowered,
+    odd_rows,
+    with_clashing_columns,
+)
 from tests.support import in_order, rows_of, sample_folder
 
 OUTCOME = ("doc_id", "keep_id", "group_size", "kept")

@@ -79,7 +79,8 @@ def test_given_labels_outweigh_what_markup_suggests(spark):
     rows = [(n, f"<article>a{n}</article><aside>b{n}</aside>", f"b{n}") for n in range(60)]
     pages = spark.createDataFrame(rows, "page_id long, html string, wanted string")
     model = fit_extractor(pages, "wanted", made_up_pages=0)
-    assert all(row.text == row.wanted for row in extract_main_text(pages, model, ["wanted"]).collect())
+    found = extract_main_text(pages, model, ["wanted"]).collect()
+    assert all(row.text == row.wanted for row in found)
 
 
 def test_null_and_repeated_ids_and_no_pages_pass_through(spark, model):

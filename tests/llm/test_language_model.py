@@ -17,7 +17,9 @@ from sitetally.llm.lattice import Lattice
 from tests.llm.support import documents, odd_rows, sample_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of, sample_folder
 
-MODEL = PieceModel.of({b"a": 3, b"b": 2, b"ab": 4, b"aba": 1, b"bb": 2, b" ": 5, b" s": 1, b"xx": 1})
+MODEL = PieceModel.of(
+    {b"a": 3, b"b": 2, b"ab": 4, b"aba": 1, b"bb": 2, b" ": 5, b" s": 1, b"xx": 1}
+)
 WEIGHTS = dict(zip(MODEL.pieces, MODEL.probabilities))
 BASE = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
 

@@ -52,7 +52,8 @@ NOTICES = {
 
 @pytest.fixture(scope="module")
 def scanned(spark):
-    return {row.doc_id: row for row in scan_licenses(documents(spark, enumerate(NOTICES))).collect()}
+    rows = scan_licenses(documents(spark, enumerate(NOTICES))).collect()
+    return {row.doc_id: row for row in rows}
 
 
 @pytest.mark.parametrize(("number", "wanted"), list(enumerate(NOTICES.values())))

@@ -65,7 +65,8 @@ def test_signatures_estimate_similarity_without_bias():
         words = random_words(dice, 100)
         sets = minhash.shingle_sets(pa.array([" ".join(words[:90]), " ".join(words[10:])]))
         misses.append(np.equal(*minhash.signatures(sets)).mean() - 0.8)
-    assert abs(np.mean(misses)) < 0.01 and np.std(misses) < 1.2 * (0.8 * 0.2 / minhash.hashes) ** 0.5
+    assert abs(np.mean(misses)) < 0.01
+    assert np.std(misses) < 1.2 * (0.8 * 0.2 / minhash.hashes) ** 0.5
 
 
 @pytest.mark.parametrize(

@@ -59,7 +59,7 @@ def test_each_block_decodes_from_its_checkpoint_alone(symbols, block):
 
 def test_odd_rows_come_back_in_order_from_many_parts_and_frames(spark, tmp_path):
     dice = Random(0)
-    alphabet = "   \n\n\t\r\x1c\x85\xa0  　'sdt1.é€日🙂"
+    alphabet = "   \n\n\t\r\x1c\x85\xa0  \u3000'sdt1.é€日🙂"
     rows = odd_rows() + [(n, "".join(dice.choices(alphabet, k=40))) for n in range(-500, -100)]
     docs, folder = with_clashing_columns(documents(spark, rows)), str(tmp_path)
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -81,8 +81,9 @@ def test_streams_of_no_symbol_or_one_can_be_read(spark, tmp_path, rows):
 
 
 def test_a_tokenizer_that_rewrites_text_is_refused(spark, tmp_path):
+    lower_casing = tokenizer_file("word_bpe_49k.json")
     with pytest.raises(ValueError, match="byte-level"):
-        write_token_files(documents(spark, []), str(tmp_path), tokenizer_file("word_bpe_49k.json"), 2)
+        write_token_files(documents(spark, []), str(tmp_path), lower_casing, 2)
 
 
 def test_the_query_gives_the_library_checksums(spark):
