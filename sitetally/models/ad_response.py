@@ -150,7 +150,7 @@ def _fit(impressions: pd.DataFrame, baseline: np.ndarray, kpi: np.ndarray, cut:
     budgets = impressions.sum().to_numpy(float)
     penalties = stiffness * response.mean(axis=2) ** 2 * (budgets.sum() / budgets)[:, None]
     curvature = np.square(inputs[..., :cut]).sum(axis=2) + penalties
-    shapes, effects = _descend(inputs[..., :cut], surprise[:cut], curvature)
+    shapes, effects = best_shapes(inputs[..., :cut], surprise[:cut], curvature)
 
     chosen = np.arange(len(shapes)), shapes
     misses = surprise - effects @ inputs[chosen]
@@ -159,10 +159,10 @@ def _fit(impressions: pd.DataFrame, baseline: np.ndarray, kpi: np.ndarray, cut:
     return _Fit(carry_overs[shapes], half[chosen], effects * exposure, error, explained, misses)
 
 
-def _descend(
+def best_shapes(
     inputs: np.ndarray, target: np.ndarray, curvature: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Give each medium in turn its best shape and effect, until a round no longer helps.
+    """Give each medium in turn its best shape and effect, until a sweep no longer helps.
 
     No step raises the penalized loss, which is never negative, so this ends.
     """

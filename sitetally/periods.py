@@ -35,6 +35,10 @@ class Period:
         first = datetime.strptime(month_of_year, "%Y%m").date()
         return cls(first, first.replace(day=calendar.monthrange(first.year, first.month)[1]))
 
+    @property
+    def days(self) -> int:
+        return (self.end - self.start).days + 1
+
     def split(self, cuts: Iterable[str | date]) -> list[Self]:
         """Consecutive periods that cover this one, a new one starting on each of the ``cuts``."""
         starts = [self.start, *sorted(map(parse_date, cuts))]

@@ -10,6 +10,7 @@ from sitetally.models.ad_response import ad_response_model
 from sitetally.models.clustering import ENGAGEMENT, visitor_segments
 from sitetally.models.forecast import daily_sessions_forecast
 from sitetally.models.learning import read_quality
+from sitetally.models.market_response import market_response_model
 from sitetally.models.medium_repair import learned_medium_repair
 from sitetally.models.propensity import arrivals, kpi_propensity
 from sitetally.sources.tables import Tables
@@ -163,3 +164,12 @@ def test_ad_response_copes_with_sparse_brands(spark, awkward_folder):
     assert set(found.brand) == {"site 1", "site 2", "site 3", "site 6"}
     assert np.isfinite(found.added_kpi).all() and (found.added_kpi >= 0).all()
     assert found.added_kpi[found.brand == "site 6"].sum() == 0
+
+
+def test_the_market_model_predicts_the_lift_of_the_later_test(spark):
+    found = market_response_model(spark, sample_folder("sf0.01")).toPandas()
+    tested = found.dropna(subset="lift")
+    assert tested.predicted_lift.corr(tested.lift) > 0.85
+    assert tested.predicted_lift.sum() == pytest.approx(tested.lift.sum(), rel=0.15)
+    assert 0.7 < found.supported.mean() < 0.9
+    assert market_response_model(spark, tables_of(spark)).collect() == []
