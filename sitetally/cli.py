@@ -10,7 +10,14 @@ from types import ModuleType
 from pyspark.sql import SparkSession
 
 from sitetally.drilldown import assembly, cleaning, traffic
-from sitetally.models import ad_response, clustering, forecast, medium_repair, propensity
+from sitetally.models import (
+    ad_response,
+    clustering,
+    forecast,
+    market_response,
+    medium_repair,
+    propensity,
+)
 from sitetally.operators.segments import brand_hits
 from sitetally.periods import ALL_TIME, Period, parse_date
 from sitetally.plans import (
@@ -60,8 +67,8 @@ def _required(function: Callable) -> list[str]:
 
 ANALYSES = _queries_in(
     reports, mediums, ads, engagement, pages, audience, trends, quality, attribution, estimates,
-    markets, propensity, medium_repair, clustering, forecast, ad_response, traffic, assembly,
-    cleaning,
+    markets, propensity, medium_repair, clustering, forecast, ad_response, market_response,
+    traffic, assembly, cleaning,
 )
 
 _log = logging.getLogger(__name__)
@@ -260,13 +267,13 @@ def input_tables(spark: SparkSession, args: Namespace) -> Tables:
         given["page_catalog"] = lookup_files.read_page_catalog(spark, args.page_catalog)
     if args.placement_store or args.placement_exports:
         given["placements"] = _placement_store(spark, args).read()
+    tables = tables.replacing(**given)
     period = Period(args.start, args.end) if "start" in args else ALL_TIME
     if args.hit_store:
         # Without stored sessions or visitors, it takes the earlier hits too to tell who is new.
         knows_history = args.session_store or args.visitor_store
         days = period if knows_history else replace(period, start=ALL_TIME.start)
-        given["hits"] = HitStore(spark, args.hit_store).read(period=days)
-    tables = tables.replacing(**given)
+        tables = tables.with_distinct_hits(HitStore(spark, args.hit_store).read(period=days))
     if args.session_store:
         tables = tables.with_sessions(SessionStore(spark, args.session_store).read(period))
     if args.visitor_store:

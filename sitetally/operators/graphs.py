@@ -2,8 +2,8 @@
 
 All views are solved together, by the same joins and aggregations at every size. In a *hop*, only
 the nodes whose value has changed send along their edges, and what they send is combined before the
-shuffle. A *round* is several hops in one plan, which lays out the edges once; only its result is
-stored, and the round before it is removed.
+shuffle. A *sweep* is several hops in one plan, which lays out the edges once; only its result is
+stored, and the sweep before it is removed.
 
 ``nodes`` has ``view_id``, ``node`` and ``seed``; ``edges`` has ``view_id``, ``src``, ``dst`` and
 ``weight``. The result has each node's ``value``.
@@ -31,7 +31,7 @@ def weighted_sums(nodes: DataFrame, edges: DataFrame, lane_edges: int = LANE_EDG
     value, unsent, stays = F.col("value"), F.col("unsent"), F.col("weight").isNull()
     sends = unsent > TOLERANCE * value
     state = nodes.select("id", "lanes", F.col("seed").alias("value"), F.col("seed").alias("unsent"))
-    rounds = Iteration()
+    sweeps = Iteration()
     while not state.where(sends).isEmpty():
         for _ in range(SUM_HOPS):
             sent = unsent * F.col("weight")
@@ -42,15 +42,15 @@ def weighted_sums(nodes: DataFrame, edges: DataFrame, lane_edges: int = LANE_EDG
                 value=F.sum(F.when(stays, value).otherwise(sent)),
                 unsent=F.sum(F.when(~stays, sent).when(~sends, unsent).otherwise(0.0)),
             )
-        state = rounds.step(state)
+        state = sweeps.step(state)
     return nodes.join(state, "id").select(*NODE, "value")
 
 
 def least_costs(nodes: DataFrame, edges: DataFrame, lane_edges: int = LANE_EDGES) -> DataFrame:
     """Solve ``value = min(seed, weight + value of src)``; a null seed or value is unreachable.
 
-    Every node also has one shortcut from further back, whose length doubles each round. So a long
-    chain takes a logarithmic number of rounds.
+    Every node also has one shortcut from further back, whose length doubles each sweep. So a long
+    chain takes a logarithmic number of sweeps.
     """
     nodes, edges = _numbered(nodes, edges, lane_edges)
     value, stays = F.col("value"), F.col("weight").isNull()
@@ -63,11 +63,11 @@ def least_costs(nodes: DataFrame, edges: DataFrame, lane_edges: int = LANE_EDGES
         .groupBy(F.col("dst").alias("id"))
         .agg(F.min("src").alias("start"), F.min_by("weight", "src").alias("cost"))
     )
-    rounds, doublings = Iteration(), Iteration()
+    sweeps, doublings = Iteration(), Iteration()
     while True:
         for _ in range(COST_HOPS):
             state = _hop(state, edges, changed, value=F.min(offer), sent=F.min(own))
-        state = rounds.step(state)
+        state = sweeps.step(state)
         if state.where(changed).isEmpty():
             return nodes.join(state, "id").select(*NODE, "value")
         shortcuts = doublings.step(_doubled(shortcuts))

@@ -86,19 +86,15 @@ def brand_hits(hits: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def brand_sessions(
-    hits: DataFrame,
-    brands: DataFrame,
-    tags: Sequence[str] = (),
-    period: Period | None = None,
-    visitors: DataFrame | None = None,
+    tables: Tables, tags: Sequence[str] = (), period: Period | None = None
 ) -> DataFrame:
     """The sessions of indexed views, marked ``excluded``, ``reached_kpi`` and ``is_new``.
 
     With a ``period``, only its hits are sessionized and ``session_seq`` counts within it. Who is
-    not new is told by the ``first_ts`` of stored ``visitors``, or else by the ids in earlier hits.
+    not new is told by the ``first_ts`` of stored visitors, or else by the ids in earlier hits.
     """
-    hits = brand_hits(hits, brands)
-    sessions = build_sessions(during(hits, period), tags)
+    hits, visitors = brand_hits(tables.hits, tables.brands), tables.stored_visitors
+    sessions = build_sessions(during(hits, period), tags, distinct=tables.hits_are_distinct)
     is_first = F.col("session_seq") == 1
     if period is None:
         return sessions.withColumn("is_new", is_first)
@@ -121,7 +117,7 @@ def indexed_sessions(
     """``brand_sessions``, read from the stored sessions if ``tables`` has them."""
     stored = tables.stored_sessions
     if stored is None:
-        return brand_sessions(tables.hits, tables.brands, tags, period, tables.stored_visitors)
+        return brand_sessions(tables, tags, period)
     if period is not None:
         stored = stored.where(period.holds(F.col("session_date")))
     return of_indexed_views(stored, tables.brands).withColumn("is_new", F.col("session_seq") == 1)

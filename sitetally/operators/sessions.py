@@ -97,14 +97,18 @@ def merge_fragments(fragments: DataFrame, keys: Sequence[Column | str]) -> DataF
 
 
 def slot_fragments(
-    hits: DataFrame, tags: Sequence[str] = (), timeout_s: int = TIMEOUT_S
+    hits: DataFrame, tags: Sequence[str] = (), timeout_s: int = TIMEOUT_S, distinct: bool = False
 ) -> DataFrame:
     """One fragment per visitor, view and slot of a raw log, counting repeated hits once.
 
     A repeat changes nothing in a fragment but its two counts. So instead of shuffling whole rows to
-    drop repeats, a pass over a few numeric columns finds them and subtracts them again.
+    drop repeats, a pass over a few numeric columns finds them and subtracts them again. Hits that
+    are known to be ``distinct`` need no such pass.
     """
     hits = hits.where(F.col("visitor_id").isNotNull()).withColumn("slot", slot_of(timeout_s))
+    fragments = hit_fragments(hits, tags, "slot")
+    if distinct:
+        return merge_fragments(fragments, SLOT)
     surplus = 1 - F.col("count")
     corrections = (
         hits.groupBy("hit_id", *SLOT, is_pageview().cast("long").alias("pages"))
@@ -112,7 +116,6 @@ def slot_fragments(
         .where(surplus < 0)
         .select(*SLOT, surplus.alias("hit_count"), (surplus * F.col("pages")).alias("page_depth"))
     )
-    fragments = hit_fragments(hits, tags, "slot")
     return merge_fragments(fragments.unionByName(corrections, allowMissingColumns=True), SLOT)
 
 
@@ -178,10 +181,11 @@ def session_fragments(sessions: DataFrame) -> DataFrame:
 
 
 def build_sessions(
-    hits: DataFrame, tags: Sequence[str] = TAGS, timeout_s: int = TIMEOUT_S
+    hits: DataFrame, tags: Sequence[str] = TAGS, timeout_s: int = TIMEOUT_S, distinct: bool = False
 ) -> DataFrame:
     """One row per session of a raw log. Naming only the ``tags`` in use narrows the shuffles."""
-    return describe_sessions(merge_fragments(session_slots(hits, tags, timeout_s), SESSION))
+    slots = number_sessions(slot_fragments(hits, tags, timeout_s, distinct), timeout_s)
+    return describe_sessions(merge_fragments(slots, SESSION))
 
 
 def goal_list() -> Column:

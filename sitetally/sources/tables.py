@@ -26,6 +26,7 @@ class Tables:
         self._given = given
         self._views: list[int] | None = None
         self._checked_files: set[str] = set()
+        self.hits_are_distinct = False
         self.stored_sessions: DataFrame | None = None
         self.stored_visitors: DataFrame | None = None
 
@@ -62,10 +63,17 @@ class Tables:
         tables = type(self)(self.spark, self._folder, **{**self._given, **given})
         tables._views, tables._checked_files = self._views, self._checked_files
         if "hits" not in given:
+            tables.hits_are_distinct = self.hits_are_distinct
             tables.stored_sessions = self.stored_sessions
             tables.stored_visitors = self.stored_visitors
         return tables
 
+    def with_distinct_hits(self, hits: DataFrame) -> Self:
+        """A copy with a ``HitStore``'s rows, which are sessionized without a search for repeats."""
+        tables = self.replacing(hits=hits)
+        tables.hits_are_distinct = True
+        return tables
+
     def with_sessions(self, sessions: DataFrame) -> Self:
         """A copy on which jobs read these sessions instead of building them from the hits again.
 

@@ -152,6 +152,13 @@ def test_goals_and_referrals_sessionize_once(spark, awkward_folder, written_plan
     assert [len(scans_of(plan_of(result))) for result in results] == [1, 0]
 
 
+def test_distinct_hits_are_not_searched_for_repeats(spark, awkward_folder, written_plans):
+    tables = Tables(spark, awkward_folder)
+    report = run_report(tables.with_distinct_hits(tables.hits.distinct()), "medium")
+    assert len(scans_of(plan_of(report))) == 1
+    assert rows_of(report) == rows_of(run_report(tables, "medium"))
+
+
 def test_only_views_with_an_exclusion_are_scanned_for_it(spark, awkward_folder, written_plans):
     scans = scans_of(plan_of(run_report(Tables(spark, awkward_folder), "pages")))
     filters = [re.search(r"(Not\()?In\(view_id, \[1,4,5\]", scan)[1] for scan in scans]
