@@ -5,7 +5,8 @@
 3. Only the salt winners, at most ``salts`` per text, meet globally.
 
 The digest merely routes and orders rows. Every step groups by the full content as well, so a
-collision cannot merge different texts.
+collision cannot merge different texts. A text whose digest occurs only once has nothing to be
+compared with, so a first pass counts the digests, and such a row travels without its content.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sitetally.llm.buffers import bounds_of, cut, flatten, lower_ascii, nest
 from sitetally.llm.tasks import MIB, map_batches, text_portions
+from sitetally.operators.joins import broadcast_if_few
 from sitetally.runtime import materialize
 
 SALTS = 256
@@ -43,6 +45,10 @@ def exact_duplicates(
         digest(F.col("content")).alias("digest"),
         F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt"),
     )
+    counts = local.groupBy("digest").agg(F.sum(F.size("ids")).alias("copies"))
+    repeated = broadcast_if_few(materialize(counts.where(F.col("copies") > 1)))
+    contested = F.when(F.col("copies") > 1, F.col("content"))
+    local = local.join(repeated, "digest", "left").withColumn("content", contested)
 
     # Losers give up their content and only travel on to learn the outcome.
     salted = _contest(local, ["digest", "salt", "content"], F.col("ids")[0], F.size("ids")).select(
