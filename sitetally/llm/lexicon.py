@@ -1,8 +1,8 @@
 """Tokenize each distinct word of a corpus once, and put the documents together from those ids.
 
-A *word* here is a run of white space and the run of other characters after it. The usual split
-pattern of byte-level BPE never matches across the end of such a word and does not look back, so the
-ids of a text are exactly those of its words, one after the other.
+A *word* here ends before a run of white space, and between a letter and a punctuation mark. The
+usual split pattern of byte-level BPE never matches across such a place and does not look back, so
+the ids of a text are exactly those of its words, one after the other.
 """
 
 from collections.abc import Callable
@@ -13,9 +13,11 @@ import pyarrow.compute as pc
 
 from sitetally.llm.buffers import byte_class, concatenate_lists, cut, flatten, portions
 
-KNOWN_BYTES = 16 << 20
+KNOWN_BYTES = 32 << 20
 NEW_WORD_BYTES = 1 << 20
 SEPARATORS = byte_class(rb"[ \n]")
+MARKS = byte_class(rb"[!-/:-@]")
+LETTERS = byte_class(rb"[A-Za-z]")
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 WIDE_SPACE_BYTES = byte_class(rb"[\xC2\x80\x81\x9A\xA0]")
 
@@ -32,7 +34,10 @@ class Lexicon:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words, bounds = spaced_words(texts)
         coded = words.dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        # Asked this way, the hash table is built of the smaller side.
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
         new = places < 0
         places[new] = len(self._words) + np.arange(new.sum())
         added = coded.dictionary.filter(new)
@@ -57,15 +62,16 @@ def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts with the space before them, and which belong to each text."""
     data, bounds = flatten(texts)
     is_edge = np.zeros(len(data) + 1, bool)
-    separators = np.flatnonzero(data <= ord(" "))
-    is_edge[separators[can_cut(data, separators)]] = True
+    candidates = np.flatnonzero(data < ord("A"))
+    is_edge[candidates[can_cut(data, candidates)]] = True
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     return cut(data, edges), np.searchsorted(edges, bounds)
 
 
 def can_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether each place has a separator, and certainly no white space before it."""
+    """Whether a word certainly ends before each place."""
     last, before_last = (data.take(places - back, mode="clip") for back in (1, 2))
     maybe_space = (last <= ord(" ")) | ((last >= 0x80) & WIDE_SPACE_BYTES[before_last])
-    return SEPARATORS[data[places]] & ~maybe_space
+    first = data[places]
+    return SEPARATORS[first] & ~maybe_space | MARKS[first] & LETTERS[last]

@@ -11,6 +11,7 @@ against lost executors on any file system.
 """
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -130,6 +131,8 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
 
 
 def _lexicon(definition: str) -> Lexicon:
+    # A task has one core, but the library would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
