@@ -17,7 +17,7 @@ from sitetally.operators.measures import OVERVIEW_MEASURES, measure, with_calend
 from sitetally.operators.segments import counted_sessions
 from sitetally.operators.sessions import TAGS
 from sitetally.periods import Period
-from sitetally.runtime import materialize, new_folder
+from sitetally.runtime import materialize, new_folder, side_by_side
 from sitetally.sources.tables import Source, Tables
 
 # The dimension names that analysts may use, and the session column behind each.
@@ -62,13 +62,18 @@ def custom_reports(spark: SparkSession, source: Source, folder: str | None = Non
     """
     tables = Tables.of(spark, source)
     folder = folder or new_folder(spark, "custom-reports")
-    rejected_definitions(tables.report_definitions).write.parquet(f"{folder}/rejected")
-    definitions = _definitions_by_view(tables)
+    rejected = rejected_definitions(tables.report_definitions)
+    by_view = _definitions_by_view(tables)
+    _, definitions, sessions = side_by_side(
+        spark,
+        lambda: rejected.write.parquet(f"{folder}/rejected"),
+        lambda: materialize(by_view),
+        lambda: _needed_sessions(tables, by_view),
+    )
     filters = F.col("filters")
     any_is_enough = F.col("match_any") & (F.size(filters) > 0)
     kept = (
-        _needed_sessions(tables, definitions)
-        .join(definitions, "view_id")
+        sessions.join(definitions, "view_id")
         .where(F.col("session_date").between(F.col("start_date"), F.col("end_date")))
         .where(F.col("page_depth") >= F.coalesce("min_depth", F.lit(0)))
         .where(
@@ -101,7 +106,7 @@ def _definitions_by_view(tables: Tables) -> DataFrame:
         .withColumn("scope", F.explode(scopes))
     )
     views = tables.brands.select("view_id", F.explode(F.array("brand", F.lit(None))).alias("label"))
-    return materialize(definitions.join(views, F.col("scope").eqNullSafe(F.col("label"))))
+    return definitions.join(views, F.col("scope").eqNullSafe(F.col("label")))
 
 
 def _needed_sessions(tables: Tables, definitions: DataFrame) -> DataFrame:

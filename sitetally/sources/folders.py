@@ -75,3 +75,11 @@ class TemporaryFolder(OwnFolder):
         """Remove the folder early."""
         self._files.delete(self._root, True)
         self._files.cancelDeleteOnExit(self._root)
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
+    """The names of the columns in one Parquet file, read from its footer."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    return {field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()}

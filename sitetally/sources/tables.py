@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.sources.folders import Folder
+from sitetally.sources.folders import Folder, parquet_columns
 from sitetally.sources.schemas import SCHEMAS, SchemaError, check_schema, schema_of
 
 
@@ -39,10 +39,9 @@ class Tables:
             raise AttributeError(f"there is no table called {name}")
         rows = self._given.get(name)
         if rows is None:
-            if name not in self._checked_files:
-                check_schema(name, self.spark.read.parquet(self._path(name)).schema)
-                self._checked_files.add(name)
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            if name not in self._checked_files:
+                self._check_columns(name, rows)
         if self._views is not None and "view_id" in rows.columns:
             rows = rows.where(F.col("view_id").isin(self._views))
         return rows
@@ -53,10 +52,11 @@ class Tables:
         return Folder(self.spark, self._folder).has(f"{name}.parquet")
 
     def checked(self, name: str) -> DataFrame:
-        """The table with exactly its declared columns, even if it was given as a DataFrame."""
-        rows = getattr(self, name)
-        check_schema(name, rows.schema)
-        return rows.select(schema_of(name).names)
+        """The table, once its actual columns and their types are known to be the declared ones."""
+        given = self._given.get(name)
+        found = self.spark.read.parquet(self._path(name)) if given is None else given
+        check_schema(name, found.schema)
+        return getattr(self, name).select(schema_of(name).names)
 
     def replacing(self, **given: DataFrame) -> Self:
         """A copy with other tables. Stored summaries are dropped along with their hits."""
@@ -105,6 +105,13 @@ class Tables:
         tables._views = list(view_ids)
         return tables
 
+    def _check_columns(self, name: str, rows: DataFrame) -> None:
+        """One file's footer tells whether the full check, which takes a Spark job, is needed."""
+        files = rows.inputFiles()
+        if files and not set(rows.columns) <= parquet_columns(self.spark, min(files)):
+            check_schema(name, self.spark.read.parquet(self._path(name)).schema)
+        self._checked_files.add(name)
+
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise ValueError(f"the table {name} was not given, and there is no folder to read")

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.functions.times import whole_seconds
 from sitetally.operators.joins import join_summary
 from sitetally.operators.segments import during
 from sitetally.periods import ALL_TIME, Period
@@ -31,26 +32,25 @@ class DeliveryLog:
     """The ids of the rows merged into a ``table`` that, being a summary, does not keep them itself.
 
     Ids are filed under the table's version before its next batch is stored, and count only once it
-    is. So the two agree after any failure, whatever is delivered next. They are also filed by day
-    of arrival, and a batch opens only its own days.
+    is. So the two agree after any failure, whatever is delivered next. The partition's name also
+    has the span of their arrival, so that batches which come in order open no earlier ids.
     """
 
     def __init__(self, table: StoredTable, path: str, key: str, arrival: str) -> None:
-        partition = F.concat_ws("_", "version", F.to_date(arrival))
-        self._ids = StoredTable(table.spark, path, partition, shuffle=False)
+        self._ids = StoredTable(table.spark, path, F.col("filed_as"), shuffle=False)
         self._table = table
         self._key, self._arrival = key, arrival
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """The rows not merged before, which must be what the table's next batch merges."""
-        version = self._table.version()
-        if version:
-            arrivals = rows.select(F.to_date(self._arrival)).distinct()
-            days = {str(day) for (day,) in arrivals.collect()}
-            filed = self._ids.partitions().keys() - self._unconfirmed()
-            seen = self._ids.read(key for key in filed if key.partition("_")[2] in days)
-            rows = unseen(rows, seen, self._key, self._arrival)
-        ids = rows.select(self._key, self._arrival, F.lit(version).alias("version"))
+        second = whole_seconds(F.col(self._arrival))
+        first, last = (end or 0 for end in rows.agg(F.min(second), F.max(second)).first())
+        filed = self._ids.partitions().keys() - self._unconfirmed()
+        spans = {name: map(int, name.split("_")[1:]) for name in filed}
+        if rivals := [name for name, (a, b) in spans.items() if a <= last and first <= b]:
+            rows = unseen(rows, self._ids.read(rivals), self._key, self._arrival)
+        name = F.lit(f"{self._table.version()}_{first}_{last}").alias("filed_as")
+        ids = rows.select(self._key, self._arrival, name)
         self._ids.replace(ids, fresh_batch_name(), self._unconfirmed())
         return rows
 
