@@ -43,10 +43,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each document's packed ``ids``, and whether they decode to its text again; null is empty."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
-    encoded = bpe.encode(docs.select("doc_id", digest, "text"), ranks, ["doc_id", "text_sha256"])
+    texts = docs.select("doc_id", digest, "text")
+    encoded = bpe.encode(texts, ranks, ["doc_id", "text_sha256"], decode_again=True)
     round_trip = F.sha2("decoded", 256) == F.col("text_sha256")
-    decoded = bpe.decode(encoded, ranks, encoded.columns)
-    return decoded.select(*encoded.columns, round_trip.alias("round_trip"))
+    return encoded.withColumn("round_trip", round_trip).drop("decoded")
 
 
 STAGES = [

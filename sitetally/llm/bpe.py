@@ -23,6 +23,10 @@ from sitetally.llm.tasks import MIB, PerWorker, map_texts
 # The published split pattern of the rank files. No merge crosses from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
+ENCODED = "n_tokens long, ids binary"
+DECODED = "decoded binary"
+# Less than a lexicon's default, since the replay needs room for its index too.
+KNOWN_BYTES = 16 * MIB
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -32,22 +36,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], carry: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    carry: Sequence[str] = ("doc_id",),
+    decode_again: bool = False,
 ) -> DataFrame:
     """One row per input row, with ``n_tokens`` and the packed ``ids``.
 
     A null or empty text has no ids. There are no special tokens: their spellings are plain text.
-    Rows are encoded one by one, so null and repeated ids pass through.
+    Rows are encoded one by one, so null and repeated ids pass through. With ``decode_again``, the
+    ids are also ``decoded``, which spares each task a second Python worker.
     """
-    if any(bytes([value]) not in ranks for value in range(256)):
-        raise ValueError("a byte-level vocabulary needs a rank for every single byte")
-    lexicon = PerWorker(docs.sparkSession, _lexicon, dict(ranks))
+    codec = _codec(docs, ranks)
 
     def packed_ids(texts: pa.Array) -> list:
-        ids, bounds = unnest(lexicon.get().encode(texts))
-        return [np.diff(bounds), cut(ids.to_numpy().view(ID_TYPE), bounds)]
+        packed = codec.get().encode(texts)
+        columns = [np.diff(flatten(packed)[1]) // ID_TYPE.itemsize, packed]
+        return [*columns, codec.get().decode(packed)] if decode_again else columns
 
-    return map_texts(docs, "text", packed_ids, "n_tokens long, ids binary", carry)
+    returns = f"{ENCODED}, {DECODED}" if decode_again else ENCODED
+    return map_texts(docs, "text", packed_ids, returns, carry)
 
 
 def decode(
@@ -57,34 +65,41 @@ def decode(
 
     Null decodes to no bytes. An id outside the vocabulary fails the job.
     """
-    tokens = encoded.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
-
-    def joined_tokens(packed: pa.Array) -> list[pa.Array]:
-        ids, bounds = flatten(packed)
-        data, edges = flatten(tokens.value.take(ids.view(ID_TYPE)))
-        return [cut(data, edges[bounds // ID_TYPE.itemsize])]
-
-    return map_texts(encoded, "ids", joined_tokens, "decoded binary", carry, MIB)
+    codec = _codec(encoded, ranks)
+    return map_texts(encoded, "ids", lambda packed: [codec.get().decode(packed)], DECODED, carry)
 
 
-def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
-    tokens = {rank: token for token, rank in ranks.items()}
-    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
+class _Codec:
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        self._replay = MergeReplay(ranks)
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._lexicon = Lexicon(self._encode_words, KNOWN_BYTES)
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        ids, bounds = unnest(self._lexicon.encode(texts))
+        return cut(ids.to_numpy().view(ID_TYPE), bounds)
 
-def _lexicon(ranks: dict[bytes, int]) -> Lexicon:
-    replay, tokens, pattern = MergeReplay(ranks), _tokens_by_id(ranks), regex.compile(SPLIT_PATTERN)
-    single_ids = nest(np.arange(len(tokens), dtype=np.int32), np.arange(len(tokens) + 1))
+    def decode(self, packed: pa.Array) -> pa.Array:
+        ids, bounds = flatten(packed)
+        data, edges = flatten(self._tokens.take(ids.view(ID_TYPE)))
+        return cut(data, edges[bounds // ID_TYPE.itemsize])
 
-    def encode_words(words: pa.Array) -> pa.ListArray:
-        split = (pattern.findall(word.decode(errors="replace")) for word in words.to_numpy(False))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        split = (self._split(word.decode(errors="replace")) for word in words.to_numpy(False))
         matches, bounds = unnest(pa.array(split, pa.list_(pa.large_binary()), size=len(words)))
-        coded = matches.dictionary_encode()
+        coded, size = matches.dictionary_encode(), len(self._tokens)
         # A match that is a token of its own is that token, whatever the merges would give.
-        places = pc.index_in(coded.dictionary, tokens).fill_null(-1).to_numpy().copy()
+        places = pc.index_in(coded.dictionary, self._tokens).fill_null(-1).to_numpy().copy()
         compound = places < 0
-        places[compound] = len(tokens) + np.arange(compound.sum())
-        ids = pa.concat_arrays([single_ids, replay.encode(coded.dictionary.filter(compound))])
+        places[compound] = size + np.arange(compound.sum())
+        singles = nest(np.arange(size, dtype=np.int32), np.arange(size + 1))
+        ids = pa.concat_arrays([singles, self._replay.encode(coded.dictionary.filter(compound))])
         return concatenate_lists(ids.take(places[coded.indices.to_numpy()]), bounds)
 
-    return Lexicon(encode_words)
+
+def _codec(rows: DataFrame, ranks: Mapping[bytes, int]) -> PerWorker[_Codec]:
+    if any(bytes([value]) not in ranks for value in range(256)):
+        raise ValueError("a byte-level vocabulary needs a rank for every single byte")
+    return PerWorker(rows.sparkSession, _Codec, dict(ranks))

@@ -23,10 +23,13 @@ WIDE_SPACE_BYTES = byte_class(rb"[\xC2\x80\x81\x9A\xA0]")
 
 
 class Lexicon:
-    """Encodes texts through ``encode_words``, and remembers about ``KNOWN_BYTES`` of results."""
+    """Encodes texts through ``encode_words``, and remembers about ``known_bytes`` of results."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]) -> None:
+    def __init__(
+        self, encode_words: Callable[[pa.Array], pa.ListArray], known_bytes: int = KNOWN_BYTES
+    ) -> None:
         self._encode_words = encode_words
+        self._known_bytes = known_bytes
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0, np.int64)
@@ -48,7 +51,7 @@ class Lexicon:
         self._uses[places] += np.bincount(coded.indices.to_numpy(), minlength=len(places))
 
         ids = concatenate_lists(self._ids.take(places).take(coded.indices), bounds)
-        while self._words.nbytes + self._ids.nbytes > KNOWN_BYTES:
+        while self._words.nbytes + self._ids.nbytes > self._known_bytes:
             self._forget_rarest()
         return ids
 

@@ -90,10 +90,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's ids, and of the bytes that those decode to."""
     ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS))
-    encoded = bpe.encode(read_table(spark, folder, "documents"), ranks)
-    audited = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = bpe.decode(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), ranks, audited)
-    return decoded.select(*audited, F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.encode(read_table(spark, folder, "documents"), ranks, decode_again=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,9 +52,8 @@ def test_replay_agrees_with_single_merges_under_any_order_of_ranks(tokens, words
     assert found == [merge_one_by_one(word, ranks) for word in words]
 
 
-def test_a_lexicon_that_forgets_gives_the_same_ids(monkeypatch):
-    monkeypatch.setattr(lexicon, "KNOWN_BYTES", 60)
-    as_bytes = lexicon.Lexicon(MergeReplay(BYTES).encode)
+def test_a_lexicon_that_forgets_gives_the_same_ids():
+    as_bytes = lexicon.Lexicon(MergeReplay(BYTES).encode, known_bytes=60)
     for text in ("one two three two", "two  four\nfive one", "", "one two"):
         assert as_bytes.encode(pa.array([text])).to_pylist() == [list(text.encode())]
 
