@@ -26,8 +26,6 @@ RECOMMENDED_SETTINGS = {
     # Build plans faster, and keep the generated code of a whole micro-batch for the next one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # No job adds classes to its session, so generated code need not look for any there.
-    "spark.sql.artifact.isolation.enabled": "false",
     # List a few months of daily folders without starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
