@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from sitetally.llm.buffers import concatenate_lists, cut, flatten, nest, unnest
 from sitetally.llm.lexicon import Lexicon
@@ -74,7 +76,8 @@ class _Codec:
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._replay = MergeReplay(ranks)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split_common = regex.compile(SPLIT_PATTERN).findall
+        self._split_any = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._lexicon = Lexicon(self._encode_words, KNOWN_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -86,6 +89,15 @@ class _Codec:
         data, edges = flatten(self._tokens.take(ids.view(ID_TYPE)))
         return cut(data, edges[bounds // ID_TYPE.itemsize])
 
+    def _split(self, word: str) -> list[str]:
+        """``regex`` is faster, but has letters of a later Unicode than the tokenizer libraries.
+
+        Those are not printable to Python, whose own tables are no newer than the libraries'.
+        """
+        if word.lstrip().isprintable() or word.isascii():
+            return self._split_common(word)
+        return [match for match, _ in self._split_any(word)]
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         split = (self._split(word.decode(errors="replace")) for word in words.to_numpy(False))
         matches, bounds = unnest(pa.array(split, pa.list_(pa.large_binary()), size=len(words)))

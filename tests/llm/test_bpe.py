@@ -1,3 +1,4 @@
+import sys
 from hashlib import sha256
 from itertools import product
 from random import Random
@@ -5,6 +6,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,6 +73,16 @@ def test_odd_rows_encode_as_the_library_does_and_decode_back(spark, name):
     assert rows_of(result) == in_order(wanted)
 
 
+def test_letters_and_digits_of_recent_unicode_versions_split_as_in_the_library(spark, ranks):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [each for each in known if not each.isprintable()]
+    # "'s" is one token after a letter or a digit, and two after any other character.
+    rows = list(enumerate(f"{each}'s 1{each}1" for each in recent + known[::50]))
+    encode, result = library_encoder(ranks), bpe.encode(documents(spark, rows), ranks)
+    wrong = [n for n, ids in rows_of(result, "doc_id", "ids") if ids != encode(rows[n][1])]
+    assert len(wrong) == 0
+
+
 def test_no_documents_give_no_rows_and_a_gap_in_the_bytes_is_refused(spark, ranks):
     assert bpe.decode(bpe.encode(documents(spark, []), ranks), ranks).collect() == []
     with pytest.raises(ValueError, match="every single byte"):
