@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sitetally.llm.buffers import bounds_of, cut, flatten, lower_ascii, nest
 from sitetally.llm.tasks import MIB, map_batches, text_portions
-from sitetally.operators.joins import broadcast_if_few
+from sitetally.operators.joins import BROADCAST_ROWS, broadcast_if_few
 from sitetally.runtime import materialize
 
 SALTS = 256
@@ -30,13 +30,16 @@ def sha256(content: Column) -> Column:
 
 
 def exact_duplicates(
-    docs: DataFrame, salts: int = SALTS, digest: Callable[[Column], Column] = sha256
+    docs: DataFrame,
+    salts: int = SALTS,
+    digest: Callable[[Column], Column] = sha256,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
     Texts are equal if they are after lower-casing A-Z; null equals empty. The largest id of a
     group stays, and a null id loses to any other. Repeated rows each count, and exactly one row
-    of every group is ``kept``.
+    of every group is ``kept``. No result depends on ``salts`` or ``broadcast_rows``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     local = map_batches(texts, _merge_batches, "content binary, ids array<long>").select(
@@ -45,10 +48,7 @@ def exact_duplicates(
         digest(F.col("content")).alias("digest"),
         F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt"),
     )
-    counts = local.groupBy("digest").agg(F.sum(F.size("ids")).alias("copies"))
-    repeated = broadcast_if_few(materialize(counts.where(F.col("copies") > 1)))
-    contested = F.when(F.col("copies") > 1, F.col("content"))
-    local = local.join(repeated, "digest", "left").withColumn("content", contested)
+    local = _without_unique_content(local, salts, broadcast_rows)
 
     # Losers give up their content and only travel on to learn the outcome.
     salted = _contest(local, ["digest", "salt", "content"], F.col("ids")[0], F.size("ids")).select(
@@ -86,6 +86,29 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"content": contents.dictionary.cast(pa.binary()), "ids": ids})
 
 
+def _without_unique_content(local: DataFrame, lanes: int, broadcast_rows: int) -> DataFrame:
+    """Blank the content of the rows whose digest occurs only once.
+
+    Repeated digests are looked up in *lanes*, by a hash of the id. Were they too many to broadcast
+    and joined by digest alone, that shuffle would bring all copies of a text to one task, and the
+    later steps would stay in its partitioning. Unlike a salt, a lane is the same in both passes.
+    """
+
+    def lane(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(lanes))
+
+    repeated = (
+        local.select("digest", F.explode(F.transform("ids", lane)).alias("lane"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.collect_set("lane").alias("lanes"))
+        .where(F.col("copies") > 1)
+        .select("digest", "copies", F.explode("lanes").alias("lane"))
+    )
+    lookup = broadcast_if_few(materialize(repeated), broadcast_rows)
+    found = local.withColumn("lane", lane(F.col("ids")[0])).join(lookup, ["digest", "lane"], "left")
+    return found.withColumn("content", F.when(F.col("copies") > 1, F.col("content")))
+
+
 def _contest(rows: DataFrame, keys: list[str], entrant: Column, weight: Column) -> DataFrame:
     """Add each group's ``winner`` and total ``size``, and mark the one row that ``wins``."""
     ranked = Window.partitionBy(*keys).orderBy(entrant.desc(), "salt")

@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from sitetally.llm import queries, queries_sql
+from sitetally.llm import exact_dedup, queries, queries_sql
 from sitetally.llm.corpus import keep_documents
 from sitetally.llm.exact_dedup import exact_duplicates
 from tests.llm.support import (
@@ -43,6 +43,26 @@ def test_colliding_digests_merge_nothing_while_a_hot_text_meets_across_salts(spa
     assert rows_of(result, *OUTCOME) == brute_force(rows)
 
 
+def test_a_hot_text_stays_spread_where_nothing_can_be_broadcast(spark, monkeypatch):
+    session, loads, contest = spark.newSession(), [], exact_dedup._contest
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def watched(*arguments):
+        rows = contest(*arguments)
+        hot = rows.select(F.spark_partition_id().alias("task"), "content", "wins").collect()
+        loads.append(Counter(row.task for row in hot if row.content == b"hot"))
+        return rows
+
+    monkeypatch.setattr(exact_dedup, "_contest", watched)
+    rows = [(n, "Hot" if n % 3 else f"t{n % 500}") for n in range(900)] + odd_rows()
+    result = exact_duplicates(documents(session, rows, 24), salts=12, broadcast_rows=0)
+    assert rows_of(result, *OUTCOME) == brute_force(rows)
+    salted, final = loads
+    assert salted.total() == 24 and max(salted.values()) <= 12
+    assert final.total() == 12
+
+
 def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a"), (2, "A"), (2, "A"), (None, "b")]))
     kept = keep_documents(docs, exact_duplicates(docs))
