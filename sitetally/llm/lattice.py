@@ -13,8 +13,10 @@ DEAD, ROOT = 0, 1
 class Lattice:
     """A lattice has a node at every byte boundary of a word, and an edge for every piece in it.
 
-    All words of an array advance together, one byte a step. Every single byte must be a piece, so
-    that every node can be reached.
+    Every segmentation has a boundary between two bytes that are neighbours in no piece, so a word's
+    sum is the product of the sums of the *stretches* between such places. All stretches of an array
+    advance together, one byte a step, which keeps the steps few even for scripts without spaces.
+    Every single byte must be a piece, so that every node can be reached.
     """
 
     def __init__(self, pieces: Sequence[bytes], log_weights: np.ndarray) -> None:
@@ -24,26 +26,29 @@ class Lattice:
             for length in range(1, len(piece) + 1):
                 prefixes.setdefault(piece[:length], len(prefixes) + 1)
         self._trie = np.zeros((len(prefixes) + 1, 256), np.min_scalar_type(len(prefixes)))
+        self._neighbours = np.zeros((256, 256), bool)
         for prefix, state in prefixes.items():
             if prefix:
                 self._trie[prefixes[prefix[:-1]], prefix[-1]] = state
+            if len(prefix) > 1:
+                self._neighbours[prefix[-2], prefix[-1]] = True
         self._piece_at = np.full(len(self._trie), -1, np.int32)
         self._piece_at[[prefixes[piece] for piece in pieces]] = np.arange(len(pieces))
 
     def log_marginals(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's probability, summed over all its segmentations."""
-        data, bounds = flatten(words)
-        forward = np.zeros(len(data) + len(words))
+        data, bounds, word_of = self._stretches(words)
+        forward = np.zeros(len(data) + len(word_of))
         for _ in self._advance(data, bounds, forward):
             pass
-        return forward[_last_nodes(bounds)]
+        return np.bincount(word_of, forward[_last_nodes(bounds)], len(words))
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece occurs in ``counts`` of these words, by the weight of each way."""
-        data, bounds = flatten(words)
-        steps = list(self._advance(data, bounds, np.zeros(len(data) + len(words))))
-        flow = np.zeros(len(data) + len(words))
-        flow[_last_nodes(bounds)] = counts
+        data, bounds, word_of = self._stretches(words)
+        steps = list(self._advance(data, bounds, np.zeros(len(data) + len(word_of))))
+        flow = np.zeros(len(data) + len(word_of))
+        flow[_last_nodes(bounds)] = counts[word_of]
         uses = np.zeros(len(self._log_weights))
         for sources, targets, pieces, shares in reversed(steps):
             carried = flow[targets] * shares
@@ -51,6 +56,15 @@ class Lattice:
             np.add.at(uses, pieces, carried)
         return uses
 
+    def _stretches(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all words, the bounds of their stretches, and the word of each stretch."""
+        data, bounds = flatten(words)
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[1:-1] = ~self._neighbours[data[:-1], data[1:]]
+        is_edge[bounds] = True
+        edges = np.flatnonzero(is_edge)
+        return data, edges, np.searchsorted(bounds, edges[:-1], "right") - 1
+
     def _advance(
         self, data: np.ndarray, bounds: np.ndarray, forward: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:

@@ -2,6 +2,7 @@ import math
 import zlib
 from collections import Counter
 from functools import cache
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,13 @@ def test_the_lattice_sums_over_every_segmentation(words):
     assert expected == pytest.approx([uses[piece] for piece in MODEL.pieces])
 
 
+def test_long_words_without_spaces_get_the_sum_of_one_unbroken_recursion():
+    dice, lattice = Random(0), Lattice(MODEL.pieces, np.log(MODEL.probabilities[:-1]))
+    words = ["".join(dice.choices("aabbx日", k=size)).encode() for size in (30_000, 0, 1, 5000, 0)]
+    found = lattice.log_marginals(pa.array(words)) / math.log(10)
+    assert found == pytest.approx(list(map(log10_marginal, words)), rel=1e-10)
+
+
 @pytest.mark.parametrize("common_words", [0, 4, 1000])
 def test_odd_rows_score_the_same_however_many_words_are_broadcast(spark, common_words):
     docs = with_clashing_columns(documents(spark, odd_rows()))
