@@ -36,6 +36,11 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def count_in(marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many of each row's elements are marked."""
+    return np.diff(np.searchsorted(np.flatnonzero(marked), bounds))
+
+
 def flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and their bounds. A null has no bytes."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -78,10 +83,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5)
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
-    """The longest runs of ``word_bytes`` in each text, after lower-casing A-Z."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = True) -> Words:
+    """The longest runs of ``word_bytes`` in each text, by default after lower-casing A-Z."""
     data, bounds = flatten(texts)
-    data = lower_ascii(data)
+    if lower:
+        data = lower_ascii(data)
     inside = word_bytes[data]
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]

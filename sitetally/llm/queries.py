@@ -13,6 +13,7 @@ from sitetally.llm.licenses import scan_licenses
 from sitetally.llm.minhash import MinHash
 from sitetally.llm.near_dedup import near_duplicates
 from sitetally.llm.quality import THRESHOLD, fit_quality_model
+from sitetally.llm.quality_rules import judge_by_rules
 from sitetally.llm.sharding import list_shards, text_bytes, write_shards
 from sitetally.llm.token_files import read_token_files, write_token_files
 from sitetally.operators.joins import broadcast_if_few
@@ -109,3 +110,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     texts = extract_main_text(pages, fit_extractor(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts, and whether the weighted votes of the quality rules keep it."""
+    return judge_by_rules(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "probability",
+        F.array_join("objections", ",").alias("objections"),
+    )

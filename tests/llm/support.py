@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, sample_folder
 
@@ -29,16 +31,22 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     "row score ids digest content kept component tile signature address entry n_bytes spans"
-    " word held_out quality lot c0 n_tokens a.b"
+    " word held_out quality lot c0 n_tokens n_words tree place leaf rank group windows a.b"
 ).split()
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
-    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+def table_of(
+    spark: SparkSession, rows: Iterable[tuple], columns: str, partitions: int = 3
+) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).repartition(partitions)
 
 
+def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
+    return table_of(spark, rows, "doc_id long, text string", partitions)
+
+
 def odd_rows() -> list[tuple]:
     """The odd texts, then a repeated row, a second text under one id, and a row without an id."""
     return [*enumerate(ODD_TEXTS), (4, ODD_TEXTS[4]), (3, "another text"), (None, "no id at all")]
@@ -67,7 +75,7 @@ def random_words(dice: Random, count: int, vocabulary: int = 100_000) -> list[st
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         wanted = database.sql(sql)
         assert result.columns == wanted.columns
