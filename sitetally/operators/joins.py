@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_few(keys: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, most: int | None = None) -> DataFrame:
     """Mark a stored table of a few fixed-width columns for broadcast if it has few enough rows.
 
     Worth the count where the other side holds whole texts, which then need no shuffle.
     """
+    most = BROADCAST_ROWS if most is None else most
     return F.broadcast(keys) if keys.count() <= most else keys
 
 
