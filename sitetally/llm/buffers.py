@@ -55,15 +55,6 @@ def cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def in_parts(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
-    """All texts in parts of at most ``size`` bytes, and the row that each part comes from."""
-    data, bounds = flatten(texts)
-    firsts = bounds_of(-(-np.diff(bounds) // size))
-    rows = owners_of(firsts)
-    starts = bounds[rows] + size * (np.arange(len(rows)) - firsts[rows])
-    return cut(data, np.append(starts, len(data))), rows
-
-
 def nest(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

@@ -8,6 +8,8 @@ import pyarrow as pa
 from sitetally.llm.buffers import flatten
 
 DEAD, ROOT = 0, 1
+# The backward pass holds the edges of this many steps at a time, and finds earlier ones again.
+BLOCK_STEPS = 4096
 
 
 class Lattice:
@@ -21,6 +23,7 @@ class Lattice:
 
     def __init__(self, pieces: Sequence[bytes], log_weights: np.ndarray) -> None:
         self._log_weights = log_weights
+        self._longest_piece = max(map(len, pieces))
         prefixes = {b"": ROOT}
         for piece in pieces:
             for length in range(1, len(piece) + 1):
@@ -38,24 +41,32 @@ class Lattice:
     def log_marginals(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's probability, summed over all its segmentations."""
         data, bounds, word_of = self._stretches(words)
-        forward = np.zeros(len(data) + len(word_of))
-        for _ in self._advance(data, bounds, forward):
-            pass
+        forward = self._forward(data, bounds, len(data))
         return np.bincount(word_of, forward[_last_nodes(bounds)], len(words))
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece occurs in ``counts`` of these words, by the weight of each way."""
         data, bounds, word_of = self._stretches(words)
-        steps = list(self._advance(data, bounds, np.zeros(len(data) + len(word_of))))
-        flow = np.zeros(len(data) + len(word_of))
+        blocks = range(0, np.diff(bounds).max(initial=1), BLOCK_STEPS)
+        forward = self._forward(data, bounds, blocks[-1])
+        flow = np.zeros(len(forward))
         flow[_last_nodes(bounds)] = counts[word_of]
         uses = np.zeros(len(self._log_weights))
-        for sources, targets, pieces, shares in reversed(steps):
-            carried = flow[targets] * shares
-            flow[sources] += carried
-            np.add.at(uses, pieces, carried)
+        for first in reversed(blocks):
+            steps = list(self._advance(data, bounds, forward, first, first + BLOCK_STEPS))
+            for sources, targets, pieces, shares in reversed(steps):
+                carried = flow[targets] * shares
+                flow[sources] += carried
+                np.add.at(uses, pieces, carried)
         return uses
 
+    def _forward(self, data: np.ndarray, bounds: np.ndarray, steps: int) -> np.ndarray:
+        """The log sum of all ways to each node, for the first ``steps`` bytes of each stretch."""
+        forward = np.zeros(len(data) + len(bounds) - 1)
+        for _ in self._advance(data, bounds, forward, 0, steps):
+            pass
+        return forward
+
     def _stretches(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes of all words, the bounds of their stretches, and the word of each stretch."""
         data, bounds = flatten(words)
@@ -66,9 +77,12 @@ class Lattice:
         return data, edges, np.searchsorted(bounds, edges[:-1], "right") - 1
 
     def _advance(
-        self, data: np.ndarray, bounds: np.ndarray, forward: np.ndarray
+        self, data: np.ndarray, bounds: np.ndarray, forward: np.ndarray, first: int, end: int
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Fill ``forward``, and give each step's edges with their share of the node they end at."""
+        """Fill ``forward`` for some steps, and give their edges with their share of their target.
+
+        The walk starts a piece's length early, to pick up the pieces that reach into these steps.
+        """
         lengths = np.diff(bounds)
         longest_first = np.argsort(-lengths, kind="stable")
         first_bytes = bounds[longest_first]
@@ -77,13 +91,16 @@ class Lattice:
 
         # The pieces under way: in which word, from which node, and how far down the trie.
         word = source = state = np.zeros(0, np.int64)
-        for step, n_words in enumerate(unfinished[:-1].tolist()):
+        start = max(0, first - self._longest_piece + 1)
+        for step, n_words in enumerate(unfinished[:-1][start:end].tolist(), start):
             nodes = first_nodes[:n_words] + step
             alive = (state != DEAD) & (word < n_words)
             word = np.concatenate([word[alive], np.arange(n_words)])
             source = np.concatenate([source[alive], nodes])
             state = np.concatenate([state[alive], np.full(n_words, ROOT)])
             state = self._trie[state, data[first_bytes[:n_words] + step][word]]
+            if step < first:
+                continue
 
             piece = self._piece_at[state]
             complete = np.flatnonzero(piece >= 0)

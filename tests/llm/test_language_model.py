@@ -32,14 +32,31 @@ def segmentations(word):
     return [[head, *rest] for head in heads for rest in segmentations(word[len(head) :])]
 
 
-@cache
-def log10_marginal(word):
+def forward_sums(word, weights):
     forward = [0.0]
     for end in range(1, len(word) + 1):
-        starts = [at for at in range(max(0, end - 3), end) if word[at:end] in WEIGHTS]
-        ways = [forward[at] + math.log(WEIGHTS[word[at:end]]) for at in starts]
+        starts = [at for at in range(max(0, end - 3), end) if word[at:end] in weights]
+        ways = [forward[at] + math.log(weights[word[at:end]]) for at in starts]
         forward.append(np.logaddexp.reduce(ways))
-    return forward[-1] / math.log(10)
+    return forward
+
+
+@cache
+def log10_marginal(word):
+    return forward_sums(word, WEIGHTS)[-1] / math.log(10)
+
+
+def unbroken_uses(counts, weights):
+    """The expected uses of each piece in some words, by one forward and one backward pass each."""
+    uses, mirrored = Counter(), {piece[::-1]: weight for piece, weight in weights.items()}
+    for word, count in counts.items():
+        forward, backward = forward_sums(word, weights), forward_sums(word[::-1], mirrored)[::-1]
+        for end in range(1, len(word) + 1):
+            for at in range(max(0, end - 3), end):
+                if weight := weights.get(word[at:end]):
+                    around = math.exp(forward[at] + backward[end] - forward[-1])
+                    uses[word[at:end]] += count * weight * around
+    return np.array([uses[piece] for piece in MODEL.pieces])
 
 
 def base_rows(rows):
@@ -78,6 +95,34 @@ def test_long_words_without_spaces_get_the_sum_of_one_unbroken_recursion():
     assert found == pytest.approx(list(map(log10_marginal, words)), rel=1e-10)
 
 
+def test_learning_from_a_long_word_equals_one_unbroken_pass():
+    dice, lattice = Random(0), Lattice(MODEL.pieces, np.log(MODEL.probabilities[:-1]))
+    # A piece can cross between any two of these bytes.
+    long = "".join(dice.choices(["ab", "abb"], k=8500)).encode()
+    counts = {long: 3, long[:4097]: 1, b"aba": 2}
+    found = lattice.expected_uses(pa.array(list(counts)), np.array(list(counts.values())))
+    assert len(long) > 20_000 and found == pytest.approx(unbroken_uses(counts, WEIGHTS), rel=1e-8)
+
+
+def test_trained_scores_equal_plain_expectation_maximisation(spark):
+    dice = Random(1)
+    rows = [(n, "".join(dice.choices("aAbbs x", k=dice.randrange(40)))) for n in range(60)]
+    rows.append((61, "ab" * 2500))
+    spelt = {n: [f" {word}".encode() for word in words_of(text)] for n, text in rows}
+    training = [own for n, own in spelt.items() if n % 3]
+    chances, counts = MODEL.probabilities, Counter(word for own in training for word in own)
+    for _ in range(2):
+        uses = np.append(unbroken_uses(counts, dict(zip(MODEL.pieces, chances))), len(training))
+        chances = (uses + 1000 * MODEL.probabilities) / (uses.sum() + 1000)
+    weights, end = dict(zip(MODEL.pieces, chances)), math.log(chances[-1])
+    wanted = [
+        (n, (end + sum(forward_sums(word, weights)[-1] for word in own)) / math.log(10))
+        for n, own in spelt.items()
+    ]
+    result = score_documents(documents(spark, rows), MODEL, F.col("doc_id") % 3 == 0)
+    assert_same_rows(rows_of(result, "doc_id", "score"), wanted)
+
+
 @pytest.mark.parametrize("common_words", [0, 4, 1000])
 def test_odd_rows_score_the_same_however_many_words_are_broadcast(spark, common_words):
     docs = with_clashing_columns(documents(spark, odd_rows()))
