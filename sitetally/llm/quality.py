@@ -24,9 +24,10 @@ THRESHOLD = 0.3
 SAMPLE_ROWS = 4000
 SAMPLE_BYTES = 16 * MIB
 DICTIONARY_BYTES = 64 << 10
+LEAST_DICTIONARY_BYTES = 512
 PIECE_BYTES = 1024
 TRAINING_PIECE_BYTES = 256
-# zstandard cannot select from less text than this, which then is the dictionary as it stands.
+# zstandard cannot train on less text than this, so a class that has less shows it several times.
 LEAST_TRAINING_BYTES = 4096
 EMPTY_FRAME_BYTES = 9
 LEVEL = 3
@@ -44,14 +45,16 @@ class QualityModel:
     def score(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """One row per input row, with the probability ``score`` that its text is good.
 
-        A null text scores as the empty one, which neither dictionary helps. Rows are scored one
-        by one, so null and repeated ids pass through.
+        A text that is null, empty or only ASCII white space has nothing to learn from and scores 0.
+        Rows are scored one by one, so null and repeated ids pass through.
         """
         compressors = PerWorker(docs.sparkSession, _compressors, self.dictionaries)
         weights = np.array(self.weights)
 
         def probabilities(texts: pa.Array) -> list[np.ndarray]:
-            return [_logistic(_evidence(compressors.get(), texts.to_pylist()) @ weights)]
+            contents = texts.to_pylist()
+            scores = _logistic(_evidence(compressors.get(), contents) @ weights)
+            return [scores * [bool(content.strip()) for content in contents]]
 
         return map_texts(docs, "text", probabilities, "score double", carry)
 
@@ -72,8 +75,8 @@ def fit_quality_model(
     """Learn from at most ``sample_rows`` whole labelled texts, of ``sample_bytes`` together.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; other values, nulls and
-    labels without a document are ignored. Without examples of both classes, every text gets the
-    smoothed share of good ones, which is 0.5 if there are none at all.
+    labels without a document are ignored. Without examples of both classes, every text that is not
+    blank gets the smoothed share of good ones, which is 0.5 if there are none at all.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     drawn = (
@@ -105,25 +108,22 @@ def _pieces(text: bytes, size: int) -> list[bytes]:
 
 
 def _dictionaries(texts: np.ndarray, good: np.ndarray) -> tuple[bytes, bytes]:
-    """Two dictionaries of one size, so that the larger class has no advantage.
+    """Two dictionaries, trained alike and of one size, so that the larger class has no advantage.
 
     A line counts once, and not at all if both classes have it. Otherwise boilerplate that gets
     into only one dictionary would decide about every short text that carries it.
     """
     lines = [dict.fromkeys(b"\n".join(own).splitlines()) for own in (texts[good], texts[~good])]
     shared = lines[0].keys() & lines[1].keys()
-    telling = (b"\n".join(line for line in own if line not in shared) for own in lines)
-    classes = [_pieces(text, TRAINING_PIECE_BYTES) for text in telling]
-    least = min(sum(map(len, pieces)) for pieces in classes)
-    size = min(DICTIONARY_BYTES, max(least, LEAST_TRAINING_BYTES) // 2)
-
-    def build(pieces: list[bytes]) -> bytes:
-        if sum(map(len, pieces)) < LEAST_TRAINING_BYTES:
-            return b"".join(pieces)
+    telling = [b"\n".join(line for line in own if line not in shared) + b"\n" for own in lines]
+    size = min(DICTIONARY_BYTES, max(LEAST_DICTIONARY_BYTES, min(map(len, telling)) // 2))
+
+    def train(text: bytes) -> bytes:
+        pieces = _pieces(text * -(-LEAST_TRAINING_BYTES // len(text)), TRAINING_PIECE_BYTES)
         trained = zstandard.train_dictionary(size, pieces, k=64, d=6, split_point=1.0, level=LEVEL)
-        return trained.as_bytes()
+        return trained.as_bytes().ljust(size, b"\0")
 
-    return build(classes[0]), build(classes[1])
+    return train(telling[0]), train(telling[1])
 
 
 def _compressors(dictionaries: Sequence[bytes]) -> list[zstandard.ZstdCompressor]:

@@ -1,5 +1,8 @@
+import math
+
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from sitetally.llm import queries
@@ -7,7 +10,7 @@ from sitetally.llm.corpus import held_out, read_table
 from sitetally.llm.quality import fit_quality_model
 from sitetally.llm.sampling import bounded_sample
 from tests.llm.support import documents, odd_rows, sample_rows, with_clashing_columns
-from tests.support import rows_of, sample_folder
+from tests.support import assert_same_rows, rows_of, sample_folder
 
 
 def labels_of(spark, rows):
@@ -44,13 +47,52 @@ def test_boilerplate_that_both_classes_carry_condemns_no_text(spark):
     assert not any(b"made-up" in each for each in fit_quality_model(docs, labels).dictionaries)
 
 
+def plain_score(model, text: str | None) -> float:
+    if not (data := (text or "").encode()).strip():
+        return 0.0
+    count = math.ceil(len(data) / 1024)
+    pieces = [data[len(data) * n // count : len(data) * (n + 1) // count] for n in range(count)]
+
+    def size_with(dictionary: bytes) -> int:
+        known = zstandard.ZstdCompressionDict(dictionary)
+        packer = zstandard.ZstdCompressor(3, known, write_content_size=False, write_dict_id=False)
+        frames = [packer.compress(piece) for piece in pieces]
+        unpacker = zstandard.ZstdDecompressor(known)
+        assert b"".join(unpacker.decompress(frame, 1024) for frame in frames) == data
+        return sum(map(len, frames))
+
+    as_good, as_bad = map(size_with, model.dictionaries)
+    intercept, per_difference, per_ratio = model.weights
+    difference = (as_bad - as_good) / (as_bad + as_good)
+    ratio = math.log(max(as_good, as_bad) / (len(data) + 9))
+    return 1 / (1 + math.exp(-intercept - per_difference * difference - per_ratio * ratio))
+
+
+def test_scores_equal_plain_compression_of_each_whole_text(spark):
+    rows = sample_rows("documents", "doc_id", "text")
+    labels = read_table(spark, sample_folder("sf0.001"), "labels")
+    model = fit_quality_model(documents(spark, rows), labels)
+    wanted = [(doc_id, plain_score(model, text)) for doc_id, text in rows + odd_rows()]
+    assert_same_rows(model.score(documents(spark, rows + odd_rows())).collect(), wanted)
+
+
+@pytest.mark.parametrize("bad_bytes", [0, 5, 700, 3999, 4200])
+def test_a_tiny_class_gets_a_dictionary_like_the_other(spark, bad_bytes):
+    labels = [row for row in sample_rows("labels", "doc_id", "quality") if row[1]]
+    junk = " ".join(f"BUY{n}$$$" for n in range(999))[:bad_bytes]
+    docs = documents(spark, [*sample_rows("documents", "doc_id", "text"), (-1, junk)])
+    good, bad = fit_quality_model(docs, labels_of(spark, [*labels, (-1, 0)])).dictionaries
+    assert len(good) == len(bad)
+    assert all(zstandard.ZstdCompressionDict(each).dict_id() for each in (good, bad))
+
+
 def test_odd_rows_are_learned_from_and_scored(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     labels = [*((n, n % 2) for n in range(12)), (4, 1), (4, 1), (None, 1), (5, None), (6, 7)]
     model = fit_quality_model(docs, labels_of(spark, labels))
     scores = rows_of(model.score(docs))
     assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for _, score in scores)
-    assert dict(scores)[0] == dict(scores)[1]
+    assert [dict(scores)[blank] for blank in range(3)] == [0, 0, 0]
     kept = model.keep_good(docs, threshold=0)
     assert kept.dtypes == docs.dtypes and rows_of(kept) == rows_of(docs)
     assert model.score(documents(spark, [])).collect() == []
@@ -60,7 +102,7 @@ def test_odd_rows_are_learned_from_and_scored(spark):
 def test_without_both_classes_all_get_the_share_of_good_ones(spark, labels, share):
     docs = documents(spark, [(1, "one"), (2, "two"), (3, None)])
     scores = fit_quality_model(docs, labels_of(spark, labels)).score(docs)
-    assert [row.score for row in scores.collect()] == pytest.approx([share] * 3)
+    assert_same_rows(scores.collect(), [(1, share), (2, share), (3, 0.0)])
 
 
 def test_a_sample_has_whole_rows_within_both_bounds(spark):
