@@ -1,10 +1,12 @@
-"""The corpus tables, their folds, and applying decisions about ids to whole rows."""
+"""The corpus tables, their folds, and applying an operator's decisions to whole rows."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitetally.llm.bitmap_rank import numbered
 from sitetally.operators.joins import broadcast_if_few
 from sitetally.runtime import materialize
 
@@ -23,25 +25,25 @@ def held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
 
 
-def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, given one decision (``doc_id``, ``kept``) for each row.
+def keep_documents(
+    docs: DataFrame, decide: Callable[[DataFrame], DataFrame], nulls_last: bool = False
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that an operator marks as ``kept``.
 
-    Of rows that share an id, exactly one stays if any is kept. Rows without an id all stay. Only
-    the ids that lose a row are joined, so texts are not shuffled while those are few.
+    Every row is decided on its own. If some ids are null or repeated, the operator is therefore
+    shown row numbers in their place, which ascend with the ids, nulls first unless ``nulls_last``.
+    Only the ids that go are joined, so texts with ids of their own are not shuffled while those
+    are few.
     """
-    affected = materialize(
-        decisions.where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
-        .where(~F.col("kept") | (F.col("copies") > 1))
-    )
-
-    def matching(ids: DataFrame, how: str) -> DataFrame:
-        ids = broadcast_if_few(ids.select("doc_id"))
-        return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
-
-    repeated = matching(affected.where("kept"), "left_semi")
-    single = repeated.groupBy("doc_id").agg(
-        F.min_by(F.struct("*"), F.xxhash64(F.to_json(F.struct("*")))).alias("row")
-    )
-    return matching(affected, "left_anti").union(single.select("row.*"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("number"))
+    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if n_ids < n_rows:
+        order = {
+            "is_last": F.col("number").isNull() == nulls_last,
+            "doc_id": F.col("number"),
+            "lot": F.xxhash64(F.to_json("row")),
+        }
+        rows = numbered(rows.withColumns(order), list(order))
+    decisions = decide(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    dropped = materialize(decisions.where(~F.col("kept")).select(F.col("doc_id").alias("number")))
+    return rows.join(broadcast_if_few(dropped), "number", "left_anti").select("row.*")

@@ -89,7 +89,10 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> Directory:
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write ``documents/shard=<n>`` and then ``shards`` into a new folder; return the former."""
+    """Write ``documents/shard=<n>`` and then ``shards`` into a new folder; return the former.
+
+    All columns are written, except that one called ``shard`` is replaced by the new shard number.
+    """
     directory = build_directory(docs, max_bytes)
     assigned = directory.assign(docs)
     assigned.hint("rebalance", "shard").write.partitionBy("shard").parquet(

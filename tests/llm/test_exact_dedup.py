@@ -65,7 +65,7 @@ def test_a_hot_text_stays_spread_where_nothing_can_be_broadcast(spark, monkeypat
 
 def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a"), (2, "A"), (2, "A"), (None, "b")]))
-    kept = keep_documents(docs, exact_duplicates(docs))
+    kept = keep_documents(docs, exact_duplicates)
     assert kept.dtypes == docs.dtypes
     assert Counter(rows_of(kept, "doc_id", "text")) == {(2, "A"): 1, (None, "b"): 1}
 

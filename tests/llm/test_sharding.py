@@ -46,6 +46,15 @@ def test_odd_rows_are_written_whole_and_indivisible_shards_are_marked(spark, tmp
     assert rows_of(found, "text") == [("a",), ("another text",)]
 
 
+def test_a_directory_too_large_to_broadcast_assigns_the_same_shards(spark, without_broadcasts):
+    docs = documents(spark, [(n if n % 3 else 7, f"{n:030}") for n in range(300)])
+    assigned = sharding.build_directory(docs, 400).assign(docs)
+    found = assigned.select(sharding.address(), sharding.text_bytes(), "shard").collect()
+    wanted = split_until_fitting([row[:2] for row in found], 400)
+    assert len(found) == 300 and all(wanted[address] == shard for address, _, shard in found)
+    assert "Broadcast" not in plan_of(assigned)
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert sharding.write_shards(documents(spark, []), str(tmp_path)).collect() == []
     assert sharding.list_shards(spark, str(tmp_path)).collect() == []
