@@ -1,8 +1,9 @@
 """From raw documents to the token ids of a clean training corpus.
 
 Every stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
-folder that holds the corpus's ``labels`` and ``benchmark``. All but the last return the columns
-that they were given. Nulls, empty texts and repeated rows get the results that the operators state.
+folder that holds the corpus's ``labels`` and ``benchmark``. It decides row by row, so null and
+repeated ids do no harm. All but the last return the columns that they were given, whatever their
+names, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,46 @@ from sitetally.runtime import Iteration, releasing_intermediates
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the compression classifier rejects. Without labels, all documents stay."""
+    """Drop what the compression classifier rejects.
+
+    Null, empty and blank texts always go; without labels, all others stay. Repeated rows share one
+    verdict.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~held_out(QUALITY_FOLDS))
     return fit_quality_model(docs, labels).keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep one row, that of the largest id."""
-    return keep_documents(docs, exact_duplicates(docs))
+    """Of texts that are equal but for the case of A-Z, keep one row, that of the largest id.
+
+    A null text equals an empty one, and a row without an id loses to any other. Different texts
+    under one id all stay.
+    """
+    return keep_documents(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by a similarity of 0.8 in five-word shingles, keep that of the least id."""
-    return keep_documents(docs, near_duplicates(docs))
+    """Of texts linked by a similarity of 0.8 in five-word shingles, keep one row, of the least id.
+
+    Texts without words are linked with nothing and all stay. A row without an id loses to any
+    other, and sharing an id links nothing.
+    """
+    return keep_documents(docs, near_duplicates, nulls_last=True)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut benchmark passages out of the others."""
+    """Drop contaminated documents, and cut benchmark passages out of the others.
+
+    Null and empty texts stay as they are, and repeated rows are all treated alike.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed ``ids``, and whether they decode to its text again; null is empty."""
+    """Each row's packed ``ids``, and whether they decode to its text again.
+
+    A null or empty text has no ids. Of the given columns, only ``doc_id`` is passed on.
+    """
     ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
     texts = docs.select("doc_id", digest, "text")
