@@ -95,17 +95,6 @@ class MinHash:
         large_enough = 100 * sizes[:, None] >= self.percent * sizes
         return (agreement >= self.least_agreement) & large_enough & large_enough.T
 
-    def without_earlier_bands(
-        self, signatures: np.ndarray, band: int, rows: np.ndarray, partners: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the pairs ``rows`` and ``partners`` that share no band before ``band``."""
-        factors = MIXER ** np.arange(self.band_hashes, dtype=np.uint64)
-        keys = signatures.reshape(-1, self.bands, self.band_hashes)[:, :band] @ factors
-        for earlier in keys.T:
-            differ = earlier[rows] != earlier[partners]
-            rows, partners = rows[differ], partners[differ]
-        return rows, partners
-
     def linked(self, sets: list[np.ndarray]) -> np.ndarray:
         """The matrix of pairs whose full sets are similar enough."""
         sizes = np.array([len(own) for own in sets])

@@ -7,10 +7,11 @@ Documents that share a band are *suspects*. Pairs of them are never listed. They
 2. Suspects are dealt into *blocks* around the least id that they share a band with. Each block is
    compared with itself and with its neighbours in a binary tree. That takes linear time, and
    connects nearly all of even a huge group of near copies.
-3. A bucket that still holds several components then has all pairs across them verified, and is
-   thereby settled exactly. A pair counts only in the first band that it shares. Only the documents
-   that pass travel again with their texts, once for each block in which they have a partner. For
-   this, those still unlinked get blocks of their own, so a few of them cost a large group little.
+3. A bucket that still holds several components is then settled exactly. Its members are regrouped
+   by their rarest shingles, which parts all that cannot link, such as pages of one template. Pairs
+   that still meet are verified on their signatures. Only the documents that pass travel again with
+   their texts, once for each block in which they have a partner. For this, those still unlinked get
+   blocks of their own, so a few of them cost a large group little.
 """
 
 from dataclasses import dataclass
@@ -24,13 +25,16 @@ from pyspark.sql import functions as F
 from sitetally.llm.buffers import flatten
 from sitetally.llm.components import connected_components
 from sitetally.llm.minhash import MinHash
+from sitetally.llm.prefix_filter import prefix_buckets
 from sitetally.llm.tasks import MIB, map_groups, map_texts
 from sitetally.operators.joins import broadcast_if_few, join_summary
 from sitetally.runtime import materialize
 
 SKETCH = ["n_shingles", "signature"]
-# A block of which this many must visit another goes whole, since other bands would add the rest.
+# A block of which this many must visit another goes whole, since other tiles would add the rest.
 CROWD = 8
+# Over how many tasks the copies of one set are spread.
+LANES = 256
 
 
 @dataclass(frozen=True)
@@ -56,17 +60,17 @@ def near_duplicates(
     sketches = materialize(_sketch(texts, minhash))
     nodes = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     distinct = materialize(nodes.groupBy("digest", *SKETCH).agg(F.min("doc_id").alias("doc_id")))
-    firsts = distinct.select("digest", F.col("doc_id").alias("first"))
-    copies = nodes.join(firsts, "digest").select("doc_id", "first")
 
     collisions = materialize(_collisions(distinct, minhash))
     suspects = _suspects(collisions, distinct, texts, sizes)
     early = connected_components(_confirm(_tree_tiles(suspects), minhash))
 
     labelled = materialize(_regrouped(_with_component(suspects, early), sizes))
-    visits = _verify(_mixed_tiles(collisions, labelled, sizes), labelled, minhash)
+    unsettled = broadcast_if_few(materialize(_in_mixed_buckets(collisions, labelled)))
+    members = materialize(prefix_buckets(suspects.join(unsettled, "doc_id"), minhash))
+    visits = _verify(_mixed_tiles(members, labelled, sizes), labelled, minhash)
     late = _confirm(suspects.join(visits, "doc_id"), minhash)
-    components = connected_components(copies.union(early).union(late))
+    components = connected_components(_copies(nodes).union(early).union(late))
     return _with_component(sketches, components).select(
         "doc_id",
         "n_shingles",
@@ -88,6 +92,19 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return map_texts(texts, "text", sketch, returns, ["doc_id"], MIB)
 
 
+def _copies(nodes: DataFrame) -> DataFrame:
+    """A link from each document to the ``first`` that has the same set, if there are several."""
+    laned = nodes.select("doc_id", "digest", F.pmod(F.hash("doc_id"), F.lit(LANES)).alias("lane"))
+    ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    repeated = (
+        laned.groupBy("digest")
+        .agg(*ends, F.collect_set("lane").alias("lanes"))
+        .where(F.col("first") < F.col("last"))
+        .select("digest", "first", F.explode("lanes").alias("lane"))
+    )
+    return laned.join(materialize(repeated), ["digest", "lane"]).select("doc_id", "first")
+
+
 def _collisions(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of every ``bucket`` that has several, with the least of them as ``hub``."""
     width = minhash.band_hashes
@@ -95,7 +112,7 @@ def _collisions(distinct: DataFrame, minhash: MinHash) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(minhash.bands)
     ]
-    members = distinct.select("doc_id", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    members = distinct.select("doc_id", F.explode(F.array(*buckets)).alias("bucket"))
     ends = F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")
     shared = members.groupBy("bucket").agg(*ends).where(F.col("hub") < F.col("last")).drop("last")
     return join_summary(members, shared, ["bucket"])
@@ -141,26 +158,37 @@ def _tree_tiles(suspects: DataFrame) -> DataFrame:
     return placed.withColumns({"tile": F.xxhash64("anchor", "part"), "component": F.col("doc_id")})
 
 
-def _mixed_tiles(collisions: DataFrame, labelled: DataFrame, sizes: TileSizes) -> DataFrame:
-    """Tiles that bring together any two members of a bucket that are in different components.
+def _in_mixed_buckets(collisions: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The documents that share a band with one of another ``component``."""
+    members = collisions.join(labelled.select("doc_id", "component"), "doc_id")
+    is_mixed = (F.min("component") < F.max("component")).alias("mixed")
+    mixed = members.groupBy("bucket").agg(is_mixed).where("mixed")
+    return join_summary(members, mixed, ["bucket"]).select("doc_id", "component").distinct()
+
 
-    A bucket's largest component and its other members are cut into chunks separately. A tile is
-    two chunks, of which at least one is of the others. The pairs within such a chunk belong to
-    just one of its tiles, its ``home``.
+def _mixed_tiles(members: DataFrame, labelled: DataFrame, sizes: TileSizes) -> DataFrame:
+    """Tiles that bring together any two members of a bucket that may be a missing link.
+
+    The *major* members need not meet each other. They are the bucket's largest component, or if
+    those are more, the ``loose`` ones, which can link only with smaller sets. They and the other
+    members are cut into chunks separately. A tile is two chunks, of which at least one is of the
+    others. The pairs within such a chunk belong to just one of its tiles, its ``home``.
     """
-    members = collisions.join(labelled.select("doc_id", "component"), "doc_id").drop("hub")
+    loose, n_major = F.col("largest") < F.col("size"), F.greatest(F.max("count"), F.sum("loose"))
+    leader = F.max_by("component", F.struct("count", "component"))
     mixed = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if(loose).alias("loose"))
         .groupBy("bucket")
         .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.ceil(F.max("count") / sizes.chunk_documents).alias("major"),
-            F.ceil((F.sum("count") - F.max("count")) / sizes.chunk_documents).alias("minor"),
+            F.when(F.max("count") == n_major, leader).alias("leader"),
+            F.ceil(n_major / sizes.chunk_documents).alias("major"),
+            F.ceil((F.sum("count") - n_major) / sizes.chunk_documents).alias("minor"),
         )
         .where(F.col("minor") > 0)
     )
-    is_major, major, minor = F.col("component") == F.col("largest"), F.col("major"), F.col("minor")
+    is_major = F.coalesce(F.col("component") == F.col("leader"), loose)
+    major, minor = F.col("major"), F.col("minor")
     partners = F.sequence(F.lit(0), F.when(is_major, minor).otherwise(minor + major) - 1)
     return (
         join_summary(members, mixed, ["bucket"])
@@ -168,7 +196,8 @@ def _mixed_tiles(collisions: DataFrame, labelled: DataFrame, sizes: TileSizes) -
         .withColumn("partner", F.explode(partners))
         .where(F.col("partner") != F.col("chunk"))
         .withColumn("tile", F.xxhash64("bucket", *_unordered("chunk", "partner")))
-        .select("doc_id", "tile", "band", "chunk", (F.col("partner") == minor).alias("home"))
+        .withColumn("home", F.col("partner") == minor)
+        .select("doc_id", "tile", "chunk", "home", "size", "largest", "previous")
         .join(labelled, "doc_id")
     )
 
@@ -188,16 +217,22 @@ def _open_pairs(tile: pa.RecordBatch, minhash: MinHash) -> np.ndarray:
     return plausible & (component[:, None] != component)
 
 
+def _due_here(tile: pa.RecordBatch) -> np.ndarray:
+    """The matrix of pairs that may meet here first, and then have enough shingles left to link."""
+    chunk, previous = tile["chunk"].to_numpy(), tile["previous"].to_numpy()
+    fits = tile["size"].to_numpy() <= tile["largest"].to_numpy()[:, None]
+    met_before = (previous[:, None] == previous) & (previous != 0)
+    return fits & fits.T & ~met_before & ((chunk[:, None] != chunk) | tile["home"].to_numpy(False))
+
+
 def _verify(tiles: DataFrame, labelled: DataFrame, minhash: MinHash) -> DataFrame:
     """Send each document to the ``tile`` of its own block and of any that has a partner for it."""
 
     def partner_blocks(tile: pa.RecordBatch) -> np.ndarray:
-        pairs = _open_pairs(tile, minhash)
+        pairs = _due_here(tile)
         if not pairs.any():
             return np.zeros((0, 3), np.int64)
-        chunk, band = tile["chunk"].to_numpy(), tile["band"].to_numpy().min()
-        pairs &= (chunk[:, None] != chunk) | tile["home"].to_numpy(False)
-        rows, partners = minhash.without_earlier_bands(_signatures(tile), band, *np.nonzero(pairs))
+        rows, partners = np.nonzero(pairs & _open_pairs(tile, minhash))
         blocks, block_of = np.unique(tile["block"].to_numpy(), return_inverse=True)
         visited = np.zeros((len(tile), len(blocks)), bool)
         visited[rows, block_of[partners]] = True

@@ -10,6 +10,7 @@ from sitetally.llm import queries
 from sitetally.llm.components import connected_components
 from sitetally.llm.minhash import MinHash
 from sitetally.llm.near_dedup import TileSizes, near_duplicates
+from sitetally.llm.prefix_filter import prefix_buckets
 from tests.llm.support import (
     documents,
     odd_rows,
@@ -86,6 +87,46 @@ def test_borderline_groups_and_odd_rows_agree_with_brute_force(spark, minhash, s
     assert rows_of(result) == brute_force(rows, minhash.shingle_words, minhash.percent)
 
 
+def templated(dice, own_words):
+    template = random_words(Random(0), 170)
+    return [" ".join(template + random_words(dice, count, 10**9)) for count in own_words]
+
+
+def test_pages_of_one_template_meet_only_where_they_can_link(spark):
+    dice = Random(3)
+    texts = templated(dice, [dice.randint(16, 40) for _ in range(3000)])
+    docs = documents(spark, enumerate([*texts, f"{texts[7]} more"]))
+    members = prefix_buckets(docs.withColumn("component", docs.doc_id), MinHash(3, 85))
+    assert rows_of(members, "doc_id") == [(7,), (3000,)]
+
+
+def test_every_link_across_components_meets_in_a_bucket_where_it_is_due(spark):
+    dice = Random(4)
+    rows = [(n, " ".join(random_words(dice, dice.randint(1, 14), 12))) for n in range(300)]
+    docs, buckets = documents(spark, rows), defaultdict(list)
+    members = prefix_buckets(docs.withColumn("component", docs.doc_id % 7), MinHash(1, 75))
+    for member in members.orderBy("doc_id").collect():
+        buckets[member.bucket].append(member)
+    due = {
+        (a.doc_id, b.doc_id)
+        for some in buckets.values()
+        for a, b in combinations(some, 2)
+        if a.size <= b.largest and b.size <= a.largest and not 0 != a.previous == b.previous
+    }
+    pairs = combinations([(n, shingles(text, 1)) for n, text in rows], 2)
+    links = {(n, m) for (n, a), (m, b) in pairs if (n - m) % 7 and 4 * len(a & b) >= 3 * len(a | b)}
+    assert len(links) > 300 and links <= due and len(due) < 300 * 299 / 8
+
+
+def test_templates_with_few_links_agree_with_brute_force(spark, without_broadcasts):
+    dice = Random(5)
+    texts = templated(dice, [4, 12, *(dice.randint(16, 40) for _ in range(250))])
+    texts += [" ".join(edited(dice, text.split(), 3)) for text in texts[::9]] + [texts[20]] * 120
+    rows = list(zip(dice.sample(range(1000), len(texts)), texts))
+    result = near_duplicates(documents(spark, rows), MinHash(3, 85), TileSizes(4, 1 << 18, 16))
+    assert rows_of(result) == brute_force(rows, 3, 85)
+
+
 def test_the_threshold_itself_links_and_just_below_does_not(spark):
     a, b = (random_words(Random(seed), 102) for seed in (1, 2))
     rows = list(enumerate(map(" ".join, [a, a[:87], b, b[:86]])))
