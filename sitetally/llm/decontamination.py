@@ -4,13 +4,13 @@ Words are runs of a-z, digits and non-ASCII characters, after lower-casing A-Z.
 item counts once it reaches the length limit, or covers the given share of that item.
 
 The items are taken in blocks of bounded size, each with its own automaton and its own pass over the
-documents. The documents are never shuffled.
+documents. With one block, nothing is shuffled. With more, the earlier passes store only what they
+matched, and the last pass joins that to its rows.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from operator import add
 
 import numpy as np
@@ -19,28 +19,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.llm.buffers import byte_class, flatten, nest, split_words
-from sitetally.llm.suffix_automaton import ROOT, SuffixAutomaton
+from sitetally.llm.buffers import (
+    Words,
+    bounds_of,
+    byte_class,
+    concatenate_lists,
+    flatten,
+    nest,
+    owners_of,
+    portions,
+    split_words,
+)
+from sitetally.llm.suffix_automaton import NOWHERE, ROOT, SuffixAutomaton
 from sitetally.llm.tasks import MIB, PerWorker, map_texts
-from sitetally.runtime import Iteration
+from sitetally.runtime import materialize
 
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 FIRSTS, ENDS = ("first_word", "first_byte"), ("end_word", "end_byte")
 SPANS = "array<struct<first_word: long, first_byte: int, end_word: long, end_byte: int>>"
-MATCHES = f"n_words long, block_longest long, block_items array<string>, block_spans {SPANS}"
+MATCHES = f"n_words long, longest_match long, item_ids array<string>, spans {SPANS}"
+WINDOWS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class Limits:
     """When a match counts, and when a document is contaminated.
 
-    An automaton takes about 80 times the bytes of its block of items in each Python worker.
+    An automaton takes about 15 times the bytes of its block of items in each Python worker.
     """
 
     match_words: int = 13
     item_coverage: float = 1.0
     document_percent: int = 5
-    block_bytes: int = 2 * MIB
+    block_bytes: int = 12 * MIB
 
     def __post_init__(self) -> None:
         if self.match_words < 1 or not 0 < self.item_coverage <= 1:
@@ -79,112 +90,173 @@ def decontaminate(docs: DataFrame, items: DataFrame, limits: Limits = Limits())
 
 
 class _Matcher:
-    """An automaton of test items, in which the shortest matches that count are marked."""
+    """An automaton of test items, with marks on their *windows*: the least matches that count.
 
-    def __init__(self, ids: list[str], texts: pa.Array, match_words: int, coverage: float) -> None:
-        words = split_words(texts, WORD_BYTES)
-        coded = words.values.dictionary_encode()
-        sequences = nest(coded.indices, words.bounds).to_pylist()
-        self.vocabulary = coded.dictionary
-        self.automaton = automaton = SuffixAutomaton(sequences)
-
-        self.shortest = match_words
-        self.marks: dict[int, dict[int, set[str]]] = defaultdict(dict)
-        for item, sequence in zip(ids, sequences):
-            if width := min(match_words, math.ceil(coverage * len(sequence))):
-                self.shortest = min(self.shortest, width)
-                for state in automaton.windows(sequence, width):
-                    self.marks[state].setdefault(width, set()).add(item)
-
-        # The nearest marked state on each state's path of suffix links.
-        self.marked = [ROOT] * len(automaton.link)
-        for state in np.argsort(automaton.longest)[1:].tolist():
-            above = self.marked[automaton.link[state]]
-            self.marked[state] = state if state in self.marks else above
+    A distinct window is a state and a width. Each has its items, and leads on to the next
+    ``narrower`` window that is a suffix of it.
+    """
+
+    def __init__(self, block: pa.Table, match_words: int, coverage: float) -> None:
+        tokens, bounds, self.vocabulary = _tokenize(block["text"].combine_chunks())
+        self.automaton = SuffixAutomaton(tokens, bounds)
+        widths = np.minimum(match_words, np.ceil(coverage * np.diff(bounds))).astype(np.int32)
+        self.shortest = widths.min(where=widths > 0, initial=match_words)
+
+        keys, items = self._windows(tokens, bounds, widths)
+        order = np.argsort(keys)
+        keys = keys[order]
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+        self.ids = block["item_id"].combine_chunks()
+        self.items = nest(items[order], np.append(firsts, len(keys)))
+        states, self.widths = (part.astype(np.int32) for part in np.divmod(keys[firsts], 1 << 32))
+
+        numbers = np.arange(len(states), dtype=np.int32)
+        own_widest = np.full(len(self.automaton.link), NOWHERE, np.int32)
+        np.maximum.at(own_widest, states, numbers)
+        self.widest = self.automaton.inherited(own_widest)
+        follows = np.diff(states, prepend=ROOT) == 0
+        self.narrower = np.where(follows, numbers - 1, self.widest[self.automaton.link[states]])
 
     def match(self, texts: pa.Array) -> list:
         words = split_words(texts, WORD_BYTES)
-        tokens = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy()
-        word_ends = words.starts + np.diff(flatten(words.values)[1])
-        text_starts = flatten(texts)[1]
-
-        longest = [0] * len(texts)
-        items, spans = [set() for _ in longest], [[] for _ in longest]
-        for row, first, end in self._known_runs(tokens, words.bounds):
-            for seen, width, length, found in self._matches(tokens[first:end].tolist()):
-                longest[row] = max(longest[row], length)
-                items[row] |= found
-                start, stop = first + seen - width, first + seen
-                while spans[row] and spans[row][-1][1] >= start:
-                    start = min(start, spans[row].pop()[0])
-                spans[row].append((start, stop))
-
-        located = [
-            [(a - word, words.starts[a] - byte, b - word, word_ends[b - 1] - byte) for a, b in own]
-            for own, word, byte in zip(spans, words.bounds, text_starts)
-        ]
-        return [np.diff(words.bounds), longest, [list(found) for found in items], located]
-
-    def _known_runs(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """A word that no item has resets the automaton, so only long runs without one can match."""
-        unknown = np.flatnonzero(tokens < 0)
-        firsts = np.sort(np.concatenate([bounds[:-1], unknown + 1]))
-        ends = np.sort(np.concatenate([bounds[1:], unknown]))
-        long = ends - firsts >= self.shortest
-        rows = np.searchsorted(bounds, firsts[long], "right") - 1
-        return zip(rows.tolist(), firsts[long].tolist(), ends[long].tolist())
-
-    def _matches(self, tokens: list[int]) -> Iterator[tuple[int, int, int, set[str]]]:
-        """Each marked match: tokens seen, its width, the longest match there, and its items."""
-        for seen, (state, length) in enumerate(self.automaton.stream(tokens), 1):
-            while (state := self.marked[state]) != ROOT:
-                for width, items in self.marks[state].items():
-                    if width <= length:
-                        yield seen, width, length, items
-                state = self.automaton.link[state]
+        tokens = pc.index_in(words.values, self.vocabulary).fill_null(NOWHERE).to_numpy()
+        longest, opened = np.zeros(len(texts), np.int64), np.zeros(len(tokens) + 1, np.int64)
+        found = [np.zeros(0, np.int64)]
+        for places, lengths, windows in self._occurrences(tokens, words.bounds):
+            rows = np.searchsorted(words.bounds, places, "right") - 1
+            np.maximum.at(longest, rows, lengths)
+            np.add.at(opened, places + 1 - self.widths[windows], 1)
+            opened[places + 1] -= 1
+            found.append(np.unique(rows << 32 | windows))
+
+        rows, windows = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
+        by_row = bounds_of(np.bincount(rows, minlength=len(texts)))
+        items = concatenate_lists(self.items.take(windows), by_row)
+        spans = _spans(np.cumsum(opened[:-1]) > 0, words, flatten(texts)[1])
+        return [np.diff(words.bounds), longest, self._distinct_ids(items), spans]
+
+    def _windows(
+        self, tokens: np.ndarray, bounds: np.ndarray, widths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The state and width of every window of every item, in one number, and its item."""
+        places = bounds_of((np.diff(bounds) - widths + 1) * (widths > 0))
+        keys, items = np.zeros(places[-1], np.int64), owners_of(places).astype(np.int32)
+        for first in range(0, len(keys), WINDOWS_AT_ONCE):
+            item = items[first : first + WINDOWS_AT_ONCE]
+            starts = bounds[item] + np.arange(first, first + len(item)) - places[item]
+            states = np.full(len(item), ROOT)
+            for step in range(widths[item].max()):
+                going = widths[item] > step
+                states[going] = self.automaton.move(states[going], tokens[starts[going] + step])
+            keys[first : first + len(item)] = states << 32 | widths[item]
+        return keys, items
+
+    def _occurrences(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Batches of the places where a window ends, the longest match there, and the window."""
+        # A word that no item has resets the automaton, so only long runs without one can match.
+        resets = np.append(True, tokens == NOWHERE)
+        resets[bounds] = True
+        runs = np.cumsum(resets[:-1])
+        places = np.flatnonzero((np.bincount(runs) >= self.shortest)[runs] & (tokens != NOWHERE))
+        places = np.insert(places, np.flatnonzero(resets[places]), NOWHERE)
+        states, lengths = self.automaton.stream(np.where(places < 0, NOWHERE, tokens[places]))
+
+        windows = self.widest[states]
+        while len(some := np.flatnonzero(windows != NOWHERE)):
+            places, lengths, windows = places[some], lengths[some], windows[some]
+            reached = self.widths[windows] <= lengths
+            yield places[reached], lengths[reached], windows[reached]
+            windows = self.narrower[windows]
+
+    def _distinct_ids(self, items: pa.ListArray) -> pa.ListArray:
+        pairs = items.value_parent_indices().to_numpy() << 32 | items.flatten().to_numpy()
+        rows, distinct = np.divmod(np.unique(pairs), 1 << 32)
+        return nest(self.ids.take(distinct), bounds_of(np.bincount(rows, minlength=len(items))))
+
+
+def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of all texts as numbers, the bounds of the texts, and the word of each number."""
+    values, lengths = [], []
+    for some in (slice(0), *portions(flatten(texts)[1], MIB)):
+        words = split_words(texts[some], WORD_BYTES)
+        values.append(words.values.dictionary_encode())
+        lengths.append(np.diff(words.bounds))
+    coded = pa.concat_arrays(values)
+    return coded.indices.to_numpy(), bounds_of(np.concatenate(lengths)), coded.dictionary
+
+
+def _spans(hit: np.ndarray, words: Words, text_starts: np.ndarray) -> pa.ListArray:
+    """Each text's runs of words that are hit, as ``SPANS``."""
+    joined = np.append(hit, False) & np.append(False, hit)
+    joined[words.bounds] = False
+    firsts, lasts = np.flatnonzero(hit & ~joined[:-1]), np.flatnonzero(hit & ~joined[1:])
+    bounds = np.searchsorted(firsts, words.bounds)
+    word, byte = words.bounds[owners_of(bounds)], text_starts[owners_of(bounds)]
+    end_bytes = words.starts[lasts] + np.diff(flatten(words.values)[1])[lasts]
+    fields = firsts - word, words.starts[firsts] - byte, lasts + 1 - word, end_bytes - byte
+    return nest(pa.StructArray.from_arrays(fields, [*FIRSTS, *ENDS]), bounds)
 
 
 def _match(docs: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
     """Each document as ``row``, with its matches in all blocks of items."""
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.lit(0).cast("long").alias("longest_match"),
-        F.array().cast("array<string>").alias("item_ids"),
-        F.array().cast(SPANS).alias("spans"),
-    )
-    passes = Iteration()
-    for number, block in enumerate(_item_blocks(items, limits.block_bytes)):
-        rows = _match_block(passes.step(rows) if number else rows, block, limits)
+    *earlier, last = _item_blocks(items, limits.block_bytes)
+    rows = _match_block(docs.select(F.struct("*").alias("row"), "text"), last, limits)
+    if earlier:
+        keyed = docs.select(_key(F.struct("doc_id", "text")), "text")
+        passes = (_match_block(keyed, block, limits) for block in earlier)
+        stored = [materialize(found.where("longest_match > 0").distinct()) for found in passes]
+        rows = _with_matches(rows, stored)
 
     lengths = F.transform("spans", lambda span: span["end_word"] - span["first_word"])
-    counted = rows.withColumn("n_hit", F.aggregate(lengths, F.lit(0).cast("long"), add))
+    counted = rows.withColumns(
+        {
+            "item_ids": F.sort_array(F.array_distinct("item_ids")),
+            "n_hit": F.aggregate(lengths, F.lit(0).cast("long"), add),
+        }
+    )
     enough = 100 * F.col("n_hit") >= limits.document_percent * F.col("n_words")
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     distinct = items.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         F.col("text").cast("binary"),
     ).distinct()
     blocks = (distinct.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
-    for number in range(blocks):
-        yield distinct.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).toArrow()
+    block = F.pmod(F.xxhash64("item_id", "text"), blocks)
+    return [distinct.where(block == number) for number in range(blocks)]
 
 
-def _match_block(rows: DataFrame, block: pa.Table, limits: Limits) -> DataFrame:
-    ids, texts = block["item_id"].to_pylist(), block["text"].combine_chunks()
+def _match_block(rows: DataFrame, block: DataFrame, limits: Limits) -> DataFrame:
+    """The ``MATCHES`` of each row in place of its ``text``."""
     matcher = PerWorker(
-        rows.sparkSession, _Matcher, ids, texts, limits.match_words, limits.item_coverage
+        rows.sparkSession, _Matcher, block.toArrow(), limits.match_words, limits.item_coverage
     )
-    found = map_texts(
-        rows, "row.text", lambda some: matcher.get().match(some), MATCHES, rows.columns
+    carry = rows.drop("text").columns
+    return map_texts(rows, "text", lambda some: matcher.get().match(some), MATCHES, carry)
+
+
+def _key(row: Column) -> Column:
+    """Matches depend on the text alone. The id keeps the copies of one text apart in a join."""
+    return F.struct(row["doc_id"].alias("id"), F.sha2(row["text"], 256).alias("text")).alias("key")
+
+
+def _with_matches(rows: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    """Merge what other passes matched into each row's own matches."""
+    others = reduce(DataFrame.union, passes).groupBy("key").agg(
+        F.collect_list(F.struct("longest_match", "item_ids", "spans")).alias("others")
     )
-    return _with_merged_spans(found, F.concat("spans", "block_spans")).select(
+    joined = rows.select("*", _key(F.col("row"))).join(materialize(others), "key", "left")
+
+    def together(name: str) -> Column:
+        return F.coalesce(F.concat(name, F.flatten(f"others.{name}")), name)
+
+    return _with_merged_spans(joined, together("spans")).select(
         "row",
         "n_words",
-        F.greatest("longest_match", "block_longest").alias("longest_match"),
-        F.sort_array(F.array_union("item_ids", "block_items")).alias("item_ids"),
+        F.greatest("longest_match", F.array_max("others.longest_match")).alias("longest_match"),
+        together("item_ids").alias("item_ids"),
         "spans",
     )
 

@@ -1,8 +1,20 @@
-"""A generalised suffix automaton: the smallest automaton of all substrings of many sequences."""
+"""A generalised suffix automaton: the smallest automaton of all substrings of many sequences.
 
-from collections.abc import Iterable, Iterator, Sequence
+It is held in flat arrays of integers, with all moves in one hash table, at about 70 bytes a token.
+That also lets thousands of cursors walk it at once.
+"""
+
+from array import array
+from itertools import pairwise
+
+import numpy as np
 
 ROOT = 0
+NOWHERE = -1
+# Every so many tokens of a stream, a cursor sets out.
+CURSOR_SPACING = 64
+# Two primes that scatter a move's state and token over the table.
+STATE_FACTOR, TOKEN_FACTOR = 2_654_435_761, 805_306_457
 
 
 class SuffixAutomaton:
@@ -10,67 +22,120 @@ class SuffixAutomaton:
 
     Those are the suffixes of one string, from ``longest[state]`` tokens down to one more than
     ``longest[link[state]]``. A state and a length therefore identify a substring.
+
+    The sequences are ``tokens``, none of them negative, cut at ``bounds``.
     """
 
-    def __init__(self, sequences: Iterable[Sequence[int]]) -> None:
-        self.moves: list[dict[int, int]] = [{}]
-        self.link = [-1]
-        self.longest = [0]
-        for sequence in sequences:
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray) -> None:
+        built = _Builder(len(tokens))
+        for first, end in pairwise(bounds.tolist()):
             state = ROOT
-            for token in sequence:
-                state = self._extend(state, token)
-
-    def stream(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each token, the state and length of the longest known substring that ends there."""
-        moves, link, longest = self.moves, self.link, self.longest
-        state, length = ROOT, 0
-        for token in tokens:
-            while state != ROOT and token not in moves[state]:
-                state = link[state]
-                length = longest[state]
-            if token in moves[state]:
-                state, length = moves[state][token], length + 1
-            yield state, length
-
-    def windows(self, sequence: Sequence[int], width: int) -> Iterator[int]:
-        """The state of each run of ``width`` tokens in one of the automaton's own sequences."""
-        state = ROOT
-        for seen, token in enumerate(sequence, 1):
-            state = self.moves[state][token]
-            while self.longest[self.link[state]] >= width:
-                state = self.link[state]
-            if seen >= width:
-                yield state
-
-    def _extend(self, last: int, token: int) -> int:
-        if token in self.moves[last]:
-            return self._successor(last, token)
-        added = self._add_state({}, ROOT, self.longest[last] + 1)
-        state = last
-        while state >= ROOT and token not in self.moves[state]:
-            self.moves[state][token] = added
-            state = self.link[state]
-        if state >= ROOT:
-            self.link[added] = self._successor(state, token)
+            for token in tokens[first:end].tolist():
+                state = built.extend(state, token)
+        self.link, self.longest = np.asarray(built.link), np.asarray(built.longest)
+        self._keys, self._targets = np.asarray(built.keys), np.asarray(built.targets)
+
+    def move(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Where each token leads from its state, or ``NOWHERE``."""
+        states, tokens = states.astype(np.int64), tokens.astype(np.int64)
+        keys = states << 32 | tokens
+        slots = (states * STATE_FACTOR + tokens * TOKEN_FACTOR) % len(self._keys)
+        searching = np.arange(len(keys))
+        while len(searching):
+            found = self._keys[slots[searching]]
+            searching = searching[(found != keys[searching]) & (found != NOWHERE)]
+            slots[searching] -= 1
+        return self._targets[slots]
+
+    def stream(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """After each token, the state and length of the longest known substring that ends there.
+
+        A negative token is in no substring. All cursors start from the root, so at first they may
+        find too short a match. The cursor from behind then runs on for as long as it knows better.
+        """
+        states, lengths = np.zeros(len(tokens), np.int32), np.full(len(tokens), -1, np.int32)
+        # Later cursors come first, so that of two at one token, the better informed writes last.
+        place = np.arange(0, len(tokens), CURSOR_SPACING)[::-1]
+        state = length = np.zeros(len(place), np.int32)
+        while len(place):
+            target = self.move(state, tokens[place])
+            moved = target != NOWHERE
+            done = moved | (state == ROOT)
+            state = np.where(moved, target, np.maximum(self.link[state], ROOT))
+            length = np.where(moved, length + 1, self.longest[state])
+            better = done & (length > lengths[place])
+            states[place[better]], lengths[place[better]] = state[better], length[better]
+            place = place + done
+            going = (better | ~done) & (place < len(tokens))
+            place, state, length = place[going], state[going], length[going]
+        return states, lengths
+
+    def inherited(self, values: np.ndarray) -> np.ndarray:
+        """For each state, the first of ``values`` along its suffix links that is not negative."""
+        above = np.where(values >= 0, np.arange(len(values), dtype=np.int32), self.link)
+        above[ROOT] = ROOT
+        while ((further := above[above]) != above).any():
+            above = further
+        return values[above]
+
+
+class _Builder:
+    """The online construction (Blumer and others, 1985). A state's moves are chained by slot."""
+
+    def __init__(self, n_tokens: int) -> None:
+        # There are fewer than three moves for each token.
+        slots = 7 * n_tokens // 2 + 1
+        self.keys = array("q", [NOWHERE]) * slots
+        self.targets = array("i", [NOWHERE]) * slots
+        self.earlier_slot = array("i", [NOWHERE]) * slots
+        self.link, self.longest, self.last_slot = array("i"), array("i"), array("i")
+        self._add_state(NOWHERE, 0)
+
+    def extend(self, last: int, token: int) -> int:
+        state, slot = last, self._slot(last, token)
+        if self.targets[slot] != NOWHERE:
+            return self._successor(last, token, slot)
+        added = self._add_state(ROOT, self.longest[last] + 1)
+        while self.targets[slot] == NOWHERE:
+            self._add_move(slot, state, token, added)
+            if (state := self.link[state]) == NOWHERE:
+                return added
+            slot = self._slot(state, token)
+        self.link[added] = self._successor(state, token, slot)
         return added
 
-    def _successor(self, state: int, token: int) -> int:
+    def _successor(self, state: int, token: int, slot: int) -> int:
         """The state whose longest string is that of ``state`` plus ``token``; split off if new."""
-        target = self.moves[state][token]
+        target = self.targets[slot]
         if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self._add_state(
-            self.moves[target].copy(), self.link[target], self.longest[state] + 1
-        )
-        self.link[target] = clone
-        while state >= ROOT and self.moves[state].get(token) == target:
-            self.moves[state][token] = clone
-            state = self.link[state]
+        clone = self.link[target] = self._add_state(self.link[target], self.longest[state] + 1)
+        copied = self.last_slot[target]
+        while copied != NOWHERE:
+            onward = self.keys[copied] & 0xFFFFFFFF
+            self._add_move(self._slot(clone, onward), clone, onward, self.targets[copied])
+            copied = self.earlier_slot[copied]
+        while self.targets[slot] == target:
+            self.targets[slot] = clone
+            if (state := self.link[state]) == NOWHERE:
+                break
+            slot = self._slot(state, token)
         return clone
 
-    def _add_state(self, moves: dict[int, int], link: int, longest: int) -> int:
-        self.moves.append(moves)
+    def _slot(self, state: int, token: int) -> int:
+        """The slot that has this move, or else the free one where it belongs."""
+        keys, key = self.keys, state << 32 | token
+        slot = (state * STATE_FACTOR + token * TOKEN_FACTOR) % len(keys)
+        while NOWHERE != keys[slot] != key:
+            slot -= 1
+        return slot % len(keys)
+
+    def _add_move(self, slot: int, state: int, token: int, target: int) -> None:
+        self.keys[slot], self.targets[slot] = state << 32 | token, target
+        self.earlier_slot[slot], self.last_slot[state] = self.last_slot[state], slot
+
+    def _add_state(self, link: int, longest: int) -> int:
         self.link.append(link)
         self.longest.append(longest)
-        return len(self.moves) - 1
+        self.last_slot.append(NOWHERE)
+        return len(self.link) - 1

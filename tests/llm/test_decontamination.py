@@ -1,15 +1,20 @@
 import math
 import re
+import tracemalloc
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sitetally.llm import queries, queries_sql
+from sitetally.llm import decontamination, queries, queries_sql, suffix_automaton
+from sitetally.llm.buffers import flatten
 from sitetally.llm.decontamination import Limits, benchmark_overlap, decontaminate
 from sitetally.llm.suffix_automaton import SuffixAutomaton
+from sitetally.runtime import materialize
 from tests.llm.support import (
     assert_matches_sql,
     documents,
@@ -46,14 +51,28 @@ def brute_force(text, items, limits):
     return len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@given(st.lists(st.text("abc", max_size=8), max_size=4), st.text("abcd", max_size=20))
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=30))
 def test_the_automaton_tracks_the_longest_match(items, text):
-    automaton = SuffixAutomaton(item.encode() for item in items)
-    for end, (_, length) in enumerate(automaton.stream(text.encode()), 1):
+    automaton = SuffixAutomaton(*flatten(pa.array(items, pa.string())))
+    text += "".join(items)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(suffix_automaton, "CURSOR_SPACING", 3)
+        _, lengths = automaton.stream(np.frombuffer(text.encode(), np.uint8))
+    for end, length in enumerate(lengths, 1):
         known = [n for n in range(1, end + 1) if any(text[end - n : end] in each for each in items)]
         assert length == max(known, default=0)
 
 
+def test_an_automaton_takes_under_a_hundred_bytes_a_token_even_while_it_is_built():
+    tokens = np.random.default_rng(0).zipf(1.3, 20_000) % 50_000
+    tracemalloc.start()
+    SuffixAutomaton(tokens, np.arange(0, len(tokens) + 1, 50))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * len(tokens)
+
+
 @pytest.mark.parametrize(
     "limits", [Limits(), Limits(match_words=5, block_bytes=300), Limits(item_coverage=0.5)]
 )
@@ -84,6 +103,24 @@ def test_contaminated_documents_go_and_others_lose_only_the_span(spark):
     assert longest == [(1, 15), (2, 15), (3, 0), (4, 0)]
 
 
+def test_many_passes_cut_the_same_spans_and_store_no_text(spark, monkeypatch, without_broadcasts):
+    dice, stored = Random(2), []
+    words = random_words(dice, 4000)
+    items = benchmark(spark, [(n, " ".join(words[n**2 : n**2 + 14])) for n in range(12)])
+    texts = [" ".join(words), " ".join(words[50:]), " ".join(words[:200]), "clean", None]
+    docs = documents(spark, [(doc_id, text) for text in texts for doc_id in (1, 1, None)])
+    at_once = rows_of(decontaminate(docs, items))
+
+    def noting(rows):
+        stored.append(rows := materialize(rows))
+        return rows
+
+    monkeypatch.setattr(decontamination, "materialize", noting)
+    assert rows_of(decontaminate(docs, items, Limits(block_bytes=400))) == at_once
+    assert len(at_once) == 12 and len(stored) == 3
+    assert not any(words[-1] in str(rows.collect()) for rows in stored)
+
+
 def test_empty_tables_match_nothing(spark):
     some, none = [(1, "a b")], []
     assert rows_of(decontaminate(documents(spark, some), benchmark(spark, none))) == some
