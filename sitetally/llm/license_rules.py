@@ -1,7 +1,7 @@
-"""The sentences that licence notices are made of, and the sequences of them that name a licence.
+"""The sentences that licences and their notices are made of, and the sequences that name a licence.
 
-Sentence patterns apply to normalised text: lower case, "licence" spelt "license", and words of
-letters and digits with single spaces between. Only the dot inside a number is kept.
+Patterns apply to normalised text: lower case, "licence" spelt "license", and words of letters and
+digits with single spaces between. Only the dot inside a number is kept.
 """
 
 from typing import NamedTuple
@@ -14,43 +14,95 @@ CATEGORIES = (
     "copyleft",
     "no-derivatives",
     "non-commercial",
+    "unknown",
     "reserved",
 )
 
-# A sentence is looked at only if it contains one of these, and so must every known sentence.
-LEGAL_STEMS = (
-    "licen",
-    "rights",
-    "copyright",
-    "permission",
-    "redistribut",
-    "warrant",
-    "domain",
-    "commons",
-    "acknowledg",
-    "gpl",
-    "cc by",
-    "cc-by",
-    "cc0",
+
+class Family(NamedTuple):
+    """A licence in all its versions, and how a notice calls it, if notices do."""
+
+    category: str
+    wording: str | None = None
+    versioned: bool = False
+
+
+_CC = r"(?:cc by|creative commons attribution|creativecommons org licenses by)"
+_NC, _ND, _SA = r" (?:nc|non ?commercial)", r" (?:nd|no ?deriv\w*)", r" (?:sa|share ?alike)"
+
+# Licences by their SPDX names. Of two that one wording fits, the earlier is meant.
+FAMILIES = {
+    "AGPL": Family("copyleft", r"affero (?:general public|gpl)|agpl", True),
+    "LGPL": Family("weak-copyleft", r"(?:lesser|library) (?:general public|gpl)|lgpl", True),
+    "GPL": Family("copyleft", r"general public(?= license)|gpl", True),
+    "GFDL": Family("copyleft", r"free documentation(?= license)|gfdl", True),
+    "MPL": Family("weak-copyleft", r"mozilla public|mpl", True),
+    "EPL": Family("weak-copyleft", r"eclipse public|epl", True),
+    "Apache": Family("permissive", r"apache(?: software| org licenses)?", True),
+    "Artistic": Family("weak-copyleft", r"artistic(?= license| \d)", True),
+    "BSL": Family("permissive", r"boost software", True),
+    "MIT-0": Family("permissive", r"mit (?:0|no attribution)"),
+    "MIT": Family("permissive", r"mit"),
+    "ISC": Family("permissive", r"isc"),
+    "Zlib": Family("permissive", r"zlib"),
+    "BSD-4-Clause": Family("permissive", r"bsd 4 clause|(?:4 clause|original) bsd"),
+    "BSD-3-Clause": Family("permissive", r"bsd 3 clause|(?:3 clause|new|modified) bsd"),
+    "BSD-2-Clause": Family("permissive", r"bsd 2 clause|(?:2 clause|simplified) bsd"),
+    "BSD": Family("permissive", r"bsd"),
+    "Unlicense": Family("public-domain", r"unlicense"),
+    "CC0": Family("public-domain", r"cc0|creative ?commons (?:org publicdomain )?zero", True),
+    "CC-BY-NC-ND": Family("non-commercial", _CC + _NC + _ND, True),
+    "CC-BY-NC-SA": Family("non-commercial", _CC + _NC + _SA, True),
+    "CC-BY-NC": Family("non-commercial", _CC + _NC, True),
+    "CC-BY-ND": Family("no-derivatives", _CC + _ND, True),
+    "CC-BY-SA": Family("copyleft", _CC + _SA, True),
+    "CC-BY": Family("permissive", _CC, True),
+    "Public-Domain": Family("public-domain"),
+    "All-Rights-Reserved": Family("reserved"),
+}
+
+# A licence as a notice names it, with any version before or after it.
+FAMILY = "|".join(family.wording for family in FAMILIES.values() if family.wording)
+VERSION = r"\d(?:\.\d)?"
+OR_LATER = r" or (?:at your option )?(?:any )?(?:later|newer)"
+NAME = (
+    rf"(?:version {VERSION}(?:{OR_LATER})? of the (?:gnu )?)?(?:{FAMILY})(?: license)?"
+    r"(?:(?: as published by the free software foundation(?: either)?)? ?(?:version |v ?)?"
+    rf"{VERSION}(?:(?: of the license)?{OR_LATER})?)?(?!\S)"
 )
+_NAMES = rf"{NAME}(?:(?: (?:or|and|nor|under|the|terms|of|a|gnu)){{0,7}} {NAME}){{0,9}}"
 
-# Words that put a work under a licence, as opposed to mentioning one, up to the licence's name.
+# Words that put a work under a licence, as opposed to mentioning one.
 _GRANT = (
-    r"(?:(?<!not )(?:licensed|released|distributed|published|available|provided) under"
-    r"|(?:modify it under|subject to) the terms|governed by|spdx license identifier|^license)"
-    r"(?: \S+){0,10}? "
+    r"(?:(?:re)?licensed|released|(?:re)?distributed|published|available|provided|offered|shared"
+    r"|used|reused|but|rather) under|(?:modify it under|subject to) the terms"
+    r"|(?:governed|covered) by|^license"
+)
+_BEFORE_NAME = r"(?: (?!(?:not|neither|than|except|unlike|instead|but)(?!\S))\S+){0,10}?"
+# Marks and addresses that are a notice in themselves, as in a photo credit.
+_MARK = (
+    rf"{_CC}(?:{_NC}|{_ND}|{_SA}| \d\.\d)|cc0 \d|creativecommons org publicdomain"
+    r"|apache org licenses license"
+)
+NOTICE = rf"(?:{_GRANT}){_BEFORE_NAME} {_NAMES}|(?={_MARK}){NAME}|{_NAMES} licensed"
+
+# A negation reaches over helping words to the phrase right after them, and no further. So it covers
+# "may not be copied or distributed under", but not "if not stated otherwise, licensed under".
+NEGATION = (
+    r"(?:not(?! only)|cannot|(?:is|are|was|were|has|have|ca|wo|must|should)n t|never|no longer"
+    r"|neither|nor|formerly|previously|used to"
+    r"|(?:no part|none|nothing)(?: \S+){0,6}? (?:is|are|was|may|can|shall))"
+    r"(?: (?:be|been|being|to|yet|ever|longer|any|made|\w+ly|(?:\w+ed ){1,4}or)){0,5}"
 )
-_VERSION = r"(?:(?: as published by the free software foundation(?: either)?)? ?(?:version |v ?)?"
-_VERSION += r"(\d(?:\.\d)?)\b)?"
-_CC = _GRANT + r"(?:cc by|creative commons attribution)"
-_NC, _ND, _SA = r" (?:nc|non ?commercial)", r" (?:nd|no ?deriv\w*)", r" (?:sa|share ?alike)"
-_NO_MORE_TERMS = rf"\b(?!(?:{_NC}|{_ND}|{_SA})\b)" + _VERSION
 
-# The wording of public licence texts and their standard notices. A group captures a version.
+# The wording of public licence texts.
 SENTENCES = {
     "copyright": r"copyright (?:c )?\d{4}",
     "rights_reserved": r"all rights reserved",
-    "as_is": r"(?:is provided|distributed on an)(?: \S+){0,8}? as is(?: \S+){0,8}? warrant\w+",
+    "as_is": r"(?:is provided|distributed on an)(?: (?!under )\S+){0,8}? as is"
+    r"(?: \S+){0,8}? warrant\w+",
+    "public_domain": r"(?:dedicated to|placed in|(?:work|text|file) is in|released into)"
+    r" the public domain",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"copyright notice and this permission notice(?: \S+){0,4}? shall be included",
     "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any"
@@ -63,76 +115,90 @@ SENTENCES = {
     "bsd_endorse": r"to endorse or promote products derived from this software without specific"
     r" prior written permission",
     "unlicense_grant": r"free and unencumbered software released into the public domain",
-    "public_domain": r"(?<!not )(?:dedicated to|placed in|(?:work|text|file) is in"
-    r"|is released into) the public domain",
-    "or_later": r"or (?:at your option )?(?:any )?later",
-    "names_agpl": _GRANT + r"(?:affero general public license|agpl)" + _VERSION,
-    "names_lgpl": _GRANT + r"(?:(?:lesser|library) general public license|lgpl)" + _VERSION,
-    "names_gpl": _GRANT + r"(?:gnu general public license|gpl)" + _VERSION,
-    "names_gfdl": _GRANT + r"(?:gnu free documentation license|gfdl)" + _VERSION,
-    "names_mpl": _GRANT + r"(?:mozilla public license|mpl)" + _VERSION,
-    "names_epl": _GRANT + r"(?:eclipse public license|epl)" + _VERSION,
-    "names_apache": _GRANT + r"apache(?: software)?(?: license)?" + _VERSION,
-    "names_mit": _GRANT + r"mit",
-    "names_isc": _GRANT + r"isc",
-    "names_bsd3": _GRANT + r"(?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
-    "names_bsd2": _GRANT + r"(?:bsd 2 clause|(?:2 clause|simplified) bsd)",
-    "names_unlicense": _GRANT + r"unlicense",
-    "names_cc0": _GRANT + r"(?:cc0|creative commons zero)" + _VERSION,
-    "names_cc_by_nc_nd": _CC + _NC + _ND + _NO_MORE_TERMS,
-    "names_cc_by_nc_sa": _CC + _NC + _SA + _NO_MORE_TERMS,
-    "names_cc_by_nc": _CC + _NC + _NO_MORE_TERMS,
-    "names_cc_by_nd": _CC + _ND + _NO_MORE_TERMS,
-    "names_cc_by_sa": _CC + _SA + _NO_MORE_TERMS,
-    "names_cc_by": _CC + _NO_MORE_TERMS,
+    "zlib_grant": r"permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": r"origin of this software must not be misrepresented",
+    "boost_grant": r"granted free of charge to any person or organization obtaining a copy",
+    # How each of the long texts begins: its title, or a sentence that only this version has.
+    "gpl1": r"general public license version 1 february 1989",
+    "gpl2": r"general public license version 2 june 1991"
+    r"|this general public license applies to most of the free software foundation s software",
+    "gpl3": r"general public license version 3 29 june 2007"
+    r"|gnu general public license is a free copyleft license for software",
+    "agpl3": r"affero general public license (?:version 3 19 november 2007|is a free copyleft)",
+    "lgpl2": r"library general public license version 2 june 1991"
+    r"|first released version of the library gpl",
+    "lgpl21": r"lesser general public license version 2\.1 february 1999"
+    r"|first released version of the lesser gpl",
+    "lgpl3": r"lesser general public license (?:version 3 29 june 2007|incorporates the terms)",
+    "gfdl12": r"free documentation license version 1\.2 november 2002",
+    "gfdl13": r"free documentation license version 1\.3 3 november 2008",
+    "mpl11": r"commercial use means distribution or otherwise making the covered code available",
+    "mpl2": r"legal entity that creates contributes to the creation of or owns covered software",
+    "apache2": r"apache license version 2\.0 january 2004",
+    "artistic1": r"maintains some semblance of artistic control over the development",
+    "cc0": r"most jurisdictions throughout the world automatically confer exclusive copyright",
+    # How they end, with or without an appendix of sample notices.
+    "end_of_terms": r"end of terms and conditions",
+    "gnu_appendix_end": r"you should also get your employer if you work as a programmer",
+    "lgpl3_end": r"permanent authorization for you to choose that version for the library",
+    "gfdl_end": r"if your document contains nontrivial examples of program code",
+    "mpl11_end": r"text of this exhibit a may differ slightly",
+    "mpl2_end": r"this source code form is incompatible with secondary licenses",
 }
 
+# The identifiers of a negation, which precedes each one that it covers, and of a named licence.
+NEGATED, NAMED = "negation", "names"
+ANY = r"\w+"
+
 
 class Rule(NamedTuple):
-    """A licence is found where these known sentences follow one another.
+    """The licence ``name`` is found where these known sentences follow one another.
 
-    A version that the first sentence gives is put between ``name`` and ``suffix``.
+    With ``gaps``, others may stand between them and are used up too, so that the licences which a
+    long text mentions do not count. ``{}`` stands for the licence that a notice names.
     """
 
-    name: str
-    category: str
+    name: str | None
     sentences: tuple[str, ...]
-    suffix: str = ""
+    gaps: bool = False
+
+
+def _whole_text(name: str, opening: str, *endings: str) -> list[Rule]:
+    """Rules for a long text up to the last of its ``endings`` that is there, or cut off earlier."""
+    to_an_end = (Rule(name, (opening, *endings[:n]), True) for n in range(len(endings), 0, -1))
+    return [*to_an_end, Rule(name, (opening,))]
 
 
 _BSD = ("bsd_grant", "bsd_source", "bsd_binary")
+_GNU_ENDINGS = ("end_of_terms", "gnu_appendix_end")
 
-# Licences under their SPDX names. Each rule uses up its sentences, so longer sequences come first.
+# Each rule uses up its sentences, so negations come first, and longer sequences before shorter.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", (*_BSD, "bsd_adverts", "bsd_endorse")),
-    Rule("BSD-3-Clause", "permissive", (*_BSD, "bsd_endorse")),
-    Rule("BSD-2-Clause", "permissive", _BSD),
-    Rule("MIT", "permissive", ("mit_grant", "mit_notice")),
-    Rule("MIT-0", "permissive", ("mit_grant", "as_is")),
-    Rule("ISC", "permissive", ("isc_grant",)),
-    Rule("Unlicense", "public-domain", ("unlicense_grant",)),
-    Rule("AGPL", "copyleft", ("names_agpl", "or_later"), "-or-later"),
-    Rule("LGPL", "weak-copyleft", ("names_lgpl", "or_later"), "-or-later"),
-    Rule("GPL", "copyleft", ("names_gpl", "or_later"), "-or-later"),
-    Rule("AGPL", "copyleft", ("names_agpl",)),
-    Rule("LGPL", "weak-copyleft", ("names_lgpl",)),
-    Rule("GPL", "copyleft", ("names_gpl",)),
-    Rule("GFDL", "copyleft", ("names_gfdl",)),
-    Rule("MPL", "weak-copyleft", ("names_mpl",)),
-    Rule("EPL", "weak-copyleft", ("names_epl",)),
-    Rule("Apache", "permissive", ("names_apache",)),
-    Rule("MIT", "permissive", ("names_mit",)),
-    Rule("ISC", "permissive", ("names_isc",)),
-    Rule("BSD-3-Clause", "permissive", ("names_bsd3",)),
-    Rule("BSD-2-Clause", "permissive", ("names_bsd2",)),
-    Rule("Unlicense", "public-domain", ("names_unlicense",)),
-    Rule("CC0", "public-domain", ("names_cc0",)),
-    Rule("CC-BY-NC-ND", "non-commercial", ("names_cc_by_nc_nd",)),
-    Rule("CC-BY-NC-SA", "non-commercial", ("names_cc_by_nc_sa",)),
-    Rule("CC-BY-NC", "non-commercial", ("names_cc_by_nc",)),
-    Rule("CC-BY-ND", "no-derivatives", ("names_cc_by_nd",)),
-    Rule("CC-BY-SA", "copyleft", ("names_cc_by_sa",)),
-    Rule("CC-BY", "permissive", ("names_cc_by",)),
-    Rule("Public-Domain", "public-domain", ("public_domain",)),
-    Rule("All-Rights-Reserved", "reserved", ("rights_reserved",)),
+    Rule(None, (NEGATED, ANY)),
+    *_whole_text("Apache-2.0", "apache2", "end_of_terms"),
+    *_whole_text("LGPL-3.0", "lgpl3", "lgpl3_end"),
+    *_whole_text("LGPL-2.1", "lgpl21", *_GNU_ENDINGS),
+    *_whole_text("LGPL-2.0", "lgpl2", *_GNU_ENDINGS),
+    *_whole_text("AGPL-3.0", "agpl3", *_GNU_ENDINGS),
+    *_whole_text("GPL-3.0", "gpl3", *_GNU_ENDINGS),
+    *_whole_text("GPL-2.0", "gpl2", *_GNU_ENDINGS),
+    *_whole_text("GPL-1.0", "gpl1", *_GNU_ENDINGS),
+    *_whole_text("GFDL-1.3", "gfdl13", "gfdl_end"),
+    *_whole_text("GFDL-1.2", "gfdl12", "gfdl_end"),
+    *_whole_text("MPL-2.0", "mpl2", "mpl2_end"),
+    *_whole_text("MPL-1.1", "mpl11", "mpl11_end"),
+    *_whole_text("Artistic-1.0", "artistic1"),
+    *_whole_text("CC0-1.0", "cc0"),
+    Rule("BSD-4-Clause", (*_BSD, "bsd_adverts", "bsd_endorse")),
+    Rule("BSD-3-Clause", (*_BSD, "bsd_endorse")),
+    Rule("BSD-2-Clause", _BSD),
+    Rule("MIT", ("mit_grant", "mit_notice")),
+    Rule("MIT-0", ("mit_grant", "as_is")),
+    Rule("ISC", ("isc_grant",)),
+    Rule("Zlib", ("zlib_grant", "zlib_origin")),
+    Rule("BSL-1.0", ("boost_grant",)),
+    Rule("Unlicense", ("unlicense_grant",)),
+    Rule("{}", (NAMED,)),
+    Rule("Public-Domain", ("public_domain",)),
+    Rule("All-Rights-Reserved", ("rights_reserved",)),
 )

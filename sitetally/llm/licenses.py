@@ -1,34 +1,53 @@
-"""Licence notices, recognised sentence by sentence in one pass without a shuffle.
+"""Licence texts and notices, recognised sentence by sentence in one pass without a shuffle.
 
-Each legal sentence is normalised and mapped to the identifiers of the known sentences that it
-holds. Ordered rules then rewrite a document's sequence of identifiers, such as
-``<mit_grant:><mit_notice:>``, into findings, such as ``[permissive:MIT]``.
+Every sentence is normalised and mapped to the identifiers of the known sentences that it holds.
+Ordered rules then rewrite a document's sequence of identifiers, such as ``<mit_grant><mit_notice>``
+or ``<negation><names:GPL>``, into findings, such as ``[MIT]`` or none.
 """
 
-import re
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.llm.license_rules import CATEGORIES, LEGAL_STEMS, RULES, SENTENCES, Rule
+from sitetally.llm.license_rules import (
+    CATEGORIES,
+    FAMILIES,
+    FAMILY,
+    NAME,
+    NAMED,
+    NEGATED,
+    NEGATION,
+    NOTICE,
+    OR_LATER,
+    RULES,
+    SENTENCES,
+    VERSION,
+    Rule,
+)
 
 # A single line break ends no sentence, since notices are usually wrapped. Nor does "v. 2.0".
 SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s++|\n[\t\r /#*;-]*+\n"
+# Marks a sentence that is not recognised as worth a review. No finding depends on it.
+LEGAL_WORDS = r"(?i)licen[cs]|rights|copyright|permission|redistribut|warrant|public domain"
+
+SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
+SPDX_LINE = (
+    rf"(?i)SPDX-License-Identifier:[ \t(]*{SPDX_ID}"
+    rf"(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{SPDX_ID})*+"
+)
+SPDX_SYNTAX = rf"(?i)^[^:]*:|[ \t)]WITH[ \t]+{SPDX_ID}|[ \t)](?:AND|OR)(?=[ \t(])"
 
 
 def scan_licenses(
-    docs: DataFrame,
-    sentences: Mapping[str, str] = SENTENCES,
-    rules: Sequence[Rule] = RULES,
-    stems: Sequence[str] = LEGAL_STEMS,
+    docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """One row per input row, with ``doc_id`` and:
 
     - ``licenses``: the distinct licences found, in the order of the text. "All rights reserved"
-      counts only alone, since it heads many permissive notices.
+      counts only alone, since it heads many permissive notices, and a licence without a version
+      only if it is not also found with one.
     - ``category``: the most restrictive of theirs. Without any it is ``unknown`` if the text has
       legal sentences, and otherwise ``none``, as for a null or empty text.
     - ``sentence_ids``: the known sentences found, in order.
@@ -36,66 +55,120 @@ def scan_licenses(
 
     Rows are judged one by one, so null and repeated ids pass through.
     """
-    lowered = docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
-    legal = F.filter(F.split("text", SENTENCE_END), lambda sentence: _is_legal(sentence, stems))
-    normalised = F.when(_is_legal(F.col("text"), stems), F.transform(legal, _normalise))
-    per_sentence = F.transform(
-        normalised.otherwise(F.array()), lambda sentence: _identify(sentence, sentences)
-    )
-    identified = lowered.select("doc_id", per_sentence.alias("found"))
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), SPDX_LINE, "\n\n$0\n\n")
+
+    def read(sentence: Column) -> Column:
+        return F.struct(_identify(sentence, sentences).alias("ids"), sentence.alias("text"))
+
+    def needs_review(sentence: Column) -> Column:
+        return (F.size(sentence["ids"]) == 0) & sentence["text"].rlike(LEGAL_WORDS)
 
-    known = F.flatten("found")
-    rewritten = reduce(_apply_rule, rules, F.array_join(known["token"], ""))
-    judged = identified.select(
+    split = docs.select("doc_id", F.transform(F.split(text, SENTENCE_END), read).alias("sentences"))
+    identified = split.select(
         "doc_id",
-        F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[(.*?)\]"))).alias("findings"),
-        known["name"].alias("sentence_ids"),
-        F.size(F.filter("found", lambda ids: F.size(ids) == 0)).alias("n_unrecognised"),
-        (F.size("found") > 0).alias("has_legal_text"),
+        F.flatten("sentences.ids").alias("sentence_ids"),
+        F.size(F.filter("sentences", needs_review)).alias("n_unrecognised"),
     )
-
-    granted = F.filter("findings", lambda finding: ~finding.startswith("reserved:"))
-    findings = F.when(F.size(granted) > 0, granted).otherwise(F.col("findings"))
-    categories = F.transform(findings, lambda finding: F.substring_index(finding, ":", 1))
-    strictest = F.try_element_at(F.array_intersect(F.lit(list(CATEGORIES)), categories), F.lit(-1))
-    unnamed = F.when(F.col("has_legal_text"), "unknown").otherwise("none")
-    return judged.select(
+    found = identified.withColumn("findings", _apply_rules(F.col("sentence_ids"), rules))
+    categories = F.array_intersect(F.lit(list(CATEGORIES)), F.transform("licenses", _category))
+    is_legal = F.size("sentence_ids") + F.col("n_unrecognised") > 0
+    unnamed = F.when(is_legal, "unknown").otherwise("none")
+    return found.withColumn("licenses", _telling(F.col("findings"))).select(
         "doc_id",
-        F.transform(findings, lambda found: F.substring_index(found, ":", -1)).alias("licenses"),
-        F.coalesce(strictest, unnamed).alias("category"),
+        "licenses",
+        F.coalesce(F.try_element_at(categories, F.lit(-1)), unnamed).alias("category"),
         "sentence_ids",
         "n_unrecognised",
     )
 
 
-def _is_legal(text: Column, stems: Sequence[str]) -> Column:
-    return reduce(or_, (text.contains(stem) for stem in stems))
-
-
 def _normalise(sentence: Column) -> Column:
-    undotted = F.regexp_replace(sentence, r"(?<!\d)\.|\.(?!\d)", " ")
-    words = F.trim(F.regexp_replace(undotted, r"[^\p{L}\p{N}.]+", " "))
-    return F.replace(words, F.lit("licenc"), F.lit("licens"))
+    spelt_out = F.regexp_replace(F.lower(sentence), r"\+(?<=\d\+)", " or later")
+    words = F.regexp_replace(spelt_out, r"(?:[^\p{L}\p{N}.]|(?<!\d)\.|\.(?!\d))++", " ")
+    return F.replace(F.trim(words), F.lit("licenc"), F.lit("licens"))
 
 
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """The known sentences in one sentence, which has several if lines end without a full stop."""
-    candidates = []
-    for name, wording in sentences.items():
-        pattern = rf"\b(?:{wording})\b"
-        version = F.lit("")
-        if re.compile(wording).groups:
-            number = F.regexp_replace(F.regexp_extract(sentence, pattern, 1), r"^\d$", "$0.0")
-            version = F.regexp_replace(number, "^.", "-$0")
-        start = F.regexp_instr(sentence, F.lit(pattern))
-        end = F.when(start > 0, start + F.length(F.regexp_substr(sentence, F.lit(pattern))))
-        token = F.concat(F.lit(f"<{name}:"), version, F.lit(">"))
-        candidates.append(
-            F.struct(end.alias("end"), F.lit(name).alias("name"), token.alias("token"))
-        )
-    return F.sort_array(F.filter(F.array(*candidates), lambda found: found["end"].isNotNull()))
-
-
-def _apply_rule(sequence: Column, rule: Rule) -> Column:
-    pattern = "".join(f"<{name}:([^>]*)>" for name in rule.sentences)
-    return F.regexp_replace(sequence, pattern, f"[{rule.category}:{rule.name}$1{rule.suffix}]")
+
+    def identifiers(phrase: Column) -> Column:
+        plain = F.regexp_replace(phrase, f"^{NEGATION} ", "")
+        known = _first_fitting(plain, {name: f"^(?:{own})$" for name, own in sentences.items()})
+        named = F.transform(_all_of(phrase, NAME), lambda name: _named(_spdx_name(name)))
+        ids = F.when(known.isNull(), named).otherwise(F.array(known))
+        negated = F.flatten(F.transform(ids, lambda one: F.array(F.lit(NEGATED), one)))
+        return F.when(plain == phrase, ids).otherwise(negated)
+
+    any_phrase = f"(?:{NEGATION} )?(?:{'|'.join(sentences.values())}|{NOTICE})"
+    in_prose = F.flatten(F.transform(_all_of(_normalise(sentence), any_phrase), identifiers))
+    tags = F.regexp_extract_all(F.regexp_replace(sentence, SPDX_SYNTAX, " "), F.lit(SPDX_ID), 0)
+    tagged = F.transform(tags, lambda tag: _named(_as_spelt_by_spdx(tag)))
+    return F.when(sentence.rlike(rf"\A{SPDX_LINE}\z"), tagged).otherwise(in_prose)
+
+
+def _all_of(words: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(words, F.lit(rf"(?<!\S)(?:{pattern})(?!\S)"), 0)
+
+
+def _first_fitting(text: Column, patterns: Mapping[str, str]) -> Column:
+    return F.coalesce(*(F.when(text.rlike(pattern), name) for name, pattern in patterns.items()))
+
+
+def _named(licence: Column) -> Column:
+    return F.concat(F.lit(f"{NAMED}:"), licence)
+
+
+def _spdx_name(name: Column) -> Column:
+    """Such as ``GPL-2.0-or-later`` for "gplv2 or any later"."""
+    wordings = {key: rf"(?<!\S)(?:{one.wording})" for key, one in FAMILIES.items() if one.wording}
+    family = _first_fitting(name, wordings)
+    number = F.regexp_substr(F.regexp_replace(name, FAMILY, ""), F.lit(VERSION))
+    later = F.when(name.rlike(OR_LATER), "or-later")
+    versioned = F.concat_ws("-", family, F.regexp_replace(number, r"^\d$", "$0.0"), later)
+    has_versions = family.isin([key for key, one in FAMILIES.items() if one.versioned])
+    return F.when(has_versions, versioned).otherwise(family)
+
+
+def _as_spelt_by_spdx(tag: Column) -> Column:
+    family = F.coalesce(_about_family(tag, FAMILIES), F.lit(""))
+    rest = F.substr(tag, F.length(family) + 1)
+    return F.concat(family, F.replace(rest, F.lit("+"), F.lit("-or-later")))
+
+
+def _category(licence: Column) -> Column:
+    categories = (family.category for family in FAMILIES.values())
+    return F.coalesce(_about_family(licence, categories), F.lit("unknown"))
+
+
+def _about_family(licence: Column, values: Iterable[str]) -> Column:
+    """Given a value for each of ``FAMILIES``, that of a licence's own, or null."""
+    names = "|".join(sorted(FAMILIES, key=len, reverse=True))
+    table = F.create_map(*map(F.lit, chain(*zip(map(str.lower, FAMILIES), values))))
+    family = F.regexp_extract(licence, rf"(?i)^({names})(?:$|-\d|\+)", 1)
+    return F.try_element_at(table, F.lower(family))
+
+
+def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
+    """The distinct findings. A gap never reaches over a finding, or into another long text."""
+    sequence = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
+    openings = {rule.sentences[0] for rule in rules if rule.gaps}
+    for rule in rules:
+        first, *others = rule.sentences
+        pattern = f"<{first}(?::([^>]*))?>"
+        for name in others:
+            stops = "|".join(sorted(openings - {first} | {name}))
+            pattern += f"(?:<(?!(?:{stops})>)[^>]*>)*+" * rule.gaps + f"<{name}(?::[^>]*)?>"
+        sequence = F.regexp_replace(sequence, pattern, f"[{(rule.name or '').format('$1')}]")
+    return F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]")))
+
+
+def _telling(findings: Column) -> Column:
+    """The findings that no other one makes redundant."""
+
+    def is_redundant(one: Column) -> Column:
+        has_versions = one.isin([name for name, own in FAMILIES.items() if own.versioned] + ["BSD"])
+        version = F.concat(F.lit("^"), one, F.lit(r"-\d"))
+        is_vague = has_versions & F.exists(findings, lambda other: F.regexp_like(other, version))
+        return is_vague | ((_category(one) == "reserved") & (F.size(findings) > 1))
+
+    return F.filter(findings, lambda one: ~is_redundant(one))

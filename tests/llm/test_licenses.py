@@ -1,10 +1,16 @@
+from pathlib import Path
+from random import Random
+
 import pytest
 
 from sitetally.llm import queries
-from sitetally.llm.license_rules import CATEGORIES, RULES, SENTENCES
+from sitetally.llm.license_rules import ANY, CATEGORIES, FAMILIES, NAMED, NEGATED, RULES, SENTENCES
 from sitetally.llm.licenses import scan_licenses
+from tests.llm import plain_licenses
 from tests.llm.support import documents, odd_rows, plan_of, sample_rows, with_clashing_columns
-from tests.support import sample_folder
+from tests.support import rows_of, sample_folder
+
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
 
 # The notices and their owners are made up for the test.
 BSD = """ * Copyright (c) 2020 Nobody
@@ -46,6 +52,35 @@ NOTICES = {
     "This work is in the public domain.": (["Public-Domain"], "public-domain"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "Many people like the Apache License.": ([], "unknown"),
+    "Released under MIT.": (["MIT"], "permissive"),
+    "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "This project is MIT licensed.": (["MIT"], "permissive"),
+    "Dual licensed under MIT or the GPLv3+.": (["MIT", "GPL-3.0-or-later"], "copyleft"),
+    "Released under version 2.1 of the GNU LGPL": (["LGPL-2.1"], "weak-copyleft"),
+    "Licensed under the GNU General Public License (GPL), version 3.": (["GPL-3.0"], "copyleft"),
+    "Photo: Jane Doe, CC BY-NC 4.0": (["CC-BY-NC-4.0"], "non-commercial"),
+    "See https://creativecommons.org/licenses/by-nc/4.0/": (["CC-BY-NC-4.0"], "non-commercial"),
+    "I was put in cc by mistake. It is available under the general public's eyes.": ([], "none"),
+    "It is no longer available under the MIT License. All rights reserved.": (
+        ["All-Rights-Reserved"],
+        "reserved",
+    ),
+    "This isn't licensed under the MIT License.": ([], "unknown"),
+    "This may not be distributed under the GPL.": ([], "unknown"),
+    "No part of it may be copied, altered or shared under CC BY 4.0 or MIT.": ([], "unknown"),
+    "It was never dedicated to the public domain and isn’t MIT-licensed.": ([], "unknown"),
+    "It is not licensed under the GPL but under MIT.": (["MIT"], "permissive"),
+    "Licensed under the MIT License, not the GPL.": (["MIT"], "permissive"),
+    "Previously released under the GPL, it is now available under MIT.": (["MIT"], "permissive"),
+    "If not stated otherwise, licensed under the MIT License.": (["MIT"], "permissive"),
+    "It is available under any licence other than the GPL.": ([], "unknown"),
+    "/* SPDX-License-Identifier: GPL-2.0+ */": (["GPL-2.0-or-later"], "copyleft"),
+    "# SPDX-License-Identifier: MIT-0\nimport or": (["MIT-0"], "permissive"),
+    "spdx-license-identifier: (gpl-2.0-only WITH Linux-syscall-note) OR (bsd-3-clause)": (
+        ["GPL-2.0-only", "BSD-3-Clause"],
+        "copyleft",
+    ),
+    "SPDX-License-Identifier: MIT AND LicenseRef-Ours.": (["MIT", "LicenseRef-Ours"], "unknown"),
     "Sie kam mit dem Zug. " * 20_000 + "Released under the MIT License.": (["MIT"], "permissive"),
 }
 
@@ -69,8 +104,45 @@ def test_sentences_are_listed_in_order(scanned):
 
 
 def test_rules_use_only_known_sentences_and_categories():
-    assert all(set(rule.sentences) <= set(SENTENCES) for rule in RULES)
-    assert all(rule.category in CATEGORIES for rule in RULES)
+    assert all(set(rule.sentences) <= {*SENTENCES, NEGATED, NAMED, ANY} for rule in RULES)
+    assert all(family.category in CATEGORIES for family in FAMILIES.values())
+    names = {rule.name for rule in RULES} - {None, "{}"}
+    assert all(plain_licenses.family_of(name) in FAMILIES for name in names)
+
+
+def system_texts() -> dict[str, str]:
+    """The full licence texts that Debian and its offspring ship, by their SPDX names."""
+    names = {"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}
+    for path in SYSTEM_TEXTS.glob("*-*"):
+        names[path.name] = path.name if "." in path.name else f"{path.name}.0"
+    paths = {licence: SYSTEM_TEXTS / name for name, licence in sorted(names.items())}
+    return {licence: path.read_text() for licence, path in paths.items() if path.exists()}
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.exists(), reason="this system has no licence texts")
+def test_a_full_text_gives_its_licence_alone_even_among_others(spark):
+    texts = system_texts()
+    cases = [([name], text) for name, text in texts.items()]
+    cases += [([name], text.partition("How to Apply")[0]) for name, text in texts.items()]
+    for some in (cases[: len(texts)], cases[len(texts) :][::-1]):
+        together = "\n\nReleased under MIT.\n\n".join(text for _, text in some)
+        cases.append(([*some[0][0], "MIT", *(name for (name,), _ in some[1:])], together))
+    found = scan_licenses(documents(spark, enumerate(text for _, text in cases)))
+    assert rows_of(found, "doc_id", "licenses") == list(enumerate(names for names, _ in cases))
+
+
+def test_shuffled_paragraphs_give_what_a_plain_matcher_finds(spark):
+    dice, long_texts = Random(0), [text.split("\n\n") for text in system_texts().values()]
+    notices = [text for text in NOTICES if len(text) < 1000] + [MIT_GRANT, MIT_NOTICE, "not"]
+    rows = []
+    for doc_id in range(300):
+        parts = [part for part in dice.choice([[], *long_texts]) if dice.random() < 0.3]
+        for notice in dice.sample(notices, dice.randint(0, 4)):
+            parts.insert(dice.randint(0, len(parts)), notice)
+        rows.append((doc_id, dice.choice([" ", "\n", "\n\n"]).join(parts)))
+    found = scan_licenses(documents(spark, rows))
+    wanted = [(doc_id, *plain_licenses.scan(text)) for doc_id, text in rows]
+    assert rows_of(found, "doc_id", "licenses", "category", "sentence_ids") == wanted
 
 
 def test_odd_rows_and_no_rows_have_no_licence(spark):
