@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BINS = 16
+BINS = 32
 RIDGE = 5.0
+# About so many samples choose a tree's splits, drawn by how badly they are fitted so far.
+DRAWS = 12_000
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,8 @@ class BoostedTrees:
     def log_odds(self, samples: np.ndarray) -> np.ndarray:
         """``samples`` has one row per feature and one column per sample."""
         count, width = samples.shape[1], self.leaves.shape[1]
-        total, columns, cells = np.zeros(count), np.arange(count), samples.ravel()
+        total, columns = np.zeros(count), np.arange(count)
+        cells = samples.astype(np.float32).ravel()
         for starts, thresholds, leaves in zip(self.features * count, self.thresholds, self.leaves):
             node = np.ones(count, np.int64)
             for _ in range(width.bit_length() - 1):
@@ -34,48 +37,62 @@ class BoostedTrees:
 def fit_boosted_trees(
     samples: np.ndarray,
     labels: np.ndarray,
-    trees: int = 40,
-    depth: int = 5,
-    rate: float = 0.4,
-    feature_share: float = 0.5,
+    trees: int = 80,
+    depth: int = 6,
+    rate: float = 0.3,
+    feature_share: float = 0.4,
 ) -> BoostedTrees:
     """Newton boosting of the logistic loss on histograms; each tree sees some of the features."""
-    levels = np.arange(1, BINS) / BINS
-    edges = np.quantile(samples, levels, axis=1, method="lower").T
-    edges[:, 0] = samples.min(axis=1)
-    edges = np.column_stack([edges, np.full(len(edges), np.inf)]).astype(samples.dtype)
-    binned = np.array([np.searchsorted(own, values) for own, values in zip(edges, samples)])
+    edges, binned = map(np.array, zip(*map(_in_bins, samples)))
 
     shape = trees, 1 << depth
-    model = BoostedTrees(np.zeros(shape, np.int64), np.zeros(shape, samples.dtype), np.zeros(shape))
+    model = BoostedTrees(np.zeros(shape, np.int64), np.zeros(shape, np.float32), np.zeros(shape))
     log_odds, columns = np.zeros(len(labels)), np.arange(len(labels))
     chance = np.random.default_rng(0)
     for tree in range(trees):
         fitted = 1 / (1 + np.exp(-log_odds))
         slope, curvature = labels - fitted, fitted * (1 - fitted)
+        odds_of_draw = np.minimum(1, np.abs(slope) * (DRAWS / np.abs(slope).sum()))
+        drawn = np.flatnonzero(chance.random(len(labels)) < odds_of_draw)
+        weighted = slope[drawn] / odds_of_draw[drawn], curvature[drawn] / odds_of_draw[drawn]
         offered = chance.permutation(len(binned))[: max(1, round(feature_share * len(binned)))]
-        offered_bins, node = binned[offered], np.zeros(len(labels), np.int64)
+        offered_bins, node = binned[np.ix_(offered, drawn)], np.zeros(len(labels), np.int64)
         for width in (1 << level for level in range(depth)):
-            choice, last_bin = _best_splits(offered_bins, node, width, slope, curvature)
+            choice, last_bin = _best_splits(offered_bins, node[drawn], width, *weighted)
             model.features[tree, width : 2 * width] = offered[choice]
             model.thresholds[tree, width : 2 * width] = edges[offered[choice], last_bin]
-            node = 2 * node + (offered_bins[choice[node], columns] > last_bin[node])
+            node = 2 * node + (binned[offered[choice][node], columns] > last_bin[node])
         pull, resistance = (np.bincount(node, each, 1 << depth) for each in (slope, curvature))
         model.leaves[tree] = rate * pull / (resistance + RIDGE)
         log_odds += model.leaves[tree, node]
     return model
 
 
+def _in_bins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bins' upper edges, and each value's bin.
+
+    Bins end at quantiles of all values and of the distinct ones, so that rare values get some too.
+    Each edge lies halfway to the next value.
+    """
+    values, levels = values.astype(np.float32), np.arange(BINS // 2)
+    distinct = np.unique(values)
+    both = [some[levels * len(some) // len(levels)] for some in (np.sort(values), distinct)]
+    last = np.append(np.sort(np.concatenate(both))[1:], distinct[-1])
+    following = np.append(distinct, np.float32(np.inf))[np.searchsorted(distinct, last, "right")]
+    edges = (last + following) / 2
+    return edges, np.searchsorted(edges, values).astype(np.uint8)
+
+
 def _best_splits(
     binned: np.ndarray, node: np.ndarray, width: int, slope: np.ndarray, curvature: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature to split on and the last bin that goes left."""
-    gains = []
-    for cells in binned + node * BINS:
-        pull, resistance = (
-            np.bincount(cells, each, width * BINS).reshape(width, BINS).cumsum(axis=1)
-            for each in (slope, curvature)
-        )
-        to_right = (pull[:, -1:] - pull) ** 2 / (resistance[:, -1:] - resistance + RIDGE)
-        gains.append(pull**2 / (resistance + RIDGE) + to_right)
-    return np.divmod(np.hstack(gains).argmax(axis=1), BINS)
+    shape = width, len(binned), BINS
+    cells = ((node * len(binned) + np.arange(len(binned))[:, None]) * BINS + binned).ravel()
+    pull, resistance = (
+        np.bincount(cells, np.tile(each, len(binned)), np.prod(shape)).reshape(shape).cumsum(axis=2)
+        for each in (slope, curvature)
+    )
+    to_right = (pull[..., -1:] - pull) ** 2 / (resistance[..., -1:] - resistance + RIDGE)
+    gains = pull**2 / (resistance + RIDGE) + to_right
+    return np.divmod(gains.reshape(width, -1).argmax(axis=1), BINS)

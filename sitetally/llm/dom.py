@@ -1,4 +1,4 @@
-"""Pages as trees of block elements and runs of text, and the features of each node."""
+"""Pages as trees of elements and runs of text, held in arrays."""
 
 import re
 from collections import Counter
@@ -8,12 +8,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sitetally.llm.buffers import bounds_of, owners_of
+from sitetally.llm.buffers import owners_of
 
-# What markup says about a node, one bit each. A landmark is an article or the main region.
-TRAITS = [1 << bit for bit in range(11)]
-TEXT, PARAGRAPH, HEADING, TITLE, ITEM, LANDMARK, CONTENT, HEADER, ASIDE, CLUTTER, COMMENT = TRAITS
-FURNITURE = HEADER | ASIDE | CLUTTER | COMMENT
+# What the standards say about a node, one bit each.
+TRAITS = [1 << bit for bit in range(15)]
+TEXT, INLINE, CODE, PARAGRAPH, HEADING, TITLE, ITEM, FIGURE = TRAITS[:8]
+SECTION, ARTICLE, MAIN, HEADER, ASIDE, FORM, PAGE = TRAITS[8:]
 
 
 def _by_name(names: dict[int, str]) -> dict[str, int]:
@@ -22,30 +22,33 @@ def _by_name(names: dict[int, str]) -> dict[str, int]:
 
 BLOCK_TAGS = _by_name(
     {
-        0: "address body center details div dl fieldset figure hgroup html ol section table tbody"
-        " tfoot thead tr ul",
-        PARAGRAPH: "blockquote p pre",
-        HEADING: "caption figcaption h2 h3 h4 h5 h6 legend summary",
+        0: "address center details div dl fieldset hgroup ol tbody tfoot thead tr ul",
+        PARAGRAPH: "blockquote caption figcaption legend p summary",
+        PARAGRAPH | CODE: "pre",
+        HEADING: "h2 h3 h4 h5 h6",
         TITLE: "h1",
         ITEM: "dd dt li td th",
-        LANDMARK: "article main",
+        FIGURE: "figure table",
+        SECTION: "section",
+        ARTICLE: "article",
+        MAIN: "main",
         HEADER: "header",
-        ASIDE: "aside dialog footer form menu nav",
+        ASIDE: "aside dialog footer menu nav",
+        FORM: "form",
+        PAGE: "body html",
     }
 )
-# Words in the attributes class, id, role and itemprop.
-ATTRIBUTE_TOKENS = _by_name(
+# The values of role and itemprop that stand for one of those tags.
+ROLES = _by_name(
     {
-        CONTENT: "article body content entry main post prose story text",
-        HEADER: "header masthead topbar",
-        CLUTTER: "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner"
-        " breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog"
-        " disclaimer foot footer gdpr login menu modal nav navbar navigation newsletter notice"
-        " overlay pager pagination popup promo promoted promotion recommended related search share"
-        " sharing side sidebar signup skip social sponsor sponsored subscribe toolbar widget",
-        COMMENT: "comment comments discussion replies reply respond responses",
+        ARTICLE: "article articleBody",
+        MAIN: "main",
+        HEADER: "banner",
+        ASIDE: "alertdialog complementary contentinfo dialog menu navigation",
+        FORM: "form search",
     }
 )
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 UNSEEN_TAGS = set(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
     " template textarea title video".split()
@@ -59,7 +62,13 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
-ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+
+class Label(NamedTuple):
+    """An element's tag, and its naming attributes with their values."""
+
+    tag: str = ""
+    names: tuple[tuple[str, str], ...] = ()
 
 
 class _Open(NamedTuple):
@@ -75,63 +84,55 @@ class _Open(NamedTuple):
 class Forest(HTMLParser):
     """The nodes of some pages in document order, so that a subtree is a range of nodes.
 
-    Inline elements are nodes only if their attributes mark them as furniture. ``runs`` has the
-    node, block number and text of every run of visible text.
+    Inline elements are nodes only if they have a name. ``runs`` has the node, block number and text
+    of every run of visible text, and ``label`` is each node's place in the distinct ``labels``.
     """
 
     def __init__(self, pages: Iterable[bytes]) -> None:
         super().__init__()
         self.runs: list[tuple[int, int, str]] = []
+        self.labels: dict[Label, int] = {Label(): 0}
         self._nodes: list[tuple[int, ...]] = []
         self._ends: list[int] = []
         self._pending: list[str] = []
         self._block = 0
         roots = [self._parse(html.decode(errors="replace")) for html in pages]
         self.bounds = np.array([*roots, len(self._nodes)])
-        self.end = np.array(self._ends)
-        columns = np.array(self._nodes).T
-        self.parent, self.depth, self.traits, self.inherited, self.chars = columns[:5]
-        self._link_chars, self._furniture, self._landmark = columns[5:]
+        self.nodes, self.end = np.arange(len(self._nodes)), np.array(self._ends)
+        self.page = owners_of(self.bounds)
+        self.root = self.bounds[self.page]
+        columns = np.array(self._nodes).T.copy()
+        self.parent, self.traits, self.inherited, self.label, self.chars, self.link_chars = columns
+
+    def has(self, traits: int) -> np.ndarray:
+        return self.traits & traits > 0
 
     def in_subtree(self, values: np.ndarray) -> np.ndarray:
-        """The sum of ``values`` over each node and its descendants."""
-        running = bounds_of(values)
+        """The sum of integer ``values`` over each node and its descendants."""
+        running = np.append(0, np.cumsum(values))
         return running[self.end] - running[:-1]
 
-    def features(self) -> np.ndarray:
-        """One row per feature and one column per node. No feature depends on the language."""
-        nodes, parent = np.arange(len(self.parent)), self.parent
-        root = self.bounds[owners_of(self.bounds)]
-        chars, runs = self.in_subtree(self.chars), self.in_subtree(self.chars > 0)
-        share = chars / np.maximum(chars[root], 1)
-        links = self.in_subtree(self._link_chars) / np.maximum(chars, 1)
-        density = chars / np.maximum(runs, 1)
-        children = np.bincount(parent, chars > 0, len(nodes))
-        chars_before, titles_before = bounds_of(self.chars), bounds_of(self.traits & TITLE > 0)
-
-        # A run of text is described by the element that holds it.
-        own = np.where(self.traits & TEXT, parent, nodes)
-        line = [own, parent[own], parent[parent[own]]]
-        holds = [self.in_subtree(self.traits & one) > 0 for one in (LANDMARK, TITLE, CONTENT)]
-        siblings = np.maximum(children[line[1]] - 1, 1)
-        features = [
-            *((self.traits | self.traits[own]) & trait > 0 for trait in TRAITS),
-            *(self.inherited & trait > 0 for trait in (*TRAITS[1:], FURNITURE)),
-            *(held[at] for held in holds for at in (*line[:2], root, self._furniture)),
-            *(figure[at] for figure in (share, links, density) for at in line),
-            chars,
-            children[own],
-            siblings,
-            (chars[line[1]] - chars[own]) / siblings,
-            self.depth,
-            share[self._furniture],
-            share[self._landmark],
-            holds[1][self._landmark],
-            self._furniture > self._landmark,
-            (chars_before[nodes] - chars_before[root]) / np.maximum(chars[root], 1),
-            titles_before[nodes + 1] > titles_before[root],
-        ]
-        return np.array(features, np.float32)
+    def along_path(self, values: np.ndarray) -> np.ndarray:
+        """The sum of integer ``values`` over each node and its ancestors."""
+        return np.cumsum(values - np.bincount(self.end, values)[:-1].astype(np.int64))
+
+    def least_above(self, values: np.ndarray) -> np.ndarray:
+        """Of each node and its ancestors, the nearest one that has the least value."""
+        best, above = self.nodes, self.parent
+        while True:
+            best = np.where(values[best[above]] < values[best], best[above], best)
+            if (above == self.root).all():
+                return best
+            above = above[above]
+
+    def greatest_in_page(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the last one of its page that has the greatest value."""
+        is_best = values == np.maximum.reduceat(values, self.bounds[:-1])[self.page]
+        return np.maximum.reduceat(self.nodes * is_best, self.bounds[:-1])[self.page]
+
+    def holds(self, outer: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        """Whether each ``inner`` node is its ``outer`` one or lies within it."""
+        return (outer <= inner) & (inner < self.end[outer])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
@@ -140,16 +141,17 @@ class Forest(HTMLParser):
             elif tag == "hr":
                 self._end_run(ends_block=True)
             return
-        traits, unseen = _read_attributes(attrs) if attrs else (0, False)
+        names, traits, unseen = _read_attributes(attrs) if attrs else ((), 0, False)
         if is_block := tag in BLOCK_TAGS:
             ended = IMPLIED_ENDS.get(tag, ())
             while (holder := self._open[self._open[-1].block_at].tag) == "p" or holder in ended:
                 self.handle_endtag(holder)
         outer = self._open[-1]
         node, unseen = outer.node, unseen or outer.unseen or tag in UNSEEN_TAGS
-        if not unseen and (is_block or traits & FURNITURE):
+        if not unseen and (is_block or names):
             self._end_run(is_block)
-            node = self._add_node(node, traits | BLOCK_TAGS.get(tag, 0))
+            label = self.labels.setdefault(Label(tag, names), len(self.labels))
+            node = self._add_node(node, traits | BLOCK_TAGS.get(tag, INLINE), label)
         block_at = len(self._open) if is_block or tag in UNSEEN_TAGS else outer.block_at
         self._open.append(_Open(tag, node, block_at, outer.in_link or tag == "a", unseen))
         self._open_tags[tag] += 1
@@ -172,7 +174,7 @@ class Forest(HTMLParser):
 
     def _parse(self, html: str) -> int:
         root = len(self._nodes)
-        self._nodes.append((root, 0, 0, 0, 0, 0, root, root))
+        self._nodes.append((root, PAGE, 0, 0, 0, 0))
         self._ends.append(root)
         self._open, self._open_tags, self._pending_links = [_Open("", root)], Counter(), 0
         self.reset()
@@ -198,32 +200,29 @@ class Forest(HTMLParser):
         if self._pending:
             text = "".join(self._pending)
             if chars := len(text.strip()):
-                node = self._add_node(self._open[-1].node, TEXT, chars, self._pending_links)
+                node = self._add_node(self._open[-1].node, TEXT, 0, chars, self._pending_links)
                 self.runs.append((node, self._block, text))
             if chars or ends_block:
                 self._pending, self._pending_links = [], 0
         self._block += ends_block
 
-    def _add_node(self, parent: int, traits: int, chars: int = 0, link_chars: int = 0) -> int:
-        node = len(self._nodes)
-        _, depth, _, inherited, _, _, furniture, landmark = self._nodes[parent]
-        furniture = node if traits & FURNITURE else furniture
-        landmark = node if traits & LANDMARK else landmark
-        figures = chars, min(chars, link_chars), furniture, landmark
-        self._nodes.append((parent, depth + 1, traits, inherited | traits, *figures))
-        self._ends.append(node + 1)
-        return node
+    def _add_node(
+        self, parent: int, traits: int, label: int, chars: int = 0, link_chars: int = 0
+    ) -> int:
+        inherited = self._nodes[parent][2] | traits
+        self._nodes.append((parent, traits, inherited, label, chars, min(chars, link_chars)))
+        self._ends.append(len(self._nodes))
+        return len(self._nodes) - 1
 
 
-def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """The traits that an element's attributes give it, and whether they hide it."""
-    traits, unseen = 0, False
+def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[tuple, int, bool]:
+    """An element's names, the traits that its attributes give it, and whether they hide it."""
+    names, traits, unseen = [], 0, False
     for name, value in attributes:
-        if name in ("class", "id", "role", "itemprop") and value:
-            for word in ATTRIBUTE_WORD.findall(value):
-                traits |= ATTRIBUTE_TOKENS.get(word.lower(), 0)
-            if name in ("role", "itemprop") and value in ("article", "articleBody", "main"):
-                traits |= LANDMARK
+        if name in NAMING_ATTRIBUTES and value:
+            names.append((name, value))
+            if name in ("role", "itemprop"):
+                traits |= ROLES.get(value, 0)
         elif name == "hidden" or name == "style" and "display:none" in str(value).replace(" ", ""):
             unseen = True
-    return traits, unseen
+    return tuple(names), traits, unseen

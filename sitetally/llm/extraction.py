@@ -6,8 +6,11 @@ parent of every kept node is kept.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -15,46 +18,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.llm.boosting import BoostedTrees, fit_boosted_trees
-from sitetally.llm.buffers import bounds_of, cut, flatten, owners_of
-from sitetally.llm.dom import FURNITURE, HEADER, LANDMARK, TITLE, Forest
+from sitetally.llm.buffers import bounds_of, cut, flatten
+from sitetally.llm.dom import ARTICLE, ASIDE, FORM, INLINE, MAIN, TEXT, TITLE, Forest
+from sitetally.llm.node_features import node_features
+from sitetally.llm.node_tokens import Tokens, fit_token_weights, node_tokens
 from sitetally.llm.page_layouts import made_up_page
 from sitetally.llm.sampling import bounded_sample
 from sitetally.llm.tasks import MIB, map_texts, text_portions
+from sitetally.runtime import materialize, releasing_intermediates
 
 SAMPLE_PAGES = 200
 SAMPLE_BYTES = 4 * MIB
-MADE_UP_PAGES = 1000
+MADE_UP_PAGES = 2500
 FOREST_BYTES = MIB // 2
 BLOCK_BREAK = "\n\n"
+TOKEN_EXAMPLE = "tokens binary, kind long, half long, label boolean"
+NODE_EXAMPLE = "features binary, label boolean"
 
 
+@dataclass(frozen=True)
+class Extractor:
+    """The weights of the hashed tokens of names and headings, and the trees that use them."""
+
+    token_weights: np.ndarray
+    trees: BoostedTrees
+
+    def main_texts(self, htmls: Sequence[bytes]) -> list[str]:
+        forest = Forest(htmls)
+        tokens, own = node_tokens(forest)
+        features = node_features(forest, tokens.scores(self.token_weights)[own])
+        log_odds = self.trees.log_odds(features) * (forest.in_subtree(forest.chars) > 0)
+        return _join_blocks(forest, decode_tree(forest.parent.tolist(), log_odds.tolist()))
+
+
+@releasing_intermediates()
 def fit_extractor(
     pages: DataFrame,
     main_text: str | None = None,
     sample_pages: int = SAMPLE_PAGES,
     sample_bytes: int = SAMPLE_BYTES,
     made_up_pages: int = MADE_UP_PAGES,
-) -> BoostedTrees:
+) -> Extractor:
     """Learn from made-up layouts, and from at most ``sample_pages`` pages of ``sample_bytes``.
 
     ``main_text`` names a column with the text that each page should give. A page without one is
-    labelled by its own markup if that has an article or a main region, and otherwise not used.
+    labelled by its tags, never its names, and only as far as those leave no doubt.
+
+    Token weights are fitted on each half of the pages, and the trees see a page with the weights of
+    the other half. So they learn how far names can be trusted on pages that are new.
     """
     wanted = F.col(main_text) if main_text else F.lit(None).cast("string")
     given = pages.select(wanted.alias("main_text"), F.col("html").cast("binary"))
     sample = bounded_sample(given.dropna(subset="html"), "html", sample_pages, sample_bytes)
     made_up = pages.sparkSession.range(made_up_pages).mapInArrow(_write_pages, given.schema)
-    nodes = sample.union(made_up).mapInArrow(_label_nodes, "features binary, label boolean")
-    examples = nodes.toArrow().sort_by([("features", "ascending"), ("label", "ascending")])
-    if not len(examples):
-        raise ValueError("there are no labelled pages to learn from")
-    features = flatten(examples["features"].combine_chunks())[0].view(np.float32)
-    by_feature = features.reshape(len(examples), -1).T.copy()
-    return fit_boosted_trees(by_feature, examples["label"].to_numpy())
+    training = materialize(sample.union(made_up))
+
+    halves = _fit_halves(_in_fixed_order(training.mapInArrow(_token_examples, TOKEN_EXAMPLE)))
+    nodes = training.mapInArrow(partial(_node_examples, halves), NODE_EXAMPLE)
+    return Extractor((halves[0] + halves[1]) / 2, _fit_trees(_in_fixed_order(nodes)))
 
 
 def extract_main_text(
-    pages: DataFrame, model: BoostedTrees, carry: Sequence[str] = ("page_id", "url")
+    pages: DataFrame, model: Extractor, carry: Sequence[str] = ("page_id", "url")
 ) -> DataFrame:
     """One row per input row, with the main ``text`` of its ``html``; empty if it has none.
 
@@ -62,12 +87,11 @@ def extract_main_text(
     joined in page order by an empty line. A null page is empty, and broken markup is read as far as
     it goes. Rows are read one by one, so null and repeated ids pass through.
     """
+    shared = pages.sparkSession.sparkContext.broadcast(model.token_weights)
+    trees = model.trees
 
     def main_texts(htmls: pa.Array) -> list[list[str]]:
-        forest = Forest(htmls.to_pylist())
-        has_text = forest.in_subtree(forest.chars) > 0
-        log_odds = np.where(has_text, model.log_odds(forest.features()), 0.0)
-        return [_join_blocks(forest, decode_tree(forest.parent.tolist(), log_odds.tolist()))]
+        return [Extractor(shared.value, trees).main_texts(htmls.to_pylist())]
 
     return map_texts(pages, "html", main_texts, "text string", carry, FOREST_BYTES)
 
@@ -92,7 +116,7 @@ def _squeeze(text: str) -> str:
 
 
 def _join_blocks(forest: Forest, kept: list[bool]) -> list[str]:
-    page_of = owners_of(forest.bounds).tolist()
+    page_of = forest.page.tolist()
     blocks: list[list[str]] = [[] for _ in forest.bounds[1:]]
     runs = ((page_of[node], block, text) for node, block, text in forest.runs if kept[node])
     for (page, _), parts in groupby(runs, itemgetter(0, 1)):
@@ -106,21 +130,87 @@ def _write_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"main_text": texts, "html": pa.array(htmls, pa.binary())})
 
 
-def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pages in text_portions(batches, FOREST_BYTES):
-        forest, wanted = Forest(pages["html"].to_pylist()), pages["main_text"]
-        page_of = owners_of(forest.bounds)
-        is_given = wanted.is_valid().to_numpy(False)[page_of]
+class _LabelledPages:
+    """Whether each node holds main text, if that is ``known``, and the ``half`` of its page."""
+
+    def __init__(self, pages: pa.RecordBatch) -> None:
+        htmls, wanted = pages["html"].to_pylist(), pages["main_text"]
+        self.forest = forest = Forest(htmls)
+        self.half = np.array([crc32(html) % 2 for html in htmls])[forest.page]
+        is_given = wanted.is_valid().to_numpy(False)[forest.page]
+        by_tags, in_doubt = self._by_tags()
+        is_main = np.where(is_given, self._by_text(wanted.to_pylist()), by_tags)
+        self.label = forest.in_subtree(is_main & forest.has(TEXT)) > 0
+        is_clear = forest.in_subtree(in_doubt & ~is_given & forest.has(TEXT)) == 0
+        self.known = (self.label | is_clear) & (forest.in_subtree(forest.chars) > 0)
+
+    def _by_text(self, wanted: list[str | None]) -> np.ndarray:
+        """The runs of the blocks that are wanted, whole or without their named inline elements."""
+        forest, blocks = self.forest, [set((text or "").split(BLOCK_BREAK)) for text in wanted]
+        is_main, is_inset = np.zeros(len(forest.nodes), bool), forest.has(INLINE)[forest.parent]
+        for _, (*runs,) in groupby(forest.runs, itemgetter(1)):
+            of_page = blocks[forest.page[runs[0][0]]]
+            for some in (runs, [run for run in runs if not is_inset[run[0]]]):
+                if _squeeze("".join(text for _, _, text in some)) in of_page:
+                    is_main[[node for node, _, _ in some]] = True
+        return is_main
+
+    def _by_tags(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which runs are main text if their page has just one article or main region, or in doubt.
+
+        In doubt are titles outside that, and the lesser containers inside it.
+        """
+        forest, chars = self.forest, self.forest.in_subtree(self.forest.chars)
+        kind = np.where(forest.in_subtree(forest.has(ARTICLE))[forest.root], ARTICLE, MAIN)
+        is_landmark = (forest.traits & kind > 0) & (forest.inherited & ASIDE == 0)
+        landmark = forest.greatest_in_page(is_landmark)
+        is_single = forest.in_subtree(is_landmark)[forest.root] == 1
+        furniture = forest.along_path(forest.has(ASIDE | FORM))
+        inside = forest.holds(landmark, forest.nodes) & (furniture == furniture[landmark])
+        container = forest.parent[forest.least_above(forest.has(TEXT | INLINE))]
+        is_main = is_single & inside & (2 * chars[container] > chars[landmark])
+        return is_main, ~is_main & (~is_single | inside | (forest.inherited & TITLE > 0))
+
+
+def _token_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Headings, and the named elements at which keeping or dropping is still to be decided."""
+    for pages in map(_LabelledPages, text_portions(batches, FOREST_BYTES)):
+        forest = pages.forest
+        tokens, own = node_tokens(forest)
+        is_open = forest.has(TEXT) | pages.label[forest.parent] & (forest.inherited & ASIDE == 0)
+        chosen = pages.known & is_open & (np.diff(tokens.bounds)[own] > 0)
+        columns = {"kind": forest.traits, "half": pages.half, "label": pages.label}
+        packed = cut(*tokens).take(own[chosen]).cast(pa.binary())
+        yield pa.record_batch({"tokens": packed} | {key: of[chosen] for key, of in columns.items()})
+
+
+def _node_examples(
+    halves: list[np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for pages in map(_LabelledPages, text_portions(batches, FOREST_BYTES)):
+        tokens, own = node_tokens(pages.forest)
+        scores = np.where(pages.half, *(tokens.scores(weights)[own] for weights in halves))
+        features = node_features(pages.forest, scores).T[pages.known]
+        packed = cut(features.ravel(), bounds_of(np.full(*features.shape))).cast(pa.binary())
+        yield pa.record_batch({"features": packed, "label": pages.label[pages.known]})
 
-        furniture = np.where(forest.inherited & TITLE, FURNITURE & ~HEADER, FURNITURE)
-        is_main = (forest.inherited & (LANDMARK | furniture) == LANDMARK) & (forest.chars > 0)
-        blocks = [set((text or "").split(BLOCK_BREAK)) for text in wanted.to_pylist()]
-        for node, _, text in forest.runs:
-            if is_given[node]:
-                is_main[node] = _squeeze(text) in blocks[page_of[node]]
 
-        labels = forest.in_subtree(is_main) > 0
-        usable = (forest.in_subtree(forest.chars) > 0) & (is_given | labels[forest.bounds[page_of]])
-        features = forest.features().T[usable]
-        packed = cut(features.ravel(), bounds_of(np.full(*features.shape))).cast(pa.binary())
-        yield pa.record_batch({"features": packed, "label": labels[usable]})
+def _in_fixed_order(examples: DataFrame) -> pa.Table:
+    return examples.toArrow().sort_by([(name, "ascending") for name in examples.columns])
+
+
+def _fit_halves(examples: pa.Table) -> list[np.ndarray]:
+    halves = []
+    for half in range(2):
+        own = examples.filter(examples["half"].to_numpy() == half)
+        data, bounds = flatten(own["tokens"].combine_chunks())
+        tokens = Tokens(data.view(np.int32), bounds // 4)
+        halves.append(fit_token_weights(tokens, own["label"].to_numpy(), own["kind"].to_numpy()))
+    return halves
+
+
+def _fit_trees(examples: pa.Table) -> BoostedTrees:
+    if not len(examples):
+        raise ValueError("there are no labelled pages to learn from")
+    features = flatten(examples["features"].combine_chunks())[0].view(np.float16)
+    return fit_boosted_trees(features.reshape(len(examples), -1).T, examples["label"].to_numpy())

@@ -1,13 +1,55 @@
 """Made-up pages whose main text is known, so that an extractor can be trained without labels.
 
 They vary the common layouts in three styles of markup: semantic elements, named ``div`` elements,
-and anonymous ones that only their text and links tell apart.
+and anonymous ones that only their text, links and place tell apart. Names mislead as they do on
+real pages: wrappers tell of the page's state, sections are named after their topic, inline elements
+after anything, and some furniture has a name that means nothing.
 """
 
+from collections.abc import Callable
 from random import Random
+from string import ascii_lowercase
 
 SEMANTIC, NAMED, ANONYMOUS = range(3)
 
+# Words that sites use for each part of a page, and the tag that stands for it, if any.
+PARTS = {
+    "article": ("article", "article post entry story content hentry blog"),
+    "text": ("section", "content body text prose inner main"),
+    "title": ("header", "header head headline title intro"),
+    "columns": ("main", "main content container wrapper page primary layout"),
+    "masthead": ("header", "header masthead topbar banner branding logo"),
+    "menu": ("nav", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar"),
+    "share": (None, "share sharing social follow tags"),
+    "sidebar": ("aside", "sidebar side aside widget related recommended popular trending rail"),
+    "advert": (None, "ad ad ads advert adverts advertisement advertising adsbygoogle sponsor"
+               " sponsored promo promoted promotion"),
+    "notice": (None, "cookie cookies consent gdpr notice alert popup modal overlay disclaimer"),
+    "form": ("form", "newsletter subscribe subscription signup login search"),
+    "footer": ("footer", "footer foot copyright colophon legal"),
+    "comments": (None, "comments comments comment discussion replies reply respond responses"),
+}
+FURNITURE = "masthead menu share sidebar advert notice form footer comments".split()
+# Words that come before and after those in a name, and names that only arrange or style.
+PLACES = "site top main page post entry article global left right inline bottom user".split()
+BOXES = "box bar area wrap wrapper container block slot list section links content body".split()
+NEUTRAL = "row col column grid flex wrap inner container block section card item clearfix".split()
+# How a wrapper tells of a part that the page has, or of a topic.
+STATES = (
+    "has-{} with-{} no-{} show-{} category-{} tag-{} {}-enabled {}-active {}-closed {}-open {}-on"
+).split()
+HEADINGS = {
+    "comments": (
+        "{} comments", "Comments ({})", "Comments", "1 comment", "{} responses", "{} replies",
+        "Reader comments", "Leave a reply", "Leave a comment", "Join the discussion",
+        "{} Kommentare", "{} commentaires", "{} comentarios",
+    ),
+    "sidebar": (
+        "Related posts", "Related articles", "Related", "You may also like", "Read more",
+        "Most popular", "Recent posts", "More from us", "About the author", "Categories",
+    ),
+}
+
 
 def made_up_page(seed: int) -> tuple[str, str]:
     """The HTML of a page, and its main text."""
@@ -18,115 +60,253 @@ def made_up_page(seed: int) -> tuple[str, str]:
 class _PageWriter:
     def __init__(self, seed: int) -> None:
         self.dice = Random(seed)
-        self.style = self.dice.choice([SEMANTIC, SEMANTIC, NAMED, NAMED, ANONYMOUS])
-        self.busy = self.dice.choice([0.0, 0.3, 0.6, 0.6, 0.9])
-        self.wordy = 500 if self.style == ANONYMOUS else self.dice.choice([15, 60, 250, 1200])
+        self.style = self.pick(SEMANTIC, SEMANTIC, NAMED, NAMED, ANONYMOUS)
+        self.marked = self.style != ANONYMOUS
+        self.busy = self.pick(0.0, 0.3, 0.6, 0.6, 0.9)
+        self.wordy = self.pick(15, 60, 150, 250, 250, 1200) if self.marked else self.pick(250, 600)
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
-        middle = [self.article() if self.chance(0.92) else "", self.maybe(self.sidebar())]
-        self.dice.shuffle(middle)
-        columns = self.maybe(self.advert()) + "".join(middle) + self.maybe(self.comments())
+        if self.chance(0.01):
+            return self.main(self.wordy)
+        has_article = self.chance(0.94)
+        # Around an article that is marked as such, furniture needs no telling name.
+        unmarked = self.pick(0, 0, 0.3, 0.8) * has_article
+        below = self.some(unmarked, self.share, self.teasers, self.form, self.advert)
+        if has_article and self.chance(0.5):
+            below += self.comments(self.chance(0.5))
+        middle = [self.nested(self.article() + below if has_article else below)]
+        middle.insert(self.pick(0, 1, 1), self.some(unmarked, self.sidebar))
+        columns = self.some(unmarked, self.advert) + "".join(middle)
         if self.chance(0.4):
-            columns = self.region(columns, "main", "main", "content", "container", "has-sidebar")
-        body = "".join(map(self.maybe, (self.notice(), self.masthead(), self.menu())))
-        body += columns + "".join(map(self.maybe, (self.form(), self.footer(), self.notice())))
-        if self.main_blocks and "<h1>" in body and self.chance(0.15):
-            body = self.region(body, "form", "page", "with-sidebar", "no-ads")
-        return f"<html><body>{body}</body></html>" if self.chance(0.85) else body
+            columns = self.region(columns, "columns")
+        body = self.some(unmarked, self.notice, self.masthead, self.menu) + self.nested(columns)
+        body += self.some(unmarked, self.form, self.footer, self.notice)
+        if has_article and self.chance(0.05):
+            body = f"<form{self.attributes(self.word())}>{body}</form>"
+        opening = f"<html><body{self.attributes(*self.states())}>"
+        return f"{opening}{self.nested(body)}</body></html>" if self.chance(0.85) else body
 
     def article(self) -> str:
-        title = f"<h1>{self.main(60)}</h1>" if self.chance(0.8) else ""
-        if title and self.style != ANONYMOUS and self.chance(0.2):
-            title = self.region(title, "header", "entry-header")
-        parts = [self.passage() for _ in range(self.dice.choice([0, 1, 1, 2, 3, 5, 8, 20]))]
-        if self.style != ANONYMOUS:
-            for inset in (self.advert(), self.sidebar(), self.form(), self.menu()):
-                if self.chance(self.busy / 3):
-                    parts.insert(self.dice.randint(0, len(parts)), inset)
-        text = "".join(parts)
-        if self.chance(0.3):
-            text = self.region(text, "section", "entry-content", "inner")
-        if self.style != ANONYMOUS and self.chance(0.4):
-            text += self.maybe(self.footer()) + self.maybe(self.comments())
-        if "header" not in title and self.chance(0.12):
-            return title + text
-        return self.region(title + text, "article", "post", "story", "content", "column")
+        tag, title = self.pick(*["h1"] * 6, "h2"), ""
+        if self.chance(0.85):
+            title = self.element(tag, self.main(60))
+            for lead_or_byline in (150, 30):
+                title += self.element("p", self.main(lead_or_byline)) if self.chance(0.25) else ""
+        is_apart = self.chance(0.15)
+        if title and self.chance(0.4):
+            title = self.region(title, "title", unmarked=is_apart and self.style == SEMANTIC)
+        text = self.passages(self.pick(0, 1, 1, 2, 2, 3, 5, 8, 15) + (not self.marked))
+        text += "".join(self.section() for _ in range(self.pick(0, 0, 0, 1, 1, 3)))
+        if self.chance(0.4):
+            text = self.region(self.nested(text), "text")
+        if self.marked and self.chance(0.4):
+            text += self.some(0, self.share, self.footer)
+            text += self.maybe(self.comments(self.chance(0.3), must_tell=True))
+        if is_apart:
+            return title + (text if self.chance(0.5) else self.region(text, "article"))
+        return self.region(title + text, "article")
+
+    def section(self) -> str:
+        topic, tag = self.topic(), self.pick("section", "section", "div")
+        name = self.pick("", *[f' id="{"-".join(topic)}"'] * 2, self.attributes(self.plain_name()))
+        return f"<{tag}{name}>{self.heading(topic)}{self.passages(self.pick(1, 1, 2, 4))}</{tag}>"
+
+    def heading(self, topic: list[str]) -> str:
+        self.main_blocks.append(self.pick("", "", "", "2 ") + " ".join(topic))
+        name = self.pick("", f' id="{"-".join(topic)}"')
+        return self.pick("<h2{}>{}</h2>", "<h3{}>{}</h3>", "<h2><span{}>{}</span></h2>").format(
+            name, self.main_blocks[-1]
+        )
+
+    def passages(self, count: int) -> str:
+        parts = [self.paragraph() if n == 0 else self.passage() for n in range(count)]
+        for inset in (self.advert, self.advert, self.sidebar, self.form, self.share, self.notice):
+            if self.marked and self.chance(self.busy / 4):
+                parts.insert(self.dice.randint(0, len(parts)), inset(False))
+        return "".join(parts)
 
     def passage(self) -> str:
-        kind = self.dice.choice(["p"] * 9 + ["h2", "li", "td", "quote", "pre", "div", "a", "bare"])
-        if kind in ("li", "td"):
-            cells = self.several(lambda: f"<{kind}>{self.main(60)}</{kind}>")
-            return f"<ul>{cells}</ul>" if kind == "li" else f"<table><tr>{cells}</tr></table>"
-        text = self.main(40 if kind in ("h2", "a") else self.wordy)
-        if kind == "p" and self.style != ANONYMOUS and self.chance(0.03):
-            text += f'<span class="ad">{self.other(40)}</span>'
-        forms = {"quote": "<blockquote><p>{}</p></blockquote>", "a": "<p><a>{}</a></p>"}
-        return (forms | {"bare": "{}<hr>"}).get(kind, f"<{kind}>{{}}</{kind}>").format(text)
-
-    def masthead(self) -> str:
-        tag = self.dice.choice(["div", "div", "p", "h1"] if self.style != ANONYMOUS else ["a"])
-        name = f"<{tag}>{self.other(40)}</{tag}>"
-        return self.region(name + self.maybe(self.menu()), "header", "header", "masthead")
-
-    def menu(self) -> str:
-        form = self.dice.choice(["<li><a>{}</a></li>", "<a>{}</a> | ", "<div><a>{}</a></div>"])
-        if self.style != ANONYMOUS and self.chance(0.2):
-            form = "{} "
-        links = self.several(lambda: form.format(self.other(20)))
-        return self.region(f"<ul>{links}</ul>" if "<li>" in form else links, "nav", "menu")
-
-    def sidebar(self) -> str:
-        inner = self.maybe(f"<h3>{self.other(20)}</h3>") + self.blurb() + self.maybe(self.menu())
-        if self.style == SEMANTIC and self.chance(0.2):
-            inner = f"<article>{inner}</article>"
-        return self.region(inner, "aside", "sidebar", "related-posts")
-
-    def comments(self) -> str:
-        if self.style == ANONYMOUS:
-            return ""
-        tag = self.dice.choice(["div", "li", "article"])
-        opening = self.dice.choice([f"<{tag}>", f'<{tag} class="comment-body">'])
-        posts = self.several(lambda: f"{opening}{self.blurb()}</{tag}>")
-        heading = self.maybe(f"<h2>{self.other(20)}</h2>")
-        return f'<section id="comments">{heading}{posts}</section>'
-
-    def advert(self) -> str:
-        inner = f"<a>{self.other(80)}</a>" if self.style == ANONYMOUS else self.blurb()
-        return self.region(inner, None, "ad", "sponsored-content")
-
-    def notice(self) -> str:
-        return self.region(self.blurb(), None, "cookie-notice")
-
-    def form(self) -> str:
-        return f"<form>{self.blurb()}<input></form>"
-
-    def footer(self) -> str:
-        return self.region(self.blurb() + self.maybe(self.menu()), "footer", "footer")
-
-    def blurb(self) -> str:
-        longest = 60 if self.style == ANONYMOUS else self.dice.choice([40, 150, 700])
-        return self.dice.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(self.other(longest))
-
-    def region(self, inner: str, tag: str | None, *names: str) -> str:
-        if self.style == ANONYMOUS:
-            return f"<div>{inner}</div>"
-        if self.style == SEMANTIC and tag and self.chance(0.85):
-            return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{self.dice.choice(names)}">{inner}</div>'
+        match self.pick(*["p"] * 9, "h2", "h2", "li", "td", "code", "other", "other", "other"):
+            case "p":
+                return self.nested(self.paragraph(), 0.1)
+            case "h2":
+                return self.heading(self.topic())
+            case "li":
+                return self.element("ul", self.several(lambda: f"<li>{self.main(60)}</li>"))
+            case "td":
+                rows = self.several(lambda: f"<tr><td>{self.main(20)}<td>{self.main(40)}</tr>")
+                return self.element("table", rows)
+            case "code":
+                return self.nested(self.element("pre", self.spans(20, 0.7, self.any_name)))
+        form, longest = self.pick(
+            ("<blockquote><p>{}</p></blockquote>", self.wordy), ("<div>{}</div>", self.wordy),
+            ("<hr>{}<hr>", self.wordy), ("<p><a>{}</a></p>", 40),
+            ("<figure><img><figcaption>{}</figcaption></figure>", 60),
+        )
+        return form.format(self.main(longest))
+
+    def paragraph(self) -> str:
+        if self.chance(0.75):
+            text = self.main(self.wordy)
+        else:
+            text = self.spans(self.wordy // 3, 0.5, lambda: "-".join(self.topic()))
+        if self.marked and self.chance(0.04):
+            text += f"<span{self.attributes(self.name('advert'))}>{self.words(40)}</span>"
+        return self.element("p", text)
+
+    def spans(self, longest: int, named: float, name: Callable[[], str]) -> str:
+        """One block of main text, of which some parts are in inline elements."""
+        parts = [self.words(longest) for _ in range(self.dice.randint(2, 5))]
+        self.main_blocks.append(" ".join(parts))
+        tags = (self.pick("span", "span", "a") if self.chance(named) else None for _ in parts)
+        return " ".join(
+            f"<{tag}{self.attributes(name())}>{part}</{tag}>" if tag else part
+            for tag, part in zip(tags, parts)
+        )
+
+    def masthead(self, unmarked: bool) -> str:
+        forms = ["<a>{}</a>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<p>{}</p>", "<h1>{}</h1>"]
+        name = self.pick(*forms[: 5 if self.marked and not unmarked else 1]).format(self.words(40))
+        return self.region(name + self.some(0.3, self.menu), "masthead", unmarked)
+
+    def menu(self, unmarked: bool) -> str:
+        is_plain = self.marked and not unmarked and self.chance(0.15)
+        return self.region(self.words(60) if is_plain else self.links(), "menu", unmarked)
+
+    def share(self, unmarked: bool) -> str:
+        return self.region(self.maybe(self.words(15)) + self.links(), "share", unmarked)
+
+    def sidebar(self, unmarked: bool) -> str:
+        inner = self.pick(self.blurb(unmarked) + self.maybe(self.links()), self.links(60))
+        return self.region(self.maybe(self.caption("sidebar")) + inner, "sidebar", unmarked)
+
+    def teasers(self, unmarked: bool) -> str:
+        tag = "article" if self.style == SEMANTIC and self.main_blocks else "div"
+        teaser = f"<{tag}><h3><a>{{}}</a></h3><p>{{}}</p></{tag}>".format
+        inner = self.several(lambda: teaser(self.words(60), self.words(min(90, self.wordy))))
+        return self.region(self.maybe(self.caption("sidebar")) + inner, "sidebar", unmarked)
+
+    def comments(self, unmarked: bool, must_tell: bool = False) -> str:
+        unmarked |= not self.marked
+        tag = self.pick("div", "div", "li", "article" if self.style == SEMANTIC else "div")
+        name = self.attributes(self.plain_name() if unmarked else self.name("comments"))
+        author = self.pick("", "<b>{0}</b>", "<div><a>{0}</a></div>", "<footer>{0}</footer>")
+        record = f"<{tag}{self.maybe(name)}>{author}<p>{{1}}</p></{tag}>"
+        form = record if self.chance(0.75) else "<p>{1}</p>"
+        longest = self.wordy if unmarked else self.pick(60, 200, 700)
+        posts = self.several(lambda: form.format(self.words(15), self.words(longest)))
+        is_told = unmarked and (must_tell or not self.marked) or self.chance(0.5)
+        heading = self.caption("comments", usual=1) if is_told else ""
+        return self.region(heading + self.nested(posts), "comments", unmarked)
+
+    def advert(self, unmarked: bool) -> str:
+        is_prose = self.marked and self.chance(0.8)
+        inner = self.blurb(unmarked) if is_prose else f"<a>{self.words(80)}</a>"
+        return self.region(inner, "advert", unmarked)
+
+    def notice(self, unmarked: bool) -> str:
+        return self.region(self.blurb(unmarked), "notice", unmarked)
+
+    def form(self, unmarked: bool) -> str:
+        inner, is_named = f"{self.blurb(False)}<input>", self.marked and not unmarked
+        return self.region(inner, "form") if is_named else f"<form>{inner}</form>"
+
+    def footer(self, unmarked: bool) -> str:
+        return self.region(self.blurb(unmarked) + self.maybe(self.links()), "footer", unmarked)
+
+    def links(self, longest: int = 20) -> str:
+        form = self.pick("<li><a>{}</a></li>", "<a>{}</a> | ", "<a>{}</a> ", "<div><a>{}</a></div>")
+        links = self.several(lambda: form.format(self.words(longest)))
+        return f"<ul>{links}</ul>" if "<li>" in form else links
+
+    def blurb(self, unmarked: bool) -> str:
+        longest = 70 if unmarked or not self.marked else self.pick(40, 150, 700)
+        return self.pick("{}", "<p>{}</p>", "<div>{}</div>").format(self.words(longest))
+
+    def caption(self, part: str, usual: float = 0.6) -> str:
+        text = self.pick(*HEADINGS[part]).format(7) if self.chance(usual) else self.words(20)
+        return self.element(self.pick("h2", "h3"), text)
+
+    def region(self, inner: str, part: str, unmarked: bool = False) -> str:
+        tag = self.pick("div", "section") if self.style == SEMANTIC else "div"
+        if unmarked or not self.marked:
+            return self.element(tag, inner, 0.6)
+        names = [self.name(part)]
+        if self.style == SEMANTIC and PARTS[part][0] and self.chance(0.85):
+            tag, names = PARTS[part][0], names[: self.chance(0.4)]
+        if part in ("advert", "notice") and "<" not in inner and self.chance(0.3):
+            tag = "p"
+        if part in ("article", "columns"):
+            names += self.states()
+        names += [self.plain_name()] * self.chance(0.3)
+        return f"<{tag}{self.attributes(*names)}>{inner}</{tag}>"
+
+    def element(self, tag: str, inner: str, named: float = 0.15) -> str:
+        return f"<{tag}{self.attributes(self.plain_name()) * self.chance(named)}>{inner}</{tag}>"
+
+    def nested(self, inner: str, share: float = 0.3) -> str:
+        return self.element("div", inner, 0.7) if self.chance(share) else inner
+
+    def attributes(self, *names: str) -> str:
+        attribute = "id" if len(names) == 1 and self.chance(0.3) else "class"
+        return f' {attribute}="{" ".join(names)}"' if names else ""
+
+    def name(self, part: str) -> str:
+        before = [self.pick(*PLACES, self.word(), self.word())] * self.chance(0.3)
+        after = [self.pick(*BOXES, self.word())] * self.chance(0.4)
+        if part == "title":
+            before = [self.pick("entry", "post", "article", "story")]
+        return self.pick("-", "-", "_").join([*before, self.pick(*PARTS[part][1].split()), *after])
+
+    def states(self) -> list[str]:
+        count = self.pick(0, 0, 1, 1, 3) * self.marked
+        return [self.pick(*STATES).format(self.furniture_word()) for _ in range(count)]
+
+    def topic(self) -> list[str]:
+        """A few words, of which one may happen to name furniture too."""
+        words = [self.word() for _ in range(self.pick(1, 1, 2))]
+        if self.chance(0.6):
+            caption = self.pick(*HEADINGS["sidebar"], "comments", "replies").split()
+            known = self.everyday_word() if self.chance(0.7) else caption[0].lower()
+            words.insert(self.pick(0, 0, 1), known)
+        return words
+
+    def any_name(self) -> str:
+        return self.pick("", f"{self.word()}-") + self.pick(self.word(), self.everyday_word())
+
+    def plain_name(self) -> str:
+        return self.pick(self.pick(*NEUTRAL), self.word(), f"{self.word()}-{self.word()}")
+
+    def furniture_word(self) -> str:
+        return self.pick(*PARTS[self.pick(*FURNITURE)][1].split())
+
+    def everyday_word(self) -> str:
+        """A word for furniture that also has other meanings, which those for adverts have not."""
+        word = self.furniture_word()
+        return self.word() if word in PARTS["advert"][1].split() else word
 
     def main(self, longest: int) -> str:
-        self.main_blocks.append("m" * self.dice.randint(1, longest))
+        self.main_blocks.append(self.words(longest))
         return self.main_blocks[-1]
 
-    def other(self, longest: int) -> str:
-        return "o" * self.dice.randint(1, longest)
+    def words(self, longest: int) -> str:
+        return f"{self.word()} {self.word()}".ljust(self.dice.randint(1, longest), "x")
+
+    def word(self) -> str:
+        return "".join(self.dice.choices(ascii_lowercase, k=self.pick(1, 3, 4, 4, 5)))
 
-    def several(self, write) -> str:
-        return "".join(write() for _ in range(self.dice.randint(1, 5)))
+    def some(self, unmarked: float, *parts: Callable[[bool], str]) -> str:
+        return "".join(part(self.chance(unmarked)) for part in parts if self.chance(self.busy))
+
+    def several(self, write: Callable[[], str]) -> str:
+        return "".join(write() for _ in range(self.dice.randint(1, 4)))
 
     def maybe(self, html: str) -> str:
-        return html if self.chance(self.busy) else ""
+        return html if self.chance(0.5) else ""
+
+    def pick[T](self, *choices: T) -> T:
+        return self.dice.choice(choices)
 
     def chance(self, share: float) -> bool:
         return self.dice.random() < share

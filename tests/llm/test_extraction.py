@@ -1,5 +1,6 @@
 import html
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -9,9 +10,13 @@ from hypothesis import strategies as st
 
 from sitetally.llm import queries
 from sitetally.llm.boosting import fit_boosted_trees
+from sitetally.llm.dom import Forest
 from sitetally.llm.extraction import decode_tree, extract_main_text, fit_extractor
+from sitetally.llm.node_features import node_features
+from sitetally.llm.node_tokens import node_tokens
 from sitetally.llm.page_layouts import made_up_page
 from tests.llm.support import documents, sample_rows, with_clashing_columns
+from tests.llm.unseen_pages import UNSEEN_PAGES
 from tests.support import in_order, rows_of, sample_folder
 
 # These pages and their readers' comments are made up for the test.
@@ -48,6 +53,45 @@ PAGES = {
 }
 
 
+def story(inside: str = "", after: str = "", body: str = "", article: str = "") -> str:
+    return f"""<html><body {body}><nav>{MENU}</nav><article {article}><h1>Flood</h1><p>{ONE}</p>
+    {inside}<p>{TWO}</p></article>{after}<footer>&copy; The Daily</footer></body></html>"""
+
+
+def told(*inside: str) -> list[str]:
+    return ["Flood", ONE, *inside, TWO]
+
+
+THREE = "Some people feel tired or dizzy for a day or two, and should not drive until that passes."
+POSTS = "<div><p>I was there, and it was far worse.</p></div><div><p>Same here.</p></div>"
+THREAD = f"<section><h2>3 Comments</h2>{POSTS}</section>"
+MISLEADING_PAGES = {
+    story(body='class="single comments-open"'): told(),
+    story(article='class="post has-comments"'): told(),
+    story(f'<section id="side-effects"><h2>Side effects</h2><p>{THREE}</p></section>'): told(
+        "Side effects", THREE
+    ),
+    story('<h2 id="related-work">Related work</h2>'): told("Related work"),
+    story('<h2 id="binary-search">Binary search</h2>'): told("Binary search"),
+    story('<p>It closed at <span class="share-price">$41</span> today.</p>'): told(
+        "It closed at $41 today."
+    ),
+    story('<pre><code>x = 1 <span class="hljs-comment"># start at one</span></code></pre>'): told(
+        "x = 1 # start at one"
+    ),
+    story().replace("<h1>Flood</h1>", f"<header><h1>Flood</h1><p>{THREE}</p></header>"): [
+        "Flood", THREE, ONE, TWO,
+    ],
+    story(after=f'<div id="disqus_thread">{POSTS}</div>'): told(),
+    story(after=THREAD): told(),
+    story().replace("</article>", f"{THREAD}</article>"): told(),
+    story().replace("</article>", f'<div class="comments">{POSTS * 9}</div></article>'): told(),
+    story(f'<div class="related-posts"><h3>Related</h3>{MENU}</div>'): told(),
+    story(f'<div class="advertisement"><p>{THREE}</p></div>'): told(),
+}
+PAGES |= MISLEADING_PAGES
+
+
 def pages_of(spark, rows):
     return documents(spark, rows).toDF("page_id", "html")
 
@@ -75,6 +119,73 @@ def test_layouts_that_were_not_learned_from_are_mostly_exact(spark, model):
     assert np.mean([text == held_out[seed][1] for seed, text in found]) > 0.9
 
 
+def test_hand_written_layouts_that_played_no_part_are_mostly_right(model):
+    texts = model.main_texts([page.encode() for page, _ in UNSEEN_PAGES.values()])
+    found = [Counter(text.split("\n\n")) for text in texts]
+    wanted = [Counter(blocks) for _, blocks in UNSEEN_PAGES.values()]
+    right = sum((a & b).total() for a, b in zip(found, wanted))
+    assert all(right > 0.9 * sum(map(Counter.total, blocks)) for blocks in (found, wanted))
+
+
+def test_what_a_name_means_is_learned_from_the_given_pages(spark):
+    def page(name: str) -> bytes:
+        return f'<article><p>{ONE}</p><div class="{name}">{THREE}</div></article>'.encode()
+
+    names = [f"{word} w{n}" for word in ("reklame", "sidebar") for n in range(30)]
+    rows = [(page(name), ONE if "reklame" in name else f"{ONE}\n\n{THREE}") for name in names]
+    pages = spark.createDataFrame(rows, "html binary, wanted string")
+    model = fit_extractor(pages, "wanted", made_up_pages=0)
+    assert model.main_texts([page("topReklame"), page("sidebar")]) == [ONE, f"{ONE}\n\n{THREE}"]
+
+
+def features_of(model, pages):
+    forest = Forest(page.encode() for page in pages)
+    tokens, own = node_tokens(forest)
+    return forest, node_features(forest, tokens.scores(model.token_weights)[own])
+
+
+def test_tree_measures_equal_plain_walks(model):
+    forest, features = features_of(model, [made_up_page(seed)[0] for seed in range(8)] + [""])
+    paths = []
+    for node, parent in enumerate(forest.parent):
+        paths.append([node, *(paths[parent] if parent != node else ())])
+    subtrees = [[path[0] for path in paths if node in path] for node in forest.nodes]
+    values = np.random.default_rng(0).integers(-3, 4, len(paths))
+
+    assert list(forest.in_subtree(values)) == [values[below].sum() for below in subtrees]
+    assert list(forest.along_path(values)) == [values[path].sum() for path in paths]
+    assert list(forest.least_above(values)) == [min(path, key=values.take) for path in paths]
+    pages = [subtrees[path[-1]][::-1] for path in paths]
+    assert list(forest.greatest_in_page(values)) == [max(own, key=values.take) for own in pages]
+
+    chars = np.array([forest.chars[below].sum() for below in subtrees])
+    links = [forest.link_chars[below].sum() for below in subtrees] / np.maximum(chars, 1)
+    density = chars / [max(np.count_nonzero(forest.chars[below]), 1) for below in subtrees]
+    share = chars / [max(chars[path[-1]], 1) for path in paths]
+    elements = forest.chars == 0
+    for plain in (chars, links, density, share, np.array(list(map(len, paths)))):
+        assert np.isclose(features[:, elements], plain[elements], rtol=1e-3).all(axis=1).any()
+
+
+def test_a_pages_features_do_not_depend_on_its_neighbours(model):
+    pages = ["", "<div></div>", *(made_up_page(seed)[0] for seed in range(150))]
+    alone = np.hstack([features_of(model, [page])[1] for page in pages])
+    assert (features_of(model, pages)[1] == alone).all()
+
+
+def test_tree_scores_equal_a_plain_descent_of_each_tree(model):
+    _, features = features_of(model, list(MISLEADING_PAGES)[:4])
+    trees, wanted = model.trees, []
+    for sample in features.T.tolist():
+        wanted.append(0.0)
+        for tested, thresholds, leaves in zip(trees.features, trees.thresholds, trees.leaves):
+            node = 1
+            while node < len(leaves):
+                node = 2 * node + 1 if sample[tested[node]] > thresholds[node] else 2 * node
+            wanted[-1] += leaves[node - len(leaves)]
+    assert trees.log_odds(features) == pytest.approx(wanted)
+
+
 def test_given_labels_outweigh_what_markup_suggests(spark):
     rows = [(n, f"<article>a{n}</article><aside>b{n}</aside>", f"b{n}") for n in range(60)]
     pages = spark.createDataFrame(rows, "page_id long, html string, wanted string")
