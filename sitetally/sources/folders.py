@@ -2,7 +2,8 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -23,10 +24,30 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def names(self) -> list[str]:
+        """The entries of a folder that is known to have few. For any other, see ``entries``."""
         if not self._files.exists(self._root):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def entries(self) -> DataFrame:
+        """The ``name`` of every entry, hidden and empty files included. None passes Python."""
+        jvm = self.spark._jvm
+
+        def as_objects(array):
+            """Py4J does not take an array of a narrower type for one of objects."""
+            objects = self.spark.sparkContext._gateway.new_array(jvm.Object, len(array))
+            jvm.System.arraycopy(array, 0, objects, 0, len(array))
+            return objects
+
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
+        texts = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(as_objects(paths))
+        listed = self.spark._jsparkSession.createDataset(
+            jvm.java.util.Arrays.asList(as_objects(texts)),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        name = F.substring_index("value", "/", -1).alias("name")
+        return DataFrame(listed.toDF(), self.spark).select(name)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
@@ -48,6 +69,12 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"could not create {self.path}/{name}")
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Rename an entry into another folder, which must have none of that name."""
+        self._files.mkdirs(target._root)
+        if target.has(name) or not self._files.rename(self._entry(name), target._entry(name)):
+            raise OSError(f"could not move {self.path}/{name} into {target.path}")
+
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
@@ -55,14 +82,21 @@ class Folder:
 class OwnFolder(Folder):
     """A folder made here and now under a unique name. No other kind can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.name = f"sitetally-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "sitetally") -> None:
+        self.name = f"{prefix}-{uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
         self._files.mkdirs(self._root)
 
     def remove(self, name: str) -> None:
         self._files.delete(self._entry(name), True)
 
+    def discard(self) -> None:
+        self._files.delete(self._root, True)
+
+    def move_into(self, parent: Folder) -> None:
+        Folder(self.spark, self.path.removesuffix(self.name)).move(self.name, parent)
+        super().__init__(self.spark, f"{parent.path}/{self.name}")
+
 
 class TemporaryFolder(OwnFolder):
     """A folder that is removed when the application ends."""
@@ -73,13 +107,18 @@ class TemporaryFolder(OwnFolder):
 
     def release(self) -> None:
         """Remove the folder early."""
-        self._files.delete(self._root, True)
+        self.discard()
         self._files.cancelDeleteOnExit(self._root)
 
 
-def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
-    """The names of the columns in one Parquet file, read from its footer."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+def parquet_columns(scan: DataFrame) -> set[str] | None:
+    """The columns in the footer of one of a scan's Parquet files, if it has any file."""
+    spark = scan.sparkSession
+    # Left in the JVM, since a large table has millions of paths.
+    files = scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(files[0]))
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path)
     return {field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()}

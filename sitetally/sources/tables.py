@@ -42,9 +42,14 @@ class Tables:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
             if name not in self._checked_files:
                 self._check_columns(name, rows)
-        if self._views is not None and "view_id" in rows.columns:
-            rows = rows.where(F.col("view_id").isin(self._views))
-        return rows
+        if self._views is None or "view_id" not in rows.columns:
+            return rows
+        chosen = F.col("view_id").isin(self._views)
+        if name != "ad_stats":
+            return rows.where(chosen)
+        # A correction can move a line to another view, so its latest version decides for all.
+        lines = rows.groupBy("stat_id").agg(F.max_by("view_id", "loaded_at").alias("view_id"))
+        return rows.join(lines.where(chosen), "stat_id", "left_semi").select(rows.columns)
 
     def has(self, name: str) -> bool:
         if name in self._given or self._folder is None:
@@ -107,8 +112,8 @@ class Tables:
 
     def _check_columns(self, name: str, rows: DataFrame) -> None:
         """One file's footer tells whether the full check, which takes a Spark job, is needed."""
-        files = rows.inputFiles()
-        if files and not set(rows.columns) <= parquet_columns(self.spark, min(files)):
+        stored = parquet_columns(rows)
+        if stored is not None and not set(rows.columns) <= stored:
             check_schema(name, self.spark.read.parquet(self._path(name)).schema)
         self._checked_files.add(name)
 
