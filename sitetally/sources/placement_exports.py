@@ -5,16 +5,16 @@ A file in a folder is dated by when it was last changed, unless it is stored und
 any name: Spark cannot read one whose stored name starts with ``_`` or ``.`` or has a colon.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally.functions.text import is_digits
 from sitetally.functions.times import from_instant
-from sitetally.sources.folders import Folder
+from sitetally.runtime import materialize
+from sitetally.sources.inventory import list_files, read_texts
 
 # The layout of an export: the lines before its header, and the two headers that it must have.
 PREAMBLE_LINES = 9
@@ -26,16 +26,47 @@ NAME_HEADER = "Placement"
 FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
 
 DATED_NAME = r"^(\d{4}-\d\d-\d\d%20\d\d%3A\d\d%3A[\d.]+)@((?:[\w.-]|%[0-9A-F]{2})++)$"
-UNREADABLE_NAME = r"^[_.]|:|\._COPYING_$"
+# What tells one export from another.
+EXPORT = ("file_name", "exported_at")
 
 
 @dataclass(frozen=True)
 class ParsedExports:
-    """The good lines, the other non-blank lines, and the files that cannot be used at all."""
-
-    placements: DataFrame
-    quarantine: DataFrame
-    rejected: DataFrame
+    """Every file, and every non-blank data line of the usable ones, with any ``reason`` against."""
+
+    files: DataFrame
+    lines: DataFrame
+
+    def stored(self) -> Self:
+        """The same with the lines parsed once, for a caller who needs several of the results."""
+        return type(self)(self.files, materialize(self.lines))
+
+    @property
+    def placements(self) -> DataFrame:
+        good = self.lines.where(F.col("reason").isNull())
+        return good.select(*EXPORT, "line_no", "placement_id", "placement")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.lines.dropna(subset="reason").select("file_name", "line_no", "line", "reason")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.files.dropna(subset="reason").select("file_name", "reason")
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """One row per file: its good and bad lines, or the ``reason`` for which it is rejected."""
+        lines = self.lines.select(*EXPORT, F.col("reason").isNull().alias("good"))
+        return (
+            self.files.unionByName(lines, allowMissingColumns=True)
+            .groupBy(*EXPORT)
+            .agg(
+                F.count_if("good").alias("good_lines"),
+                F.count_if(~F.col("good")).alias("bad_lines"),
+                F.max("reason").alias("reason"),
+            )
+        )
 
 
 def dated_name(file_name: Column, exported_at: Column) -> Column:
@@ -43,52 +74,23 @@ def dated_name(file_name: Column, exported_at: Column) -> Column:
     return F.replace(F.replace(encoded, F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
 
 
-def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's ``stored_name`` and, if it has content, when it ``changed``. None is opened."""
-    files = spark.read.format("binaryFile").load(folder)
-    return _with_passed_over(files.select(*_about_file()), Folder(spark, folder).names())
-
-
-def read_export_files(
-    spark: SparkSession, folder: str, stored_names: Sequence[str] | None = None
-) -> DataFrame:
-    """``file_name``, ``exported_at`` and ``file_text`` of every file, or of the named ones.
-
-    Files are read in parallel. One that is empty or ``unreadable`` has no text.
-    """
+def read_exports(files: DataFrame, folder: str) -> DataFrame:
+    """Add ``file_name``, ``exported_at``, ``file_text`` and ``fault`` to a stored inventory."""
     stored_name = F.col("stored_name")
-    unreadable = stored_name.rlike(UNREADABLE_NAME)
-    texts = spark.read.text(folder, wholetext=True).select(*_about_file(), "value")
-    if stored_names is None:
-        stored_names = Folder(spark, folder).names()
-    else:
-        texts = texts.where(stored_name.isin(list(stored_names)))
     time, name = (F.url_decode(F.regexp_extract(stored_name, DATED_NAME, part)) for part in (1, 2))
     time = time.try_cast("timestamp_ntz")
-    return _with_passed_over(texts.where(~unreadable), stored_names).select(
-        F.when(time.isNull(), stored_name).otherwise(name).alias("file_name"),
-        F.coalesce(time, from_instant(F.col("changed"))).alias("exported_at"),
-        F.col("value").alias("file_text"),
-        unreadable.alias("unreadable"),
+    texts = read_texts(files, folder).withColumnRenamed("text", "file_text")
+    return texts.withColumns(
+        {
+            "file_name": F.when(time.isNull(), stored_name).otherwise(name),
+            "exported_at": F.coalesce(time, from_instant(F.col("changed"))),
+        }
     )
 
 
-def _about_file() -> tuple[Column, Column]:
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return name.alias("stored_name"), F.col("_metadata.file_modification_time").alias("changed")
-
-
-def _with_passed_over(scanned: DataFrame, listed: Sequence[str]) -> DataFrame:
-    """Add a row of nulls for each listed file that a scan left out as empty or hidden."""
-    names = pa.table({"stored_name": pa.array(listed, pa.string())})
-    missing = scanned.sparkSession.createDataFrame(names).subtract(scanned.select("stored_name"))
-    return scanned.unionByName(missing, allowMissingColumns=True)
-
-
 def parse_exports(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> ParsedExports:
-    """Split files into lines and fields. Columns besides ``file_text`` stay on the good lines."""
-    about_file = [name for name in files.columns if name not in ("file_text", "unreadable")]
-    unreadable = F.col("unreadable") if "unreadable" in files.columns else F.lit(False)
+    """Split each ``file_text`` into lines and fields. A file with a ``fault`` is rejected."""
+    fault = F.col("fault") if "fault" in files.columns else F.lit(None)
     files = (
         files.withColumn("lines", F.split("file_text", r"\r?\n"))
         .withColumn("header", F.transform(_fields(F.get("lines", preamble_lines)), _unquoted))
@@ -101,7 +103,7 @@ def parse_exports(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> Par
         )
     )
     file_fault = (
-        F.when(unreadable, "unreadable file name")
+        F.when(fault.isNotNull(), fault)
         .when(F.col("header").isNull() | (F.col("header") == F.array(F.lit(""))), "no header")
         .when(F.col("id_at") < 0, f"no {ID_HEADER} column")
         .when(F.col("name_at") < 0, f"no {NAME_HEADER} column")
@@ -109,7 +111,7 @@ def parse_exports(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> Par
 
     lines = (
         files.where(file_fault.isNull())
-        .select(*about_file, "width", "id_at", "name_at", F.posexplode("lines").alias("at", "line"))
+        .select(*EXPORT, "width", "id_at", "name_at", F.posexplode("lines").alias("at", "line"))
         .where((F.col("at") > preamble_lines) & (F.trim("line") != ""))
         # Files differ a lot in length, and splitting fields is the costly part.
         .hint("rebalance")
@@ -122,14 +124,11 @@ def parse_exports(files: DataFrame, preamble_lines: int = PREAMBLE_LINES) -> Par
         .when(~is_digits("placement_id"), "id is not a number")
     )
     name = F.nullif(_unquoted(F.get("fields", "name_at")), F.lit(""))
-    # Unpacking a struct keeps the optimizer from parsing each line again for the filters below.
+    # Unpacking a struct keeps the optimizer from parsing each line again for later filters.
     verdict = F.struct("placement_id", name.alias("placement"), line_fault.alias("reason"))
-    parsed = lines.select(*about_file, "line_no", "line", F.inline(F.array(verdict)))
-    good = F.col("reason").isNull()
     return ParsedExports(
-        placements=parsed.where(good).select(*about_file, "line_no", "placement_id", "placement"),
-        quarantine=parsed.where(~good).select("file_name", "line_no", "line", "reason"),
-        rejected=files.select("file_name", file_fault.alias("reason")).where(~good),
+        files.select(*EXPORT, file_fault.alias("reason")),
+        lines.select(*EXPORT, "line_no", "line", F.inline(F.array(verdict))),
     )
 
 
@@ -138,7 +137,8 @@ def load_export_folder(spark: SparkSession, folder: str, findings: str) -> DataF
 
     What cannot be used goes to the new tables ``rejected`` and ``quarantine`` in ``findings``.
     """
-    parsed = parse_exports(read_export_files(spark, folder))
+    exports = read_exports(materialize(list_files(spark, folder)), folder)
+    parsed = parse_exports(materialize(exports)).stored()
     parsed.rejected.write.parquet(f"{findings}/rejected")
     parsed.quarantine.write.parquet(f"{findings}/quarantine")
     return parsed.placements.drop("exported_at")

@@ -10,7 +10,8 @@ from sitetally.operators.extracts import base_pull
 from sitetally.operators.lookups import placement_names
 from sitetally.operators.relabelling import Rulebook, relabel
 from sitetally.runtime import materialize, new_folder, releasing_intermediates, side_by_side
-from sitetally.sources.placement_exports import list_exports, parse_exports, read_export_files
+from sitetally.sources.inventory import UNREADABLE_CONTENT, list_files
+from sitetally.sources.placement_exports import EXPORT, parse_exports, read_exports
 from sitetally.sources.stored_table import SummaryTable, fresh_batch_name
 from sitetally.sources.tables import Source, Tables
 
@@ -26,8 +27,9 @@ class PlacementStore:
         self.names = SummaryTable(spark, f"{folder}/placements", _newest)
         self.rejected, self.quarantine, self._merged_files = (
             SummaryTable(spark, f"{folder}/{name}", lambda rows: rows.distinct())
-            for name in ("rejected_exports", "quarantined_export_lines", "merged_exports")
+            for name in ("rejected_exports", "quarantined_export_lines", "merged_files")
         )
+        self._outcomes = SummaryTable(spark, f"{folder}/export_outcomes", _last_outcomes)
 
     def seed(self, placements: DataFrame) -> None:
         """Start from an existing lookup. Only the first call counts."""
@@ -35,9 +37,11 @@ class PlacementStore:
         seeded = {**no_origin, "old_placement": F.col("placement"), "seeded": F.lit(True)}
         self.names.add(placement_names(placements).withColumns(seeded), "seed")
 
+    @releasing_intermediates()
     def apply(self, exports: DataFrame, batch: str) -> None:
         """Merge the named placements of export files, and keep what is unusable with a reason."""
-        parsed = parse_exports(exports)
+        parsed = parse_exports(exports).stored()
+        outcomes = parsed.outcomes.withColumn("attempt", F.lit(self._outcomes.table.version()))
         updates = parsed.placements.where(F.col("placement").isNotNull()).select(
             "placement_id",
             *ORIGIN,
@@ -50,20 +54,31 @@ class PlacementStore:
             lambda: self.names.add(updates, f"exports-{batch}"),
             lambda: self.rejected.add(parsed.rejected, batch),
             lambda: self.quarantine.add(parsed.quarantine, batch),
+            lambda: self._outcomes.add(outcomes, batch),
         )
 
     @releasing_intermediates()
     def sync(self, folder: str) -> int:
-        """Merge the folder's files that are new or changed, and tell how many those were."""
-        files = list_exports(self.spark, folder)
+        """Merge the folder's files that are new or changed, and tell how many those were.
+
+        They are found by joining the folder's inventory with that of the files merged so far, and
+        are noted there last, so a sync that fails is completed by the next. A file whose content
+        cannot be read is not noted, and is thereby tried again each time.
+        """
+        files = list_files(self.spark, folder)
         if self._merged_files.table.version():
             files = files.subtract(self._merged_files.read())
-        files = materialize(files)
-        if names := [row.stored_name for row in files.collect()]:
-            batch = fresh_batch_name()
-            self.apply(materialize(read_export_files(self.spark, folder, names)), batch)
-            self._merged_files.add(files, batch)
-        return len(names)
+        files = materialize(files.hint("rebalance"))
+        if count := files.count():
+            exports, batch = materialize(read_exports(files, folder)), fresh_batch_name()
+            self.apply(exports, batch)
+            settled = exports.where(~F.col("fault").eqNullSafe(UNREADABLE_CONTENT))
+            self._merged_files.add(settled.select(files.columns), batch)
+        return count
+
+    def outcomes(self) -> DataFrame:
+        """What last became of each export: its good and bad lines, or why it was rejected."""
+        return self._outcomes.read().drop("attempt")
 
     def read(self) -> DataFrame:
         """Each id's name and its export, with the seed's ``old_placement`` and the ``outcome``."""
@@ -89,6 +104,11 @@ def _newest(names: DataFrame) -> DataFrame:
     )
 
 
+def _last_outcomes(outcomes: DataFrame) -> DataFrame:
+    last = F.max(F.struct("attempt", "good_lines", "bad_lines", "reason")).alias("last")
+    return outcomes.groupBy(*EXPORT).agg(last).select(*EXPORT, "last.*")
+
+
 def reclassified_traffic(tables: Tables, lookup: DataFrame) -> DataFrame:
     """Add each id's archived ``sessions``, and those whose medium the new ``lookup`` changes."""
     rulebook, tags = Rulebook.of(tables), ["view_id", "source", "ad_content"]
