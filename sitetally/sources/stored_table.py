@@ -4,7 +4,8 @@ A batch writes new files and then publishes a small manifest that lists the live
 partition. Nothing is overwritten, so a job that dies halfway leaves the table as it was, and a
 batch whose name is already published is skipped. There may be one writer at a time.
 
-Manifests are numbered and looked up directly, so a batch costs the same however many came before.
+Manifests are numbered and looked up directly, so earlier ones are never listed. Each names all live
+folders, so it grows with a table's partitions and with the appends to each.
 """
 
 import json
@@ -103,8 +104,12 @@ class StoredTable:
 
     def changed_by(self, batch: str) -> list[str]:
         """The partitions that a finished batch wrote or emptied."""
-        before, after = (manifest.partitions for manifest in self._around(batch))
-        return [key for key in {**before, **after} if before.get(key) != after.get(key)]
+        return _differing(*self._around(batch))
+
+    def changed_since(self, batch: str | None) -> list[str]:
+        """The partitions written or emptied after a finished batch; without one, all."""
+        before = Manifest() if batch is None else self._around(batch)[1]
+        return _differing(before, self._manifest())
 
     def written_by(self, batch: str) -> DataFrame:
         before, after = self._around(batch)
@@ -249,6 +254,11 @@ class SummaryTable:
         return self._combine(deltas if keys is None else deltas.join(keys, keys.columns, "semi"))
 
 
+def _differing(before: Manifest, after: Manifest) -> list[str]:
+    old, new = before.partitions, after.partitions
+    return [key for key in {**old, **new} if old.get(key) != new.get(key)]
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 

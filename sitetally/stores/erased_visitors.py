@@ -1,9 +1,14 @@
 """The list of visitors whose hits the stores of a folder must not take in again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitetally.operators.joins import BROADCAST_ROWS
 from sitetally.sources.stored_table import SummaryTable, fresh_batch_name
 
+# Over how many tasks a stream spreads one visitor's hits if the list is too long to broadcast.
+LANES = 16
+
 
 class ErasedVisitors:
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -11,14 +16,29 @@ class ErasedVisitors:
 
     def add(self, visitors: DataFrame) -> None:
         new = self.leave_out(visitors.select("visitor_id").dropna())
-        if not (self._ids.table.version() and new.isEmpty()):
+        if not (self.version() and new.isEmpty()):
             self._ids.add(new, fresh_batch_name())
 
+    def version(self) -> int:
+        """A number that rises whenever visitors are added, from 0 while there is no list."""
+        return self._ids.table.version()
+
     def read(self) -> DataFrame:
         return self._ids.table.read().select("visitor_id")
 
     def leave_out(self, rows: DataFrame) -> DataFrame:
         """The rows of other visitors, and those without a visitor."""
-        if not self._ids.table.version():
+        if not self.version():
             return rows
         return rows.join(self.read(), "visitor_id", "left_anti").select(rows.columns)
+
+    def leave_out_of_stream(self, hits: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+        """``leave_out`` for a stream of hits, in which Spark cannot split a hot visitor itself."""
+        if not self.version():
+            return hits
+        ids = self.read()
+        if ids.count() <= most:
+            return hits.join(F.broadcast(ids), "visitor_id", "left_anti").select(hits.columns)
+        laned = hits.withColumn("lane", F.pmod(F.hash("hit_id"), F.lit(LANES)))
+        in_all_lanes = ids.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+        return laned.join(in_all_lanes, ["visitor_id", "lane"], "left_anti").select(hits.columns)

@@ -1,30 +1,46 @@
 """Erase visitors, such as robots or people who ask for it, from every visitor-level store."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitetally.operators.segments import during
+from sitetally.operators.sessions import is_goal
 from sitetally.periods import ALL_TIME
 from sitetally.plans.quality import robot_visitors
 from sitetally.runtime import new_folder, side_by_side
+from sitetally.sources.folders import TemporaryFolder
 from sitetally.sources.tables import Source, Tables
 from sitetally.stores.deliveries import batches_by_arrival
 from sitetally.stores.erased_visitors import ErasedVisitors
 from sitetally.stores.hits import HitStore
 from sitetally.stores.sessions import SessionStore
 from sitetally.stores.visitors import VisitorStore
+from sitetally.streaming.jobs import StreamJob, deliver
+from sitetally.streaming.signals import PaidMediaGoals
+from sitetally.streaming.upkeep import DailyOverview, HitLanding
+from sitetally.streaming.windows import ActiveVisitors, LiveSessions
+
+# The streaming jobs that keep visitors' ids, in their tables or in Spark's state.
+VISITOR_LEVEL_JOBS = (HitLanding, LiveSessions, PaidMediaGoals, DailyOverview, ActiveVisitors)
 
 
 class VisitorLevelStores:
-    """The hit, quarantine, session and visitor tables of one folder. Any of them may be unused."""
+    """All tables of one folder that have a row per visitor or finer. Any of them may be unused.
+
+    Those are the hit, quarantine, session and visitor tables, and the live tables of streaming
+    jobs. Pass the ``jobs`` that this run has streamed with, so that their old files can be removed.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, jobs: Iterable[StreamJob] = ()) -> None:
         self.spark = spark
         self.hits = HitStore(spark, folder)
         self.sessions = SessionStore(spark, folder)
         self.visitors = VisitorStore(spark, folder)
+        idle = (kind(Tables(spark), inbox="", folder=folder) for kind in VISITOR_LEVEL_JOBS)
+        self._jobs = {job.name: job for job in (*idle, *jobs)}.values()
         self._erased = ErasedVisitors(spark, folder)
 
     def load(self, hits: DataFrame, brands: DataFrame, batch: str) -> None:
@@ -36,50 +52,66 @@ class VisitorLevelStores:
         )
 
     def erase(self, visitors: DataFrame | Iterable[int]) -> list[str]:
-        """Delete these visitors' rows in all views, and keep them out of later loads.
+        """Delete these visitors' rows in all views, and keep them out of loads and streams.
+
+        Stop the streams first. The list is stored and then applied whole, so running this again
+        finishes an erasure that failed.
 
-        The list is stored first and then applied whole, so running this again finishes an erasure
-        that failed. Older versions of the rows are removed from disk if this object wrote them.
-        Files of earlier runs never are: their folders are returned, and the erasure is complete
-        only once the caller has removed those.
+        Older versions of the rows are removed from disk if this object wrote them. Files of earlier
+        runs never are: their folders are returned, and the erasure is complete only once the caller
+        has removed those.
         """
         if not isinstance(visitors, DataFrame):
             visitors = self.spark.createDataFrame([(one,) for one in visitors], "visitor_id long")
         self._erased.add(visitors)
         ids = self._erased.read()
-        tables = side_by_side(
-            self.spark,
-            lambda: self.hits.erase(ids),
-            lambda: self.sessions.erase(ids),
-            lambda: self.visitors.erase(ids),
-        )
+        stores = self.hits, self.sessions, self.visitors, *self._jobs
+        tables = side_by_side(self.spark, *(partial(store.erase, ids) for store in stores))
         left = []
         for table in (table for some in tables for table in some):
             table.remove_own_unused()
             left += table.unused_folders()
         return left
 
+    def state_folders(self) -> list[str]:
+        """Where Spark keeps streams' last days of hits, which cannot be edited but expire.
+
+        Nothing of an erased visitor gets from there into a table of visitors.
+        """
+        return [f"{job.checkpoint.path}/state" for job in self._jobs if job.checkpoint.has("state")]
+
     def totals(self) -> DataFrame:
-        """The rows, visitors and hits of each store and view."""
-        stores = {
-            "hits": self.hits.table.read().withColumn("hit_count", F.lit(1)),
-            "quarantine": self.hits.quarantine.read().withColumn("hit_count", F.lit(1)),
-            "sessions": self.sessions.read(),
-            "visitors": self.visitors.read(),
-        }
-        labelled = (
-            rows.select(F.lit(name).alias("store"), "view_id", "visitor_id", "hit_count")
-            for name, rows in stores.items()
+        """The ``store_totals`` of the tables that are loaded in batches."""
+        return store_totals(
+            {
+                "hits": self.hits.table.read(),
+                "quarantine": self.hits.quarantine.read(),
+                "sessions": self.sessions.read(),
+                "visitors": self.visitors.read(),
+            }
         )
-        return (
-            reduce(DataFrame.unionByName, labelled)
-            .groupBy("store", "view_id")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct("visitor_id").alias("visitors"),
-                F.sum("hit_count").alias("hit_count"),
-            )
+
+
+def store_totals(stores: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, visitors and hits of each store and view. Without a ``hit_count``, a row is one."""
+    labelled = (
+        rows.select(
+            F.lit(name).alias("store"),
+            "view_id",
+            "visitor_id",
+            "hit_count" if "hit_count" in rows.columns else F.lit(1).alias("hit_count"),
         )
+        for name, rows in stores.items()
+    )
+    return (
+        reduce(DataFrame.unionByName, labelled)
+        .groupBy("store", "view_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("visitor_id").alias("visitors"),
+            F.sum("hit_count").alias("hit_count"),
+        )
+    )
 
 
 def visitor_erasure(
@@ -94,3 +126,32 @@ def visitor_erasure(
     stores.erase(robot_visitors(spark, tables))
     stores.load(after, tables.brands, second)
     return stores.totals()
+
+
+def stream_visitor_erasure(
+    spark: SparkSession,
+    source: Source,
+    folder: str | None = None,
+    erased_on: str = "2017-11-16",
+    opt_out_goal: int = 7,
+) -> DataFrame:
+    """Stream the log up to a day, erase all who ever opt out, resume, and total the live stores."""
+    tables, folder = Tables.of(spark, source), folder or new_folder(spark, "stream")
+    inbox = TemporaryFolder(spark, folder)
+    kinds = HitLanding, LiveSessions, PaidMediaGoals
+    landing, sessions, goals = jobs = [kind(tables, inbox.path, folder) for kind in kinds]
+    periods = ALL_TIME.split([erased_on])
+    before, after = (during(tables.hits, period, "received_ts") for period in periods)
+    deliver(before, jobs, deliveries=2)
+    opted_out = tables.hits.where(is_goal() & (F.col("goal_no") == opt_out_goal))
+    VisitorLevelStores(spark, folder, jobs).erase(opted_out)
+    deliver(after, jobs, deliveries=1)
+    inbox.release()
+    return store_totals(
+        {
+            "hits": landing.hits.table.read(),
+            "quarantine": landing.hits.quarantine.read(),
+            "sessions": sessions.result(),
+            "goals": goals.result().join(tables.brands, "brand"),
+        }
+    )

@@ -2,6 +2,8 @@
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import cached_property, partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.functions.times import to_instant, whole_seconds
-from sitetally.runtime import materialize, new_folder, releasing_intermediates
+from sitetally.runtime import materialize, new_folder, releasing_intermediates, side_by_side
 from sitetally.sources.folders import Folder, TemporaryFolder
 from sitetally.sources.schemas import SCHEMAS
 from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source, Tables
+from sitetally.stores.erased_visitors import ErasedVisitors
 
 # Jobs with bounded state ignore hits that arrive more than this many hours after they happened.
 MAX_DELAY_HOURS = 72
@@ -25,6 +28,8 @@ class StreamJob(ABC):
     Each micro-batch is stored under its checkpoint's id and its own, and tables skip a batch that
     they have. So a job can be stopped or lost at any point and started again, even from a new
     checkpoint, without losing or doubling anything.
+
+    Hits of the visitors on the folder's erasure list are dropped as they are read.
     """
 
     name: str
@@ -37,7 +42,8 @@ class StreamJob(ABC):
         self.tables = tables
         self.inbox = inbox
         self.folder = f"{folder}/live-{self.name}"
-        self._checkpoint = f"{self.folder}/checkpoint"
+        self.checkpoint = Folder(self.spark, f"{self.folder}/checkpoint")
+        self.erased = ErasedVisitors(self.spark, folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -51,15 +57,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far."""
 
+    def erase(self, visitors: DataFrame) -> list[StoredTable]:
+        """Delete the rows of each ``visitor_id``, and return the tables that have such rows."""
+        return []
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process new files at an interval such as ``"1 minute"``, or only those now waiting."""
         stream = self.spark.readStream.schema(SCHEMAS[self.input_table]).parquet(self.inbox)
+        list_version = None
+        if self.input_table == "hits":
+            list_version, stream = self.erased.version(), self.erased.leave_out_of_stream(stream)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._checkpoint)
-            .foreachBatch(self._on_batch)
+            .option("checkpointLocation", self.checkpoint.path)
+            .foreachBatch(partial(self._on_batch, list_version))
             .trigger(**trigger)
             .start()
         )
@@ -67,8 +80,10 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         self.start().awaitTermination()
 
-    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        checkpoint = json.loads(Folder(self.spark, self._checkpoint).read_text("metadata"))
+    def _on_batch(self, list_version: int | None, rows: DataFrame, batch_id: int) -> None:
+        if list_version not in (None, self.erased.version()):
+            raise RuntimeError("visitors were erased while this stream ran; start it again")
+        checkpoint = json.loads(self.checkpoint.read_text("metadata"))
         with releasing_intermediates():
             self.store(rows, f"{checkpoint['id']}-{batch_id}")
 
@@ -80,7 +95,7 @@ class WindowedJob(StreamJob):
     keys: tuple[str, ...]
     time_column: str
 
-    @property
+    @cached_property
     def table(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/output", F.to_date(self.time_column))
 
@@ -118,24 +133,28 @@ def with_event_time(hits: DataFrame, step_s: int = 1) -> DataFrame:
     return watermarked("ts").unionByName(arrival_clock)
 
 
+def deliver(log: DataFrame, jobs: Sequence[StreamJob], deliveries: int) -> None:
+    """Let a stored log reach the one inbox of some jobs, in order of arrival.
+
+    The deliveries are of about equal size. The jobs are started from their checkpoints for each,
+    as a scheduler would.
+    """
+    arrival = whole_seconds(F.col(jobs[0].arrival))
+    fractions = [part / deliveries for part in range(deliveries)]
+    cuts = log.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)[1:]
+    for start, end in pairwise([0, *sorted(set(cuts)), float("inf")]):
+        log.where((arrival >= start) & (arrival < end)).write.parquet(jobs[0].inbox, mode="append")
+        side_by_side(log.sparkSession, *(job.catch_up for job in jobs))
+
+
 def replay(
     job_type: type[StreamJob], spark: SparkSession, source: Source, deliveries: int = 3
 ) -> DataFrame:
-    """Run a job over a stored log, to backfill or rehearse it, and return its result.
-
-    The log reaches a fresh inbox in order of arrival, in deliveries of about equal size. The job is
-    started from its checkpoint for each, as a scheduler would.
-    """
+    """Run a job over a stored log, to backfill or rehearse it, and return its result."""
     tables = Tables.of(spark, source)
     folder = new_folder(spark, "stream")
     inbox = TemporaryFolder(spark, folder)
     job = job_type(tables, inbox.path, folder)
-    log = getattr(tables, job.input_table)
-    arrival = whole_seconds(F.col(job.arrival))
-    fractions = [part / deliveries for part in range(1, deliveries)]
-    cuts = log.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
-    for start, end in pairwise([0, *sorted(set(cuts)), float("inf")]):
-        log.where((arrival >= start) & (arrival < end)).write.parquet(job.inbox, mode="append")
-        job.catch_up()
+    deliver(getattr(tables, job.input_table), [job], deliveries)
     inbox.release()
     return job.result()

@@ -67,3 +67,17 @@ WITH {AD_LINES}
 SELECT brand, stat_date, count(*) AS line_count, coalesce(sum(ad_clicks), 0)::BIGINT AS ad_clicks,
        coalesce(sum(ad_impressions), 0)::BIGINT AS ad_impressions
 FROM ad_lines GROUP BY ALL"""
+
+STREAM_VISITOR_ERASURE = f"""
+WITH kept AS (
+    FROM hits ANTI JOIN (FROM hits WHERE hit_type = 'goal' AND goal_no = 7) USING (visitor_id))
+SELECT store, view_id, count(*) AS row_count, count(DISTINCT visitor_id) AS visitors,
+       sum(n)::BIGINT AS hit_count
+FROM (
+    WITH hits AS (FROM kept)
+    SELECT if(status = 'ok', 'hits', 'quarantine') AS store, view_id, visitor_id, 1 AS n
+    FROM ({STREAM_LOAD_HITS})
+    UNION ALL SELECT 'sessions', view_id, visitor_id, hit_count FROM ({STREAM_SESSIONS})
+    UNION ALL SELECT 'goals', view_id, visitor_id, 1
+    FROM ({STREAM_PAID_MEDIA_GOALS}) JOIN brands USING (brand))
+GROUP BY ALL"""

@@ -97,7 +97,9 @@ class PaidMediaGoals(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self.events.append(rows, batch)
-        new = self.events.written_by(batch)
+        # If an erasure came between two attempts at a batch, the first one's files may be gone.
+        is_latest = self.events.last_batch() == batch
+        new = self.events.written_by(batch) if is_latest else materialize(rows, self.spark)
         days = [parse_date(day) for day in self.events.changed_by(batch)]
         goals, events = F.col("reached_kpi"), new
         if days:
@@ -122,6 +124,11 @@ class PaidMediaGoals(StreamJob):
         )
         self.matches.upsert(matches, batch, ["goal_hit_id"])
 
+    def erase(self, visitors: DataFrame) -> list[StoredTable]:
+        self.events.delete(visitors)
+        self.matches.delete(visitors)
+        return [self.events, self.matches]
+
     def result(self) -> DataFrame:
         return self.matches.read()
 

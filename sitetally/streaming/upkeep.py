@@ -28,13 +28,19 @@ class HitLanding(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         self.hits.load(rows, self.tables.brands, batch)
 
+    def erase(self, visitors: DataFrame) -> list[StoredTable]:
+        return self.hits.erase(visitors)
+
     def result(self) -> DataFrame:
         shown = ("hit_id", "view_id", "visitor_id", "ts", "received_ts", "hit_date", "status")
         return self.hits.everything().select(*shown)
 
 
 class DailyOverview(StreamJob):
-    """Merges hits into stored sessions, and recomputes the overview of the days they touch."""
+    """Merges hits into stored sessions, and recomputes the overview of the days that changed.
+
+    Those include the days of an erasure, whose figures the next batch therefore corrects.
+    """
 
     name = "daily-overview"
 
@@ -45,11 +51,14 @@ class DailyOverview(StreamJob):
 
     def store(self, rows: DataFrame, batch: str) -> None:
         self.sessions.apply(brand_hits(rows, self.tables.brands), batch)
-        days = self.sessions.table.changed_by(batch)
+        days = self.sessions.table.changed_since(self.overview.last_batch())
         counted = counted_sessions(self.tables.with_sessions(self.sessions.table.read(days)))
         figures = measure(counted, ["view_id", "session_date"], OVERVIEW_MEASURES)
         self.overview.replace(with_brand(figures, self.tables.brands), batch, days)
 
+    def erase(self, visitors: DataFrame) -> list[StoredTable]:
+        return self.sessions.erase(visitors)
+
     def result(self) -> DataFrame:
         return self.overview.read()
 

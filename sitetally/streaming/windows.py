@@ -1,6 +1,7 @@
 """Jobs on event-time windows, whose state a watermark bounds: sessions and live counts."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from sitetally.operators.sessions import (
     is_pageview,
     merge_fragments,
 )
-from sitetally.periods import Period
 from sitetally.runtime import MERGE_SESSIONS_EARLY
 from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source
@@ -39,7 +39,7 @@ class LiveSessions(WindowedJob):
     time_column = "start_ts"
     tags = ("medium", "source", "device")
 
-    @property
+    @cached_property
     def open_days(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/open_days", F.to_date("ts"))
 
@@ -63,18 +63,26 @@ class LiveSessions(WindowedJob):
         return finished.unionByName(hits.select(hit.alias("hit")), allowMissingColumns=True)
 
     def store_computed(self, rows: DataFrame, batch: str) -> None:
-        super().store_computed(rows.dropna(subset="session").select("session.*"), batch)
+        # Sessions that were open when their visitor was erased still come out of Spark's state.
+        finished = rows.dropna(subset="session").select("session.*")
+        super().store_computed(self.erased.leave_out(finished), batch)
         first_open = self._first_open_day()
         hits = rows.select("hit.*").where(F.to_date("ts") >= first_open)
         closed = [day for day in self.open_days.partitions() if day < first_open]
         self.open_days.replace(hits, batch, closed)
 
+    def erase(self, visitors: DataFrame) -> list[StoredTable]:
+        self.table.delete(visitors)
+        self.open_days.delete(visitors)
+        return [self.table, self.open_days]
+
     def result(self) -> DataFrame:
         """The finished sessions, and those of the open days as they stand."""
         first_open = self._first_open_day()
-        finished = self.table.read(day for day in self.table.partitions() if day < first_open)
-        recent = self.open_days.read_days(Period.of(first_open, date.max))
-        return finished.unionByName(self._shown(build_sessions(recent, self.tags)))
+        days = {day for day in self.open_days.partitions() if day >= first_open}
+        finished = self.table.read(self.table.partitions().keys() - days)
+        recent = build_sessions(self.open_days.read(days), self.tags)
+        return finished.unionByName(self._shown(recent))
 
     def _first_open_day(self) -> str:
         """Days before that of the latest finished session are complete."""
