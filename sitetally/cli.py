@@ -4,40 +4,17 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from inspect import isfunction, signature
-from types import ModuleType
 
 from pyspark.sql import SparkSession
 
-from sitetally.drilldown import assembly, cleaning, traffic
-from sitetally.models import (
-    ad_response,
-    clustering,
-    forecast,
-    market_response,
-    medium_repair,
-    propensity,
-)
+from sitetally.analyses import ANALYSES, period_names, run_analysis
 from sitetally.operators.segments import brand_hits
 from sitetally.periods import ALL_TIME, Period, parse_date
-from sitetally.plans import (
-    ads,
-    attribution,
-    audience,
-    bundle,
-    custom,
-    engagement,
-    estimates,
-    feed,
-    markets,
-    mediums,
-    pages,
-    quality,
-    reports,
-    trends,
-)
+from sitetally.plans import bundle, custom, feed, reports
+from sitetally.plans.report_files import ReportFile
 from sitetally.runtime import build_spark, new_folder, releasing_intermediates
 from sitetally.sources import lookup_files
+from sitetally.sources.outputs import OutputFolder
 from sitetally.sources.schemas import SCHEMAS
 from sitetally.sources.tables import Tables
 from sitetally.stores.ad_lines import AdLineStore
@@ -49,28 +26,6 @@ from sitetally.stores.sessions import SessionStore
 from sitetally.stores.visitors import VisitorStore
 from sitetally.streaming import signals, upkeep, windows
 
-
-def _queries_in(*modules: ModuleType) -> dict[str, Callable]:
-    """The functions of these modules that need nothing but ``(spark, source)``."""
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if isfunction(function) and _required(function) == ["spark", "source"]
-    }
-
-
-def _required(function: Callable) -> list[str]:
-    parameters = signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-
-
-ANALYSES = _queries_in(
-    reports, mediums, ads, engagement, pages, audience, trends, quality, attribution, estimates,
-    markets, propensity, medium_repair, clustering, forecast, ad_response, market_response,
-    traffic, assembly, cleaning,
-)
-
 _log = logging.getLogger(__name__)
 
 STORES = ("hits", "sessions", "visitors", "ad-lines", "placements")
@@ -91,20 +46,11 @@ STREAMS = {
 
 
 def _report(tables: Tables, args: Namespace) -> None:
-    """Write one standard report as CSV."""
-    period, segment = Period(args.start, args.end), reports.REPORTS[args.name].segment
-    if args.medium:
-        segment = replace(segment, matches={**segment.matches, "medium": tuple(args.medium)})
-    rows = reports.run_report(
-        tables,
-        args.name,
-        period,
-        args.brand,
-        segment=segment,
-        with_referrals=args.with_referrals,
-        ignore_campaign_case=args.ignore_campaign_case,
-    )
-    print(bundle.write_report(rows, args.out, args.name.title().replace("_", ""), period))
+    """Write one standard report as CSV, or replace some brands' rows in the stored one."""
+    period, mediums = Period(args.start, args.end), args.medium or ()
+    report = ReportFile(args.name, period, mediums, args.with_referrals, args.ignore_campaign_case)
+    report.write(tables, args.out, args.brand)
+    print(report.name)
 
 
 def _bundle(tables: Tables, args: Namespace) -> None:
@@ -130,6 +76,15 @@ def _feed(tables: Tables, args: Namespace) -> None:
     )
 
 
+def _outputs(tables: Tables, args: Namespace) -> None:
+    """List the finished CSV outputs, or the folders that no output needs any more."""
+    outputs = OutputFolder(tables.spark, args.out)
+    if args.unused:
+        return print(*outputs.unused_folders(), sep="\n")
+    for name, output in outputs.finished().items():
+        print(f"{name}: {'all' if output.has_all_brands else 'some'} brands, {output.fingerprint}")
+
+
 def _custom(tables: Tables, args: Namespace) -> None:
     """Run the analysts' report definitions, and list those that cannot run."""
     folder = f"{args.out}/custom_reports"
@@ -138,10 +93,8 @@ def _custom(tables: Tables, args: Namespace) -> None:
 
 def _analyse(tables: Tables, args: Namespace) -> None:
     """Write an analysis, a model's output or a drill-down as a new Parquet table."""
-    analysis, path = ANALYSES[args.name], f"{args.out}/{args.name}"
-    keeps_details = "folder" in signature(analysis).parameters
-    options = {"folder": f"{path}_details"} if keeps_details else {}
-    analysis(tables.spark, tables, **options).write.parquet(path)
+    path = f"{args.out}/{args.name}"
+    run_analysis(tables, args.name, args.period, args.brand, f"{path}_details").write.parquet(path)
 
 
 def _load(tables: Tables, args: Namespace) -> None:
@@ -168,11 +121,14 @@ def _load(tables: Tables, args: Namespace) -> None:
 
 
 def _erase(tables: Tables, args: Namespace) -> None:
-    """Erase visitors from the stores in --out, and list the old folders that must go too."""
+    """Erase visitors from the batch and live stores in --out, and list old folders that must go."""
     visitors = tables.spark.read.csv(args.visitors, "visitor_id long", mode="FAILFAST")
-    if left := VisitorLevelStores(tables.spark, args.out).erase(visitors):
+    stores = VisitorLevelStores(tables.spark, args.out)
+    if left := stores.erase(visitors):
         _log.warning("These folders of earlier runs may hold erased rows. Remove them to finish.")
         print(*left, sep="\n")
+    for path in stores.state_folders():
+        _log.warning("Spark's state in %s has their last days' hits until it expires.", path)
 
 
 def _feed_history(tables: Tables, args: Namespace) -> None:
@@ -231,13 +187,24 @@ def build_parser() -> ArgumentParser:
     options.add_argument("month", help="as yyyyMM")
     options.add_argument("--received-before", help="leave out hits that arrived from this day on")
 
+    command("outputs", _outputs).add_argument("--unused", action="store_true")
     command("custom", _custom)
 
-    options = command("analyse", _analyse)
+    options = command("analyse", _analyse, brands)
     options.add_argument("name", choices=ANALYSES, metavar="name", help="one of those below")
+    options.add_argument(
+        "--period",
+        action="append",
+        default=[],
+        nargs=2,
+        type=parse_date,
+        metavar=("START", "END"),
+        help="give one for each period that is listed below with the analysis",
+    )
     options.formatter_class = RawDescriptionHelpFormatter
     options.epilog = "\n".join(
-        f"{name}: {analysis.__doc__.splitlines()[0]}" for name, analysis in ANALYSES.items()
+        f"{name}({', '.join(period_names(name))}): {analysis.__doc__.splitlines()[0]}"
+        for name, analysis in ANALYSES.items()
     )
 
     options = command("load", _load)

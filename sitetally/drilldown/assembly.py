@@ -12,17 +12,9 @@ from sitetally.operators.pageviews import count_pageviews, counted_pageviews
 from sitetally.operators.segments import counted_sessions
 from sitetally.periods import DEFAULT_PERIOD, Period
 from sitetally.plans import feed
-from sitetally.plans.bundle import OUTPUT_SUFFIX, write_report
-from sitetally.plans.reports import (
-    HEADERS,
-    REPORTS,
-    Report,
-    referral_rows,
-    report_figures,
-    run_report,
-)
+from sitetally.plans.report_files import OUTPUT_SUFFIX, ReportFile
+from sitetally.plans.reports import REPORTS, Report, referral_rows, report_figures, run_report
 from sitetally.runtime import new_folder
-from sitetally.sources.csv_files import read_csv
 from sitetally.sources.placement_exports import parse_exports
 from sitetally.sources.tables import Source, Tables
 
@@ -37,16 +29,20 @@ def view_totals(spark: SparkSession, source: Source) -> DataFrame:
     return tables.brands.select("view_id", "brand", "brand_name").join(figures, "view_id")
 
 
-def period_totals(spark: SparkSession, source: Source) -> DataFrame:
+def period_totals(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """One row per brand for the whole period, stamped with its dates; visitors count once."""
     measures = ("sessions", "uvs", "kpi")
     report = Report((), measures, layout=("brand", "start_date", "end_date", *measures))
-    return run_report(Tables.of(spark, source), report)
+    return run_report(Tables.of(spark, source), report, period)
 
 
-def displayed_overview(spark: SparkSession, source: Source) -> DataFrame:
+def displayed_overview(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The overview report under the headers that its readers see."""
-    return run_report(Tables.of(spark, source), "overview", display_names=True)
+    return run_report(Tables.of(spark, source), "overview", period, display_names=True)
 
 
 def indicated_campaigns(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,14 +53,18 @@ def indicated_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     return with_brand(with_indication(campaigns, tables.brands, tables.indications), tables.brands)
 
 
-def appended_referrals(spark: SparkSession, source: Source) -> DataFrame:
+def appended_referrals(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Just the padded rows that ``with_referrals`` adds to a partner report."""
-    return referral_rows(Tables.of(spark, source), DEFAULT_PERIOD)
+    return referral_rows(Tables.of(spark, source), period)
 
 
-def partner_b_with_referrals(spark: SparkSession, source: Source) -> DataFrame:
+def partner_b_with_referrals(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The second partner's report with the tagged referrals appended."""
-    return run_report(Tables.of(spark, source), "partner_b", with_referrals=True)
+    return run_report(Tables.of(spark, source), "partner_b", period, with_referrals=True)
 
 
 def archived_kpi(spark: SparkSession, source: Source) -> DataFrame:
@@ -124,15 +124,17 @@ def visited_catalog_pages(spark: SparkSession, source: Source) -> DataFrame:
     return catalog_pageviews(spark, source).where(F.col("pageviews").isNotNull())
 
 
-def feed_preview(spark: SparkSession, source: Source) -> DataFrame:
+def feed_preview(spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The three sections of the feed, stacked but not written."""
-    return feed.build_feed(Tables.of(spark, source), DEFAULT_PERIOD)
+    return feed.build_feed(Tables.of(spark, source), period)
 
 
-def overview_by_parent(spark: SparkSession, source: Source) -> DataFrame:
+def overview_by_parent(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The feed's overview rows under each parent that lists their brand."""
     tables = Tables.of(spark, source)
-    return feed.under_parents(feed.feed_overview(spark, tables), tables.brand_links)
+    return feed.under_parents(feed.feed_overview(spark, tables, period), tables.brand_links)
 
 
 def expected_outputs(spark: SparkSession, source: Source, title: str = "Overview") -> DataFrame:
@@ -144,16 +146,20 @@ def expected_outputs(spark: SparkSession, source: Source, title: str = "Overview
     return measure(sessions, ["output_name"], ["sessions"])
 
 
-def exported_report(spark: SparkSession, source: Source) -> DataFrame:
+def exported_report(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The first partner's report as a reader of its CSV gets it, dates and ratios included."""
-    rows, folder = run_report(Tables.of(spark, source), "partner_a"), new_folder(spark, "report")
-    name = write_report(rows, folder, "PartnerA", DEFAULT_PERIOD)
-    return read_csv(spark, f"{folder}/{name}", rows.schema, HEADERS)
+    report = ReportFile("partner_a", period)
+    return report.write(Tables.of(spark, source), new_folder(spark, "report"))
 
 
-def exported_top_pages(spark: SparkSession, source: Source) -> DataFrame:
+def exported_top_pages(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The feed's top-pages section as a reader of the per-brand CSV files gets it."""
-    return feed.write_split(feed.feed_top_pages(spark, source), new_folder(spark, "feed"), "brand")
+    rows = feed.feed_top_pages(spark, source, period)
+    return feed.write_split(rows, new_folder(spark, "feed"), "TopPages", "brand")
 
 
 def exported_placements(spark: SparkSession, source: Source) -> DataFrame:
@@ -162,3 +168,8 @@ def exported_placements(spark: SparkSession, source: Source) -> DataFrame:
     return lines.groupBy("placement_id", "placement").agg(
         F.count("*").alias("line_count"), F.max("exported_at").alias("last_exported_at")
     )
+
+
+def export_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each export's good and bad lines, or the reason for which none of it can be used."""
+    return parse_exports(Tables.of(spark, source).placement_exports).outcomes

@@ -113,3 +113,20 @@ EXPORTED_PLACEMENTS = f"""
 WITH {EXPORT_LINES}
 SELECT placement_id, placement, count(*) AS line_count, max(exported_at) AS last_exported_at
 FROM export_lines GROUP BY ALL"""
+
+EXPORT_OUTCOMES = f"""
+WITH {EXPORT_LINES},
+judged AS (
+    SELECT e.file_name, e.exported_at,
+           CASE WHEN coalesce(h.fields, ['']) = [''] THEN 'no header'
+                WHEN NOT list_contains(h.fields, 'Placement ID') THEN 'no Placement ID column'
+                WHEN NOT list_contains(h.fields, 'Placement') THEN 'no Placement column'
+           END AS reason
+    FROM placement_exports e LEFT JOIN split_fields h ON h.file_name = e.file_name AND line_no = 10)
+SELECT j.file_name, j.exported_at, count(g.line_no) AS good_lines,
+       count(l.line_no) - count(g.line_no) AS bad_lines, reason
+FROM judged j
+LEFT JOIN split_lines l
+       ON l.file_name = j.file_name AND reason IS NULL AND l.line_no > 10 AND trim(line, ' ') <> ''
+LEFT JOIN export_lines g ON g.file_name = l.file_name AND g.line_no = l.line_no
+GROUP BY ALL"""

@@ -17,28 +17,31 @@ from sitetally.operators.sessions import VISITOR
 from sitetally.sources.tables import Source, Tables
 
 OTHER = "(other)"
+CHANNEL_TAGS = ("medium", "source", "ad_content")
 JOURNEY = (*VISITOR, "journey")
 EFFECTS_SCHEMA = "view_id long, channel string, removal_effect double, credit double"
 
 
+def with_channel(sessions: DataFrame, tables: Tables) -> DataFrame:
+    """Add each session's ``channel``: its relabelled medium if that is allowed, else ``OTHER``."""
+    channel = F.when(F.col("allowed"), F.col("medium")).otherwise(OTHER)
+    return relabel(sessions, Rulebook.of(tables)).withColumn("channel", channel)
+
+
 def journey_steps(tables: Tables) -> DataFrame:
     """Counted sessions with their ``channel``, their ``journey`` and its ``previous_channel``."""
-    sessions = counted_sessions(tables, ["medium", "source", "ad_content"])
+    sessions = counted_sessions(tables, CHANNEL_TAGS)
     in_order = Window.partitionBy(*VISITOR).orderBy("session_seq")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     leads_on = F.when(~F.col("reached_kpi"), F.col("channel"))
-    return (
-        relabel(sessions, Rulebook.of(tables))
-        .withColumn("channel", F.when(F.col("allowed"), F.col("medium")).otherwise(OTHER))
-        .select(
-            *VISITOR,
-            "session_seq",
-            "session_date",
-            "channel",
-            "reached_kpi",
-            F.count_if("reached_kpi").over(earlier).alias("journey"),
-            F.lag(leads_on).over(in_order).alias("previous_channel"),
-        )
+    return with_channel(sessions, tables).select(
+        *VISITOR,
+        "session_seq",
+        "session_date",
+        "channel",
+        "reached_kpi",
+        F.count_if("reached_kpi").over(earlier).alias("journey"),
+        F.lag(leads_on).over(in_order).alias("previous_channel"),
     )
 
 

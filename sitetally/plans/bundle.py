@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Collection, Iterable
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +15,17 @@ from sitetally.operators.extracts import EXTRACT_TAGS
 from sitetally.operators.measures import OVERVIEW_MEASURES
 from sitetally.operators.segments import counted_hits
 from sitetally.periods import DEFAULT_PERIOD, Period
+from sitetally.plans.report_files import OUTPUT_SUFFIX, output_name
 from sitetally.plans.reports import HEADERS, REPORTS, lay_out, report_figures, shared_sessions
 from sitetally.runtime import materialize, new_folder, releasing_intermediates, side_by_side
-from sitetally.sources.csv_files import read_csv, write_csv
-from sitetally.sources.folders import Folder
+from sitetally.sources.csv_files import read_csv
 from sitetally.sources.lookup_files import load_brand_index
+from sitetally.sources.outputs import OutputFolder
 from sitetally.sources.tables import Source, Tables
 
 # The reports of a bundle, by the title that starts their file names.
 BUNDLE = {"Overview": REPORTS["overview"], "Medium": REPORTS["medium"], "Pages": REPORTS["pages"]}
 
-# Put inside an output once all of it is written. Rewriting the output clears it.
-FINISHED = "_FINISHED"
-# Marks an output that only runs for some brands have written, so that a backfill still makes it.
-SOME_BRANDS = "_SOME_BRANDS"
-OUTPUT_SUFFIX = ".csv"
-
 
 def _for_each_report(
     tables: Tables, period: Period, titles: Collection[str], use: Callable[[str, DataFrame], None]
@@ -44,45 +40,24 @@ def _for_each_report(
     side_by_side(tables.spark, *(partial(finish, title) for title in titles))
 
 
-def output_name(title: str, period: Period) -> str:
-    return period.label(title) + OUTPUT_SUFFIX
-
-
-def write_report(
-    rows: DataFrame, folder: str, title: str, period: Period, brands: list[str] | None = None
-) -> str:
-    """Write a report under its display headers, replacing an earlier run's. Returns its name.
-
-    If the rows are those of some ``brands`` only, the earlier run's rows of other brands stay.
-    """
-    name = output_name(title, period)
-    output = Folder(rows.sparkSession, folder).child(name)
-    is_partial = brands is not None and (output.has(SOME_BRANDS) or not output.has(FINISHED))
-    if brands is not None and output.has(FINISHED):
-        stored = read_csv(rows.sparkSession, output.path, rows.schema, HEADERS)
-        rows = materialize(stored.where(~F.col("brand").isin(brands)).unionByName(rows))
-    write_csv(rows, output.path, HEADERS)
-    if is_partial:
-        output.publish_text(SOME_BRANDS, "")
-    output.publish_text(FINISHED, "")
-    return name
-
-
 @releasing_intermediates()
 def write_bundle(
     tables: Tables, period: Period, folder: str, brands: Iterable[str] | None = None
 ) -> list[str]:
     """Write the three reports of one period into ``folder`` and return their names.
 
-    Given the labels of some ``brands``, only their rows are replaced.
+    They take the place of an earlier run's together, so readers never find one of them ahead of
+    the others. Given the labels of some ``brands``, only their rows are replaced.
     """
     brands = None if brands is None else list(brands)
+    names = {title: output_name(title, period) for title in BUNDLE}
+    with OutputFolder(tables.spark, folder).replacing(names.values()) as draft:
 
-    def write(title: str, rows: DataFrame) -> None:
-        write_report(rows, folder, title, period, brands)
+        def write(title: str, rows: DataFrame) -> None:
+            draft.write(names[title], rows, HEADERS, brands)
 
-    _for_each_report(tables.for_brands(brands), period, BUNDLE, write)
-    return [output_name(title, period) for title in BUNDLE]
+        _for_each_report(tables.for_brands(brands), period, BUNDLE, write)
+    return list(names.values())
 
 
 @releasing_intermediates()
@@ -91,59 +66,75 @@ def backfill_bundles(
 ) -> list[str]:
     """Write the bundle of every month with traffic, and return the names of the outputs written.
 
-    Finished outputs are left alone, so a run that stopped, by failure or after ``stop_after``
-    outputs, is resumed by calling this again. Each report is computed once for all its open months.
+    Each output is committed on its own and then left alone, so a run that stopped, by failure or
+    after ``stop_after`` outputs, is resumed by calling this again.
 
     Given the labels of some ``brands``, their rows are instead restated in every monthly output,
-    finished or not, and all other rows stay. No labels change nothing.
+    finished or not, and all other rows stay. No labels change nothing. A restatement is committed
+    as a whole: wherever it fails, all months have the old figures or all have the new ones.
     """
     brands = None if brands is None else list(brands)
     if brands == []:
         return []
-    tables = tables.for_brands(brands)
+    tables, outputs = tables.for_brands(brands), OutputFolder(tables.spark, folder)
     traffic = counted_hits(tables.hits, tables.brands)
     keys = traffic.select(F.to_date("ts").alias("day")).distinct().select(month_key("day"))
     wanted = {(title, Period.month(key)) for (key,) in keys.collect() for title in BUNDLE}
-    finished = _finished_months(tables.spark, folder)
+    finished = _finished_months(outputs)
+    outputs.recover(starmap(output_name, finished))
     if brands is None:
-        pending = sorted(wanted - {output for output, is_whole in finished.items() if is_whole})
+        wanted -= {output for output, is_whole in finished.items() if is_whole}
     else:
-        pending = sorted(wanted | finished.keys())
-    pending = pending[:stop_after]
-    if not pending:
-        return []
+        wanted |= finished.keys()
+    pending = sorted(wanted)[:stop_after]
+    names = list(starmap(output_name, pending))
 
-    def write_months(title: str, rows: DataFrame) -> None:
+    def commit_alone(name: str, rows: DataFrame) -> None:
+        with outputs.replacing([name]) as draft:
+            draft.write(name, rows, HEADERS)
+
+    if brands is None:
+        _for_each_month(tables, pending, commit_alone)
+    else:
+        with outputs.replacing(names) as draft:
+            _for_each_month(tables, pending, partial(draft.write, headers=HEADERS, only=brands))
+    return names
+
+
+def _for_each_month(
+    tables: Tables, outputs: list[tuple[str, Period]], use: Callable[[str, DataFrame], None]
+) -> None:
+    """Hand each output's name and rows to ``use``. A report is computed once for all its months."""
+    if not outputs:
+        return
+
+    def cut_into_months(title: str, rows: DataFrame) -> None:
         rows = materialize(rows.sortWithinPartitions("month_of_year"))
-        for month in (month for pending_title, month in pending if pending_title == title):
+        for month in (month for its_title, month in outputs if its_title == title):
             in_month = F.col("month_of_year") == f"{month.start:%Y%m}"
-            write_report(rows.where(in_month), folder, title, month, brands)
+            use(output_name(title, month), rows.where(in_month))
 
-    titles, open_months = map(set, zip(*pending))
-    span = Period(min(open_months).start, max(open_months).end)
-    _for_each_report(tables, span, titles, write_months)
-    return [output_name(*output) for output in pending]
+    titles, months = map(set, zip(*outputs))
+    _for_each_report(tables, Period(min(months).start, max(months).end), titles, cut_into_months)
 
 
-def _finished_months(spark: SparkSession, folder: str) -> dict[tuple[str, Period], bool]:
+def _finished_months(outputs: OutputFolder) -> dict[tuple[str, Period], bool]:
     """The title and month of each finished monthly output, and whether it has all brands."""
-    outputs = {}
-    for name in finished_outputs(spark, folder):
+    months = {}
+    for name, output in outputs.finished().items():
         if parts := re.match(rf"({'|'.join(BUNDLE)})-(\d{{6}})01-", name):
-            output = parts[1], Period.month(parts[2])
-            if output_name(*output) == name:
-                outputs[output] = not Folder(spark, f"{folder}/{name}").has(SOME_BRANDS)
-    return outputs
-
-
-def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
-    outputs = Folder(spark, folder)
-    return [name for name in outputs.names() if outputs.child(name).has(FINISHED)]
+            title, month = parts[1], Period.month(parts[2])
+            if output_name(title, month) == name:
+                months[title, month] = output.has_all_brands
+    return months
 
 
 def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all finished bundle outputs in ``folder``, each with its ``file_name``."""
-    finished = finished_outputs(spark, folder)
+    """The rows of all finished bundle outputs in ``folder``, each with its ``file_name``.
+
+    Reports under a filter are not among them, since their rows would count the same traffic again.
+    """
+    finished = OutputFolder(spark, folder).finished()
     file_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
     parts = []
     for title, report in BUNDLE.items():
@@ -153,7 +144,8 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
                 for name in report.columns
             ]
         )
-        paths = [f"{folder}/{name}" for name in finished if name.startswith(f"{title}-")]
+        is_plain = re.compile(rf"{title}-\d{{8}}-\d{{8}}{re.escape(OUTPUT_SUFFIX)}").fullmatch
+        paths = [output.path for name, output in finished.items() if is_plain(name)]
         parts.append(read_csv(spark, paths, schema, HEADERS).withColumn("file_name", file_name))
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     labels = ("file_name", "brand", "month_of_year", *EXTRACT_TAGS, "indication")

@@ -17,7 +17,7 @@ from sitetally.operators.relabelling import Rulebook, relabel
 from sitetally.periods import DEFAULT_PERIOD, Period
 from sitetally.plans.reports import REPORTS, report_figures, shared_sessions
 from sitetally.runtime import materialize, new_folder, releasing_intermediates, side_by_side
-from sitetally.sources.csv_files import read_csv, write_csv
+from sitetally.sources.outputs import OutputFolder
 from sitetally.sources.tables import Source, Tables
 
 # The feed's columns in order, each with the type and the header that its consumer expects.
@@ -146,11 +146,13 @@ def under_parents(feed: DataFrame, brand_links: DataFrame) -> DataFrame:
 
 
 def write_split(
-    rows: DataFrame, path: str, split_by: str, only: Collection[str] | None = None
+    rows: DataFrame, folder: str, name: str, split_by: str, only: Collection[str] | None = None
 ) -> DataFrame:
-    """Write feed rows as one CSV output per value of a column, and return all outputs' rows."""
-    write_csv(rows if only is None else materialize(rows), path, HEADERS, split_by, only)
-    return read_csv(rows.sparkSession, path, rows.schema, HEADERS)
+    """Write feed rows as CSV, in one subfolder per value of a column, and return all of those."""
+    outputs = OutputFolder(rows.sparkSession, folder)
+    with outputs.replacing([name]) as draft:
+        draft.write(name, rows, HEADERS, only, split_by, split=True)
+    return outputs.read(name, rows.schema, HEADERS)
 
 
 @releasing_intermediates()
@@ -181,11 +183,11 @@ def write_feed(
         tables = tables.for_brands(labels)
     feed = build_feed(tables, period, data_source_id)
     if not by_parent:
-        return write_split(feed, f"{folder}/{period.label(DATA_TYPE)}", "brand", outputs)
+        return write_split(feed, folder, period.label(DATA_TYPE), "brand", outputs)
     grouped = under_parents(feed, tables.brand_links)
     if outputs is not None:
         grouped = grouped.where(F.col("parent").isin(outputs))
-    return write_split(grouped, f"{folder}/{period.label('Parents')}", "parent", outputs)
+    return write_split(grouped, folder, period.label("Parents"), "parent", outputs)
 
 
 def _outputs_of(tables: Tables, labels: set[str], by_parent: bool) -> tuple[set[str], set[str]]:

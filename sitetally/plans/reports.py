@@ -144,6 +144,12 @@ REPORTS = {
 }
 
 
+def standard_report(name: str) -> Report:
+    if name not in REPORTS:
+        raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORTS)}")
+    return REPORTS[name]
+
+
 def run_report(
     tables: Tables,
     report: str | Report,
@@ -166,9 +172,7 @@ def run_report(
     :param display_names: name the columns as in ``HEADERS``.
     """
     if isinstance(report, str):
-        if report not in REPORTS:
-            raise ValueError(f"unknown report {report!r}; choose from {', '.join(REPORTS)}")
-        report = REPORTS[report]
+        report = standard_report(report)
     if segment is not None:
         report = replace(report, segment=segment)
     tables = tables.for_brands(brands)
@@ -256,59 +260,79 @@ def pad_columns(rows: DataFrame, layout: Iterable[str]) -> DataFrame:
     )
 
 
-def report_overview(spark: SparkSession, source: Source) -> DataFrame:
+def report_overview(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Monthly site totals per brand."""
-    return run_report(Tables.of(spark, source), "overview")
+    return run_report(Tables.of(spark, source), "overview", period)
 
 
-def report_medium(spark: SparkSession, source: Source) -> DataFrame:
+def report_medium(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Monthly traffic by device, medium, source, campaign and ad, with mediums as typed."""
-    return run_report(Tables.of(spark, source), "medium")
+    return run_report(Tables.of(spark, source), "medium", period)
 
 
-def report_pages(spark: SparkSession, source: Source) -> DataFrame:
+def report_pages(spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Monthly pageviews by raw path and title."""
-    return run_report(Tables.of(spark, source), "pages")
+    return run_report(Tables.of(spark, source), "pages", period)
 
 
-def report_paid_media(spark: SparkSession, source: Source) -> DataFrame:
+def report_paid_media(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Monthly display and video traffic by campaign, stamped with the period."""
-    return run_report(Tables.of(spark, source), "paid_media")
+    return run_report(Tables.of(spark, source), "paid_media", period)
 
 
-def report_display(spark: SparkSession, source: Source) -> DataFrame:
+def report_display(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The paid-media figures with the source first and without the period."""
-    return run_report(Tables.of(spark, source), "display")
+    return run_report(Tables.of(spark, source), "display", period)
 
 
-def report_partner_a(spark: SparkSession, source: Source) -> DataFrame:
+def report_partner_a(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Daily engagement of the first search partner's traffic."""
-    return run_report(Tables.of(spark, source), "partner_a")
+    return run_report(Tables.of(spark, source), "partner_a", period)
 
 
-def report_partner_b(spark: SparkSession, source: Source) -> DataFrame:
+def report_partner_b(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Daily engagement of the second search partner's traffic."""
-    return run_report(Tables.of(spark, source), "partner_b")
+    return run_report(Tables.of(spark, source), "partner_b", period)
 
 
-def report_tagged_referral(spark: SparkSession, source: Source) -> DataFrame:
+def report_tagged_referral(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Daily referrals that land on a tagged page, in the partner layout; rows can repeat."""
-    return run_report(Tables.of(spark, source), "tagged_referral")
+    return run_report(Tables.of(spark, source), "tagged_referral", period)
 
 
-def report_partner_a_with_referrals(spark: SparkSession, source: Source) -> DataFrame:
+def report_partner_a_with_referrals(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The first partner's report, followed by the tagged referrals of the brands that want them."""
-    return run_report(Tables.of(spark, source), "partner_a", with_referrals=True)
+    return run_report(Tables.of(spark, source), "partner_a", period, with_referrals=True)
 
 
-def report_ad_placements(spark: SparkSession, source: Source) -> DataFrame:
+def report_ad_placements(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Ad clicks and impressions by site placement."""
-    return run_report(Tables.of(spark, source), "ad_placements")
+    return run_report(Tables.of(spark, source), "ad_placements", period)
 
 
-def social_ad_delivery(spark: SparkSession, source: Source) -> DataFrame:
+def social_ad_delivery(
+    spark: SparkSession, source: Source, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The placement report for social mediums only."""
-    return run_report(Tables.of(spark, source), "ad_placements", segment=SOCIAL)
+    return run_report(Tables.of(spark, source), "ad_placements", period, segment=SOCIAL)
 
 
 def extract_report(spark: SparkSession, source: Source) -> DataFrame:

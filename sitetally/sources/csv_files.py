@@ -4,11 +4,10 @@ Null is an empty field and empty text is ``""``. Quotes are doubled as in RFC 41
 read the files too, and outer spaces, backslashes and line breaks are left alone.
 """
 
-from collections.abc import Collection, Mapping
-from urllib.parse import unquote
+from collections.abc import Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -23,9 +22,6 @@ DIALECT = {
 }
 SPLIT_KEY = "name"
 
-# How the names in an output start: data files, subfolders, markers and checksums.
-OUTPUT_PREFIXES = ("part-", f"{SPLIT_KEY}=", "_", ".part-", "._")
-
 
 def with_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Rename the columns that have a display name."""
@@ -33,35 +29,27 @@ def with_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def write_csv(
-    rows: DataFrame,
-    path: str,
-    headers: Mapping[str, str],
-    split_by: str | None = None,
-    only: Collection[str] | None = None,
-) -> None:
-    """Write a folder of CSV files under display headers, in place of an earlier run's.
+    rows: DataFrame, path: str, headers: Mapping[str, str], split_by: str | None = None
+) -> str:
+    """Write a new folder of CSV files under display headers, and return the rows' fingerprint.
 
     With ``split_by``, each value of that column gets a subfolder ``name=<value>``, whose files
-    still hold every column. If the rows are ``only`` those of some values, the other values'
-    subfolders stay. A ``path`` that holds anything but such an output is left alone.
+    still hold every column. The fingerprint does not depend on the order of the rows.
     """
-    entries = Folder(rows.sparkSession, path).names()
-    if foreign := [name for name in entries if not name.startswith(OUTPUT_PREFIXES)]:
-        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
-    keys = [SPLIT_KEY] if split_by else []
+    if entries := Folder(rows.sparkSession, path).names():
+        raise FileExistsError(f"{path} is in use: it holds {entries[0]}")
+    titles = F.lit([headers.get(name, name) for name in rows.columns])
+    row_hash = F.xxhash64(titles, *rows.columns, *map(F.isnull, rows.columns))
+    figures = F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28)")).alias("checksum")
+    keys, written = [SPLIT_KEY] if split_by else [], Observation()
+    arranged = rows.withColumns({key: F.col(split_by) for key in keys}).hint("rebalance", *keys)
     (
-        with_headers(rows.withColumns({key: F.col(split_by) for key in keys}), headers)
-        .hint("rebalance", *keys)
-        .write.options(**DIALECT, partitionOverwriteMode="static" if only is None else "dynamic")
+        with_headers(arranged.observe(written, *figures), headers)
+        .write.options(**DIALECT)
         .partitionBy(keys)
-        .csv(path, mode="overwrite")
+        .csv(path, mode="append")
     )
-    if only:
-        written = rows.select(split_by).distinct().collect()
-        without_rows = set(only) - {value for (value,) in written}
-        for name in entries:
-            if name.startswith(SPLIT_KEY) and unquote(name.partition("=")[2]) in without_rows:
-                write_csv(rows.limit(0), f"{path}/{name}", headers)
+    return f"{written.get['rows']} rows, checksum {int(written.get['checksum'] or 0) % 2**64:016x}"
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:

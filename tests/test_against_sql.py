@@ -14,6 +14,8 @@ from sitetally.plans import (
     audience_sql,
     bundle,
     bundle_sql,
+    comparisons,
+    comparisons_sql,
     custom,
     custom_sql,
     engagement,
@@ -154,6 +156,9 @@ STATEMENTS = {
     cleaning.before_and_after: cleaning_sql.BEFORE_AND_AFTER,
     markets.market_lift_tests: markets_sql.MARKET_LIFT_TESTS,
     erasure.visitor_erasure: tables_sql.VISITOR_ERASURE,
+    erasure.stream_visitor_erasure: results_sql.STREAM_VISITOR_ERASURE,
+    comparisons.period_change_drivers: comparisons_sql.PERIOD_CHANGE_DRIVERS,
+    assembly.export_outcomes: assembly_sql.EXPORT_OUTCOMES,
     traffic.period_hits: traffic_sql.PERIOD_HITS,
     traffic.hits_per_day: traffic_sql.HITS_PER_DAY,
     traffic.hit_sessions: traffic_sql.HIT_SESSIONS,
@@ -183,7 +188,7 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_folder):
+def running(request, spark, awkward_folder):
     """The selected cases, run side by side: on small tables, one job leaves most cores idle."""
     folders = {"sample": sample_folder("sf0.001"), "awkward": awkward_folder}
 
@@ -199,5 +204,5 @@ def comparisons(request, spark, awkward_folder):
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_gives_the_rows_of_its_sql(comparisons, job, data):
-    comparisons[job, data].result()
+def test_job_gives_the_rows_of_its_sql(running, job, data):
+    running[job, data].result()

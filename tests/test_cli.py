@@ -1,3 +1,5 @@
+import shlex
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -21,7 +23,7 @@ def small(tmp_path_factory):
 
 
 def run(command: str, out, data=None) -> None:
-    main([*command.split(), "--data", str(data or sample_folder("sf0.001")), "--out", str(out)])
+    main([*shlex.split(command), f"--data={data or sample_folder('sf0.001')}", f"--out={out}"])
 
 
 def lines_in(folder) -> list[str]:
@@ -40,11 +42,35 @@ def test_a_report_is_the_same_from_the_raw_log_and_from_the_stores(spark, tmp_pa
     assert lines_in(tmp_path / "stored" / name) == lines_in(tmp_path / "raw" / name)
 
 
+def test_a_report_for_one_brand_or_medium_leaves_all_other_rows(spark, small, tmp_path, capsys):
+    name = "Overview-20170901-20171031"
+    run(f"report overview {AUTUMN}", tmp_path, small)
+    whole = lines_in(tmp_path / f"{name}.csv")
+    run(f"report overview {AUTUMN} --medium cpc", tmp_path, small)
+    run(f"report overview {AUTUMN} --brand 'site 2'", tmp_path, small)
+    assert lines_in(tmp_path / f"{name}.csv") == whole and len(whole) == 5
+    assert read_bundles(spark, str(tmp_path)).count() == 4
+
+    capsys.readouterr()
+    run("outputs", tmp_path, small)
+    listed = [line.partition(", checksum")[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == [
+        f"{name}-medium-cpc.csv: all brands, 1 rows", f"{name}.csv: all brands, 4 rows",
+    ]
+
+
 def test_an_analysis_is_written_under_its_name(spark, tmp_path):
     run("analyse medium_rule_usage", tmp_path)
     assert "won_rows" in spark.read.parquet(str(tmp_path / "medium_rule_usage")).columns
 
 
+def test_an_analysis_takes_periods_and_brands(spark, small, tmp_path):
+    periods = "--period 2017-9-1 2017-9-30 --period 2017-10-01 2017-10-31"
+    run(f"analyse period_change_drivers {periods} --brand 'site 2'", tmp_path, small)
+    rows = spark.read.parquet(str(tmp_path / "period_change_drivers"))
+    assert rows_of(rows, "brand", "channel", "rate_effect") == [("site 2", "(other)", 1.0)]
+
+
 def test_an_impossible_date_is_refused(tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("bundle --start 2017-11-01 --end 2017-11-31", tmp_path)

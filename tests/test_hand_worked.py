@@ -335,6 +335,7 @@ EXPECTED = {
     assembly.exported_report: ("*", [PARTNER_A]),
     assembly.exported_top_pages: ("category3 pageviews", [("/", 3), ("/offer", 2)]),
     assembly.exported_placements: ("placement_id placement line_count", [("7", "Banner", 2)]),
+    assembly.export_outcomes: ("file_name good_lines bad_lines reason", [("a.csv", 2, 1, None)]),
 }
 
 

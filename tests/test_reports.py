@@ -6,9 +6,11 @@ import pytest
 from sitetally import REPORTS, Period, Report, Tables, backfill_bundles, run_report, write_bundle
 from sitetally.drilldown.assembly import expected_outputs
 from sitetally.operators.segments import Segment
-from sitetally.plans.bundle import FINISHED, control_totals, read_bundles
+from sitetally.plans.bundle import bundle_from_index, control_totals, read_bundles
 from sitetally.plans.custom import rejected_definitions
 from sitetally.plans.feed import write_feed
+from sitetally.sources.outputs import FINISHED
+from tests.small_world import SMALL_WORLD
 from tests.support import brand, frame, hit, rows_of, tables_of
 
 OCTOBER = Period.month("201710")
@@ -68,6 +70,13 @@ def test_repeats_row_order_and_other_brands_change_nothing(spark, awkward_folder
     assert alone and alone == rows_of(among_all)
 
 
+def test_an_ad_line_that_was_corrected_into_another_view_leaves_its_first_brand(spark):
+    first, moved = ({**line, "view_id": n} for n, line in enumerate(SMALL_WORLD["ad_stats"][:2], 1))
+    tables = tables_of(spark, ad_stats=[first, moved], brands=[brand(1), brand(2)])
+    reports = [run_report(tables, "ad_placements", None, [label]) for label in ("site 1", "site 2")]
+    assert list(map(rows_of, reports)) == [[], [("site 2", "News", 4, 200)]]
+
+
 def test_mistaken_requests_are_refused(spark, awkward_folder):
     tables = Tables(spark, awkward_folder)
     with pytest.raises(ValueError, match="unknown report"):
@@ -140,6 +149,16 @@ def test_a_bundle_replaces_its_own_outputs_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_bundle_from_an_index_keeps_known_settings_and_marks_new_views(spark, tmp_path):
+    tables = tables_of(spark, **{**SMALL_WORLD, "brands": SMALL_WORLD["brands"][:1]})
+    (tmp_path / "index.csv").write_text("a,b,c\nknown,1,One\nnew,2,Two\n")
+    assert rows_of(bundle_from_index(tables, f"{tmp_path}/index.csv", OCTOBER, str(tmp_path))) == [
+        ("known", "201710", "(unmatched)", "kept", 1, 1, 0),
+        ("known", "201710", "Line A", "kept", 1, 2, 1),
+        ("new", "201710", "N/A", "default", 1, 1, 0),
+    ]
+
+
 def test_a_backfill_keeps_finished_outputs_and_redoes_half_written_ones(spark, tmp_path):
     tables = tables_of(spark, hits=[hit(1, "09-30 10:00"), hit(1, "11-05 10:00")])
     (first,) = backfill_bundles(tables, str(tmp_path), stop_after=1)
