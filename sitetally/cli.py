@@ -82,7 +82,8 @@ def _outputs(tables: Tables, args: Namespace) -> None:
     if args.unused:
         return print(*outputs.unused_folders(), sep="\n")
     for name, output in outputs.finished().items():
-        print(f"{name}: {'all' if output.has_all_brands else 'some'} brands, {output.fingerprint}")
+        brands = "all brands" if output.has_all_brands else "some brands"
+        print(f"{name}: {brands}, {output.fingerprint if output.is_intact else 'altered'}")
 
 
 def _custom(tables: Tables, args: Namespace) -> None:

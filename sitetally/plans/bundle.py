@@ -119,13 +119,13 @@ def _for_each_month(
 
 
 def _finished_months(outputs: OutputFolder) -> dict[tuple[str, Period], bool]:
-    """The title and month of each finished monthly output, and whether it has all brands."""
+    """The title and month of each finished monthly output, and whether it has all its rows."""
     months = {}
     for name, output in outputs.finished().items():
         if parts := re.match(rf"({'|'.join(BUNDLE)})-(\d{{6}})01-", name):
             title, month = parts[1], Period.month(parts[2])
             if output_name(title, month) == name:
-                months[title, month] = output.has_all_brands
+                months[title, month] = output.has_all_brands and output.is_intact
     return months
 
 

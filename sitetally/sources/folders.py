@@ -48,6 +48,10 @@ class Folder:
         name = F.substring_index("value", "/", -1).alias("name")
         return DataFrame(listed.toDF(), self.spark).select(name)
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 

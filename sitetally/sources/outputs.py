@@ -19,6 +19,7 @@ from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 from sitetally.sources.csv_files import SPLIT_KEY, read_csv, write_csv
 from sitetally.sources.folders import Folder, OwnFolder
 
-# Holds the number and the checksum of the output's rows.
+# Has a line with the number and checksum of the output's rows, and one with its bytes.
 FINISHED = "_FINISHED"
 # Marks an output that only runs for some brands have written, so that a backfill still makes it.
 SOME_BRANDS = "_SOME_BRANDS"
@@ -39,13 +40,25 @@ class ConcurrentRunError(RuntimeError):
     """Another run replaced an output whose other rows this run was about to carry over."""
 
 
+class DamagedOutputError(RuntimeError):
+    """An output's files were altered after it was written, so no rows can be carried over."""
+
+
 @dataclass(frozen=True)
 class Output:
-    """A whole output. Two are equal if they have the same rows, wherever they lie."""
+    """A finished output, which ``is_intact`` if its files still have the size they were given."""
 
     path: str = field(compare=False)
     fingerprint: str
     has_all_brands: bool
+    is_intact: bool = True
+
+    @classmethod
+    def at(cls, folder: Folder) -> Self:
+        marker = folder.read_text(FINISHED)
+        fingerprint, _, size = marker.partition("\n")
+        is_intact = not size or int(size) + len(marker) == folder.size()
+        return cls(folder.path, fingerprint, not folder.has(SOME_BRANDS), is_intact)
 
 
 class OutputFolder:
@@ -60,7 +73,7 @@ class OutputFolder:
         """The current output of this name, if a run has finished one."""
         for place in self._places():
             if (output := place.child(name)).has(FINISHED):
-                return Output(output.path, output.read_text(FINISHED), not output.has(SOME_BRANDS))
+                return Output.at(output)
         return None
 
     def finished(self) -> dict[str, Output]:
@@ -158,6 +171,8 @@ class Draft:
             if not only:
                 return
             self.carried[name] = current
+            if current and not current.is_intact:
+                raise DamagedOutputError(f"{name} was altered; write it again for all brands")
             if current:
                 stored = read_csv(rows.sparkSession, current.path, rows.schema, headers)
                 rows = stored.where(~F.col(key).isin(list(only))).unionByName(rows)
@@ -168,4 +183,4 @@ class Draft:
             return self._run.remove(f"new/{name}")
         if not has_all_brands:
             target.publish_text(SOME_BRANDS, "")
-        target.publish_text(FINISHED, fingerprint)
+        target.publish_text(FINISHED, f"{fingerprint}\n{target.size()}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitetally import OutputFolder, Period, ReportFile, backfill_bundles, write_bundle, write_feed
 from sitetally.plans.bundle import read_bundles
 from sitetally.sources.folders import Folder
-from sitetally.sources.outputs import FINISHED, ConcurrentRunError
+from sitetally.sources.outputs import FINISHED, ConcurrentRunError, DamagedOutputError
 from tests.small_world import SMALL_WORLD
 from tests.support import brand, hit, rows_of, tables_of
 from tests.test_reports import csv_rows
@@ -152,6 +152,15 @@ def test_a_run_that_would_undo_another_runs_rows_is_refused(spark, tmp_path):
     assert in_place(tmp_path) == {"a": [("x", "1"), ("y", "2")]}
 
 
+def test_rows_are_not_carried_over_from_an_output_that_lost_some(spark, tmp_path):
+    replace(spark, tmp_path, {"a": {"x": 1, "y": 1}})
+    next(tmp_path.glob("a/part-*")).unlink()
+    with pytest.raises(DamagedOutputError):
+        replace(spark, tmp_path, {"a": {"x": 2}}, only=["x"])
+    replace(spark, tmp_path, {"a": {"x": 1, "y": 1}})
+    assert in_place(tmp_path) == {"a": [("x", "1"), ("y", "1")]}
+
+
 def test_someone_elses_file_or_folder_is_never_displaced(spark, tmp_path):
     (tmp_path / "b").mkdir()
     for name, path in {"a": tmp_path / "a", "b": tmp_path / "b/budget.csv"}.items():
