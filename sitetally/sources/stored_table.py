@@ -134,10 +134,21 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: str) -> None:
         self.replace(rows, batch, partitions=())
 
-    def replace(self, rows: DataFrame, batch: str, partitions: Iterable[str]) -> None:
-        """Empty the named partitions and add ``rows``, in one step."""
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: str,
+        partitions: Iterable[str],
+        renamed: Callable[[str], str] = str,
+    ) -> None:
+        """Empty the named partitions and add ``rows``, in one step.
+
+        The rows' partitions can be ``renamed`` by what was observed while they were written.
+        """
         if not self.has(batch):
-            self._publish(batch, self._write(rows), dropped=partitions)
+            new = self._write(rows)
+            folders = {renamed(key): own for key, own in new.partitions.items()}
+            self._publish(batch, Manifest(new.schema, folders), dropped=partitions)
 
     def merge(
         self, rows: DataFrame, batch: str, combine: Callable[[DataFrame, DataFrame], DataFrame]

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sitetally.functions.figures import or_zero
 from sitetally.functions.times import whole_seconds
 from sitetally.operators.joins import join_summary
 from sitetally.operators.segments import during
@@ -43,15 +44,20 @@ class DeliveryLog:
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """The rows not merged before, which must be what the table's next batch merges."""
-        second = whole_seconds(F.col(self._arrival))
-        first, last = (end or 0 for end in rows.agg(F.min(second), F.max(second)).first())
+        second, span = whole_seconds(F.col(self._arrival)), Observation()
+        ends = or_zero(F.min(second)).alias("first"), or_zero(F.max(second)).alias("last")
+        filed_as = F.lit(str(self._table.version())).alias("filed_as")
+        self._ids.replace(
+            rows.select(self._key, self._arrival, filed_as).observe(span, *ends),
+            fresh_batch_name(),
+            self._unconfirmed(),
+            lambda version: f"{version}_{span.get['first']}_{span.get['last']}",
+        )
+        first, last = span.get["first"], span.get["last"]
         filed = self._ids.partitions().keys() - self._unconfirmed()
         spans = {name: map(int, name.split("_")[1:]) for name in filed}
         if rivals := [name for name, (a, b) in spans.items() if a <= last and first <= b]:
-            rows = unseen(rows, self._ids.read(rivals), self._key, self._arrival)
-        name = F.lit(f"{self._table.version()}_{first}_{last}").alias("filed_as")
-        ids = rows.select(self._key, self._arrival, name)
-        self._ids.replace(ids, fresh_batch_name(), self._unconfirmed())
+            return unseen(rows, self._ids.read(rivals), self._key, self._arrival)
         return rows
 
     def withdraw(self) -> None:
