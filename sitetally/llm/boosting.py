@@ -37,10 +37,10 @@ class BoostedTrees:
 def fit_boosted_trees(
     samples: np.ndarray,
     labels: np.ndarray,
-    trees: int = 80,
+    trees: int = 120,
     depth: int = 6,
-    rate: float = 0.3,
-    feature_share: float = 0.4,
+    rate: float = 0.25,
+    feature_share: float = 0.3,
 ) -> BoostedTrees:
     """Newton boosting of the logistic loss on histograms; each tree sees some of the features."""
     edges, binned = map(np.array, zip(*map(_in_bins, samples)))

@@ -12,6 +12,7 @@ import numpy as np
 from sitetally.llm import dom
 from sitetally.llm.buffers import bounds_of
 from sitetally.llm.dom import Forest
+from sitetally.llm.node_tokens import named_after_heading
 
 # What a tag adds to the log of the weight of the text in it when landmarks are guessed, and the
 # most that a name can add or take.
@@ -32,6 +33,7 @@ class _Measures:
         self.forest = forest
         is_text = forest.has(dom.TEXT)
         self.name = np.where(is_text, 0, token_scores)
+        self.is_topic = named_after_heading(forest)
         self.chars, self.runs = forest.in_subtree(forest.chars), forest.in_subtree(is_text)
         self.share = self.chars / np.maximum(self.chars[forest.root], 1)
         self.links = forest.in_subtree(forest.link_chars) / np.maximum(self.chars, 1)
@@ -46,7 +48,7 @@ class _Measures:
 
     def _guess_landmarks(self) -> None:
         forest = self.forest
-        trust = np.clip(self.name, *NAME_TRUST)
+        trust = np.clip(self.name, *NAME_TRUST) / (1 + 3 * self.is_topic)
         for trait, more in TAG_TRUST.items():
             trust += more * forest.has(trait)
         # In whole numbers, so that running sums carry no rounding from one page into the next.
@@ -85,10 +87,11 @@ class _Measures:
         for at in (own, parent, local_suspect, branch):
             yield from (figure[at] for figure in (self.name, self.share, self.links, self.density))
         for at in (own, local_suspect, branch):
-            yield from (self.runs[at], self.heading[at])
+            yield from (self.runs[at], self.heading[at], self.is_topic[at])
         for at in (local_suspect, branch):
             yield from (forest.has(kind)[at] for kind in (dom.INLINE, TEXT_BLOCKS, dom.SECTION))
-        yield from (self.name[suspect], self.chars, self.chars[self.core], self.links[self.core])
+        yield from (self.name[suspect], self.is_topic[suspect])
+        yield from (self.chars, self.chars[self.core], self.links[self.core])
         yield self.chars[branch] / np.maximum(self.chars[self.core], 1)
         yield self.chars[local_suspect] / np.maximum(self.chars[self.block[local_suspect]], 1)
         for at in (suspect, furniture):

@@ -15,7 +15,7 @@ from zlib import crc32
 import numpy as np
 
 from sitetally.llm.buffers import bounds_of, owners_of
-from sitetally.llm.dom import BLOCK_TAGS, HEADING, INLINE, TITLE, Forest, Label
+from sitetally.llm.dom import BLOCK_TAGS, FIGURE, HEADING, INLINE, TITLE, Forest, Label
 
 BUCKETS = 1 << 18
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -48,6 +48,18 @@ def node_tokens(forest: Forest) -> tuple[Tokens, np.ndarray]:
     return Tokens(buckets, bounds_of(list(map(len, hashed)))), own
 
 
+def named_after_heading(forest: Forest) -> np.ndarray:
+    """Whether each element's id has just the words of the heading that it opens with."""
+    ids = [NAME_WORD.findall(dict(label.names).get("id", "").lower()) for label in forest.labels]
+    in_heading = (forest.inherited & (HEADING | TITLE)).tolist()
+    echoes, opened_from = np.zeros(len(in_heading), bool), 0
+    for node, _, text in forest.runs:
+        if in_heading[node] and (words := NAME_WORD.findall(text.lower())):
+            echoes[opened_from:node] = [ids[own] == words for own in forest.label[opened_from:node]]
+        opened_from = node + 1
+    return echoes & (forest.in_subtree(forest.chars) > 0)
+
+
 def fit_token_weights(tokens: Tokens, labels: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """Ridge logistic regression by AdaGrad, with an intercept for each kind of node.
 
@@ -65,9 +77,9 @@ def fit_token_weights(tokens: Tokens, labels: np.ndarray, kinds: np.ndarray) ->
 
 
 def _name_tokens(label: Label) -> Iterator[str]:
-    """Inline elements and headings are named after other things than containers, so share none."""
+    """Inline elements, headings and tables are named unlike containers, so share no tokens."""
     kind = BLOCK_TAGS.get(label.tag, INLINE)
-    family = kind & (INLINE | HEADING | TITLE)
+    family = kind & (INLINE | HEADING | TITLE | FIGURE)
     for attribute, value in label.names:
         for words in filter(None, map(NAME_WORD.findall, value.split())):
             for word in map(str.lower, words):

@@ -44,6 +44,7 @@ HEADINGS = {
         "Reader comments", "Leave a reply", "Leave a comment", "Join the discussion",
         "{} Kommentare", "{} commentaires", "{} comentarios",
     ),
+    "share": ("Share", "Share this", "Follow us", "Tags"),
     "sidebar": (
         "Related posts", "Related articles", "Related", "You may also like", "Read more",
         "Most popular", "Recent posts", "More from us", "About the author", "Categories",
@@ -81,7 +82,7 @@ class _PageWriter:
         if self.chance(0.4):
             columns = self.region(columns, "columns")
         body = self.some(unmarked, self.notice, self.masthead, self.menu) + self.nested(columns)
-        body += self.some(unmarked, self.form, self.footer, self.notice)
+        body += self.some(unmarked, self.pick(self.form, self.menu), self.footer, self.notice)
         if has_article and self.chance(0.05):
             body = f"<form{self.attributes(self.word())}>{body}</form>"
         opening = f"<html><body{self.attributes(*self.states())}>"
@@ -92,24 +93,32 @@ class _PageWriter:
         if self.chance(0.85):
             title = self.element(tag, self.main(60))
             for lead_or_byline in (150, 30):
-                title += self.element("p", self.main(lead_or_byline)) if self.chance(0.25) else ""
+                if self.chance(0.25):
+                    title += self.element(self.pick("p", "p", "h2"), self.main(lead_or_byline))
         is_apart = self.chance(0.15)
         if title and self.chance(0.4):
             title = self.region(title, "title", unmarked=is_apart and self.style == SEMANTIC)
         text = self.passages(self.pick(0, 1, 1, 2, 2, 3, 5, 8, 15) + (not self.marked))
-        text += "".join(self.section() for _ in range(self.pick(0, 0, 0, 1, 1, 3)))
+        tag, name = self.pick("section", "section", "div"), self.maybe(self.plain_name())
+        text += "".join(self.section(tag, name) for _ in range(self.pick(0, 0, 0, 1, 1, 2, 4)))
+        text += self.passages(self.pick(0, 0, 0, 1))
         if self.chance(0.4):
             text = self.region(self.nested(text), "text")
         if self.marked and self.chance(0.4):
             text += self.some(0, self.share, self.footer)
             text += self.maybe(self.comments(self.chance(0.3), must_tell=True))
+        if self.marked and not title and self.chance(0.5):
+            topic = self.topic()
+            heading = f"<h1>{' '.join(topic)}</h1>"
+            self.main_blocks.insert(0, " ".join(topic))
+            text = f'<section id="{"-".join(topic)}">{heading}{text}</section>'
         if is_apart:
             return title + (text if self.chance(0.5) else self.region(text, "article"))
-        return self.region(title + text, "article")
+        return self.region(title + text, self.pick("article", "article", "article", "columns"))
 
-    def section(self) -> str:
-        topic, tag = self.topic(), self.pick("section", "section", "div")
-        name = self.pick("", *[f' id="{"-".join(topic)}"'] * 2, self.attributes(self.plain_name()))
+    def section(self, tag: str, name: str) -> str:
+        topic = self.topic()
+        name = f' class="{name}"' * bool(name) + f' id="{"-".join(topic)}"' * self.chance(0.5)
         return f"<{tag}{name}>{self.heading(topic)}{self.passages(self.pick(1, 1, 2, 4))}</{tag}>"
 
     def heading(self, topic: list[str]) -> str:
@@ -127,16 +136,25 @@ class _PageWriter:
         return "".join(parts)
 
     def passage(self) -> str:
-        match self.pick(*["p"] * 9, "h2", "h2", "li", "td", "code", "other", "other", "other"):
+        match self.pick(*["p"] * 9, "h2", "h2", "li", "td", "code", "pair", *["other"] * 3):
             case "p":
                 return self.nested(self.paragraph(), 0.1)
             case "h2":
                 return self.heading(self.topic())
             case "li":
-                return self.element("ul", self.several(lambda: f"<li>{self.main(60)}</li>"))
+                form = self.pick("<li>{}</li>", "<li>{}</li>", "<li><p>{}</li>", "<li><a>{}</a>")
+                form = form if self.marked else "<li>{}</li>"
+                items = self.several(lambda: form.format(self.main(60)))
+                return self.nested(self.element("ul", items), 0.15)
+            case "pair":
+                outer, form = self.pick(
+                    ("dl", "<dt>{}<dd>{}"), ("details", "<summary>{}</summary><p>{}</p>"),
+                    ("div", "<p>{}</p><p>{}</p>"), ("blockquote", "<p>{}</p><cite>{}</cite>"),
+                )
+                return self.element(outer, form.format(self.main(40), self.main(self.wordy)), 0.4)
             case "td":
                 rows = self.several(lambda: f"<tr><td>{self.main(20)}<td>{self.main(40)}</tr>")
-                return self.element("table", rows)
+                return f"<table{self.maybe(self.attributes(self.any_name()))}>{rows}</table>"
             case "code":
                 return self.nested(self.element("pre", self.spans(20, 0.7, self.any_name)))
         form, longest = self.pick(
@@ -151,8 +169,9 @@ class _PageWriter:
             text = self.main(self.wordy)
         else:
             text = self.spans(self.wordy // 3, 0.5, lambda: "-".join(self.topic()))
-        if self.marked and self.chance(0.04):
-            text += f"<span{self.attributes(self.name('advert'))}>{self.words(40)}</span>"
+        if self.marked and self.chance(0.06):
+            advert = f"<span{self.attributes(self.name('advert'))}>{self.words(40)}</span>"
+            return self.pick(f"<p>{text}{advert}</p>", f"<p>{text}</p>{advert}<hr>")
         return self.element("p", text)
 
     def spans(self, longest: int, named: float, name: Callable[[], str]) -> str:
@@ -175,7 +194,8 @@ class _PageWriter:
         return self.region(self.words(60) if is_plain else self.links(), "menu", unmarked)
 
     def share(self, unmarked: bool) -> str:
-        return self.region(self.maybe(self.words(15)) + self.links(), "share", unmarked)
+        lead = self.pick("", self.words(15), self.caption("share"))
+        return self.region(lead + self.links(), "share", unmarked)
 
     def sidebar(self, unmarked: bool) -> str:
         inner = self.pick(self.blurb(unmarked) + self.maybe(self.links()), self.links(60))
@@ -221,7 +241,7 @@ class _PageWriter:
         return f"<ul>{links}</ul>" if "<li>" in form else links
 
     def blurb(self, unmarked: bool) -> str:
-        longest = 70 if unmarked or not self.marked else self.pick(40, 150, 700)
+        longest = 100 if unmarked or not self.marked else self.pick(40, 150, 700)
         return self.pick("{}", "<p>{}</p>", "<div>{}</div>").format(self.words(longest))
 
     def caption(self, part: str, usual: float = 0.6) -> str:
@@ -229,11 +249,12 @@ class _PageWriter:
         return self.element(self.pick("h2", "h3"), text)
 
     def region(self, inner: str, part: str, unmarked: bool = False) -> str:
-        tag = self.pick("div", "section") if self.style == SEMANTIC else "div"
+        tag = self.pick("div", "section" if self.style == SEMANTIC else "div", "div", "section")
         if unmarked or not self.marked:
-            return self.element(tag, inner, 0.6)
+            is_line = part in ("menu", "advert") and inner.startswith("<a>") and self.chance(0.3)
+            return self.element("p" if is_line else tag, inner, 0.6)
         names = [self.name(part)]
-        if self.style == SEMANTIC and PARTS[part][0] and self.chance(0.85):
+        if self.style == SEMANTIC and PARTS[part][0] and self.chance(0.75):
             tag, names = PARTS[part][0], names[: self.chance(0.4)]
         if part in ("advert", "notice") and "<" not in inner and self.chance(0.3):
             tag = "p"

@@ -15,6 +15,7 @@ from sitetally.llm.extraction import decode_tree, extract_main_text, fit_extract
 from sitetally.llm.node_features import node_features
 from sitetally.llm.node_tokens import node_tokens
 from sitetally.llm.page_layouts import made_up_page
+from tests.llm.site_layouts import ARTICLE_PARTS, SITE_LAYOUTS
 from tests.llm.support import documents, sample_rows, with_clashing_columns
 from tests.llm.unseen_pages import UNSEEN_PAGES
 from tests.support import in_order, rows_of, sample_folder
@@ -90,6 +91,7 @@ MISLEADING_PAGES = {
     story(f'<div class="advertisement"><p>{THREE}</p></div>'): told(),
 }
 PAGES |= MISLEADING_PAGES
+PAGES |= {story(part): told(*blocks) for part, blocks in ARTICLE_PARTS.items()}
 
 
 def pages_of(spark, rows):
@@ -119,10 +121,11 @@ def test_layouts_that_were_not_learned_from_are_mostly_exact(spark, model):
     assert np.mean([text == held_out[seed][1] for seed, text in found]) > 0.9
 
 
-def test_hand_written_layouts_that_played_no_part_are_mostly_right(model):
-    texts = model.main_texts([page.encode() for page, _ in UNSEEN_PAGES.values()])
+@pytest.mark.parametrize("layouts", [SITE_LAYOUTS, UNSEEN_PAGES], ids=["known", "unseen"])
+def test_most_blocks_of_hand_written_layouts_are_right(model, layouts):
+    texts = model.main_texts([page.encode() for page, _ in layouts.values()])
     found = [Counter(text.split("\n\n")) for text in texts]
-    wanted = [Counter(blocks) for _, blocks in UNSEEN_PAGES.values()]
+    wanted = [Counter(blocks) for _, blocks in layouts.values()]
     right = sum((a & b).total() for a, b in zip(found, wanted))
     assert all(right > 0.9 * sum(map(Counter.total, blocks)) for blocks in (found, wanted))
 
