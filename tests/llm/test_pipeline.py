@@ -1,10 +1,27 @@
+import re
+from itertools import combinations, groupby
+
+import numpy as np
 import pytest
+import tiktoken
 
 import corpus_pipeline
-from sitetally.llm.corpus import read_table
+from sitetally.llm import bpe, queries
+from sitetally.llm.corpus import held_out, read_table, tokenizer_file
+from sitetally.llm.quality import fit_quality_model
 from sitetally.runtime import materialize
-from tests.llm.support import documents, odd_rows, sample_rows, with_clashing_columns
-from tests.support import sample_folder
+from tests.llm.support import (
+    documents,
+    lowered,
+    odd_rows,
+    plan_of,
+    sample_rows,
+    with_clashing_columns,
+)
+from tests.llm.test_decontamination import plain_words
+from tests.llm.test_near_dedup import least_reachable, shingles
+from tests.llm.test_quality import plain_score
+from tests.support import in_order, rows_of, sample_folder
 
 JUNK, COPIED, COPY, ORIGINAL, NEAR_COPY, LEAK, CLEAN = range(9001, 9008)
 
@@ -49,3 +66,76 @@ def test_a_run_ends_in_ids_that_decode_back(spark, tmp_path, size):
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert size // 2 <= len(rows) <= size
     assert all(row.round_trip and len(row.ids) == 4 * row.n_tokens for row in rows)
+
+
+LONG = " ".join(f"w{n}" for n in range(100))
+SHARED_IDS = [
+    (None, "same"), (None, "same"), (5, "same"), (1, "unique one"), (1, "same"), (2, "x a"),
+    (2, "x b"),
+]
+DISTINCT = [(1, "unique one"), (2, "x a"), (2, "x b")]
+BLANK = [(7, None), (8, ""), (8, ""), (9, " ")]
+NEAR = [(None, LONG), (11, f"{LONG} a"), (11, f"{LONG} a"), (12, f"{LONG} b"), (None, "alone")]
+ODD = SHARED_IDS + BLANK + NEAR
+SURVIVORS = {
+    "quality": SHARED_IDS + NEAR,
+    "exact_dedup": [(5, "same"), *DISTINCT, (8, ""), (9, " "), *set(NEAR)],
+    "near_dedup": [(1, "same"), *DISTINCT, *BLANK, (11, f"{LONG} a"), (None, "alone")],
+    "decontamination": ODD,
+}
+
+
+@pytest.mark.parametrize("name", SURVIVORS)
+def test_each_stage_decides_odd_rows_one_by_one(spark, tmp_path, without_broadcasts, name):
+    for table, size in {"labels": 0, "benchmark": 5}.items():
+        rows = read_table(spark, sample_folder("sf0.001"), table).limit(size)
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    docs = with_clashing_columns(documents(spark, ODD)).withColumnRenamed("word", "number")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes and "Broadcast" not in plan_of(kept)
+    assert rows_of(kept, "doc_id", "text") == in_order(SURVIVORS[name])
+
+
+def test_every_odd_row_is_encoded_and_blank_ones_have_no_ids(spark):
+    docs = with_clashing_columns(documents(spark, [*BLANK, (None, "a")]))
+    encoded = corpus_pipeline.encode_tokens(spark, docs, sample_folder("sf0.001"))
+    assert rows_of(encoded, "doc_id", "n_tokens") == [(None, 1), (7, 0), (8, 0), (8, 0), (9, 1)]
+
+
+def plainly_decontaminated(text: str, windows: set[tuple]) -> str | None:
+    places = list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text)))
+    words, hit = [place[0] for place in places], set()
+    for width in set(map(len, windows)):
+        for at in range(len(words) - width + 1):
+            if tuple(words[at : at + width]) in windows:
+                hit.update(range(at, at + width))
+    for is_hit, (*run,) in groupby(reversed(range(len(words))), hit.__contains__):
+        if is_hit:
+            text = f"{text[: places[run[-1]].start()]}\n{text[places[run[0]].end() :]}"
+    return None if hit and 20 * len(hit) >= len(words) else text
+
+
+def test_a_run_gives_the_ids_of_a_plain_python_pipeline(spark):
+    folder = sample_folder("sf0.01")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = fit_quality_model(docs, labels.where(~held_out(queries.QUALITY_FOLDS)))
+    rows = sorted(sample_rows("documents", "doc_id", "text", scale="sf0.01"))
+    good = [row for row in rows if plain_score(model, row[1]) >= 0.3]
+    distinct = {lowered(text): (doc_id, text) for doc_id, text in good}.values()
+
+    pairs = combinations([(doc_id, shingles(text, 5)) for doc_id, text in distinct], 2)
+    links = ((n, m) for (n, a), (m, b) in pairs if 9 * len(a & b) >= 4 * (len(a) + len(b)))
+    least = least_reachable(links)
+    unlike = [(doc_id, text) for doc_id, text in distinct if least.get(doc_id, doc_id) == doc_id]
+
+    items = [plain_words(text) for (text,) in sample_rows("benchmark", "text", scale="sf0.01")]
+    windows = {tuple(own[at : at + 13]) for own in items for at in range(max(len(own) - 12, 1))}
+    clean = [(n, cut) for n, text in unlike if (cut := plainly_decontaminated(text, windows))]
+    assert len(rows) > len(good) > len(distinct) > len(unlike) > len(clean)
+
+    ranks = bpe.read_ranks(tokenizer_file(queries.BYTE_RANKS))
+    encoder = tiktoken.Encoding(
+        "plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    wanted = [(n, np.array(encoder.encode_ordinary(text), "<u4").tobytes()) for n, text in clean]
+    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids") == sorted(wanted)
