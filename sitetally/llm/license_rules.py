@@ -27,7 +27,8 @@ class Family(NamedTuple):
     versioned: bool = False
 
 
-_CC = r"(?:cc by|creative commons attribution|creativecommons org licenses by)"
+_CC_WORDINGS = ("cc by", "creative commons attribution", "creativecommons org licenses by")
+_CC = f"(?:{'|'.join(_CC_WORDINGS)})"
 _NC, _ND, _SA = r" (?:nc|non ?commercial)", r" (?:nd|no ?deriv\w*)", r" (?:sa|share ?alike)"
 
 # Licences by their SPDX names. Of two that one wording fits, the earlier is meant.
@@ -76,15 +77,19 @@ _NAMES = rf"{NAME}(?:(?: (?:or|and|nor|under|the|terms|of|a|gnu)){{0,7}} {NAME})
 _GRANT = (
     r"(?:(?:re)?licensed|released|(?:re)?distributed|published|available|provided|offered|shared"
     r"|used|reused|but|rather) under|(?:modify it under|subject to) the terms"
-    r"|(?:governed|covered) by|^license"
+    r"|governed by|covered by|^license"
 )
 _BEFORE_NAME = r"(?: (?!(?:not|neither|than|except|unlike|instead|but)(?!\S))\S+){0,10}?"
 # Marks and addresses that are a notice in themselves, as in a photo credit.
-_MARK = (
-    rf"{_CC}(?:{_NC}|{_ND}|{_SA}| \d\.\d)|cc0 \d|creativecommons org publicdomain"
-    r"|apache org licenses license"
+_MARK = "|".join(
+    [
+        *(rf"{wording}(?:{_NC}|{_ND}|{_SA}| \d\.\d)" for wording in _CC_WORDINGS),
+        r"cc0 \d|creativecommons org publicdomain|apache org licenses license",
+    ]
 )
 NOTICE = rf"(?:{_GRANT}){_BEFORE_NAME} {_NAMES}|(?={_MARK}){NAME}|{_NAMES} licensed"
+# The part that each of those three kinds of notice has besides its names.
+NOTICE_CORE = f"{_GRANT}|{_MARK}|licensed"
 
 # A negation reaches over helping words to the phrase right after them, and no further. So it covers
 # "may not be copied or distributed under", but not "if not stated otherwise, licensed under".

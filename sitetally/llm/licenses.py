@@ -5,8 +5,11 @@ Ordered rules then rewrite a document's sequence of identifiers, such as ``<mit_
 or ``<negation><names:GPL>``, into findings, such as ``[MIT]`` or none.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from sitetally.llm.license_rules import (
     NEGATED,
     NEGATION,
     NOTICE,
+    NOTICE_CORE,
     OR_LATER,
     RULES,
     SENTENCES,
@@ -29,8 +33,9 @@ from sitetally.llm.license_rules import (
 
 # A single line break ends no sentence, since notices are usually wrapped. Nor does "v. 2.0".
 SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s++|\n[\t\r /#*;-]*+\n"
+BETWEEN_WORDS = r"(?:[^\p{L}\p{N}.]|(?<!\d)\.|\.(?!\d))++"
 # Marks a sentence that is not recognised as worth a review. No finding depends on it.
-LEGAL_WORDS = r"(?i)licen[cs]|rights|copyright|permission|redistribut|warrant|public domain"
+LEGAL_WORDS = ("licens", "rights", "copyright", "permission", "redistribut", "warrant")
 
 SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
 SPDX_LINE = (
@@ -58,13 +63,13 @@ def scan_licenses(
     text = F.regexp_replace(F.coalesce("text", F.lit("")), SPDX_LINE, "\n\n$0\n\n")
 
     def read(sentence: Column) -> Column:
-        return F.struct(_identify(sentence, sentences).alias("ids"), sentence.alias("text"))
+        return sentence.withField("ids", _identify(sentence, sentences))
 
     def needs_review(sentence: Column) -> Column:
-        return (F.size(sentence["ids"]) == 0) & sentence["text"].rlike(LEGAL_WORDS)
+        return (F.size(sentence["ids"]) == 0) & _has_any(sentence["spelt"], LEGAL_WORDS)
 
-    split = docs.select("doc_id", F.transform(F.split(text, SENTENCE_END), read).alias("sentences"))
-    identified = split.select(
+    split = F.transform(F.transform(F.split(text, SENTENCE_END), _with_spelling), read)
+    identified = docs.select("doc_id", split.alias("sentences")).select(
         "doc_id",
         F.flatten("sentences.ids").alias("sentence_ids"),
         F.size(F.filter("sentences", needs_review)).alias("n_unrecognised"),
@@ -82,10 +87,26 @@ def scan_licenses(
     )
 
 
-def _normalise(sentence: Column) -> Column:
-    spelt_out = F.regexp_replace(F.lower(sentence), r"\+(?<=\d\+)", " or later")
-    words = F.regexp_replace(spelt_out, r"(?:[^\p{L}\p{N}.]|(?<!\d)\.|\.(?!\d))++", " ")
-    return F.replace(F.trim(words), F.lit("licenc"), F.lit("licens"))
+def cues_of(pattern: str) -> set[str]:
+    """Runs of letters of which every match of a pattern has one.
+
+    They are the longest of each alternative that lie outside all groups and are not optional.
+    """
+    pattern = re.sub(r"\\[pP]\{.*?\}|\\.|\[(?:\\.|[^\]])*\]|[a-z](?=[?*{])", " ", pattern)
+    while "(" in pattern:
+        pattern = re.sub(r"\([^()]*(?:\)|$)", " ", pattern)
+    return {max(re.findall("[a-z]+", one), key=len, default="") for one in pattern.split("|")}
+
+
+def _has_any(text: Column, parts: Iterable[str]) -> Column:
+    return reduce(or_, map(text.contains, sorted(parts)))
+
+
+def _with_spelling(sentence: Column) -> Column:
+    """A sentence as it is ``written``, and ``spelt`` with the letters of its normal form."""
+    spelt = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
+    spelt = F.regexp_replace(spelt, r"\+(?<=\d\+)", " or later")
+    return F.struct(sentence.alias("written"), spelt.alias("spelt"))
 
 
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
@@ -100,10 +121,17 @@ def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
         return F.when(plain == phrase, ids).otherwise(negated)
 
     any_phrase = f"(?:{NEGATION} )?(?:{'|'.join(sentences.values())}|{NOTICE})"
-    in_prose = F.flatten(F.transform(_all_of(_normalise(sentence), any_phrase), identifiers))
-    tags = F.regexp_extract_all(F.regexp_replace(sentence, SPDX_SYNTAX, " "), F.lit(SPDX_ID), 0)
+    written, spelt = sentence["written"], sentence["spelt"]
+    phrases = _all_of(F.trim(F.regexp_replace(spelt, BETWEEN_WORDS, " ")), any_phrase)
+    tags = F.regexp_extract_all(F.regexp_replace(written, SPDX_SYNTAX, " "), F.lit(SPDX_ID), 0)
     tagged = F.transform(tags, lambda tag: _named(_as_spelt_by_spdx(tag)))
-    return F.when(sentence.rlike(rf"\A{SPDX_LINE}\z"), tagged).otherwise(in_prose)
+    # Taken from the patterns themselves, so this spares the search but cannot hide a match.
+    may_match = _has_any(spelt, cues_of("|".join([*sentences.values(), NOTICE_CORE, "spdx"])))
+    return (
+        F.when(~may_match, F.array())
+        .when(written.rlike(rf"\A{SPDX_LINE}\z"), tagged)
+        .otherwise(F.flatten(F.transform(phrases, identifiers)))
+    )
 
 
 def _all_of(words: Column, pattern: str) -> Column:

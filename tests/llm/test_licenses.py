@@ -3,9 +3,9 @@ from random import Random
 
 import pytest
 
-from sitetally.llm import queries
+from sitetally.llm import licenses, queries
 from sitetally.llm.license_rules import ANY, CATEGORIES, FAMILIES, NAMED, NEGATED, RULES, SENTENCES
-from sitetally.llm.licenses import scan_licenses
+from sitetally.llm.licenses import cues_of, scan_licenses
 from tests.llm import plain_licenses
 from tests.llm.support import documents, odd_rows, plan_of, sample_rows, with_clashing_columns
 from tests.support import rows_of, sample_folder
@@ -131,7 +131,16 @@ def test_a_full_text_gives_its_licence_alone_even_among_others(spark):
     assert rows_of(found, "doc_id", "licenses") == list(enumerate(names for names, _ in cases))
 
 
-def test_shuffled_paragraphs_give_what_a_plain_matcher_finds(spark):
+def test_cues_are_only_what_a_pattern_cannot_match_without():
+    assert cues_of(r"(?:longest )?colou?r\w+ by|[a-z(]{3}ab|free(?: (?:x|yyyyy))") == {
+        "colo", "ab", "free",
+    }
+    assert "" in cues_of(r"terms|(?:one|other)\d")
+
+
+@pytest.mark.parametrize("cues", [cues_of, lambda _: {""}], ids=["with cues", "without"])
+def test_shuffled_paragraphs_give_what_a_plain_matcher_finds(spark, monkeypatch, cues):
+    monkeypatch.setattr(licenses, "cues_of", cues)
     dice, long_texts = Random(0), [text.split("\n\n") for text in system_texts().values()]
     notices = [text for text in NOTICES if len(text) < 1000] + [MIT_GRANT, MIT_NOTICE, "not"]
     rows = []
