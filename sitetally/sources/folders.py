@@ -49,8 +49,10 @@ class Folder:
         return DataFrame(listed.toDF(), self.spark).select(name)
 
     def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._files.getContentSummary(self._root).getLength()
+        """The bytes in and below the folder, without its markers and other hidden entries."""
+        hidden = [entry.getPath() for entry in self._files.globStatus(self._entry("[_.]*"))]
+        total, *unseen = (self._files.getContentSummary(at) for at in (self._root, *hidden))
+        return total.getLength() - sum(summary.getLength() for summary in unseen)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))

@@ -41,7 +41,7 @@ class ConcurrentRunError(RuntimeError):
 
 
 class DamagedOutputError(RuntimeError):
-    """An output's files were altered after it was written, so no rows can be carried over."""
+    """An output's files were altered after it was written, so rows may be missing."""
 
 
 @dataclass(frozen=True)
@@ -55,11 +55,15 @@ class Output:
 
     @classmethod
     def at(cls, folder: Folder) -> Self:
-        marker = folder.read_text(FINISHED)
-        fingerprint, _, size = marker.partition("\n")
-        is_intact = not size or int(size) + len(marker) == folder.size()
+        fingerprint, _, size = folder.read_text(FINISHED).partition("\n")
+        is_intact = not size or int(size) == folder.size()
         return cls(folder.path, fingerprint, not folder.has(SOME_BRANDS), is_intact)
 
+    def readable_path(self) -> str:
+        if not self.is_intact:
+            raise DamagedOutputError(f"{self.path} was altered; write it again for all brands")
+        return self.path
+
 
 class OutputFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -83,7 +87,7 @@ class OutputFolder:
     def read(self, name: str, schema: StructType, headers: Mapping[str, str]) -> DataFrame:
         """The rows of the current output of this name; none if there is no such output."""
         output = self.find(name)
-        return read_csv(self.spark, [output.path] if output else [], schema, headers)
+        return read_csv(self.spark, [output.readable_path()] if output else [], schema, headers)
 
     def unused_folders(self) -> list[str]:
         """Replaced outputs and dead runs' drafts, for a retention job to remove between runs."""
@@ -171,10 +175,8 @@ class Draft:
             if not only:
                 return
             self.carried[name] = current
-            if current and not current.is_intact:
-                raise DamagedOutputError(f"{name} was altered; write it again for all brands")
             if current:
-                stored = read_csv(rows.sparkSession, current.path, rows.schema, headers)
+                stored = read_csv(rows.sparkSession, current.readable_path(), rows.schema, headers)
                 rows = stored.where(~F.col(key).isin(list(only))).unionByName(rows)
         target = self._run.child(f"new/{name}")
         fingerprint = write_csv(rows, target.path, headers, key if split else None)
