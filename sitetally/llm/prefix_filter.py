@@ -17,6 +17,7 @@ from sitetally.llm.tasks import MIB, map_texts
 from sitetally.runtime import materialize
 
 SET = ["doc_id", "set_id", "component", "size"]
+HOT_SHINGLES = 1 << 16
 
 
 def prefix_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -27,9 +28,9 @@ def prefix_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """
     entries = materialize(_prefixes(_shingles(docs, minhash), minhash.percent))
     ends = F.min("size").alias("least_size"), F.max("largest").alias("most_size")
-    limits = materialize(entries.groupBy("shingle").agg(*ends, _is_mixed()).where("mixed"))
+    limits = entries.groupBy("shingle", "count").agg(*ends, _is_mixed()).where("mixed")
     fits = (F.col("least_size") <= F.col("largest")) & (F.col("size") <= F.col("most_size"))
-    viable = entries.join(limits, "shingle").where(fits)
+    viable = materialize(_join_by_shingle(entries.drop("count"), limits).where(fits))
 
     # Near copies share many rare shingles. Of those with the same members, the first is enough.
     members = (F.bit_xor(F.xxhash64(F.lit(n), *SET)).alias(f"members_{n}") for n in range(2))
@@ -38,10 +39,11 @@ def prefix_buckets(docs: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(*members, _is_mixed())
         .where("mixed")
         .groupBy("members_0", "members_1")
-        .agg(F.min(F.struct("count", "shingle"))["shingle"].alias("shingle"))
+        .agg(F.min(F.struct("count", "shingle")).alias("first"))
+        .select("first.*")
     )
     rarest_first = Window.partitionBy("doc_id", "set_id").orderBy("count", "shingle")
-    return viable.join(materialize(buckets), "shingle").select(
+    return _join_by_shingle(viable.drop("count"), buckets).select(
         F.col("shingle").alias("bucket"),
         "doc_id",
         "component",
@@ -55,6 +57,18 @@ def _is_mixed() -> Column:
     return (F.min("component") < F.max("component")).alias("mixed")
 
 
+def _join_by_shingle(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Join a summary that has each shingle's ``count``, without taking a template to one task.
+
+    At most ``HOT_SHINGLES`` can each have over that fraction of all counts. Those are broadcast.
+    """
+    summary = materialize(summary)
+    is_hot = F.col("count") * HOT_SHINGLES > (summary.agg(F.sum("count")).first()[0] or 0)
+    hot = F.broadcast(summary.where(is_hot))
+    others = rows.join(hot, "shingle", "left_anti").join(summary.where(~is_hot), "shingle")
+    return rows.join(hot, "shingle").union(others)
+
+
 def _shingles(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """One row for each ``shingle`` of each set. An id with several texts has several sets."""
 
@@ -74,14 +88,13 @@ def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
     Those that only one component has are put first. They make no link, and leave less room.
     """
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("count"), _is_mixed())
-    shared = materialize(counts.where("mixed").drop("mixed"))
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ordered")
     length = F.col("n_shared") - F.expr(f"({percent} * size + 99) div 100") + 1
     # Sets of sizes a and b link if they share percent * (a + b) / (100 + percent) shingles.
     largest = F.expr(f"({100 + percent}L * (n_shared - place)) div {percent} - size")
     prefix = F.posexplode(F.slice("ordered", 1, length.cast("int"))).alias("place", "entry")
     return (
-        shingles.join(shared, "shingle")
+        _join_by_shingle(shingles, counts.where("mixed"))
         .groupBy(SET)
         .agg(ordered, F.count("*").alias("n_shared"))
         .where(length > 0)
