@@ -83,7 +83,7 @@ def _outputs(tables: Tables, args: Namespace) -> None:
         return print(*outputs.unused_folders(), sep="\n")
     for name, output in outputs.finished().items():
         brands = "all brands" if output.has_all_brands else "some brands"
-        print(f"{name}: {brands}, {output.fingerprint if output.is_intact else 'altered'}")
+        print(f"{name}: {brands}, {'intact' if output.is_intact else 'altered'}")
 
 
 def _custom(tables: Tables, args: Namespace) -> None:

@@ -7,7 +7,7 @@ read the files too, and outer spaces, backslashes and line breaks are left alone
 from collections.abc import Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -30,26 +30,22 @@ def with_headers(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 def write_csv(
     rows: DataFrame, path: str, headers: Mapping[str, str], split_by: str | None = None
-) -> str:
-    """Write a new folder of CSV files under display headers, and return the rows' fingerprint.
+) -> None:
+    """Write a new folder of CSV files under display headers.
 
     With ``split_by``, each value of that column gets a subfolder ``name=<value>``, whose files
-    still hold every column. The fingerprint does not depend on the order of the rows.
+    still hold every column.
     """
     if entries := Folder(rows.sparkSession, path).names():
         raise FileExistsError(f"{path} is in use: it holds {entries[0]}")
-    titles = F.lit([headers.get(name, name) for name in rows.columns])
-    row_hash = F.xxhash64(titles, *rows.columns, *map(F.isnull, rows.columns))
-    figures = F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28)")).alias("checksum")
-    keys, written = [SPLIT_KEY] if split_by else [], Observation()
-    arranged = rows.withColumns({key: F.col(split_by) for key in keys}).hint("rebalance", *keys)
+    keys = [SPLIT_KEY] if split_by else []
     (
-        with_headers(arranged.observe(written, *figures), headers)
+        with_headers(rows.withColumns({key: F.col(split_by) for key in keys}), headers)
+        .hint("rebalance", *keys)
         .write.options(**DIALECT)
         .partitionBy(keys)
         .csv(path, mode="append")
     )
-    return f"{written.get['rows']} rows, checksum {int(written.get['checksum'] or 0) % 2**64:016x}"
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:

@@ -15,20 +15,22 @@ is therefore never half written, and nothing of an earlier run is ever deleted.
 This needs a file system that renames a folder in one step, as HDFS and local disks do.
 """
 
+import json
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitetally.sources.csv_files import SPLIT_KEY, read_csv, write_csv
+from sitetally.sources.csv_files import SPLIT_KEY, read_csv, with_headers, write_csv
 from sitetally.sources.folders import Folder, OwnFolder
 
-# Has a line with the number and checksum of the output's rows, and one with its bytes.
+# Says, in JSON, which run wrote the output, with which columns and how many bytes.
 FINISHED = "_FINISHED"
 # Marks an output that only runs for some brands have written, so that a backfill still makes it.
 SOME_BRANDS = "_SOME_BRANDS"
@@ -41,7 +43,7 @@ class ConcurrentRunError(RuntimeError):
 
 
 class DamagedOutputError(RuntimeError):
-    """An output's files were altered after it was written, so rows may be missing."""
+    """An output was never finished or was altered since, so rows may be missing."""
 
 
 @dataclass(frozen=True)
@@ -49,19 +51,21 @@ class Output:
     """A finished output, which ``is_intact`` if its files still have the size they were given."""
 
     path: str = field(compare=False)
-    fingerprint: str
+    run: str | None
+    layout: str | None
     has_all_brands: bool
-    is_intact: bool = True
+    is_intact: bool
 
     @classmethod
     def at(cls, folder: Folder) -> Self:
-        fingerprint, _, size = folder.read_text(FINISHED).partition("\n")
-        is_intact = not size or int(size) == folder.size()
-        return cls(folder.path, fingerprint, not folder.has(SOME_BRANDS), is_intact)
+        noted = json.loads(folder.read_text(FINISHED) or "{}").get
+        is_intact = noted("bytes") in (None, folder.size())
+        has_all_brands = not folder.has(SOME_BRANDS)
+        return cls(folder.path, noted("run"), noted("layout"), has_all_brands, is_intact)
 
     def readable_path(self) -> str:
         if not self.is_intact:
-            raise DamagedOutputError(f"{self.path} was altered; write it again for all brands")
+            raise DamagedOutputError(f"{self.path} is not whole; write it again for all brands")
         return self.path
 
 
@@ -110,13 +114,12 @@ class OutputFolder:
     def replacing(self, names: Collection[str]) -> Iterator["Draft"]:
         """Replace these outputs by what the block writes, all at once if it ends without error."""
         self.recover(names)
-        for name in names:
-            self._refuse_foreign(name)
+        current = {name: self._in_the_way(name) for name in names}
         run = OwnFolder(self.spark, self._drafts.path, f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
-        draft = Draft(run, {name: self.find(name) for name in names})
+        draft = Draft(run, current)
         try:
             yield draft
-            if stale := [name for name, seen in draft.carried.items() if self.find(name) != seen]:
+            if stale := [name for name in draft.carried if self._in_the_way(name) != current[name]]:
                 raise ConcurrentRunError(f"{stale[0]} changed during this run; run it again")
         except Exception:
             run.discard()
@@ -141,10 +144,14 @@ class OutputFolder:
                 self._root.move(name, run.child("old"))
             new.move(name, self._root)
 
-    def _refuse_foreign(self, name: str) -> None:
-        output = self._root.child(name)
-        if foreign := [entry for entry in output.names() if not entry.startswith(OUTPUT_PREFIXES)]:
-            raise FileExistsError(f"{output.path} is not an earlier output: it holds {foreign[0]}")
+    def _in_the_way(self, name: str) -> Output | None:
+        """What a new output would replace. Files that no run has finished count as damaged."""
+        folder = self._root.child(name)
+        entries = folder.names()
+        if foreign := [entry for entry in entries if not entry.startswith(OUTPUT_PREFIXES)]:
+            raise FileExistsError(f"{folder.path} is not an earlier output: it holds {foreign[0]}")
+        unfinished = Output(folder.path, None, None, has_all_brands=False, is_intact=False)
+        return self.find(name) or (unfinished if entries else None)
 
 
 class Draft:
@@ -153,8 +160,8 @@ class Draft:
     def __init__(self, run: OwnFolder, current: Mapping[str, Output | None]) -> None:
         self._run = run
         self._current = current
-        # The outputs, as they then were, from which other brands' rows were taken.
-        self.carried: dict[str, Output | None] = {}
+        # The outputs in which other brands' rows are to stay as they were.
+        self.carried: list[str] = []
 
     def write(
         self,
@@ -171,18 +178,29 @@ class Draft:
         carried over, and no values change nothing. A version equal to the current one is dropped.
         """
         current = self._current[name]
+        read = partial(read_csv, rows.sparkSession, schema=rows.schema, headers=headers)
         if only is not None:
             if not only:
                 return
-            self.carried[name] = current
+            self.carried.append(name)
             if current:
-                stored = read_csv(rows.sparkSession, current.readable_path(), rows.schema, headers)
-                rows = stored.where(~F.col(key).isin(list(only))).unionByName(rows)
+                others = read(current.readable_path()).where(~F.col(key).isin(list(only)))
+                rows = others.unionByName(rows)
         target = self._run.child(f"new/{name}")
-        fingerprint = write_csv(rows, target.path, headers, key if split else None)
+        write_csv(rows, target.path, headers, key if split else None)
+
+        layout = with_headers(rows, headers).schema.simpleString()
         has_all_brands = only is None or bool(current and current.has_all_brands)
-        if Output(target.path, fingerprint, has_all_brands) == current:
+        is_alike = current and (current.layout, current.has_all_brands) == (layout, has_all_brands)
+        if is_alike and current.is_intact and _are_equal(read(target.path), read(current.path)):
             return self._run.remove(f"new/{name}")
         if not has_all_brands:
             target.publish_text(SOME_BRANDS, "")
-        target.publish_text(FINISHED, f"{fingerprint}\n{target.size()}")
+        noted = {"run": self._run.name, "layout": layout, "bytes": target.size()}
+        target.publish_text(FINISHED, json.dumps(noted))
+
+
+def _are_equal(one: DataFrame, other: DataFrame) -> bool:
+    row = F.struct("*").alias("row")
+    signed = one.select(row, F.lit(1).alias("copies")).union(other.select(row, F.lit(-1)))
+    return signed.groupBy("row").agg(F.sum("copies").alias("excess")).where("excess <> 0").isEmpty()

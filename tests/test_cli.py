@@ -53,10 +53,9 @@ def test_a_report_for_one_brand_or_medium_leaves_all_other_rows(spark, small, tm
 
     capsys.readouterr()
     run("outputs", tmp_path, small)
-    listed = [line.partition(", checksum")[0] for line in capsys.readouterr().out.splitlines()]
-    assert listed == [
-        f"{name}-medium-cpc.csv: all brands, 1 rows", f"{name}.csv: all brands, 4 rows",
-    ]
+    listed = [f"{name}{end}.csv: all brands, intact" for end in ("-medium-cpc", "")]
+    assert capsys.readouterr().out.splitlines() == listed
+    assert len(lines_in(tmp_path / f"{name}-medium-cpc.csv")) == 2
 
 
 def test_an_analysis_is_written_under_its_name(spark, tmp_path):

@@ -146,15 +146,17 @@ def test_replaced_outputs_and_dead_drafts_are_kept_and_listed(spark, tmp_path):
 def test_a_run_that_would_undo_another_runs_rows_is_refused(spark, tmp_path):
     replace(spark, tmp_path, {"a": {"x": 1, "y": 1}})
     rows = spark.range(1).select(F.lit("x").alias("brand"), F.lit(2).alias("figure"))
-    with pytest.raises(ConcurrentRunError), OutputFolder(spark, tmp_path).replacing("a") as draft:
+    outputs = OutputFolder(spark, str(tmp_path))
+    with pytest.raises(ConcurrentRunError), outputs.replacing(["a"]) as draft:
         draft.write("a", rows, {}, ["x"])
         replace(spark, tmp_path, {"a": {"y": 2}}, only=["y"])
     assert in_place(tmp_path) == {"a": [("x", "1"), ("y", "2")]}
 
 
-def test_rows_are_not_carried_over_from_an_output_that_lost_some(spark, tmp_path):
+@pytest.mark.parametrize("lost", ["part-*", FINISHED])
+def test_rows_are_not_carried_over_from_an_output_that_lost_a_file(spark, tmp_path, lost):
     replace(spark, tmp_path, {"a": {"x": 1, "y": 1}})
-    next(tmp_path.glob("a/part-*")).unlink()
+    next(tmp_path.glob(f"a/{lost}")).unlink()
     with pytest.raises(DamagedOutputError):
         replace(spark, tmp_path, {"a": {"x": 2}}, only=["x"])
     replace(spark, tmp_path, {"a": {"x": 1, "y": 1}})
