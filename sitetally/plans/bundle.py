@@ -145,7 +145,8 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
             ]
         )
         is_plain = re.compile(rf"{title}-\d{{8}}-\d{{8}}{re.escape(OUTPUT_SUFFIX)}").fullmatch
-        paths = [output.readable_path() for name, output in finished.items() if is_plain(name)]
+        names = filter(is_plain, finished)
+        paths = [path for name in names for path in finished[name].readable_paths()]
         parts.append(read_csv(spark, paths, schema, HEADERS).withColumn("file_name", file_name))
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     labels = ("file_name", "brand", "month_of_year", *EXTRACT_TAGS, "indication")

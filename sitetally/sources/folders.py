@@ -54,6 +54,17 @@ class Folder:
         total, *unseen = (self._files.getContentSummary(at) for at in (self._root, *hidden))
         return total.getLength() - sum(summary.getLength() for summary in unseen)
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file in and below a folder that has few, by its path from there."""
+        sizes = {}
+        for entry in self._files.listStatus(self._root):
+            name = entry.getPath().getName()
+            if entry.isFile():
+                sizes[name] = entry.getLen()
+            else:
+                sizes |= {f"{name}/{file}": n for file, n in self.child(name).file_sizes().items()}
+        return sizes
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
@@ -77,7 +88,7 @@ class Folder:
 
     def move(self, name: str, target: "Folder") -> None:
         """Rename an entry into another folder, which must have none of that name."""
-        self._files.mkdirs(target._root)
+        self._files.mkdirs(target._entry(name).getParent())
         if target.has(name) or not self._files.rename(self._entry(name), target._entry(name)):
             raise OSError(f"could not move {self.path}/{name} into {target.path}")
 

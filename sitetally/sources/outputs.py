@@ -9,19 +9,25 @@
 
 A run commits with one rename, from ``_drafts`` to ``_committed``. Until then all old outputs are
 untouched. From then on the new ones count, wherever they lie, and if the run dies while moving them
-into place, the next run for any of those names finishes that first. A folder under an output's name
-is therefore never half written, and nothing of an earlier run is ever deleted.
-
-This needs a file system that renames a folder in one step, as HDFS and local disks do.
+into place, the next run for any of those names finishes that first. All old outputs leave before
+the first new one arrives, so the two never lie side by side. Nothing of an earlier run is deleted.
+
+An object store renames a folder by copying and deleting its files, and a stop can leave each file
+on either side or on both. The next run then finishes that move too. Meanwhile ``OutputFolder``
+reads whole outputs: a run that is still partly a draft does not count yet, and an output on its way
+into place is read from both sides. Only where a rename is one step, as on HDFS and local disks, can
+other programs rely on the folder under an output's name being whole.
 """
 
 import json
+import re
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +40,8 @@ from sitetally.sources.folders import Folder, OwnFolder
 FINISHED = "_FINISHED"
 # Marks an output that only runs for some brands have written, so that a backfill still makes it.
 SOME_BRANDS = "_SOME_BRANDS"
+# Marks a committed run whose old outputs have all left, so that what lies in their place is new.
+CLEARED = "_CLEARED"
 # How the names in an output start: data files, subfolders, markers and checksums.
 OUTPUT_PREFIXES = ("part-", f"{SPLIT_KEY}=", "_", ".part-", "._")
 
@@ -55,6 +63,8 @@ class Output:
     layout: str | None
     has_all_brands: bool
     is_intact: bool
+    # The data files that a stopped move has not yet brought to ``path``.
+    stragglers: tuple[str, ...] = field(default=(), compare=False)
 
     @classmethod
     def at(cls, folder: Folder) -> Self:
@@ -63,10 +73,22 @@ class Output:
         has_all_brands = not folder.has(SOME_BRANDS)
         return cls(folder.path, noted("run"), noted("layout"), has_all_brands, is_intact)
 
-    def readable_path(self) -> str:
+    @classmethod
+    def between(cls, source: Folder, target: Folder) -> Self:
+        """An output whose move from one folder to the other stopped halfway."""
+        arrived = target.file_sizes()
+        files = source.file_sizes() | arrived
+        noted = json.loads((target if FINISHED in arrived else source).read_text(FINISHED))
+        data = {file: size for file, size in files.items() if not file.startswith(("_", "."))}
+        is_intact = noted["bytes"] == sum(data.values())
+        behind = (f"{source.path}/{_literal(file)}" for file in data if file not in arrived)
+        facts = noted["run"], noted["layout"], SOME_BRANDS not in files, is_intact
+        return cls(target.path, *facts, tuple(behind))
+
+    def readable_paths(self) -> list[str]:
         if not self.is_intact:
             raise DamagedOutputError(f"{self.path} is not whole; write it again for all brands")
-        return self.path
+        return [self.path, *self.stragglers]
 
 
 class OutputFolder:
@@ -79,19 +101,23 @@ class OutputFolder:
 
     def find(self, name: str) -> Output | None:
         """The current output of this name, if a run has finished one."""
-        for place in self._places():
-            if (output := place.child(name)).has(FINISHED):
-                return Output.at(output)
-        return None
+        in_place = self._root.child(name)
+        for run in reversed(self._installing()):
+            if run.has(f"new/{name}"):
+                waiting = run.child(f"new/{name}")
+                is_split = run.has(CLEARED) and self._root.has(name)
+                return Output.between(waiting, in_place) if is_split else Output.at(waiting)
+        return Output.at(in_place) if in_place.has(FINISHED) else None
 
     def finished(self) -> dict[str, Output]:
-        names = sorted({name for place in self._places() for name in place.names()})
+        places = [self._root, *(run.child("new") for run in self._installing())]
+        names = sorted({name for place in places for name in place.names()})
         return {name: output for name in names if (output := self.find(name))}
 
     def read(self, name: str, schema: StructType, headers: Mapping[str, str]) -> DataFrame:
         """The rows of the current output of this name; none if there is no such output."""
         output = self.find(name)
-        return read_csv(self.spark, [output.readable_path()] if output else [], schema, headers)
+        return read_csv(self.spark, output.readable_paths() if output else [], schema, headers)
 
     def unused_folders(self) -> list[str]:
         """Replaced outputs and dead runs' drafts, for a retention job to remove between runs."""
@@ -99,16 +125,20 @@ class OutputFolder:
             f"{parent.path}/{run}"
             for parent in (self._drafts, self._replaced)
             for run in parent.names()
+            if not self._committed.has(run)
         ]
 
     def recover(self, names: Iterable[str]) -> None:
         """Finish the runs that committed any of these outputs and then stopped."""
         names = set(names)
         for run in self._committed.names():
-            folder = self._committed.child(run)
-            if names & {*folder.child("new").names(), *folder.child("old").names()}:
-                self._install(folder)
-                self._committed.move(run, self._replaced)
+            if names.isdisjoint(self._outputs_of(run)):
+                continue
+            if self._drafts.has(run):
+                self._move(self._drafts, run, self._committed)
+            if not self._replaced.has(run):
+                self._install(self._committed.child(run))
+            self._move(self._committed, run, self._replaced)
 
     @contextmanager
     def replacing(self, names: Collection[str]) -> Iterator["Draft"]:
@@ -132,17 +162,39 @@ class OutputFolder:
         else:
             run.discard()
 
-    def _places(self) -> list[Folder]:
-        """Where outputs can lie, the latest first."""
-        committed = reversed(self._committed.names())
-        return [*(self._committed.child(f"{run}/new") for run in committed), self._root]
+    def _installing(self) -> list[Folder]:
+        """The wholly committed runs whose outputs may not be in place yet, the earliest first."""
+        return [
+            self._committed.child(run)
+            for run in self._committed.names()
+            if not self._drafts.has(run) and not self._replaced.has(run)
+        ]
+
+    def _outputs_of(self, run: str) -> set[str]:
+        return {
+            name
+            for parent in (self._drafts, self._committed, self._replaced)
+            for side in ("new", "old")
+            for name in parent.child(f"{run}/{side}").names()
+        }
 
     def _install(self, run: Folder) -> None:
         new = run.child("new")
+        if not run.has(CLEARED):
+            for name in filter(self._root.has, new.names()):
+                self._move(self._root, name, run.child("old"))
+            run.publish_text(CLEARED, "")
         for name in new.names():
-            if self._root.has(name):
-                self._root.move(name, run.child("old"))
-            new.move(name, self._root)
+            self._move(new, name, self._root)
+
+    def _move(self, parent: Folder, name: str, target: Folder) -> None:
+        """Move a subfolder, or finish moving it. Files that are on both sides are put aside."""
+        if target.has(name):
+            source, arrived = parent.child(name), target.child(name)
+            for file in sorted(source.file_sizes().keys() - arrived.file_sizes().keys()):
+                source.move(file, arrived)
+            target = self._replaced.child(f"copies-{uuid4().hex}")
+        parent.move(name, target)
 
     def _in_the_way(self, name: str) -> Output | None:
         """What a new output would replace. Files that no run has finished count as damaged."""
@@ -184,8 +236,8 @@ class Draft:
                 return
             self.carried.append(name)
             if current:
-                others = read(current.readable_path()).where(~F.col(key).isin(list(only)))
-                rows = others.unionByName(rows)
+                is_replaced = F.col(key).isin(list(only)).eqNullSafe(True)
+                rows = read(current.readable_paths()).where(~is_replaced).unionByName(rows)
         target = self._run.child(f"new/{name}")
         write_csv(rows, target.path, headers, key if split else None)
 
@@ -200,6 +252,11 @@ class Draft:
         target.publish_text(FINISHED, json.dumps(noted))
 
 
+def _literal(path: str) -> str:
+    """A path in which Spark's readers find no wildcard."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
+
+
 def _are_equal(one: DataFrame, other: DataFrame) -> bool:
     row = F.struct("*").alias("row")
     signed = one.select(row, F.lit(1).alias("copies")).union(other.select(row, F.lit(-1)))

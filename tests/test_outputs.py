@@ -77,7 +77,7 @@ def assert_survives_every_stop(spark, stored: Path, run, methods=("move",)) -> i
         if not refused:
             return step
         assert current(spark, folder) in (before, after)
-        assert all(rows in (before.get(n), after[n]) for n, rows in in_place(folder).items())
+        assert any(in_place(folder).items() <= side.items() for side in (before, after))
         run(str(folder))
         assert in_place(folder) == current(spark, folder) == after
 
@@ -106,7 +106,7 @@ def test_outputs_change_together_wherever_a_run_is_killed(spark, tmp_path):
 
     replace(spark, tmp_path / "stored", {"a": {"x": 1, "y": 2}, "b": {"y": 4}})
     steps = assert_survives_every_stop(spark, tmp_path / "stored", run, ("move", "publish_text"))
-    assert steps == 11
+    assert steps == 12
     assert in_place(tmp_path / "clean") == {
         "a": [("x", "10"), ("y", "2")], "b": [("x", "30"), ("y", "4")], "new": [("x", "50")],
     }
