@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from sitetally.analyses import ANALYSES, period_names, run_analysis
 from sitetally.operators.segments import brand_hits
 from sitetally.periods import ALL_TIME, Period, parse_date
-from sitetally.plans import bundle, custom, feed, reports
+from sitetally.plans import bundle, custom, feed, reports, revisions
 from sitetally.plans.report_files import ReportFile
 from sitetally.runtime import build_spark, new_folder, releasing_intermediates
 from sitetally.sources import lookup_files
@@ -84,6 +84,18 @@ def _outputs(tables: Tables, args: Namespace) -> None:
     for name, output in outputs.finished().items():
         brands = "all brands" if output.has_all_brands else "some brands"
         print(f"{name}: {brands}, {'intact' if output.is_intact else 'altered'}")
+        for version in outputs.versions(name) if args.runs else ():
+            print(f"  {version.run}")
+
+
+def _changes(tables: Tables, args: Namespace) -> None:
+    """Write the bundle rows that a run added, removed or altered as a new Parquet table."""
+    revisions.bundle_changes(tables.spark, args.out, args.run_id).write.parquet(args.to)
+
+
+def _undo(tables: Tables, args: Namespace) -> None:
+    """Put back the bundle rows that a run changed, and keep later runs' work on other brands."""
+    print(*revisions.undo_run(tables.spark, args.out, args.run_id, args.brand), sep="\n")
 
 
 def _custom(tables: Tables, args: Namespace) -> None:
@@ -188,7 +200,15 @@ def build_parser() -> ArgumentParser:
     options.add_argument("month", help="as yyyyMM")
     options.add_argument("--received-before", help="leave out hits that arrived from this day on")
 
-    command("outputs", _outputs).add_argument("--unused", action="store_true")
+    options = command("outputs", _outputs)
+    options.add_argument("--unused", action="store_true")
+    options.add_argument("--runs", action="store_true", help="list the run of each kept version")
+
+    options = command("changes", _changes)
+    options.add_argument("run_id", nargs="?", help="from 'outputs --runs'; by default the latest")
+    options.add_argument("--to", required=True, help="where to write the table")
+
+    command("undo", _undo, brands).add_argument("run_id", help="from 'outputs --runs'")
     command("custom", _custom)
 
     options = command("analyse", _analyse, brands)

@@ -1,7 +1,7 @@
 """The monthly bundle: the overview, medium and pages reports as CSV, for one period or all."""
 
 import re
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial, reduce
 from itertools import starmap
 
@@ -20,7 +20,7 @@ from sitetally.plans.reports import HEADERS, REPORTS, lay_out, report_figures, s
 from sitetally.runtime import materialize, new_folder, releasing_intermediates, side_by_side
 from sitetally.sources.csv_files import read_csv
 from sitetally.sources.lookup_files import load_brand_index
-from sitetally.sources.outputs import OutputFolder
+from sitetally.sources.outputs import Output, OutputFolder
 from sitetally.sources.tables import Source, Tables
 
 # The reports of a bundle, by the title that starts their file names.
@@ -134,7 +134,17 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
 
     Reports under a filter are not among them, since their rows would count the same traffic again.
     """
-    finished = OutputFolder(spark, folder).finished()
+    return stack_outputs(spark, OutputFolder(spark, folder).finished())
+
+
+def bundle_title(name: str) -> str | None:
+    """Which report of the bundle an output of this name holds, if any."""
+    parts = re.fullmatch(rf"({'|'.join(BUNDLE)})-\d{{8}}-\d{{8}}{re.escape(OUTPUT_SUFFIX)}", name)
+    return parts and parts[1]
+
+
+def stack_outputs(spark: SparkSession, outputs: Mapping[str, Output]) -> DataFrame:
+    """The rows of the bundle outputs among these, under the columns of all three reports."""
     file_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
     parts = []
     for title, report in BUNDLE.items():
@@ -144,9 +154,8 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
                 for name in report.columns
             ]
         )
-        is_plain = re.compile(rf"{title}-\d{{8}}-\d{{8}}{re.escape(OUTPUT_SUFFIX)}").fullmatch
-        names = filter(is_plain, finished)
-        paths = [path for name in names for path in finished[name].readable_paths()]
+        names = (name for name in outputs if bundle_title(name) == title)
+        paths = [path for name in names for path in outputs[name].readable_paths()]
         parts.append(read_csv(spark, paths, schema, HEADERS).withColumn("file_name", file_name))
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     labels = ("file_name", "brand", "month_of_year", *EXTRACT_TAGS, "indication")

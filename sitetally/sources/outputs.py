@@ -26,6 +26,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from itertools import takewhile
 from typing import Self
 from uuid import uuid4
 
@@ -36,7 +37,7 @@ from pyspark.sql.types import StructType
 from sitetally.sources.csv_files import SPLIT_KEY, read_csv, with_headers, write_csv
 from sitetally.sources.folders import Folder, OwnFolder
 
-# Says, in JSON, which run wrote the output, with which columns and how many bytes.
+# Says, in JSON, which run wrote the output, with which columns and bytes, and if it was the first.
 FINISHED = "_FINISHED"
 # Marks an output that only runs for some brands have written, so that a backfill still makes it.
 SOME_BRANDS = "_SOME_BRANDS"
@@ -68,7 +69,7 @@ class Output:
 
     @classmethod
     def at(cls, folder: Folder) -> Self:
-        noted = json.loads(folder.read_text(FINISHED) or "{}").get
+        noted = _notes(folder).get
         is_intact = noted("bytes") in (None, folder.size())
         has_all_brands = not folder.has(SOME_BRANDS)
         return cls(folder.path, noted("run"), noted("layout"), has_all_brands, is_intact)
@@ -78,7 +79,7 @@ class Output:
         """An output whose move from one folder to the other stopped halfway."""
         arrived = target.file_sizes()
         files = source.file_sizes() | arrived
-        noted = json.loads((target if FINISHED in arrived else source).read_text(FINISHED))
+        noted = _notes(target if FINISHED in arrived else source)
         data = {file: size for file, size in files.items() if not file.startswith(("_", "."))}
         is_intact = noted["bytes"] == sum(data.values())
         behind = (f"{source.path}/{_literal(file)}" for file in data if file not in arrived)
@@ -91,6 +92,14 @@ class Output:
         return [self.path, *self.stragglers]
 
 
+@dataclass(frozen=True)
+class Revision:
+    """An output as a run found it, if there was one, and as that run left it."""
+
+    before: Output | None
+    after: Output
+
+
 class OutputFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -119,6 +128,33 @@ class OutputFolder:
         output = self.find(name)
         return read_csv(self.spark, output.readable_paths() if output else [], schema, headers)
 
+    def versions(self, name: str) -> Iterator[Output]:
+        """The current output and those before it, the latest first, as far as they are kept."""
+        output = self.find(name)
+        while output:
+            yield output
+            output = self._replaced_by(output, name)
+
+    def latest_run(self) -> str:
+        """The last run that changed any output."""
+        if runs := [output.run for output in self.finished().values() if output.run]:
+            return max(runs)
+        raise FileNotFoundError(f"no run has finished an output in {self._root.path}")
+
+    def revisions(self, run: str) -> dict[str, Revision]:
+        """The outputs that a run changed. Their versions since before that run must be kept."""
+        revisions = {}
+        for name in self.finished():
+            for after in takewhile(lambda version: (version.run or "") >= run, self.versions(name)):
+                before = self._replaced_by(after, name)
+                if not before and not _notes(Folder(self.spark, after.path)).get("is_first"):
+                    raise FileNotFoundError(f"the {name} that {after.run} replaced is not kept")
+                if after.run == run:
+                    revisions[name] = Revision(before, after)
+        if not revisions:
+            raise FileNotFoundError(f"{self._root.path} has no output of the run {run}")
+        return revisions
+
     def unused_folders(self) -> list[str]:
         """Replaced outputs and dead runs' drafts, for a retention job to remove between runs."""
         return [
@@ -145,7 +181,7 @@ class OutputFolder:
         """Replace these outputs by what the block writes, all at once if it ends without error."""
         self.recover(names)
         current = {name: self._in_the_way(name) for name in names}
-        run = OwnFolder(self.spark, self._drafts.path, f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
+        run = OwnFolder(self.spark, self._drafts.path, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
         draft = Draft(run, current)
         try:
             yield draft
@@ -162,6 +198,10 @@ class OutputFolder:
         else:
             run.discard()
 
+    def _replaced_by(self, output: Output, name: str) -> Output | None:
+        earlier = self._replaced.child(f"{output.run}/old/{name}")
+        return Output.at(earlier) if earlier.has(FINISHED) else None
+
     def _installing(self) -> list[Folder]:
         """The wholly committed runs whose outputs may not be in place yet, the earliest first."""
         return [
@@ -210,8 +250,9 @@ class Draft:
     """The outputs that one run is writing. Several threads may each write their own."""
 
     def __init__(self, run: OwnFolder, current: Mapping[str, Output | None]) -> None:
+        self.spark = run.spark
         self._run = run
-        self._current = current
+        self.current = current
         # The outputs in which other brands' rows are to stay as they were.
         self.carried: list[str] = []
 
@@ -223,13 +264,15 @@ class Draft:
         only: Collection[str] | None = None,
         key: str = "brand",
         split: bool = False,
+        lacks_brands: bool = False,
     ) -> None:
         """Write an output's next version, with ``split`` in one subfolder per value of ``key``.
 
         If the rows are ``only`` those of some such values, the stored rows of all others are
         carried over, and no values change nothing. A version equal to the current one is dropped.
+        One that ``lacks_brands`` is left for a backfill to complete, whatever it takes over.
         """
-        current = self._current[name]
+        current = self.current[name]
         read = partial(read_csv, rows.sparkSession, schema=rows.schema, headers=headers)
         if only is not None:
             if not only:
@@ -242,14 +285,19 @@ class Draft:
         write_csv(rows, target.path, headers, key if split else None)
 
         layout = with_headers(rows, headers).schema.simpleString()
-        has_all_brands = only is None or bool(current and current.has_all_brands)
+        covers_all = only is None or bool(current and current.has_all_brands)
+        has_all_brands = covers_all and not lacks_brands
         is_alike = current and (current.layout, current.has_all_brands) == (layout, has_all_brands)
         if is_alike and current.is_intact and _are_equal(read(target.path), read(current.path)):
             return self._run.remove(f"new/{name}")
         if not has_all_brands:
             target.publish_text(SOME_BRANDS, "")
         noted = {"run": self._run.name, "layout": layout, "bytes": target.size()}
-        target.publish_text(FINISHED, json.dumps(noted))
+        target.publish_text(FINISHED, json.dumps({**noted, "is_first": current is None}))
+
+
+def _notes(output: Folder) -> dict:
+    return json.loads(output.read_text(FINISHED) or "{}")
 
 
 def _literal(path: str) -> str:

@@ -58,6 +58,20 @@ def test_a_report_for_one_brand_or_medium_leaves_all_other_rows(spark, small, tm
     assert len(lines_in(tmp_path / f"{name}-medium-cpc.csv")) == 2
 
 
+def test_a_run_is_listed_reviewed_and_undone(spark, small, tmp_path, capsys):
+    out, changes = tmp_path / "out", tmp_path / "changes"
+    run(f"report overview {AUTUMN}", out, small)
+    first = rows_of(read_bundles(spark, str(out)))
+    run(f"report overview {AUTUMN}", out)
+    capsys.readouterr()
+    run("outputs --runs", out)
+    _, latest, _ = capsys.readouterr().out.splitlines()
+    run(f"changes --to {changes}", out)
+    assert pq.read_table(changes)["change"].to_pylist().count("removed") == len(first) == 4
+    run(f"undo {latest}", out)
+    assert rows_of(read_bundles(spark, str(out))) == first
+
+
 def test_an_analysis_is_written_under_its_name(spark, tmp_path):
     run("analyse medium_rule_usage", tmp_path)
     assert "won_rows" in spark.read.parquet(str(tmp_path / "medium_rule_usage")).columns
