@@ -10,9 +10,11 @@ gives back only the best few rows of each window, of which Spark keeps the best
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,9 +76,9 @@ def mine_hard_negatives(
     positive without negatives, gives no row.
 
     A row takes no part if its id, label, vector or any component is null, or if its squared norm
-    exceeds ``SCORE_LIMIT``, beyond which scores could overflow. A shorter vector is padded with
-    zeros. Rows that share an id count as one, with the least label and vector among them. Other
-    columns matter only to ``is_anchor``, for which null means no.
+    exceeds ``SCORE_LIMIT``, beyond which scores could overflow. Vectors may have any lengths: a
+    shorter one counts as padded with zeros. Rows that share an id count as one, with the least
+    label and vector among them. Other columns matter only to ``is_anchor``, where null means no.
     """
     rows = materialize(_usable(vectors, is_anchor))
     anchors = materialize(rows.where("is_anchor"))
@@ -171,20 +173,34 @@ def _search_tile(
     block: pa.Table, chunk: pa.Table, count: int, band_width: int, same_label: bool
 ) -> pa.Table:
     found = [np.zeros((5, 0), np.int64)]
-    if len(block) and len(chunk):
-        chunk = chunk.sort_by("vec_id")
-        both = _padded(pa.concat_arrays([*block["vector"].chunks, *chunk["vector"].chunks]))
-        # With the weightiest dimensions first, tails are short and more of them can be left out.
-        both = both[:, np.argsort(-np.abs(both).sum(axis=0), kind="stable")].copy()
-        rows = Vectors(both[len(block) :], band_width)
-        for first in range(0, len(block), ANCHORS_PER_INDEX):
-            some = block.slice(first, ANCHORS_PER_INDEX)
+    for anchors, others in product(_by_length(block), _by_length(chunk.sort_by("vec_id"))):
+        both = _shared_dimensions(anchors, others)
+        rows = Vectors(both[len(anchors) :], band_width)
+        for first in range(0, len(anchors), ANCHORS_PER_INDEX):
+            some = anchors.slice(first, ANCHORS_PER_INDEX)
             queries = Vectors(both[first : first + len(some)], band_width)
-            found.append(_matches(some, queries, chunk, rows, count, same_label))
+            found.append(_matches(some, queries, others, rows, count, same_label))
     names = [field.split()[0] for field in MATCHES.split(", ")]
     return pa.table(list(np.hstack(found)), names=names)
 
 
+def _by_length(side: pa.Table) -> list[pa.Table]:
+    """Groups of rows in which padding at most doubles a vector, however long another one is."""
+    _, bits = np.frexp(pc.list_value_length(side["vector"]).to_numpy())
+    return [side.filter(bits == each) for each in np.unique(bits)]
+
+
+def _shared_dimensions(*sides: pa.Table) -> np.ndarray:
+    """The sides' vectors below each other, without the dimensions that a whole side lacks.
+
+    The weightiest dimensions come first, so that tails are short and more of them can be left out.
+    """
+    matrices = [_padded(side["vector"].combine_chunks()) for side in sides]
+    width = min(matrix.shape[1] for matrix in matrices)
+    both = np.vstack([matrix[:, :width] for matrix in matrices])
+    return both.take(np.argsort(-np.abs(both).sum(axis=0), kind="stable"), axis=1)
+
+
 def _matches(
     block: pa.Table, queries: Vectors, chunk: pa.Table, rows: Vectors, count: int, same_label: bool
 ) -> np.ndarray:

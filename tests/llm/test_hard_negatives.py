@@ -79,6 +79,17 @@ def test_odd_rows_take_no_part_or_count_once(spark):
     assert rows_of(mine(spark, usable + ignored)) == wanted
 
 
+def test_a_few_very_long_vectors_do_not_widen_all_others(spark):
+    dice = Random(1)
+    lengths = [dice.choice([0, 1, 3, 4, 9, 12]) for _ in range(30_000)]
+    # Padded to these, the rows would take 48 GB.
+    lengths[1] = lengths[2] = 200_000
+    lengths[0] = 300
+    rows = [(n, n % 2, [dice.randint(-9, 9) for _ in range(k)]) for n, k in enumerate(lengths)]
+    wanted = brute_force(rows, 2500)
+    assert rows_of(mine(spark, rows, 2500)) == wanted and len(wanted) > 200
+
+
 def test_no_rows_or_no_anchors_give_no_triples(spark):
     assert mine(spark, []).collect() == mine(spark, [(1, 1, [1]), (2, 1, [1])]).collect() == []
 
