@@ -12,6 +12,7 @@ weights from the training documents, and leaves the pieces as they are.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Self
 
 import numpy as np
@@ -31,9 +32,10 @@ ADAPTATION_STEPS = 2
 # The vocabulary's own weights count as this many observed pieces.
 PRIOR_PIECES = 1000
 PRIOR_END = 1e-3
-# At most this many words, of at most this many bytes, are broadcast. All others are joined.
+# At most this many words are broadcast. All others are joined.
 COMMON_WORDS = 1 << 18
-COMMON_WORD_BYTES = 32
+# A longer word is looked up by its SHA-256 digest, after a space so that this is no word itself.
+KEY_BYTES = 32
 COUNT_BYTES = 8 * MIB
 LATTICE_BYTES = 256 << 10
 FIGURES = ("n_known", "base_score", "score")
@@ -187,16 +189,18 @@ def _score_words(vocabulary: DataFrame, model: PieceModel, smoothed_total: float
 def _sum_over_words(texts: DataFrame, words: DataFrame, common_words: int) -> DataFrame:
     """Add up the figures of each text's words.
 
-    The most frequent words are looked up in the tasks, so no hot word is shuffled. The others are
-    joined, which gives the same sums.
+    The most frequent words, of any length, are looked up in the tasks, so no hot word is shuffled.
+    The others are joined, which gives the same sums.
     """
-    short = words.where(F.length("word") <= COMMON_WORD_BYTES)
-    common = short.where(F.col("seen") > _cutoff(short, common_words)).drop("seen").toArrow()
+    digest = F.concat(F.lit(b" "), F.unhex(F.sha2("word", 256)))
+    key = F.when(F.length("word") > KEY_BYTES, digest).otherwise(F.col("word"))
+    words = words.withColumn("word", key)
+    common = words.where(F.col("seen") > _cutoff(words, common_words)).drop("seen").toArrow()
     lookup = texts.sparkSession.sparkContext.broadcast(common.combine_chunks())
 
     def sum_common(some: pa.Array) -> list:
         own, known = split_words(some), lookup.value
-        values = own.values.cast(pa.binary())
+        values = _keys(own.values.cast(pa.binary()))
         places = pc.index_in(values, known["word"]).fill_null(-1).to_numpy()
         owners, rare = owners_of(own.bounds), places < 0
         n_rare = np.bincount(owners[rare], minlength=len(some))
@@ -220,6 +224,12 @@ def _sum_over_words(texts: DataFrame, words: DataFrame, common_words: int) -> Da
     )
 
 
+def _keys(words: pa.Array) -> pa.Array:
+    is_long = pc.greater(pc.binary_length(words), KEY_BYTES)
+    digests = [b" " + sha256(word).digest() for word in words.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(words, is_long, pa.array(digests)) if digests else words
+
+
 def _cutoff(words: DataFrame, most: int) -> int:
     """The least count that at most ``most`` words exceed.
 

@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sitetally.llm import queries
+from sitetally.llm import language_model, queries
 from sitetally.llm.corpus import held_out, read_table, tokenizer_file
 from sitetally.llm.language_model import PieceModel, score_documents
 from sitetally.llm.lattice import Lattice
+from sitetally.runtime import materialize
 from tests.llm.support import documents, odd_rows, sample_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of, sample_folder
 
@@ -136,6 +137,21 @@ def test_odd_rows_score_the_same_however_many_words_are_broadcast(spark, common_
     assert_same_rows(rows_of(result, *BASE, "score"), wanted)
 
 
+def test_a_frequent_long_word_is_never_shuffled(spark, monkeypatch):
+    stored = []
+
+    def note_and_store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(language_model, "materialize", note_and_store)
+    rows = [(n, f"{'ab' * 40} {'a' * (20 + n)} {'AB' * 40}") for n in range(30)]
+    result = score_documents(documents(spark, rows), MODEL, held_out(10), steps=0, common_words=1)
+    assert_same_rows(rows_of(result, *BASE), base_rows(rows))
+    joined = [key for (key,) in stored[-1].select(F.explode("rare")).collect()]
+    assert len(joined) == len(set(joined)) == 30 and max(map(len, joined)) == 33
+
+
 def test_no_documents_or_no_training_are_defined(spark):
     assert score_documents(documents(spark, []), MODEL, held_out(10)).collect() == []
     (row,) = score_documents(documents(spark, [(1, "ab")]), MODEL, F.lit(True)).collect()
