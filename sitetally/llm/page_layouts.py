@@ -17,6 +17,7 @@ PARTS = {
     "article": ("article", "article post entry story content hentry blog"),
     "text": ("section", "content body text prose inner main"),
     "title": ("header", "header head headline title intro"),
+    "lead": (None, "lead lede subtitle subhead standfirst dek summary abstract"),
     "columns": ("main", "main content container wrapper page primary layout"),
     "masthead": ("header", "header masthead topbar banner branding logo"),
     "menu": ("nav", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar"),
@@ -37,6 +38,7 @@ NEUTRAL = "row col column grid flex wrap inner container block section card item
 # How a wrapper tells of a part that the page has, or of a topic.
 STATES = (
     "has-{} with-{} no-{} show-{} category-{} tag-{} {}-enabled {}-active {}-closed {}-open {}-on"
+    " {}-post {}-page layout-{}"
 ).split()
 HEADINGS = {
     "comments": (
@@ -48,6 +50,7 @@ HEADINGS = {
     "sidebar": (
         "Related posts", "Related articles", "Related", "You may also like", "Read more",
         "Most popular", "Recent posts", "More from us", "About the author", "Categories",
+        "About", "About us", "Archives",
     ),
 }
 
@@ -78,6 +81,8 @@ class _PageWriter:
             below += self.comments(self.chance(0.5))
         middle = [self.nested(self.article() + below if has_article else below)]
         middle.insert(self.pick(0, 1, 1), self.some(unmarked, self.sidebar))
+        if has_article and self.chance(0.06):
+            middle = ["<table><tr>", *(f"<td>{column}</td>" for column in middle), "</tr></table>"]
         columns = self.some(unmarked, self.advert) + "".join(middle)
         if self.chance(0.4):
             columns = self.region(columns, "columns")
@@ -94,7 +99,7 @@ class _PageWriter:
             title = self.element(tag, self.main(60))
             for lead_or_byline in (150, 30):
                 if self.chance(0.25):
-                    title += self.element(self.pick("p", "p", "h2"), self.main(lead_or_byline))
+                    title += self.lead(lead_or_byline)
         is_apart = self.chance(0.15)
         if title and self.chance(0.4):
             title = self.region(title, "title", unmarked=is_apart and self.style == SEMANTIC)
@@ -102,6 +107,8 @@ class _PageWriter:
         tag, name = self.pick("section", "section", "div"), self.maybe(self.plain_name())
         text += "".join(self.section(tag, name) for _ in range(self.pick(0, 0, 0, 1, 1, 2, 4)))
         text += self.passages(self.pick(0, 0, 0, 1))
+        if self.marked and self.chance(0.12):
+            text = self.continued(text)
         if self.chance(0.4):
             text = self.region(self.nested(text), "text")
         if self.marked and self.chance(0.4):
@@ -116,6 +123,20 @@ class _PageWriter:
             return title + (text if self.chance(0.5) else self.region(text, "article"))
         return self.region(title + text, self.pick("article", "article", "article", "columns"))
 
+    def lead(self, longest: int) -> str:
+        tag = self.pick("p", "p", "p", "h2", "h3", "div")
+        name = self.maybe(self.attributes(self.name("lead"))) * self.marked
+        return f"<{tag}{name}>{self.main(longest)}</{tag}>"
+
+    def continued(self, first: str) -> str:
+        """A text that goes on in further wrappers of one name, at times after an advert."""
+        name = self.attributes(self.pick(self.name("text"), self.plain_name()))
+
+        def sequel() -> str:
+            return f"{self.some(0, self.advert)}<div{name}>{self.passages(self.pick(1, 2))}</div>"
+
+        return f"<div{name}>{first}</div>{self.several(sequel)}"
+
     def section(self, tag: str, name: str) -> str:
         topic = self.topic()
         name = f' class="{name}"' * bool(name) + f' id="{"-".join(topic)}"' * self.chance(0.5)
@@ -129,7 +150,8 @@ class _PageWriter:
         )
 
     def passages(self, count: int) -> str:
-        parts = [self.paragraph() if n == 0 else self.passage() for n in range(count)]
+        opening = self.passage if self.marked and count > 1 and self.chance(0.3) else self.paragraph
+        parts = [self.passage() if n else opening() for n in range(count)]
         for inset in (self.advert, self.advert, self.sidebar, self.form, self.share, self.notice):
             if self.marked and self.chance(self.busy / 4):
                 parts.insert(self.dice.randint(0, len(parts)), inset(False))
@@ -151,7 +173,9 @@ class _PageWriter:
                     ("dl", "<dt>{}<dd>{}"), ("details", "<summary>{}</summary><p>{}</p>"),
                     ("div", "<p>{}</p><p>{}</p>"), ("blockquote", "<p>{}</p><cite>{}</cite>"),
                 )
-                return self.element(outer, form.format(self.main(40), self.main(self.wordy)), 0.4)
+                count = self.pick(1, 2, 3) if outer == "dl" else 1
+                pairs = (form.format(self.main(40), self.main(self.wordy)) for _ in range(count))
+                return self.element(outer, "".join(pairs), 0.4)
             case "td":
                 rows = self.several(lambda: f"<tr><td>{self.main(20)}<td>{self.main(40)}</tr>")
                 return f"<table{self.maybe(self.attributes(self.any_name()))}>{rows}</table>"
