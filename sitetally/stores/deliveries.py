@@ -1,6 +1,5 @@
 """Tell new input rows from copies of rows that an earlier batch held."""
 
-import json
 from collections.abc import Iterable, Iterator
 from itertools import count
 
@@ -12,7 +11,6 @@ from sitetally.operators.joins import join_summary
 from sitetally.operators.segments import during
 from sitetally.periods import ALL_TIME, Period
 from sitetally.runtime import materialize
-from sitetally.sources.folders import Folder
 from sitetally.sources.stored_table import StoredTable, fresh_batch_name
 
 
@@ -38,29 +36,27 @@ class DeliveryLog:
     is. So the two agree after any failure, whatever is delivered next. The partition's name also
     has the span of their arrival, so that batches which come in order open no earlier ids.
 
-    The first batch, often the whole history, has no rivals and is not scanned for its span. That is
-    taken from its stored ids once a second batch comes. Whenever ``fan_in`` later partitions have
-    been folded equally often they become one, so their number grows with the logarithm of batches.
+    Whenever ``fan_in`` partitions have been folded equally often, they are rewritten as one. So
+    their number, and how often an id is rewritten, grow with the logarithm of the batches.
     """
 
     fan_in = 8
 
     def __init__(self, table: StoredTable, path: str, key: str, arrival: str) -> None:
         self._ids = StoredTable(table.spark, path, F.col("filed_as"), shuffle=False)
-        self._spans = Folder(table.spark, f"{path}/_spans")
         self._table = table
         self._key, self._arrival = key, arrival
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """The rows not merged before, which must be what the table's next batch merges."""
         self._fold()
-        name = f"{self._table.version()}_unmeasured"
-        if spans := {filed: self._span_of(filed) for filed in self._confirmed()}:
-            first, last = self._measure(rows)
-            name = f"{self._table.version()}_{first}_{last}"
-            if rivals := [filed for filed, (a, b) in spans.items() if a <= last and first <= b]:
-                rows = unseen(rows, self._ids.read(rivals), self._key, self._arrival)
-        ids = rows.select(self._key, self._arrival, F.lit(name).alias("filed_as"))
+        second = whole_seconds(F.col(self._arrival))
+        first, last = (end or 0 for end in rows.agg(F.min(second), F.max(second)).first())
+        spans = {name: _span_of(name) for name in self._confirmed()}
+        if rivals := [name for name, (a, b) in spans.items() if a <= last and first <= b]:
+            rows = unseen(rows, self._ids.read(rivals), self._key, self._arrival)
+        name = F.lit(f"{self._table.version()}_{first}_{last}").alias("filed_as")
+        ids = rows.select(self._key, self._arrival, name)
         self._ids.replace(ids, fresh_batch_name(), self._unconfirmed())
         return rows
 
@@ -75,22 +71,11 @@ class DeliveryLog:
             alike = [name for name in self._confirmed() if name.count("_") == level + 2]
             if len(alike) < self.fan_in:
                 return
-            firsts, lasts = zip(*map(self._span_of, alike))
+            firsts, lasts = zip(*map(_span_of, alike))
             name = f"{alike[0].split('_')[0]}_{min(firsts)}_{max(lasts)}" + "_f" * (level + 1)
             folded = self._ids.read(alike).withColumn("filed_as", F.lit(name))
             self._ids.replace(folded, fresh_batch_name(), alike)
 
-    def _measure(self, rows: DataFrame) -> list[int]:
-        second = whole_seconds(F.col(self._arrival))
-        return [end or 0 for end in rows.agg(F.min(second), F.max(second)).first()]
-
-    def _span_of(self, name: str) -> list[int]:
-        if not name.endswith("_unmeasured"):
-            return [int(end) for end in name.split("_")[1:3]]
-        if not self._spans.has(name):
-            self._spans.publish_text(name, json.dumps(self._measure(self._ids.read([name]))))
-        return json.loads(self._spans.read_text(name))
-
     def _confirmed(self) -> list[str]:
         return sorted(self._ids.partitions().keys() - self._unconfirmed())
 
@@ -99,6 +84,10 @@ class DeliveryLog:
         return [key for key in self._ids.partitions() if key.startswith(prefix)]
 
 
+def _span_of(partition: str) -> list[int]:
+    return [int(end) for end in partition.split("_")[1:3]]
+
+
 def batches_by_arrival(
     rows: DataFrame, arrival: str, periods: Iterable[Period] | None = None
 ) -> Iterator[tuple[str, DataFrame]]:

@@ -15,7 +15,7 @@ def table(spark, tmp_path) -> StoredTable:
 
 @pytest.fixture
 def deliver(spark, tmp_path, table, monkeypatch):
-    """Merge the ids of a range, each of which arrived on a day of its own, unless that ``fails``."""
+    """Merge the ids of a range, each arriving on a day of its own, unless that ``fails``."""
     monkeypatch.setattr(DeliveryLog, "fan_in", 2)
 
     def deliver(start: int, end: int, fails: bool = False) -> None:
@@ -35,15 +35,11 @@ def test_folded_spans_still_know_every_copy(spark, tmp_path, table, deliver):
     deliver(1, 15)
     assert rows_of(table.read(), "id") == [(n,) for n in range(15)]
     partitions = StoredTable(spark, f"{tmp_path}/log", F.col("filed_as")).partitions()
-    assert sorted(name.count("_f") for name in partitions) == [0, 0, 0, 2]
+    assert sorted(name.count("_f") for name in partitions) == [0, 1, 2]
 
 
-def test_the_first_batch_is_measured_only_once_it_has_a_rival(table, deliver, monkeypatch):
-    with monkeypatch.context() as patch:
-        patch.delattr(DeliveryLog, "_measure")
-        deliver(0, 2, fails=True)
-        deliver(0, 0)
-        deliver(5, 7)
-    deliver(0, 6)
-    deliver(6, 8)
+def test_failed_and_empty_batches_hide_no_later_row(table, deliver):
+    deliver(0, 2, fails=True)
+    for start, end in [(0, 0), (5, 7), (0, 6), (6, 8)]:
+        deliver(start, end)
     assert rows_of(table.read(), "id") == [(n,) for n in range(8)]
