@@ -16,10 +16,11 @@ from itertools import count, takewhile
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sitetally.operators.joins import BROADCAST_ROWS
 from sitetally.periods import Period
 from sitetally.sources.folders import Folder, OwnFolder
 
@@ -49,7 +50,8 @@ class StoredTable:
 
     Rows are shuffled into well-filled files unless ``shuffle`` is off. ``cluster_by`` also sorts
     each partition across its files, which pays off for tables that are read often; finding the
-    files' boundaries takes one more pass over the rows written.
+    files' boundaries takes one more pass over the rows written. With ``distinct``, each write keeps
+    one of equal rows, which costs a clustered table no further shuffle.
     """
 
     def __init__(
@@ -60,6 +62,7 @@ class StoredTable:
         *,
         shuffle: bool = True,
         cluster_by: Iterable[str] = (),
+        distinct: bool = False,
     ) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
@@ -67,6 +70,7 @@ class StoredTable:
         self._partition = partition
         self._shuffle = shuffle
         self._cluster_by = list(cluster_by)
+        self._distinct = distinct
         self._version = 0
         self._own_writes: dict[str, OwnFolder] = {}
 
@@ -159,32 +163,44 @@ class StoredTable:
         self.merge(rows, batch, lambda old, new: old.join(new, keys, "left_anti").unionByName(new))
 
     def delete(self, keys: DataFrame) -> None:
-        """Drop the rows that match a row of ``keys``. Only their partitions are rewritten."""
+        """Drop the rows that match a row of ``keys``. Only their partitions are rewritten.
+
+        If the keys are few enough to broadcast, the other rows stay together as they were stored,
+        and none is shuffled.
+        """
         if not self.version():
             return
+        if few := keys.count() <= BROADCAST_ROWS:
+            keys = F.broadcast(keys)
         matching = self.read().join(keys, keys.columns, "left_semi")
         partitions = [str(key) for (key,) in matching.select(self._partition).distinct().collect()]
         if partitions:
             rows = self.read(partitions)
             kept = rows.join(keys, keys.columns, "left_anti").select(rows.columns)
-            self.replace(kept, fresh_batch_name(), partitions)
+            self._publish(fresh_batch_name(), self._write(kept, placed=few), dropped=partitions)
 
-    def _write(self, rows: DataFrame) -> Manifest:
+    def _write(self, rows: DataFrame, placed: bool = False) -> Manifest:
         target = OwnFolder(self.spark, f"{self._root.path}/data")
         self._own_writes[target.name] = target
-        self._arranged(rows).write.parquet(target.path, mode="append", partitionBy=PARTITION_KEY)
+        self._arranged(rows, placed).write.parquet(
+            target.path, mode="append", partitionBy=PARTITION_KEY, compression="zstd"
+        )
         name = f"data/{target.name}"
         partitions = {part.partition("=")[2]: [f"{name}/{part}"] for part in _parts(target)}
         return Manifest(rows.schema.jsonValue(), partitions)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, placed: bool) -> DataFrame:
+        """Rows are ``placed`` if they come straight from this table's own files."""
         rows = rows.withColumn(PARTITION_KEY, self._partition)
-        if not self._shuffle:
-            return rows
-        if not self._cluster_by:
-            return rows.hint("rebalance", PARTITION_KEY)
         order = [PARTITION_KEY, *self._cluster_by]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        if placed:
+            return rows.sortWithinPartitions(*order)
+        if self._shuffle and self._cluster_by:
+            rows = rows.repartitionByRange(*order)
+            rows = _without_copies(rows, order) if self._distinct else rows
+            return rows.sortWithinPartitions(*order)
+        rows = rows.distinct() if self._distinct else rows
+        return rows.hint("rebalance", PARTITION_KEY) if self._shuffle else rows
 
     def _publish(self, batch: str, written: Manifest, dropped: Iterable[str]) -> None:
         partitions = dict(self._manifest().partitions)
@@ -254,6 +270,14 @@ class SummaryTable:
         return self._combine(deltas if keys is None else deltas.join(keys, keys.columns, "semi"))
 
 
+def _without_copies(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``distinct`` for rows dealt out by ``order``, within the sort that they need anyway."""
+    others = [name for name in rows.columns if name not in order]
+    equal_rows = Window.partitionBy(*order, *others).orderBy(F.lit(0))
+    is_copy = F.lag(PARTITION_KEY).over(equal_rows).isNotNull()
+    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+
+
 def _differing(before: Manifest, after: Manifest) -> list[str]:
     old, new = before.partitions, after.partitions
     return [key for key in {**old, **new} if old.get(key) != new.get(key)]

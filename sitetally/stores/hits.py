@@ -39,8 +39,8 @@ class HitStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         day, order = F.col("hit_date"), ["view_id", "visitor_id", "ts", "hit_id"]
-        self.table = StoredTable(spark, f"{folder}/hits", day, cluster_by=order)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", day)
+        self.table = StoredTable(spark, f"{folder}/hits", day, cluster_by=order, distinct=True)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", day, distinct=True)
         self._erased = ErasedVisitors(spark, folder)
 
     @releasing_intermediates()
@@ -54,8 +54,8 @@ class HitStore:
             span = span_of(hits.select(F.to_date("ts").alias("day")), "day")
             hits = unseen(hits, self.everything(span), "hit_id", "received_ts")
         checked, usable = with_status(hits, brands), F.col("status") == OK
-        self.table.append(checked.where(usable).distinct(), batch)
-        self.quarantine.append(checked.where(~usable).distinct(), batch)
+        self.table.append(checked.where(usable), batch)
+        self.quarantine.append(checked.where(~usable), batch)
 
     def erase(self, visitors: DataFrame) -> list[StoredTable]:
         """Delete the hits of each ``visitor_id``, and return the tables concerned."""

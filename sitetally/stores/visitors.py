@@ -48,22 +48,32 @@ class VisitorStore:
         )
 
     def _merge(self, hits: DataFrame, batch: str) -> None:
+        """A repeat changes only a count, so repeats are found by their ids and subtracted."""
         appearances = hits.select(
             *VISITOR,
             F.col("ts").alias("first_ts"),
             F.col("hit_id").alias("first_hit_id"),
             *(or_not_set(tag).alias(name) for name, tag in FIRST_TAGS.items()),
             F.col("received_ts").alias("first_received_ts"),
-        ).distinct()
-        single_hits = {"last_ts": F.col("first_ts"), "hit_count": F.lit(1)}
-        self._visitors.add(appearances.withColumns(single_hits), batch)
+            F.col("ts").alias("last_ts"),
+            F.lit(1).alias("hit_count"),
+        )
+        corrections = (
+            hits.groupBy("hit_id", *VISITOR)
+            .agg((1 - F.count("*")).alias("hit_count"))
+            .where(F.col("hit_count") < 0)
+            .drop("hit_id")
+        )
+        self._visitors.add(appearances.unionByName(corrections, allowMissingColumns=True), batch)
 
 
 def _combine(visitors: DataFrame) -> DataFrame:
+    """Rows with a negative count only correct it, and are no appearance."""
+    first = F.when(F.col("hit_count") > 0, F.struct("first_ts", "first_hit_id", *FIRST_TAGS))
     return (
         visitors.groupBy(*VISITOR)
         .agg(
-            F.min(F.struct("first_ts", "first_hit_id", *FIRST_TAGS)).alias("first"),
+            F.min(first).alias("first"),
             F.max("last_ts").alias("last_ts"),
             F.sum("hit_count").alias("hit_count"),
             F.min("first_received_ts").alias("first_received_ts"),

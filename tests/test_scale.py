@@ -21,6 +21,7 @@ from sitetally.plans.engagement import goal_completions
 from sitetally.plans.mediums import clean_medium
 from sitetally.runtime import materialize, releasing_intermediates, shared_folder
 from sitetally.stores.ad_lines import AdLineStore
+from sitetally.stores.hits import HitStore
 from tests.small_world import SMALL_WORLD
 from tests.support import brand, extract, frame, hit, rows_of, sample_folder, settings, tables_of
 
@@ -225,3 +226,13 @@ def test_tables_made_side_by_side_are_released_with_their_block(spark):
     with releasing_intermediates():
         (files,) = runtime.side_by_side(spark, lambda: materialize(spark.range(3)).inputFiles())
     assert files and not any(Path(urlparse(path).path).exists() for path in files)
+
+
+def test_hits_are_shuffled_once_to_be_stored_and_never_to_be_erased(spark, tmp_path, written_plans):
+    store, hits = HitStore(spark, str(tmp_path)), [hit(one, "10-05 10:00") for one in (1, 2, 2)]
+    brands = F.broadcast(frame(spark, "brands", [brand()]))
+    store.load(frame(spark, "hits", hits * 3), brands, "first")
+    store.erase(spark.range(1, 2).toDF("visitor_id"))
+    stored, _, erased = (len(re.findall(r"\bExchange", plan)) for plan in written_plans)
+    assert (stored, erased) == (1, 0)
+    assert rows_of(store.read()) == rows_of(frame(spark, "hits", hits[1:]))
