@@ -92,6 +92,12 @@ class Folder:
         if target.has(name) or not self._files.rename(self._entry(name), target._entry(name)):
             raise OSError(f"could not move {self.path}/{name} into {target.path}")
 
+    def hand_over(self, target: "Folder", prefix: str) -> None:
+        """Rename the visible entries into another folder, each with a ``prefix`` to its name."""
+        for name in (name for name in self.names() if not name.startswith(("_", "."))):
+            if not self._files.rename(self._entry(name), target._entry(prefix + name)):
+                raise OSError(f"could not move {self.path}/{name} into {target.path}")
+
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 

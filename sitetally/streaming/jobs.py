@@ -4,7 +4,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property, partial
-from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.functions.times import to_instant, whole_seconds
 from sitetally.runtime import materialize, new_folder, releasing_intermediates, side_by_side
-from sitetally.sources.folders import Folder, TemporaryFolder
+from sitetally.sources.folders import Folder, OwnFolder, TemporaryFolder
 from sitetally.sources.schemas import SCHEMAS
 from sitetally.sources.stored_table import StoredTable
 from sitetally.sources.tables import Source, Tables
@@ -21,6 +21,9 @@ from sitetally.stores.erased_visitors import ErasedVisitors
 # Jobs with bounded state ignore hits that arrive more than this many hours after they happened.
 MAX_DELAY_HOURS = 72
 
+# Spark holds a whole micro-batch in its state, so a longer log is replayed in more deliveries.
+DELIVERY_ROWS = 12_000_000
+
 
 class StreamJob(ABC):
     """Reads Parquet files as they land in ``inbox``, and writes to ``<folder>/live-<name>``.
@@ -136,15 +139,30 @@ def with_event_time(hits: DataFrame, step_s: int = 1) -> DataFrame:
 def deliver(log: DataFrame, jobs: Sequence[StreamJob], deliveries: int) -> None:
     """Let a stored log reach the one inbox of some jobs, in order of arrival.
 
-    The deliveries are of about equal size. The jobs are started from their checkpoints for each,
-    as a scheduler would.
+    The deliveries are of about equal size, and there are more of them if that would be above
+    ``DELIVERY_ROWS``. One pass over the log writes them all. The jobs are started from their
+    checkpoints for each, as a scheduler would.
     """
-    arrival = whole_seconds(F.col(jobs[0].arrival))
+    spark, arrival = log.sparkSession, whole_seconds(F.col(jobs[0].arrival))
+    log = log.where(arrival >= 0)
+    deliveries = max(deliveries, ceil(log.count() / DELIVERY_ROWS))
     fractions = [part / deliveries for part in range(deliveries)]
-    cuts = log.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)[1:]
-    for start, end in pairwise([0, *sorted(set(cuts)), float("inf")]):
-        log.where((arrival >= start) & (arrival < end)).write.parquet(jobs[0].inbox, mode="append")
-        side_by_side(log.sparkSession, *(job.catch_up for job in jobs))
+    error = min(0.01, 0.1 / deliveries)
+    cuts = set(log.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, error)[1:])
+    passed = F.array_compact(F.array(*(F.when(arrival >= cut, True) for cut in cuts)))
+    # Streams do not see a folder whose name starts with an underscore.
+    inbox, waiting = Folder(spark, jobs[0].inbox), OwnFolder(spark, jobs[0].inbox, "_waiting")
+    try:
+        numbered = log.withColumn("delivery", F.size(passed))
+        numbered.write.parquet(waiting.path, mode="append", partitionBy="delivery")
+        for number in range(len(cuts) + 1):
+            if waiting.has(name := f"delivery={number}"):
+                waiting.child(name).hand_over(inbox, f"{number}-")
+            else:
+                log.limit(0).write.parquet(inbox.path, mode="append")
+            side_by_side(spark, *(job.catch_up for job in jobs))
+    finally:
+        waiting.discard()
 
 
 def replay(

@@ -104,9 +104,12 @@ class PaidMediaGoals(StreamJob):
         goals, events = F.col("reached_kpi"), new
         if days:
             nearby = Period(min(days) - self.lookback, max(days) + self.lookback)
-            visitors = new.select(*VISITOR).distinct()
-            events = join_summary(self.events.read_days(nearby), visitors, VISITOR, "left_semi")
+            events = self.events.read_days(nearby)
             goals &= F.to_date("ts") >= min(days)
+            # Touches of visitors without a goal can match nothing, so they are never sorted.
+            converted = events.where(goals).select(*VISITOR).distinct()
+            visitors = converted.join(new.select(*VISITOR).distinct(), list(VISITOR), "left_semi")
+            events = join_summary(events, visitors, VISITOR, "left_semi")
         week_before = F.col("ts") - F.make_dt_interval(F.lit(self.lookback.days))
         matches = (
             with_latest(events.distinct(), "touch", "credited")

@@ -13,7 +13,7 @@ from sitetally.plans.bundle import read_bundles
 from sitetally.runtime import MERGE_SESSIONS_EARLY
 from sitetally.sources.folders import Folder
 from sitetally.sources.tables import Tables
-from sitetally.streaming import results_sql
+from sitetally.streaming import jobs, results_sql, signals
 from sitetally.streaming.signals import PaidMediaGoals, UnknownMediumAlerts
 from sitetally.streaming.upkeep import AdDelivery, DailyOverview, HitLanding
 from sitetally.streaming.windows import ActiveVisitors, CatalogPageviews, LiveSessions
@@ -170,3 +170,27 @@ def test_sessions_are_merged_before_the_shuffle_in_any_spark_session(spark, tmp_
     query = job.start()
     query.awaitTermination()
     assert query._jsq.explainInternal(False).count("MergingSessions") == 2
+
+
+def test_only_visitors_with_a_goal_are_matched(spark, tmp_path, monkeypatch):
+    matched, with_latest = set(), signals.with_latest
+
+    def note_and_match(events, *names):
+        matched.update(rows_of(events, "visitor_id"))
+        return with_latest(events, *names)
+
+    monkeypatch.setattr(signals, "with_latest", note_and_match)
+    job = new_job(PaidMediaGoals, tables_of(spark), tmp_path)
+    touches = [hit(visitor, "10-01 10:00", medium="cpm") for visitor in (1, 2)]
+    deliver(job, [*touches, goal(1, "10-02 10:00")])
+    assert matched == {(1,)} and rows_of(job.result(), "visitor_id") == [(1,)]
+
+
+def test_a_longer_log_is_replayed_in_more_deliveries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "DELIVERY_ROWS", 4)
+    job, batches = new_job(HitLanding, tables_of(spark), tmp_path), []
+    monkeypatch.setattr(job, "store", lambda rows, _: batches.append(rows_of(rows, "visitor_id")))
+    log = frame(spark, "hits", [hit(n, f"10-05 10:{n:02}") for n in reversed(range(16))])
+    jobs.deliver(log, [job], deliveries=2)
+    spans = [(0, 3), (3, 7), (7, 11), (11, 16)]
+    assert batches == [[(n,) for n in range(*span)] for span in spans]
