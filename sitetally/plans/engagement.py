@@ -1,6 +1,7 @@
 """How sessions unfold: their hits in order, their segments, goals and funnels."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,18 +40,20 @@ def sessionize_hits(spark: SparkSession, source: Source, timeout_s: int = TIMEOU
 def session_timeout_sensitivity(
     spark: SparkSession, source: Source, timeout_minutes: Sequence[int] = (5, 15, 30, 60, 360)
 ) -> DataFrame:
-    """Each view's session figures under several timeouts, from a single shuffle of the log."""
+    """Each view's session figures under several timeouts, from a single shuffle of the log.
+
+    Each timeout reads that shuffle in tasks of its own, so none holds a slot more than once.
+    """
     hits = Tables.of(spark, source).hits
-    per = (*VISITOR, "timeout_minutes")
-    slots = (
-        slot_fragments(hits, timeout_s=60 * min(timeout_minutes))
-        .repartition(*VISITOR)
-        .withColumn("timeout_minutes", F.explode(F.lit(sorted(set(timeout_minutes)))))
-    )
-    numbered = number_sessions(slots, 60 * F.col("timeout_minutes"), per)
-    sessions = describe_sessions(merge_fragments(numbered, [*per, "session_seq"]))
+    slots = slot_fragments(hits, timeout_s=60 * min(timeout_minutes))
     figures = ["sessions", "bounces", "pv2", "session_duration"]
-    return measure(sessions, ["view_id", "timeout_minutes"], figures)
+
+    def under(minutes: int) -> DataFrame:
+        merged = merge_fragments(number_sessions(slots, 60 * minutes), SESSION)
+        sessions = describe_sessions(merged).withColumn("timeout_minutes", F.lit(minutes))
+        return measure(sessions, ["view_id", "timeout_minutes"], figures)
+
+    return reduce(DataFrame.unionByName, map(under, sorted(set(timeout_minutes))))
 
 
 def segment_comparison(spark: SparkSession, source: Source) -> DataFrame:

@@ -17,7 +17,7 @@ from sitetally.operators.pageviews import count_pageviews, counted_pageviews
 from sitetally.operators.segments import indexed_sessions
 from sitetally.operators.sessions import slot_fragments
 from sitetally.plans.custom import custom_reports
-from sitetally.plans.engagement import goal_completions
+from sitetally.plans.engagement import goal_completions, session_timeout_sensitivity
 from sitetally.plans.mediums import clean_medium
 from sitetally.runtime import materialize, releasing_intermediates, shared_folder
 from sitetally.stores.ad_lines import AdLineStore
@@ -236,3 +236,10 @@ def test_hits_are_shuffled_once_to_be_stored_and_never_to_be_erased(spark, tmp_p
     stored, _, erased = (len(re.findall(r"\bExchange", plan)) for plan in written_plans)
     assert (stored, erased) == (1, 0)
     assert rows_of(store.read()) == rows_of(frame(spark, "hits", hits[1:]))
+
+
+def test_no_task_holds_a_slot_once_for_each_timeout(spark):
+    hits = [hit(1, f"10-05 10:{minute}") for minute in ("00", "05", "20")]
+    figures = session_timeout_sensitivity(spark, tables_of(spark, hits=hits * 2), (15, 5, 5))
+    assert rows_of(figures) == [(1, 5, 2, 1, 1, 300), (1, 15, 1, 0, 1, 1200)]
+    assert "Generate" not in plan_of(figures) and "ReusedExchange" in plan_of(figures)
