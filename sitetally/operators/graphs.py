@@ -3,7 +3,8 @@
 All views are solved together, by the same joins and aggregations at every size. In a *hop*, only
 the nodes whose value has changed send along their edges, and what they send is combined before the
 shuffle. A *sweep* is several hops in one plan, which lays out the edges once; only its result is
-stored, and the sweep before it is removed.
+stored, and the sweep before it is removed. Every join here names its method, since Spark would
+otherwise broadcast a graph of middling size, and so pull it through the driver at each hop.
 
 ``nodes`` has ``view_id``, ``node`` and ``seed``; ``edges`` has ``view_id``, ``src``, ``dst`` and
 ``weight``. The result has each node's ``value``.
@@ -43,7 +44,7 @@ def weighted_sums(nodes: DataFrame, edges: DataFrame, lane_edges: int = LANE_EDG
                 unsent=F.sum(F.when(~stays, sent).when(~sends, unsent).otherwise(0.0)),
             )
         state = sweeps.step(state)
-    return nodes.join(state, "id").select(*NODE, "value")
+    return nodes.join(state.hint("merge"), "id").select(*NODE, "value")
 
 
 def least_costs(nodes: DataFrame, edges: DataFrame, lane_edges: int = LANE_EDGES) -> DataFrame:
@@ -69,44 +70,49 @@ def least_costs(nodes: DataFrame, edges: DataFrame, lane_edges: int = LANE_EDGES
             state = _hop(state, edges, changed, value=F.min(offer), sent=F.min(own))
         state = sweeps.step(state)
         if state.where(changed).isEmpty():
-            return nodes.join(state, "id").select(*NODE, "value")
+            return nodes.join(state.hint("merge"), "id").select(*NODE, "value")
         shortcuts = doublings.step(_doubled(shortcuts))
         starts = state.select("id", "value").toDF("start", "start_value").dropna()
         cheapest = F.least(value, F.col("start_value") + F.col("cost"))
-        state = state.join(shortcuts.join(starts, "start"), "id", "left")
-        state = state.withColumn("value", cheapest)
+        offers = shortcuts.join(starts.hint("merge"), "start")
+        state = state.join(offers.hint("merge"), "id", "left").withColumn("value", cheapest)
 
 
 def _numbered(nodes: DataFrame, edges: DataFrame, lane_edges: int) -> tuple[DataFrame, DataFrame]:
     """The nodes with an ``id`` and their number of ``lanes``, and the edges between those ids.
 
-    Each node also gets an edge to itself, without a weight, on which it keeps its own state.
+    Each node also gets an edge to itself, without a weight, on which it keeps its own state. The
+    edges have a ``lane`` only if there is a hub; without one, a hop takes a single shuffle.
     """
     lanes = F.ceil(F.count("*") / lane_edges).alias("lanes")
     hubs = edges.groupBy("view_id", F.col("src").alias("node")).agg(lanes)
     nodes = materialize(
         nodes.select(*NODE, F.col("seed").cast("double"))
-        .join(hubs, NODE, "left")
+        .join(hubs.hint("merge"), NODE, "left")
         .fillna({"lanes": 1})
         .withColumn("id", F.monotonically_increasing_id())
     )
     sources = nodes.select("view_id", F.col("node").alias("src"), "id", "lanes")
     targets = nodes.select("view_id", F.col("node").alias("dst"), F.col("id").alias("target"))
     between = (
-        edges.join(sources, ["view_id", "src"])
-        .join(targets, ["view_id", "dst"])
+        edges.join(sources.hint("merge"), ["view_id", "src"])
+        .join(targets.hint("merge"), ["view_id", "dst"])
         .select("id", F.pmod(F.xxhash64("target"), "lanes"), "target", "weight")
     )
     loops = nodes.select("id", F.lit(0), "id", F.lit(None).cast("double"))
-    return nodes, materialize(between.union(loops).toDF("src", "lane", "dst", "weight"))
+    edges = between.union(loops).toDF("src", "lane", "dst", "weight")
+    has_hubs = not nodes.where(F.col("lanes") > 1).isEmpty()
+    return nodes, materialize(edges if has_hubs else edges.drop("lane"))
 
 
 def _hop(state: DataFrame, edges: DataFrame, sends: Column, **gathered: Column) -> DataFrame:
-    last_lane = F.when(sends, F.col("lanes") - 1).otherwise(0)
+    keys = [name for name in ("src", "lane") if name in edges.columns]
+    if "lane" in keys:
+        last_lane = F.when(sends, F.col("lanes") - 1).otherwise(0)
+        state = state.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
     return (
-        state.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-        .withColumnRenamed("id", "src")
-        .join(edges, ["src", "lane"])
+        state.withColumnRenamed("id", "src")
+        .join(edges.hint("merge"), keys)
         .where(sends | F.col("weight").isNull())
         .groupBy(F.col("dst").alias("id"))
         .agg(
@@ -119,5 +125,5 @@ def _hop(state: DataFrame, edges: DataFrame, sends: Column, **gathered: Column)
 def _doubled(shortcuts: DataFrame) -> DataFrame:
     earlier = shortcuts.toDF("start", "earlier_start", "earlier_cost")
     cost = F.col("cost") + F.col("earlier_cost")
-    longer = shortcuts.join(earlier, "start").select("id", "earlier_start", cost)
+    longer = shortcuts.join(earlier.hint("merge"), "start").select("id", "earlier_start", cost)
     return longer.toDF(*shortcuts.columns)

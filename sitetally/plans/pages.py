@@ -168,7 +168,7 @@ def page_importance(
     tables = Tables.of(spark, source)
     links = _page_steps(tables).where(F.col("src") != F.col("dst"))
     pages = links.select("view_id", F.explode(F.array("src", "dst")).alias("node")).distinct()
-    edges = with_share(links, ["view_id", "src"], "moves")
+    edges = with_share(links.hint("merge"), ["view_id", "src"], "moves")
     visits = weighted_sums(
         pages.withColumn("seed", F.lit(1)),
         edges.withColumn("weight", damping * F.col("share")),

@@ -243,3 +243,11 @@ def test_no_task_holds_a_slot_once_for_each_timeout(spark):
     figures = session_timeout_sensitivity(spark, tables_of(spark, hits=hits * 2), (15, 5, 5))
     assert rows_of(figures) == [(1, 5, 2, 1, 1, 300), (1, 15, 1, 0, 1, 1200)]
     assert "Generate" not in plan_of(figures) and "ReusedExchange" in plan_of(figures)
+
+
+def test_no_hop_pulls_a_graph_through_the_driver(spark, written_plans):
+    nodes = spark.range(3).selectExpr("1 AS view_id", "id AS node", "1 AS seed")
+    edges = nodes.selectExpr("view_id", "node AS src", "node + 1 AS dst", "0.5D AS weight")
+    solved = weighted_sums(nodes, edges.where("dst < 3"))
+    assert rows_of(solved) == [(1, 0, 1.0), (1, 1, 1.5), (1, 2, 1.75)]
+    assert not any("Broadcast" in plan for plan in [*written_plans, plan_of(solved)])
