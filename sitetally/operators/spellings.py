@@ -24,7 +24,8 @@ def spelling_groups(
     edges = materialize(links.select("view_id", F.inline(both_ways), F.lit(0).alias("weight")))
     # Over links that cost nothing, each node ends up with the smallest number in its group.
     groups = least_costs(numbered.withColumn("seed", F.col("node")), edges, lane_edges)
-    return numbered.join(groups, NODE).select(*spellings.columns, F.col("value").alias("group_id"))
+    grouped = numbered.join(groups.hint("merge"), NODE)
+    return grouped.select(*spellings.columns, F.col("value").alias("group_id"))
 
 
 def corrections(spellings: DataFrame, known: DataFrame) -> DataFrame:
@@ -72,6 +73,8 @@ def _links(spellings: DataFrame) -> DataFrame:
     whole = spellings.select("view_id", _digest(spelling), F.col("node").alias("dst"))
     alike = ["view_id", "position", "digest"]
     leaders = shortened.groupBy(*alike).agg(F.min("src").alias("dst"))
+    # Spark takes these rows to be as few as the spellings, and would broadcast them all.
+    shortened = shortened.hint("merge")
     substitutions = join_summary(shortened, leaders, alike).where(F.col("src") != F.col("dst"))
     return shortened.join(whole, ["view_id", "digest"]).unionByName(substitutions)
 

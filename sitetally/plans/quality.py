@@ -64,7 +64,7 @@ def campaign_spelling_groups(
         F.min(F.struct(-F.col("hit_count"), "spelling"))["spelling"].alias("canonical"),
         F.count("*").alias("group_size"),
     )
-    return join_summary(grouped, groups, ["group_id"]).drop("group_id")
+    return join_summary(grouped.hint("merge"), groups, ["group_id"]).drop("group_id")
 
 
 def robot_visitors(

@@ -16,6 +16,7 @@ from sitetally.operators.lookups import with_placement
 from sitetally.operators.pageviews import count_pageviews, counted_pageviews
 from sitetally.operators.segments import indexed_sessions
 from sitetally.operators.sessions import slot_fragments
+from sitetally.operators.spellings import spelling_groups
 from sitetally.plans.custom import custom_reports
 from sitetally.plans.engagement import goal_completions, session_timeout_sensitivity
 from sitetally.plans.mediums import clean_medium
@@ -251,3 +252,10 @@ def test_no_hop_pulls_a_graph_through_the_driver(spark, written_plans):
     solved = weighted_sums(nodes, edges.where("dst < 3"))
     assert rows_of(solved) == [(1, 0, 1.0), (1, 1, 1.5), (1, 2, 1.75)]
     assert not any("Broadcast" in plan for plan in [*written_plans, plan_of(solved)])
+
+
+def test_shortened_spellings_are_not_broadcast(spark, written_plans):
+    spellings = [(1, "spring"), (1, "sprint"), (1, "sprints"), (1, "autumn")]
+    grouped = spelling_groups(spark.createDataFrame(spellings, "view_id long, spelling string"), 6)
+    assert rows_of(grouped.groupBy("group_id").count(), "count") == [(1,), (3,)]
+    assert not any("Broadcast" in plan for plan in [*written_plans, plan_of(grouped)])
