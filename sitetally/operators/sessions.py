@@ -90,10 +90,12 @@ def hit_fragments(hits: DataFrame, tags: Sequence[str], *extra: Column | str) ->
     )
 
 
-def merge_fragments(fragments: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """One fragment per key. The optimizer drops the parts that nothing goes on to use."""
+def merge_fragments(
+    fragments: DataFrame, keys: Sequence[Column | str], *extra: Column
+) -> DataFrame:
+    """One fragment per key, with any ``extra`` aggregates. The optimizer drops unused parts."""
     parts = [name for name in fragments.columns if name in MERGES]
-    return fragments.groupBy(*keys).agg(*(MERGES[name](name).alias(name) for name in parts))
+    return fragments.groupBy(*keys).agg(*(MERGES[name](name).alias(name) for name in parts), *extra)
 
 
 def slot_fragments(

@@ -31,6 +31,9 @@ class LiveSessions(WindowedJob):
     """Writes each session once no timely hit can change it any more.
 
     The hits of the few days that may still have open sessions are kept in a table by date.
+
+    A repeated hit changes nothing in a session but its two counts. So Spark's state has no row per
+    hit: an open session, which ends at midnight at the latest, holds the ids that it has counted.
     """
 
     name = "sessions"
@@ -57,7 +60,14 @@ class LiveSessions(WindowedJob):
             F.to_date("start_ts").alias("day"),
             F.session_window("event_time", f"{TIMEOUT_S} seconds"),
         ]
-        merged = merge_fragments(fragments.dropDuplicates(["hit_id", "event_time"]), keys)
+        is_page, pages = F.col("is_page"), F.size("page_ids").cast("long")
+        uncounted = fragments.withColumn("is_page", F.col("page_depth").eqNullSafe(1))
+        merged = merge_fragments(
+            uncounted.drop("hit_count", "page_depth"),
+            keys,
+            F.collect_set(F.when(is_page, F.col("hit_id"))).alias("page_ids"),
+            F.collect_set(F.when(~is_page, F.col("hit_id"))).alias("other_ids"),
+        ).withColumns({"hit_count": pages + F.size("other_ids"), "page_depth": pages})
         finished = self._shown(describe_sessions(merged)).select(F.struct("*").alias("session"))
         hit = F.struct(*VISITOR, "hit_id", "ts", "hit_type", "goal_no", "page_path", *self.tags)
         return finished.unionByName(hits.select(hit.alias("hit")), allowMissingColumns=True)

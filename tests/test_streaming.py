@@ -194,3 +194,17 @@ def test_a_longer_log_is_replayed_in_more_deliveries(spark, tmp_path, monkeypatc
     jobs.deliver(log, [job], deliveries=2)
     spans = [(0, 3), (3, 7), (7, 11), (11, 16)]
     assert batches == [[(n,) for n in range(*span)] for span in spans]
+
+
+def test_sessions_count_repeats_once_without_a_state_row_per_hit(spark, tmp_path):
+    job = new_job(LiveSessions, tables_of(spark), tmp_path)
+    hits = [*(hit(1, f"10-05 10:0{minute}") for minute in range(5)), goal(1, "10-05 10:05")]
+    frame(spark, "hits", hits * 2).write.parquet(job.inbox)
+    query = job.start()
+    query.awaitTermination()
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
+
+    # Copies come while the session is open, and again once it is finished.
+    for _ in range(2):
+        deliver(job, [*hits[2:], hit(2, "10-20 10:00")])
+        assert rows_of(job.table.read(), "hit_count", "page_depth", "goals") == [(6, 5, "16")]
