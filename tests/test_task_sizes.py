@@ -1,12 +1,16 @@
 """A longer hit log makes more tasks, not larger ones."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from sitetally import Tables
+from sitetally.drilldown import traffic
 from sitetally.sources.task_sizes import INITIAL_PARTITIONS, SIZE_SETTINGS, TASK_BYTES_SETTING
 from sitetally.stores.hits import load_hits
 from tests.support import brand, frame, hit, rows_of, sample_folder
-from tests.test_scale import copies
+from tests.test_scale import copies, plan_of
 
 
 def session_with(spark, task_bytes: str):
@@ -37,3 +41,17 @@ def test_settings_that_give_smaller_tasks_stay(spark):
     assert Tables(session, sample_folder("sf0.001")).hits.columns
     assert [session.conf.get(name) for name in SIZE_SETTINGS] == ["8KB", "16384"]
     assert session.conf.get(INITIAL_PARTITIONS, None) is None
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        traffic.period_hits,
+    ],
+)
+def test_shuffles_are_sized_by_the_log_and_give_the_same_rows(spark, job):
+    folder = sample_folder("sf0.001")
+    sized, plain = (job(session_with(spark, task_bytes), folder) for task_bytes in ("32k", "0"))
+    partitions = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(sized))
+    assert partitions and min(map(int, partitions)) > 4
+    assert rows_of(sized) == rows_of(plain)
