@@ -5,7 +5,8 @@ the timeout. Sorting each visitor's hits would send a robot's whole history to o
 is done on *fragments*: summaries of some hits of one session, which merge by plain aggregation.
 
 1. Each hit is a fragment. Those in one five-minute *slot* always share a session, so they are
-   merged before the shuffle, which leaves any visitor with at most 288 rows a day.
+   merged before the shuffle, which leaves any visitor with at most 288 rows a day. Where no hit is
+   joined back to its slot, slots are as long as the timeout allows, up to half an hour.
 2. A window over each visitor's slots finds the gaps and numbers the sessions.
 3. The slots of a session are merged, in the partitioning that the window left.
 
@@ -23,6 +24,7 @@ from sitetally.functions.times import seconds_between, whole_seconds
 
 TIMEOUT_S = 1800
 SLOT_S = 300
+LONG_SLOT_S = 1800
 
 # The visitor comes first because Spark's sorts compare the first key fastest.
 VISITOR = ("visitor_id", "view_id")
@@ -63,11 +65,11 @@ def distinct_hits(hits: DataFrame, *columns: Column | str) -> DataFrame:
     return hits.select("hit_id", *columns).distinct()
 
 
-def slot_of(timeout_s: int = TIMEOUT_S, ts: str = "ts") -> Column:
+def slot_of(timeout_s: int = TIMEOUT_S, ts: str = "ts", slot_s: int = SLOT_S) -> Column:
     """The slot of ``ts``. Slots divide a day evenly and are too short to hold a timeout."""
     if timeout_s < 0:
         raise ValueError("the session timeout cannot be negative")
-    length = max(n for n in range(1, min(SLOT_S, timeout_s + 1) + 1) if SLOT_S % n == 0)
+    length = max(n for n in range(1, min(slot_s, timeout_s + 1) + 1) if slot_s % n == 0)
     return F.floor(whole_seconds(F.col(ts)) / length).alias("slot")
 
 
@@ -99,7 +101,11 @@ def merge_fragments(
 
 
 def slot_fragments(
-    hits: DataFrame, tags: Sequence[str] = (), timeout_s: int = TIMEOUT_S, distinct: bool = False
+    hits: DataFrame,
+    tags: Sequence[str] = (),
+    timeout_s: int = TIMEOUT_S,
+    distinct: bool = False,
+    slot_s: int = SLOT_S,
 ) -> DataFrame:
     """One fragment per visitor, view and slot of a raw log, counting repeated hits once.
 
@@ -107,7 +113,8 @@ def slot_fragments(
     drop repeats, a pass over a few numeric columns finds them and subtracts them again. Hits that
     are known to be ``distinct`` need no such pass.
     """
-    hits = hits.where(F.col("visitor_id").isNotNull()).withColumn("slot", slot_of(timeout_s))
+    slot = slot_of(timeout_s, slot_s=slot_s)
+    hits = hits.where(F.col("visitor_id").isNotNull()).withColumn("slot", slot)
     fragments = hit_fragments(hits, tags, "slot")
     if distinct:
         return merge_fragments(fragments, SLOT)
@@ -186,7 +193,7 @@ def build_sessions(
     hits: DataFrame, tags: Sequence[str] = TAGS, timeout_s: int = TIMEOUT_S, distinct: bool = False
 ) -> DataFrame:
     """One row per session of a raw log. Naming only the ``tags`` in use narrows the shuffles."""
-    slots = number_sessions(slot_fragments(hits, tags, timeout_s, distinct), timeout_s)
+    slots = number_sessions(slot_fragments(hits, tags, timeout_s, distinct, LONG_SLOT_S), timeout_s)
     return describe_sessions(merge_fragments(slots, SESSION))
 
 
