@@ -52,6 +52,7 @@ def test_settings_that_give_smaller_tasks_stay(spark):
         traffic.paid_media_sessions,
         traffic.deep_counted_sessions,
         traffic.overview_sessions,
+        traffic.deep_sessions,
     ],
 )
 def test_shuffles_are_sized_by_the_log_and_give_the_same_rows(spark, job):
