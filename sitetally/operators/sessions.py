@@ -170,7 +170,7 @@ def describe_sessions(merged: DataFrame) -> DataFrame:
     ).drop("first_hit", "first_page")
 
 
-def session_fragments(sessions: DataFrame) -> DataFrame:
+def session_fragments(sessions: DataFrame, *extra: Column | str) -> DataFrame:
     """The inverse of ``describe_sessions``, so that sessions can take in more hits."""
     tags = [tag for tag in sessions.columns if tag in TAGS]
     first_hit = F.struct(
@@ -183,6 +183,7 @@ def session_fragments(sessions: DataFrame) -> DataFrame:
     )
     return sessions.select(
         *VISITOR,
+        *extra,
         *(name for name in sessions.columns if name in MERGES),
         first_hit.alias("first_hit"),
         F.when(F.col("page_depth") > 0, first_page).alias("first_page"),

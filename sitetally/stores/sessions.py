@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.figures import or_zero
 from sitetally.operators.sessions import (
+    LONG_SLOT_S,
     SESSION,
     TAGS,
     TIMEOUT_S,
@@ -31,8 +32,8 @@ SESSION_COLUMNS = (
     "hit_count", "page_depth", "duration_s", "page_s", "timed_pages", "goals",
 )
 
-# Stored only so that late hits can be merged in; a change in these is no change to the session.
-MERGE_STATE = ("end_ts", "first_page_ts", "last_page_ts", "first_hit_id", "first_page_id")
+# What a stored session takes through a merge, to tell afterwards whether it has changed.
+AS_STORED = {"stored_hits": "hit_count", "stored_seq": "session_seq", "stored_in": "changed_in"}
 
 
 class SessionStore:
@@ -91,8 +92,10 @@ class SessionStore:
     def _changed_days(self, hits: DataFrame) -> DataFrame:
         """A visitor's sessions of each day on which ``hits`` change one. No old hit is read."""
         visitor, day, since = list(VISITOR), F.col("session_date"), F.col("since")
-        fragments = materialize(slot_fragments(hits, self._tags, self._timeout_s).drop("slot"))
+        slots = slot_fragments(hits, self._tags, self._timeout_s, slot_s=LONG_SLOT_S)
+        fragments = materialize(slots.drop("slot"))
         arrivals = fragments.groupBy(*visitor).agg(F.to_date(F.min("start_ts")).alias("since"))
+        arrivals = materialize(arrivals)
         last_sessions = self._last_sessions.read(arrivals.select(visitor))
         known = materialize(last_sessions.join(arrivals, visitor))
 
@@ -106,16 +109,21 @@ class SessionStore:
             .groupBy(*visitor)
             .agg(F.min("session_seq").alias("earlier"))
         )
+        carried = (F.col(column).alias(name) for name, column in AS_STORED.items())
         numbered = number_sessions(
-            fragments.unionByName(session_fragments(reopened)), self._timeout_s
+            fragments.unionByName(session_fragments(reopened, *carried), allowMissingColumns=True),
+            self._timeout_s,
         )
-        shown = [name for name in stored.columns if name not in (*MERGE_STATE, "changed_in")]
+        merged = merge_fragments(numbered, SESSION, *(F.max(one).alias(one) for one in AS_STORED))
+        # Any new hit raises the count, so a session with its old count and number is as it was.
+        same_hits = F.col("hit_count") == F.col("stored_hits")
+        as_before = same_hits & (F.col("session_seq") == F.col("stored_seq"))
         changed = F.bool_or(F.col("changed_in").isNull()).over(Window.partitionBy(*visitor, day))
         return (
-            describe_sessions(merge_fragments(numbered, SESSION))
+            describe_sessions(merged)
             .join(earlier, visitor, "left")
             .withColumn("session_seq", F.col("session_seq") + or_zero("earlier"))
-            .join(reopened.select(*shown, "changed_in"), shown, "left")
+            .withColumn("changed_in", F.when(as_before, F.col("stored_in")))
             .withColumn("day_changed", changed)
             .where("day_changed")
             .select(stored.columns)
@@ -125,7 +133,8 @@ class SessionStore:
         """Take in what the table's latest batch changed, unless that has been done."""
         batch, version = self.table.last_batch(), self.table.version()
         if version and not self._last_sessions.table.has(batch):
-            days = self.table.written_by(batch).groupBy(*VISITOR, "session_date")
+            written = self.table.written_by(batch).repartition(*VISITOR)
+            days = written.groupBy(*VISITOR, "session_date")
             last = days.agg(*(F.max(name).alias(name) for name in ("changed_in", "session_seq")))
             self._last_sessions.add(last.where(F.col("changed_in") == version), batch)
 

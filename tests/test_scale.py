@@ -23,6 +23,7 @@ from sitetally.plans.mediums import clean_medium
 from sitetally.runtime import materialize, releasing_intermediates, shared_folder
 from sitetally.stores.ad_lines import AdLineStore
 from sitetally.stores.hits import HitStore
+from sitetally.stores.sessions import SessionStore
 from tests.small_world import SMALL_WORLD
 from tests.support import brand, extract, frame, hit, rows_of, sample_folder, settings, tables_of
 
@@ -259,3 +260,15 @@ def test_shortened_spellings_are_not_broadcast(spark, written_plans):
     grouped = spelling_groups(spark.createDataFrame(spellings, "view_id long, spelling string"), 6)
     assert rows_of(grouped.groupBy("group_id").count(), "count") == [(1,), (3,)]
     assert not any("Broadcast" in plan for plan in [*written_plans, plan_of(grouped)])
+
+
+def test_changed_sessions_are_told_without_a_join_of_whole_rows(spark, tmp_path, written_plans):
+    store = SessionStore(spark, str(tmp_path))
+    first = [hit(visitor, f"10-05 {hour}:00") for visitor in (1, 2) for hour in (10, 12)]
+    store.apply(frame(spark, "hits", first), "first")
+    late = [hit(1, "10-05 12:00"), hit(2, "10-05 11:00"), first[0]]
+    store.apply(frame(spark, "hits", late), "late")
+    assert rows_of(store.read(), "visitor_id", "session_seq", "hit_count", "changed_in") == [
+        (1, 1, 1, 1), (1, 2, 2, 2), (2, 1, 1, 1), (2, 2, 1, 2), (2, 3, 1, 2),
+    ]
+    assert not any(re.search("Join .*landing_page", plan) for plan in written_plans)
