@@ -22,6 +22,7 @@ from sitetally.operators.sessions import (
 from sitetally.periods import DEFAULT_PERIOD, Period
 from sitetally.plans.reports import REPORTS, SOCIAL, Report, run_report
 from sitetally.sources.tables import Source, Tables
+from sitetally.sources.task_sizes import gather_copies
 
 SESSION_FACTS = ("view_id", "visitor_id", "start_ts", *TAGS, "landing_page", "page_depth")
 
@@ -36,7 +37,7 @@ def period_hits(spark: SparkSession, source: Source, period: Period = DEFAULT_PE
     """The distinct hits of the indexed views in a period."""
     tables = Tables.of(spark, source)
     hits = of_indexed_views(during(tables.hits, period), tables.brands)
-    return hits.select(tables.hits.columns).distinct()
+    return gather_copies(hits.select(tables.hits.columns)).distinct()
 
 
 def hits_per_day(spark: SparkSession, source: Source) -> DataFrame:

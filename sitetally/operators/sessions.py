@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.figures import or_zero
 from sitetally.functions.text import or_not_set
 from sitetally.functions.times import seconds_between, whole_seconds
+from sitetally.sources.task_sizes import gather_copies
 
 TIMEOUT_S = 1800
 SLOT_S = 300
@@ -62,7 +63,7 @@ def is_goal() -> Column:
 
 def distinct_hits(hits: DataFrame, *columns: Column | str) -> DataFrame:
     """Each hit once, with only the given columns, so that nothing else is shuffled."""
-    return hits.select("hit_id", *columns).distinct()
+    return gather_copies(hits.select("hit_id", *columns)).distinct()
 
 
 def slot_of(timeout_s: int = TIMEOUT_S, ts: str = "ts", slot_s: int = SLOT_S) -> Column:

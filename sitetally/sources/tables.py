@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sitetally.sources.folders import Folder, parquet_columns
 from sitetally.sources.schemas import SCHEMAS, SchemaError, check_schema, schema_of
-from sitetally.sources.task_sizes import fit_tasks
+from sitetally.sources.task_sizes import fit_tasks, note_large_splits
 
 
 class Tables:
@@ -41,10 +41,12 @@ class Tables:
         rows = self._given.get(name)
         if rows is None:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-            if name not in self._checked_files:
+            if first_use := name not in self._checked_files:
                 self._check_columns(name, rows)
             if name == "hits":
                 rows = fit_tasks(rows)
+                if first_use:
+                    note_large_splits(rows)
         if self._views is None or "view_id" not in rows.columns:
             return rows
         chosen = F.col("view_id").isin(self._views)

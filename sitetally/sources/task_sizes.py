@@ -2,16 +2,19 @@
 
 Spark sizes tasks by compressed bytes, and a hit takes about ten times its Parquet size in a sort or
 a hash table. Spark also only ever merges the partitions of an aggregation or a window, so with a
-fixed number of them each grows with the log.
+fixed number of them each grows with the log. And no setting splits a Parquet row group, so where
+those are large, hits have to leave their scan task before they are sorted or hashed.
 """
 
 import re
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TASK_BYTES_SETTING = "spark.sitetally.taskBytes"
 TASK_BYTES = "32m"
+SHUFFLE_FIRST_SETTING = "spark.sitetally.shuffleFirst"
 SIZE_SETTINGS = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
@@ -22,6 +25,8 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SHUFFLE_GROWTH = 4
 # More partitions than this take a driver that is sized for them, and so are the user's choice.
 MOST_PARTITIONS = 20_000
+# A little under a hit's usual size in Parquet, so that an ordinary split is not taken as too large.
+HIT_BYTES = 20
 
 
 def fit_tasks(scan: DataFrame) -> DataFrame:
@@ -31,20 +36,60 @@ def fit_tasks(scan: DataFrame) -> DataFrame:
     give smaller tasks stay, and a scan that fits one task changes nothing.
     """
     conf = scan.sparkSession.conf
-    task_bytes = _bytes(conf.get(TASK_BYTES_SETTING, TASK_BYTES))
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    task_bytes, size = _sizes(scan)
     if not 0 < task_bytes < size:
         return scan
     for name in SIZE_SETTINGS:
         if _bytes(conf.get(name)) > task_bytes:
             conf.set(name, task_bytes)
     partitions = min(ceil(SHUFFLE_GROWTH * size / task_bytes), MOST_PARTITIONS)
-    current = conf.get(INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")
-    if partitions > int(current):
+    if partitions > _initial_partitions(scan):
         conf.set(INITIAL_PARTITIONS, partitions)
     return scan
 
 
+def note_large_splits(scan: DataFrame) -> None:
+    """Have the session shuffle hits first if one task of ``scan`` reads too many to hold.
+
+    Counting them takes a Spark job that reads only the files' footers. A choice that was already
+    made, either way, stays.
+    """
+    conf = scan.sparkSession.conf
+    task_bytes, size = _sizes(scan)
+    if not 0 < task_bytes < size or conf.get(SHUFFLE_FIRST_SETTING, None) is not None:
+        return
+    splits = scan.groupBy(F.spark_partition_id()).count()
+    if not splits.where(F.col("count") > task_bytes // HIT_BYTES).isEmpty():
+        conf.set(SHUFFLE_FIRST_SETTING, "true")
+
+
+def gather_copies(rows: DataFrame) -> DataFrame:
+    """Prepare ``rows`` for a search for equal ones.
+
+    Spark starts an aggregation in the scan task, which then holds its whole split. If splits are
+    too large for that, the rows first stream into a shuffle. Its number of partitions is fixed, as
+    Spark would merge narrow rows into millions a task again.
+    """
+    if not _shuffles_first(rows):
+        return rows
+    return rows.repartition(_initial_partitions(rows), *rows.columns)
+
+
+def _shuffles_first(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get(SHUFFLE_FIRST_SETTING, "false").lower() == "true"
+
+
+def _initial_partitions(rows: DataFrame) -> int:
+    conf = rows.sparkSession.conf
+    return int(conf.get(INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sizes(scan: DataFrame) -> tuple[int, int]:
+    """The bytes that one task should read, and those of the whole ``scan``."""
+    task_bytes = _bytes(scan.sparkSession.conf.get(TASK_BYTES_SETTING, TASK_BYTES))
+    return task_bytes, int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def _bytes(size: str) -> int:
     """A size as Spark's settings have it, such as ``64MB``."""
     if not (found := re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower())):

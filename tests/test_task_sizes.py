@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from sitetally import Tables
 from sitetally.drilldown import traffic
-from sitetally.sources.task_sizes import INITIAL_PARTITIONS, SIZE_SETTINGS, TASK_BYTES_SETTING
+from sitetally.sources.task_sizes import (
+    INITIAL_PARTITIONS,
+    SHUFFLE_FIRST_SETTING,
+    SIZE_SETTINGS,
+    TASK_BYTES_SETTING,
+)
 from sitetally.stores.hits import load_hits
 from tests.support import brand, frame, hit, rows_of, sample_folder
 from tests.test_scale import copies, plan_of
@@ -61,3 +66,71 @@ def test_shuffles_are_sized_by_the_log_and_give_the_same_rows(spark, job):
     partitions = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(sized))
     assert partitions and min(map(int, partitions)) > 4
     assert rows_of(sized) == rows_of(plain)
+
+
+@pytest.fixture(scope="module")
+def logs(spark, tmp_path_factory):
+    """The same made-up hits, each of them twice, in one row group and in many."""
+    visits = [
+        *(hit(1, f"10-05 10:{minute}", "/?eng=3", medium="referral") for minute in (10, 20, 40)),
+        hit(1, "10-05 12:00", medium="display"),
+        hit(2, "10-05 10:00", None),
+        hit(2, "10-05 10:01", "/staff"),
+        hit(None, "10-05 10:00"),
+    ]
+    hits = copies(frame(spark, "hits", visits * 2), 500).withColumns(
+        {
+            "hit_id": F.xxhash64("hit_id", "copy"),
+            "visitor_id": F.col("visitor_id") + 2 * F.col("copy"),
+        }
+    )
+    folder = tmp_path_factory.mktemp("logs")
+    for name, most in (("one", 0), ("many", 500)):
+        writer = hits.drop("copy").coalesce(1).write.option("maxRecordsPerFile", most)
+        writer.parquet(f"{folder}/{name}/hits.parquet")
+    return folder
+
+
+def run_on(session, job, folder):
+    brands = frame(session, "brands", [brand(exclude_path="/staff")])
+    return job(session, Tables(session, str(folder), brands=brands))
+
+
+def holds_its_splits(rows) -> bool:
+    """Whether a task that scans a file also sorts or hashes what it reads."""
+
+    def search(step, holding: bool) -> bool:
+        name, children = step.nodeName(), step.children()
+        if name.startswith("Scan parquet"):
+            return holding
+        holding = "Exchange" not in name and (holding or "Sort" in name or "Aggregate" in name)
+        return any(search(children.apply(at), holding) for at in range(children.size()))
+
+    return search(rows._jdf.queryExecution().executedPlan().executedPlan(), False)
+
+
+@pytest.mark.parametrize(
+    ("job", "count"),
+    [
+        (traffic.period_hits, 3_500),
+        (traffic.hits_per_day, 1),
+    ],
+)
+def test_no_task_holds_a_large_row_group(spark, logs, job, count):
+    sized, plain = (run_on(session_with(spark, size), job, logs / "one") for size in ("16k", "0"))
+    assert holds_its_splits(plain) and not holds_its_splits(sized)
+    rows = rows_of(sized)
+    assert len(rows) == count and rows == rows_of(plain)
+
+
+def test_small_row_groups_are_still_reduced_before_the_shuffle(spark, logs):
+    session = session_with(spark, "16k")
+    assert holds_its_splits(run_on(session, traffic.period_hits, logs / "many"))
+    assert int(session.conf.get(INITIAL_PARTITIONS)) > 1
+
+
+@pytest.mark.parametrize(("choice", "log"), [("false", "one"), ("true", "many")])
+def test_a_choice_about_shuffling_first_stays(spark, logs, choice, log):
+    session = session_with(spark, "16k")
+    session.conf.set(SHUFFLE_FIRST_SETTING, choice)
+    assert holds_its_splits(run_on(session, traffic.period_hits, logs / log)) == (choice == "false")
