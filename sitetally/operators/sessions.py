@@ -6,7 +6,8 @@ is done on *fragments*: summaries of some hits of one session, which merge by pl
 
 1. Each hit is a fragment. Those in one five-minute *slot* always share a session, so they are
    merged before the shuffle, which leaves any visitor with at most 288 rows a day. Where no hit is
-   joined back to its slot, slots are as long as the timeout allows, up to half an hour.
+   joined back to its slot, slots are as long as the timeout allows, up to half an hour. Hits from
+   splits that are too large to hold are dealt to smaller tasks first.
 2. A window over each visitor's slots finds the gaps and numbers the sessions.
 3. The slots of a session are merged, in the partitioning that the window left.
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.figures import or_zero
 from sitetally.functions.text import or_not_set
 from sitetally.functions.times import seconds_between, whole_seconds
-from sitetally.sources.task_sizes import gather_copies
+from sitetally.sources.task_sizes import gather_copies, gather_groups
 
 TIMEOUT_S = 1800
 SLOT_S = 300
@@ -116,12 +117,13 @@ def slot_fragments(
     """
     slot = slot_of(timeout_s, slot_s=slot_s)
     hits = hits.where(F.col("visitor_id").isNotNull()).withColumn("slot", slot)
-    fragments = hit_fragments(hits, tags, "slot")
     if distinct:
-        return merge_fragments(fragments, SLOT)
+        return merge_fragments(hit_fragments(hits, tags, "slot"), SLOT)
+    fragments = hit_fragments(gather_groups(hits, *SLOT), tags, "slot")
     surplus = 1 - F.col("count")
     corrections = (
-        hits.groupBy("hit_id", *SLOT, is_pageview().cast("long").alias("pages"))
+        gather_copies(hits.select("hit_id", *SLOT, is_pageview().cast("long").alias("pages")))
+        .groupBy("hit_id", *SLOT, "pages")
         .count()
         .where(surplus < 0)
         .select(*SLOT, surplus.alias("hit_count"), (surplus * F.col("pages")).alias("page_depth"))

@@ -75,6 +75,11 @@ def gather_copies(rows: DataFrame) -> DataFrame:
     return rows.repartition(_initial_partitions(rows), *rows.columns)
 
 
+def gather_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """``gather_copies`` for rows that are merged by ``keys``. Spark can split a hot key's rows."""
+    return rows.hint("rebalance", *keys) if _shuffles_first(rows) else rows
+
+
 def _shuffles_first(rows: DataFrame) -> bool:
     return rows.sparkSession.conf.get(SHUFFLE_FIRST_SETTING, "false").lower() == "true"
 
