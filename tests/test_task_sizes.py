@@ -118,6 +118,7 @@ def holds_its_splits(rows) -> bool:
         (traffic.paid_media_sessions, 500),
         (traffic.deep_counted_sessions, 500),
         (traffic.overview_sessions, 1_000),
+        (traffic.deep_sessions, 1_000),
     ],
 )
 def test_no_task_holds_a_large_row_group(spark, logs, job, count):
