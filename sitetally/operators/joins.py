@@ -10,9 +10,11 @@ after the other, or ``materialize`` a lookup that is itself a join; otherwise it
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.sources.task_sizes import fits_broadcast, shuffle_partitions
+
 BROADCAST_ROWS = 1_000_000
 
 
@@ -36,6 +38,23 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` of few keys, each of which may have a large share of them.
+
+    Unless Spark broadcasts the lookup, it takes each key to one task, and leaves it there for every
+    later grouping that includes the key. So the lookup is then copied to one lane per shuffle
+    partition, and a row's lane follows from ``spread_by``.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(lookup, key)
+    lanes = F.lit(shuffle_partitions(rows)).cast("long")
+    copies = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = rows.withColumn("lane", F.pmod(F.xxhash64(*spread_by), lanes))
+    return dealt.join(copies, [key, "lane"]).drop("lane")
+
+
 def with_share(rows: DataFrame, group: Sequence[str], figure: str) -> DataFrame:
     """Add each row's ``share`` of its group's total, or null if that is 0.
 

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.text import contains_ignoring_case, matches_any_ignoring_case
 from sitetally.functions.times import moment
+from sitetally.operators.joins import join_in_lanes
 from sitetally.operators.lookups import of_indexed_views
 from sitetally.operators.sessions import (
+    LONG_SLOT_S,
     SESSION,
     SLOT,
     VISITOR,
@@ -72,9 +74,10 @@ def during(rows: DataFrame, period: Period | None, ts: str = "ts") -> DataFrame:
 def brand_hits(hits: DataFrame, brands: DataFrame) -> DataFrame:
     """The hits of known visitors in indexed views, marked ``excluded`` and ``reached_kpi``."""
     off_limits = contains_ignoring_case("page_path", F.col("exclude_path"))
+    rules = brands.select("view_id", "kpi_goal", "exclude_path")
+    whole_slots = ["visitor_id", slot_of(slot_s=LONG_SLOT_S)]
     return (
-        hits.where(F.col("visitor_id").isNotNull())
-        .join(brands.select("view_id", "kpi_goal", "exclude_path"), "view_id")
+        join_in_lanes(hits.where(F.col("visitor_id").isNotNull()), rules, "view_id", whole_slots)
         .withColumns(
             {
                 "excluded": is_pageview() & off_limits,

@@ -43,7 +43,7 @@ def fit_tasks(scan: DataFrame) -> DataFrame:
         if _bytes(conf.get(name)) > task_bytes:
             conf.set(name, task_bytes)
     partitions = min(ceil(SHUFFLE_GROWTH * size / task_bytes), MOST_PARTITIONS)
-    if partitions > _initial_partitions(scan):
+    if partitions > shuffle_partitions(scan):
         conf.set(INITIAL_PARTITIONS, partitions)
     return scan
 
@@ -72,7 +72,7 @@ def gather_copies(rows: DataFrame) -> DataFrame:
     """
     if not _shuffles_first(rows):
         return rows
-    return rows.repartition(_initial_partitions(rows), *rows.columns)
+    return rows.repartition(shuffle_partitions(rows), *rows.columns)
 
 
 def gather_groups(rows: DataFrame, *keys: str) -> DataFrame:
@@ -80,19 +80,31 @@ def gather_groups(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.hint("rebalance", *keys) if _shuffles_first(rows) else rows
 
 
-def _shuffles_first(rows: DataFrame) -> bool:
-    return rows.sparkSession.conf.get(SHUFFLE_FIRST_SETTING, "false").lower() == "true"
-
-
-def _initial_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions a shuffle deals ``rows``, before Spark merges any."""
     conf = rows.sparkSession.conf
     return int(conf.get(INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark knows ``lookup`` to be small enough to broadcast before it runs anything."""
+    most = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    size = _estimate(lookup._jdf.queryExecution().optimizedPlan())
+    return "-" not in most and size <= _bytes(most)
+
+
+def _shuffles_first(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get(SHUFFLE_FIRST_SETTING, "false").lower() == "true"
+
+
 def _sizes(scan: DataFrame) -> tuple[int, int]:
     """The bytes that one task should read, and those of the whole ``scan``."""
     task_bytes = _bytes(scan.sparkSession.conf.get(TASK_BYTES_SETTING, TASK_BYTES))
-    return task_bytes, int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return task_bytes, _estimate(scan._jdf.queryExecution().analyzed())
+
+
+def _estimate(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def _bytes(size: str) -> int:

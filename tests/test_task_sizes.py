@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitetally import Tables
 from sitetally.drilldown import traffic
+from sitetally.sources.schemas import schema_of
 from sitetally.sources.task_sizes import (
     INITIAL_PARTITIONS,
     SHUFFLE_FIRST_SETTING,
@@ -139,3 +140,16 @@ def test_a_choice_about_shuffling_first_stays(spark, logs, choice, log):
     session = session_with(spark, "16k")
     session.conf.set(SHUFFLE_FIRST_SETTING, choice)
     assert holds_its_splits(run_on(session, traffic.period_hits, logs / log)) == (choice == "false")
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_no_task_builds_a_whole_view_when_the_index_is_not_broadcast(spark, logs, threshold):
+    """Spark does not know the size of rows that come from a Python list."""
+    session = session_with(spark, "16k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    brands = session.createDataFrame([brand(exclude_path="/staff")], schema_of("brands"))
+    found = traffic.paid_media_sessions(session, Tables(session, str(logs / "many"), brands=brands))
+    per_task = rows_of(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < (250,)
+    wanted = run_on(session_with(spark, "0"), traffic.paid_media_sessions, logs / "many")
+    assert rows_of(found) == rows_of(wanted) and "lane" not in plan_of(wanted)
