@@ -47,6 +47,8 @@ class Tables:
                 rows = fit_tasks(rows)
                 if first_use:
                     note_large_splits(rows)
+        elif name == "hits":
+            rows = fit_tasks(rows)
         if self._views is None or "view_id" not in rows.columns:
             return rows
         chosen = F.col("view_id").isin(self._views)

@@ -20,6 +20,7 @@ SIZE_SETTINGS = (
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+STORED_SOURCES = ("LogicalRelation", "DataSourceV2Relation", "HiveTableRelation")
 
 # About how much larger whole rows are in a shuffle than in Parquet.
 SHUFFLE_GROWTH = 4
@@ -30,7 +31,7 @@ HIT_BYTES = 20
 
 
 def fit_tasks(scan: DataFrame) -> DataFrame:
-    """Size the tasks of a file ``scan``'s session for it, and return the scan.
+    """Size the tasks of a ``scan``'s session for the files that it reads, and return the scan.
 
     Plans run after their functions return, so the settings last for the session. Those that already
     give smaller tasks stay, and a scan that fits one task changes nothing.
@@ -98,9 +99,18 @@ def _shuffles_first(rows: DataFrame) -> bool:
 
 
 def _sizes(scan: DataFrame) -> tuple[int, int]:
-    """The bytes that one task should read, and those of the whole ``scan``."""
-    task_bytes = _bytes(scan.sparkSession.conf.get(TASK_BYTES_SETTING, TASK_BYTES))
-    return task_bytes, _estimate(scan._jdf.queryExecution().analyzed())
+    """The bytes that one task should read, and those of all files under ``scan``.
+
+    Spark's estimate for the whole plan would not do: it multiplies the sides of a join, and takes
+    a source of unknown size to be huge.
+    """
+    conf = scan.sparkSession.conf
+    leaves = scan._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(at) for at in range(leaves.size()))
+    sizes = [_estimate(source) for source in sources if source.nodeName() in STORED_SOURCES]
+    unknown = _bytes(conf.get("spark.sql.defaultSizeInBytes"))
+    task_bytes = _bytes(conf.get(TASK_BYTES_SETTING, TASK_BYTES))
+    return task_bytes, sum(size for size in sizes if size != unknown)
 
 
 def _estimate(plan) -> int:

@@ -153,3 +153,16 @@ def test_no_task_builds_a_whole_view_when_the_index_is_not_broadcast(spark, logs
     assert max(per_task) < (250,)
     wanted = run_on(session_with(spark, "0"), traffic.paid_media_sessions, logs / "many")
     assert rows_of(found) == rows_of(wanted) and "lane" not in plan_of(wanted)
+
+
+def test_given_hits_are_sized_by_their_files_like_a_folder(spark, logs):
+    by_folder, session = session_with(spark, "16k"), session_with(spark, "16k")
+    wanted = run_on(by_folder, traffic.deep_counted_sessions, logs / "many")
+    views = session.createDataFrame([(1,)], "view_id long")
+    hits = session.read.parquet(f"{logs}/many/hits.parquet").join(views, "view_id")
+    brands = frame(session, "brands", [brand(exclude_path="/staff")])
+    found = traffic.deep_counted_sessions(session, Tables(session, hits=hits, brands=brands))
+    for name in (*SIZE_SETTINGS, INITIAL_PARTITIONS):
+        assert session.conf.get(name) == by_folder.conf.get(name)
+    rows = rows_of(found)
+    assert len(rows) == 500 and rows == rows_of(wanted)
