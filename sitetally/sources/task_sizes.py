@@ -20,6 +20,8 @@ SIZE_SETTINGS = (
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+FIXED_PARTITIONS = "spark.sql.shuffle.partitions"
+MERGE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 STORED_SOURCES = ("LogicalRelation", "DataSourceV2Relation", "HiveTableRelation")
 
 # About how much larger whole rows are in a shuffle than in Parquet.
@@ -45,7 +47,7 @@ def fit_tasks(scan: DataFrame) -> DataFrame:
             conf.set(name, task_bytes)
     partitions = min(ceil(SHUFFLE_GROWTH * size / task_bytes), MOST_PARTITIONS)
     if partitions > shuffle_partitions(scan):
-        conf.set(INITIAL_PARTITIONS, partitions)
+        conf.set(_partitions_setting(scan), partitions)
     return scan
 
 
@@ -84,7 +86,7 @@ def gather_groups(rows: DataFrame, *keys: str) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions a shuffle deals ``rows``, before Spark merges any."""
     conf = rows.sparkSession.conf
-    return int(conf.get(INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
+    return int(conf.get(_partitions_setting(rows), None) or conf.get(FIXED_PARTITIONS))
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -98,6 +100,12 @@ def _shuffles_first(rows: DataFrame) -> bool:
     return rows.sparkSession.conf.get(SHUFFLE_FIRST_SETTING, "false").lower() == "true"
 
 
+def _partitions_setting(rows: DataFrame) -> str:
+    """Spark heeds the initial number of partitions only where it may merge them afterwards."""
+    merges = all(rows.sparkSession.conf.get(name).lower() == "true" for name in MERGE_SETTINGS)
+    return INITIAL_PARTITIONS if merges else FIXED_PARTITIONS
+
+
 def _sizes(scan: DataFrame) -> tuple[int, int]:
     """The bytes that one task should read, and those of all files under ``scan``.
 

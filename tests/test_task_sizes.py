@@ -166,3 +166,14 @@ def test_given_hits_are_sized_by_their_files_like_a_folder(spark, logs):
         assert session.conf.get(name) == by_folder.conf.get(name)
     rows = rows_of(found)
     assert len(rows) == 500 and rows == rows_of(wanted)
+
+
+@pytest.mark.parametrize("switch", ["enabled", "coalescePartitions.enabled"])
+def test_shuffles_grow_with_the_log_without_adaptive_merging(spark, logs, switch):
+    session = session_with(spark, "16k")
+    session.conf.set(f"spark.sql.adaptive.{switch}", "false")
+    found = run_on(session, traffic.deep_sessions, logs / "many")
+    per_task = rows_of(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < (250,)
+    wanted = run_on(session_with(spark, "0"), traffic.deep_sessions, logs / "many")
+    assert rows_of(found) == rows_of(wanted)
