@@ -117,9 +117,11 @@ def slot_fragments(
     """
     slot = slot_of(timeout_s, slot_s=slot_s)
     hits = hits.where(F.col("visitor_id").isNotNull()).withColumn("slot", slot)
+    gathered = gather_groups(hits, *SLOT)
     if distinct:
-        return merge_fragments(hit_fragments(hits, tags, "slot"), SLOT)
-    fragments = hit_fragments(gather_groups(hits, *SLOT), tags, "slot")
+        # A merge by the very columns that were gathered would keep Spark from splitting a burst.
+        return merge_fragments(hit_fragments(gathered, tags, slot), SLOT)
+    fragments = hit_fragments(gathered, tags, "slot")
     surplus = 1 - F.col("count")
     corrections = (
         gather_copies(hits.select("hit_id", *SLOT, is_pageview().cast("long").alias("pages")))

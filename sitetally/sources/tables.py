@@ -82,6 +82,7 @@ class Tables:
 
     def with_distinct_hits(self, hits: DataFrame) -> Self:
         """A copy with a ``HitStore``'s rows, which are sessionized without a search for repeats."""
+        note_large_splits(fit_tasks(hits))
         tables = self.replacing(hits=hits)
         tables.hits_are_distinct = True
         return tables

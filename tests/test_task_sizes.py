@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitetally import Tables
 from sitetally.drilldown import traffic
+from sitetally.operators.sessions import slot_fragments
 from sitetally.sources.schemas import schema_of
 from sitetally.sources.task_sizes import (
     INITIAL_PARTITIONS,
@@ -177,3 +178,25 @@ def test_shuffles_grow_with_the_log_without_adaptive_merging(spark, logs, switch
     assert max(per_task) < (250,)
     wanted = run_on(session_with(spark, "0"), traffic.deep_sessions, logs / "many")
     assert rows_of(found) == rows_of(wanted)
+
+
+def test_no_task_holds_a_large_row_group_of_distinct_hits(spark, logs, tmp_path):
+    path, session = f"{tmp_path}/distinct", session_with(spark, "16k")
+    spark.read.parquet(f"{logs}/one/hits.parquet").distinct().coalesce(1).write.parquet(path)
+    tables = Tables(session, brands=frame(session, "brands", [brand(exclude_path="/staff")]))
+    tables = tables.with_distinct_hits(session.read.parquet(path))
+    found = traffic.overview_sessions(session, tables)
+    assert not holds_its_splits(found)
+    wanted = run_on(session_with(spark, "0"), traffic.overview_sessions, logs / "one")
+    rows = rows_of(found)
+    assert len(rows) == 1_000 and rows == rows_of(wanted)
+
+
+def test_a_burst_of_distinct_hits_is_split_when_they_are_shuffled_first(spark):
+    session = session_with(spark, "16k")
+    session.conf.set(SHUFFLE_FIRST_SETTING, "true")
+    session.conf.set(SIZE_SETTINGS[1], "16k")
+    burst = copies(frame(session, "hits", [hit(1, "10-05 10:00")]), 20_000).repartition(8)
+    slots = slot_fragments(burst.withColumn("hit_id", F.xxhash64("copy")), distinct=True)
+    assert [slot.hit_count for slot in slots.collect()] == [20_000]
+    assert "skewed" in plan_of(slots)
